@@ -1,3 +1 @@
 """Forum sentiment against market prices, for every coin at once, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -1,6 +1,7 @@
-"""Small helpers for naming columns and fanning a row out over a fixed list of cases."""
+"""Small helpers for naming columns, writing constants and fanning rows out."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col("`" + value.replace("`", "``") + "`")
 
 
+def array_literal(values: Sequence, kind: str) -> Column:
+    """A possibly nested or empty list as a constant of type ``kind``, handed to the JVM in one call."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def one_row_each(cases: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns a row into one row per case. A case maps names to columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in case.items())) for case in cases]
@@ -28,3 +34,8 @@ def row_if(condition: Column, value: Column) -> Column:
     parses, and then parses once more for every mention of the result.
     """
     return F.explode(F.when(condition, F.array(value)))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating a costly ``value`` only once however many branches of ``use`` mention it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from moodtape.functions.columns import ColumnOrName
+from moodtape.functions.columns import ColumnOrName, computed_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,5 +21,4 @@ def parse_document(text: ColumnOrName, schema: DataType) -> Column:
     def sole_document(parsed: Column) -> Column:
         return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
-    # Going through a one-element array names the parsed value, so that it is computed only once.
-    return F.get(F.transform(F.array(elements), sole_document), 0)
+    return computed_once(elements, sole_document)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.columns import ColumnOrName, as_column
 
-INTEGER_PATTERN = r"[+-]?\d+"
-DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+INTEGER_PATTERN = r"\A[+-]?\d+\z"
+DECIMAL_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -30,10 +30,10 @@ def relative_change(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, exponent allowed. Null for what a bare cast would let in, like ``1d``."""
-    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), finite(text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
 
 
 def parse_count(text: Column) -> Column:
     """A whole number, also when written like ``3.0``; null for anything else."""
     number = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z") & (number == F.floor(number)), number.try_cast("long"))
+    return F.when(text.rlike(DECIMAL_PATTERN) & (number == F.floor(number)), number.try_cast("long"))

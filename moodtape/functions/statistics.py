@@ -1,4 +1,4 @@
-"""Statistical aggregates, per group or over a window frame.
+"""Statistical aggregates.
 
 Where one takes two inputs, they must be null in the same rows. Masking a row instead of filtering it out
 keeps a group without samples in the result.
@@ -6,40 +6,37 @@ keeps a group without samples in the result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import clamp
 
 
-def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
-
-
-def varies(value: Column, frame: WindowSpec | None = None) -> Column:
+def varies(value: Column) -> Column:
     """Whether the values differ at all. Unlike a variance, this is exact however rows are partitioned."""
-    return _over(F.max(value), frame) > _over(F.min(value), frame)
+    return F.max(value) > F.min(value)
 
 
-def pearson(left: Column, right: Column, frame: WindowSpec | None = None) -> Column:
+def pearson(left: Column, right: Column) -> Column:
     """Pearson's correlation; null when a side is constant, where the built-in ``corr`` would raise."""
-    spread = _over(F.stddev_pop(left), frame) * _over(F.stddev_pop(right), frame)
-    correlation = F.try_divide(_over(F.covar_pop(left, right), frame), spread)
-    return F.when(varies(left, frame) & varies(right, frame), clamp(correlation, 1.0))
+    correlation = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    return F.when(varies(left) & varies(right), clamp(correlation, 1.0))
 
 
-def prediction_measures(score: Column, outcome: Column, frame: WindowSpec | None = None) -> list[Column]:
-    """The columns ``correlation``, ``hit_rate`` and ``sample_size``; the first two need two samples.
+def is_hit(score: Column, outcome: Column) -> Column:
+    """Whether a score is positive exactly when the outcome is; null for a zero score, which makes no call.
 
-    The hit rate is the share of non-zero scores that are positive exactly when the outcome is, so a flat
-    price is a hit for a negative score.
+    A flat price is therefore a hit for a negative score.
     """
-    samples = _over(F.count(score), frame)
-    hit = F.when(score != 0, ((score > 0) == (outcome > 0)).cast("double"))
+    return F.when(score != 0, (score > 0) == (outcome > 0))
+
+
+def prediction_measures(score: Column, outcome: Column) -> list[Column]:
+    """The columns ``correlation``, ``hit_rate`` and ``sample_size``; the first two need two samples."""
     return [
-        pearson(score, outcome, frame).alias("correlation"),
-        F.when(samples >= 2, _over(F.avg(hit), frame)).alias("hit_rate"),
-        samples.alias("sample_size"),
+        pearson(score, outcome).alias("correlation"),
+        F.when(F.count(score) >= 2, F.avg(is_hit(score, outcome).cast("double"))).alias("hit_rate"),
+        F.count(score).alias("sample_size"),
     ]
 
 

@@ -11,7 +11,7 @@ from moodtape.operators.hourly import hourly_sentiment, market_sentiment
 from moodtape.operators.posts import POST_COLUMNS, coin_posts
 from moodtape.operators.scoring import classification_failed, score_sentiment
 from moodtape.sources.keyed_table import KeyedTable
-from moodtape.sources.tables import observe_counts
+from moodtape.sources.tables import Tally
 
 logger = logging.getLogger(__name__)
 
@@ -40,10 +40,10 @@ def run_backfill(
         return table.read()
 
     scored = score_sentiment(coin_posts(search_hits).select(*POST_COLUMNS), classifier).drop("text")
-    counted, counts = observe_counts(scored, failed=classification_failed())
-    posts = replace("posts", counted, "coin", "post_id")
-    logger.info("classifier failed on %(failed)d of %(rows)d posts", counts.get)
+    tally = Tally({"failed": classification_failed()})
+    posts = replace("posts", tally.watch(scored), "coin", "post_id")
+    logger.info("classifier failed on %d of %d posts", tally.counts["failed"], tally.total)
 
     rejected = replace("rejected_responses", rejected_responses(candle_responses), "response_id")
     combined = market_sentiment(hourly_bars(candle_responses, catalog), hourly_sentiment(posts))
-    return Backfill(replace("hours", combined, "coin", "hour"), posts, rejected, counts.get["failed"])
+    return Backfill(replace("hours", combined, "coin", "hour"), posts, rejected, tally.counts["failed"])

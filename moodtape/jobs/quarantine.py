@@ -12,7 +12,7 @@ from moodtape.operators.candles import rejected_responses
 from moodtape.operators.feed import rejected_lines
 from moodtape.operators.snapshot_files import rejected_snapshot_lines
 from moodtape.operators.verdicts import invalid_replies
-from moodtape.sources.tables import save_counted
+from moodtape.sources.tables import Tally, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def quarantine_replies(replies: DataFrame, panel: Sequence[str], output: str) ->
 
 
 def _set_aside(rejected: DataFrame, output: str, name: str) -> DataFrame:
-    path = f"{output}/quarantine/{name}"
-    stored, counts = save_counted(rejected, path)
-    logger.info("Rejected %d %s; they are in %s", counts["rows"], name.replace("_", " "), path)
+    path, tally = f"{output}/quarantine/{name}", Tally()
+    stored = save_table(tally.watch(rejected), path)
+    logger.info("Rejected %d %s; they are in %s", tally.total, name.replace("_", " "), path)
     return stored

@@ -95,9 +95,12 @@ def run_pipeline(inputs: RunInputs, options: RunOptions, output: str, store: Sna
     catalog = select_coins(inputs.catalog, options.coins)
     folder = f"{output}/{run_stamp(options.run_time)}-{uuid.uuid4().hex[:12]}"
 
-    found = _feed_posts(inputs, options, catalog, folder) if inputs.search_hits is None else _searched_posts(inputs, options, catalog)
+    if inputs.search_hits is not None:
+        found = _searched_posts(inputs, options, catalog)
+    else:
+        found = _feed_posts(inputs, options, catalog, folder)
     judge = inputs.judge if options.use_personas else None
-    posts = score_and_store(found.select(*POST_COLUMNS), f"{folder}/posts", inputs.classifier, judge, inputs.personas).posts
+    posts = score_and_store(found, f"{folder}/posts", inputs.classifier, judge, inputs.personas).posts
     bars = _bars(inputs, options, catalog, folder)
     hours = save_table(market_sentiment(bars, hourly_sentiment(posts)), f"{folder}/hours")
 
@@ -130,14 +133,15 @@ def _searched_posts(inputs: RunInputs, options: RunOptions, catalog: DataFrame)
         hits = hits.filter(F.lower("subreddit") == options.subreddit.lower())
     posts = coin_posts(newest_posts(hits, options.run_time, options.post_limit))
     # Unlike a semi-join, an inner join stays above the limit, where no coin has many rows left.
-    return posts.join(catalog.select("coin"), "coin")
+    return posts.join(catalog.select("coin"), "coin").select(*POST_COLUMNS)
 
 
 def _feed_posts(inputs: RunInputs, options: RunOptions, catalog: DataFrame, folder: str) -> DataFrame:
     lines = inputs.feed_lines.filter(F.col("received_at") <= as_utc(options.run_time))
     quarantine_feed_lines(lines, folder)
     plan = search_plan(catalog, subreddit=options.subreddit)
-    return collect_feed_posts(parse_posts(lines, inputs.site), plan, options.run_time, options.post_limit)
+    posts = collect_feed_posts(parse_posts(lines, inputs.site), plan, options.run_time, options.post_limit)
+    return posts.select(*POST_COLUMNS)
 
 
 def _bars(inputs: RunInputs, options: RunOptions, catalog: DataFrame, folder: str) -> DataFrame:

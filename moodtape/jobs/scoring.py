@@ -19,7 +19,7 @@ from moodtape.operators.scoring import (
 )
 from moodtape.schemas import DOUBLE, INT, LONG, TEXT, TIME
 from moodtape.sources.keyed_table import KeyedTable
-from moodtape.sources.tables import save_counted
+from moodtape.sources.tables import Tally, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -60,10 +60,11 @@ def score_and_store(
     if judge is not None:
         posts = score_personas(posts, judge, personas)
         failed |= {persona: persona_score(persona).isNull() for persona in personas}
-    stored, counts = save_counted(posts, path, **failed)
-    for model in failed:
-        logger.info("%s failed on %d of %d posts", model, counts[model], counts["rows"])
-    return ScoredPosts(stored, counts["rows"], {model: counts[model] for model in failed})
+    tally = Tally(failed)
+    scored = ScoredPosts(save_table(tally.watch(posts), path), tally.total, tally.counts)
+    for model, failures in scored.failures.items():
+        logger.info("%s failed on %d of %d posts", model, failures, scored.total)
+    return scored
 
 
 def score_table(spark: SparkSession, path: str) -> KeyedTable:

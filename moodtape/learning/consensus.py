@@ -3,13 +3,13 @@
 This is the expectation-maximisation method of Dawid and Skene (1979), with add-one smoothing.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.functions.columns import array_literal
 from moodtape.functions.text import LABEL_SCORES, LABELS
 from moodtape.operators.verdicts import ballots
 from moodtape.sources.workspace import materialize
@@ -64,7 +64,8 @@ def _posterior_weights(counts: np.ndarray) -> list[Column]:
     priors = counts[:, :1].sum(axis=(1, 2))
 
     def weight(prior: float, by_persona: np.ndarray) -> Column:
-        factors = (F.get(F.lit(row.tolist()), _slot(F.get("scores", place))) for place, row in enumerate(by_persona))
-        return math.prod(factors, start=F.lit(prior))
+        table = array_literal(by_persona.tolist(), "array<array<double>>")
+        factors = F.zip_with("scores", table, lambda score, by_vote: F.get(by_vote, _slot(score)))
+        return F.aggregate(factors, F.lit(prior), lambda so_far, factor: so_far * factor)
 
     return [weight(prior, by_persona) for prior, by_persona in zip(priors.tolist(), rates)]

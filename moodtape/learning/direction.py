@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.numbers import clamp, relative_change
 from moodtape.functions.times import as_utc
 from moodtape.learning.logistic import fit_and_save, with_class_prior
-from moodtape.operators.backtest import has_mentions, returns_step
+from moodtape.operators.backtest import NEXT_RETURN, has_mentions
 from moodtape.operators.series import SeriesStep, over_series
 from moodtape.operators.signals import divergence_step
 from moodtape.sources.workspace import materialize
@@ -48,13 +48,14 @@ def learn_return_direction(history: DataFrame, cutoff: datetime, model_path: str
             }
         )
 
-    steps = [returns_step({"forward_return": 1}), divergence_step(), SeriesStep(add_context, before=1, after=1)]
+    steps = [NEXT_RETURN, divergence_step(), SeriesStep(add_context, before=1, after=1)]
     features = _features()
+    went_up = (F.col("forward_return") > 0).alias("went_up")
     samples = materialize(
         over_series(history, *steps)
         .filter(has_mentions())
         .dropna(subset=["average_sentiment", "forward_return"])
-        .select("coin", "hour", "settled_at", (F.col("forward_return") > 0).alias("went_up"), F.array(*features).alias("inputs"))
+        .select("coin", "hour", "settled_at", went_up, F.array(*features).alias("inputs"))
     ).withColumns({"label": F.col("went_up").cast("double"), "features": array_to_vector("inputs")})
 
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))

@@ -14,28 +14,26 @@ from moodtape.sources.workspace import materialize
 DIMENSIONS = ("average_sentiment", "mentions_zscore", "price_trend")
 
 
-def market_regimes(
-    history: DataFrame, centres_path: str, regimes: int = 4, max_trend: float = 0.1, starts: int = 3
-) -> DataFrame:
+def market_regimes(history: DataFrame, centres_path: str, regimes: int = 4, max_trend: float = 0.1) -> DataFrame:
     """Each hour that has all three ``DIMENSIONS``, with its k-means ``regime`` numbered from 1.
 
-    Each dimension is divided by its standard deviation, and a constant one is ignored. The best of several
-    ``starts`` is kept, and its centres are saved to ``centres_path`` in the original units.
+    The trend is limited to ``max_trend`` either way. The regimes' centres and sizes are saved as a table
+    at ``centres_path``, in the original units.
     """
     trimmed = flag_signals(history).withColumn("price_trend", clamp("price_trend", max_trend))
-    points = materialize(trimmed.select("coin", "hour", *DIMENSIONS).dropna())
-    total, *deviations = points.agg(
-        F.count("*"), *(F.when(varies(F.col(name)), F.stddev_pop(name)) for name in DIMENSIONS)
-    ).first()
-
-    if total:
-        scaled = [F.col(name) / deviation if deviation else F.lit(0.0) for name, deviation in zip(DIMENSIONS, deviations)]
-        located = points.withColumn("features", array_to_vector(F.array(*scaled)))
-        fits = [KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(located) for seed in range(starts)]
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(located).select(*points.columns, (F.col("prediction") + 1).alias("regime"))
-    else:
-        assigned = points.withColumn("regime", F.lit(1))
-    centres = assigned.groupBy("regime").agg(F.count("*").alias("hours"), *(F.avg(name).alias(name) for name in DIMENSIONS))
-    save_table(centres, centres_path)
+    assigned = _assign(materialize(trimmed.select("coin", "hour", *DIMENSIONS).dropna()), regimes)
+    means = [F.avg(name).alias(name) for name in DIMENSIONS]
+    save_table(assigned.groupBy("regime").agg(F.count("*").alias("hours"), *means), centres_path)
     return assigned
+
+
+def _assign(points: DataFrame, regimes: int) -> DataFrame:
+    """Cluster the points with each dimension divided by its standard deviation, ignoring a constant one."""
+    spreads = [F.when(varies(F.col(name)), F.stddev_pop(name)).alias(name) for name in DIMENSIONS]
+    summary = points.agg(F.count("*").alias("points"), *spreads).first()
+    if not summary.points:
+        return points.withColumn("regime", F.lit(1))
+    scaled = [F.col(name) / summary[name] if summary[name] else F.lit(0.0) for name in DIMENSIONS]
+    located = points.withColumn("features", array_to_vector(F.array(*scaled)))
+    model = KMeans(k=regimes, seed=0, maxIter=50, tol=0.01).fit(located)
+    return model.transform(located).select(*points.columns, (F.col("prediction") + 1).alias("regime"))

@@ -12,7 +12,7 @@ from moodtape.defaults import PERSONA_KEYS
 from moodtape.functions.columns import as_column
 from moodtape.functions.numbers import clamp
 from moodtape.functions.statistics import pearson
-from moodtape.operators.backtest import has_mentions, returns_step, source_columns, with_samples
+from moodtape.operators.backtest import NEXT_RETURN, has_mentions, source_columns, with_samples
 from moodtape.operators.series import SeriesStep, over_series
 from moodtape.sources.tables import literal_table
 
@@ -38,8 +38,10 @@ def persona_blend(
         moments[row, column] = moments[column, row] = total or 0.0
     sample_size = int(moments[0, 0])
     names = ["intercept", *sources]
-    ridge = np.diag([0.0] + [penalty] * len(sources))
-    weights = np.linalg.solve(moments[:-1, :-1] + ridge, moments[:-1, -1]).tolist() if sample_size else [None] * len(names)
+    weights = [None] * len(names)
+    if sample_size:
+        ridge = np.diag([0.0] + [penalty] * len(sources))
+        weights = np.linalg.solve(moments[:-1, :-1] + ridge, moments[:-1, -1]).tolist()
     rows = [{"source": name, "weight": weight, "sample_size": sample_size} for name, weight in zip(names, weights)]
     return literal_table(research.sparkSession, rows, _WEIGHTS)
 
@@ -52,8 +54,7 @@ def sentiment_added_value(history: DataFrame, min_samples: int = 10, max_colline
     """
 
     def add_moves(hours: DataFrame, series: WindowSpec) -> DataFrame:
-        hours = returns_step({"forward_return": 1}).apply(hours, series)
-        return hours.withColumn("last_move", F.lag("forward_return").over(series))
+        return NEXT_RETURN.apply(hours, series).withColumn("last_move", F.lag("forward_return").over(series))
 
     moves = over_series(history, SeriesStep(add_moves, before=1, after=1))
     samples = with_samples(moves, "average_sentiment", has_mentions() & F.col("last_move").isNotNull())

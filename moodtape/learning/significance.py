@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.operators.backtest import baseline_samples, sample_measures
 from moodtape.sources.workspace import materialize
 
+_VALUES = ("sample_score", "sample_return")
 # A permuted correlation this close to the observed one counts as reaching it.
 _TIE_MARGIN = 1e-9
 _CELLS_PER_STEP = 2_000_000
@@ -25,27 +26,24 @@ def predictiveness_significance(
     and summed. Each block is a large random share of the coin, so the sum behaves like a permutation of
     the whole, while no task holds more than a block. Seeds come from the data, so reruns agree.
     """
-    values = ("sample_score", "sample_return")
-    rows = materialize(baseline_samples(history).select("coin", "hour", *values))
-    moments = [F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(f"of_{name}") for name in values]
-    coins = materialize(rows.groupBy("coin").agg(*sample_measures(), *moments))
+    rows = materialize(baseline_samples(history).select("coin", "hour", *_VALUES))
+    means = [F.avg(name).alias(f"{name}_mean") for name in _VALUES]
+    deviations = [F.stddev_pop(name).alias(f"{name}_deviation") for name in _VALUES]
+    coins = materialize(rows.groupBy("coin").agg(*sample_measures(), *means, *deviations))
 
     block = F.pmod(F.xxhash64("hour"), F.ceil(F.col("sample_size") / block_size))
-    standardised = rows.dropna().join(coins.filter(F.col("correlation").isNotNull()), "coin").select(
-        "coin",
-        F.xxhash64("coin", block, F.lit(seed)).alias("block_seed"),
-        F.unix_micros("hour").alias("order"),
-        *(((F.col(name) - F.col(f"of_{name}.mean")) / F.col(f"of_{name}.deviation")).alias(name) for name in values),
-    )
     draws = (
-        standardised.groupBy("coin", "block_seed")
+        rows.dropna()
+        .join(coins.filter(F.col("correlation").isNotNull()), "coin")
+        .withColumn("block_seed", F.xxhash64("coin", block, F.lit(seed)))
+        .select("coin", "hour", "block_seed", *map(_standardised, _VALUES))
+        .groupBy("coin", "block_seed")
         .applyInArrow(_block_permuter(permutations), "coin string, products array<double>")
         .groupBy("coin")
         .agg(F.collect_list("products").alias("blocks"))
     )
-    products = F.aggregate(
-        "blocks", F.array_repeat(F.lit(0.0), permutations), lambda so_far, part: F.zip_with(so_far, part, lambda a, b: a + b)
-    )
+
+    products = F.aggregate("blocks", F.array_repeat(F.lit(0.0), permutations), _add_elementwise)
     observed = (F.abs("correlation") - _TIE_MARGIN) * F.col("sample_size")
     as_extreme = F.array_size(F.filter(products, lambda product: F.abs(product) >= observed))
     # The observed order is itself one of the permutations, so the estimate is never zero.
@@ -53,11 +51,19 @@ def predictiveness_significance(
     return coins.join(draws, "coin", "left").select("coin", "correlation", "sample_size", p_value.alias("p_value"))
 
 
+def _standardised(name: str) -> Column:
+    return ((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")).alias(name)
+
+
+def _add_elementwise(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda one, other: one + other)
+
+
 def _block_permuter(permutations: int) -> Callable[[pa.Table], pa.Table]:
     """The nested function is shipped by value, so executors do not need this package installed."""
 
     def permuted_products(block: pa.Table) -> pa.Table:
-        block = block.sort_by("order")
+        block = block.sort_by("hour")
         scores, returns = block["sample_score"].to_numpy(), block["sample_return"].to_numpy()
         generator = np.random.default_rng(abs(block["block_seed"][0].as_py()))
         step = max(_CELLS_PER_STEP // len(returns), 1)

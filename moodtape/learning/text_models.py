@@ -91,7 +91,8 @@ def learn_sentiment_classifier(
 ) -> ClassifierTraining:
     """Train on each post's newest usable hand label. ``posts`` has one row per post."""
     usable = labels.withColumn("label", F.lower("label")).filter(F.col("label").isin(*LABELS))
-    labelled = posts.join(usable.groupBy("post_id").agg(F.max_by("label", "label_id").alias("label")), "post_id", "left")
+    newest = usable.groupBy("post_id").agg(F.max_by("label", "label_id").alias("label"))
+    labelled = materialize(posts.select("post_id", "created_at", "title", "body").join(newest, "post_id", "left"))
     is_early = F.col("created_at") < as_utc(cutoff)
 
     terms = words(model_input(compose_text(), CLASSIFIER_WINDOW))

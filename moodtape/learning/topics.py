@@ -6,63 +6,78 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape import schemas
+from moodtape.functions.columns import array_literal
 from moodtape.functions.text import compose_text, words
 from moodtape.operators.hourly import bar_mentions, with_hour
 from moodtape.operators.ranking import first_per_key
 from moodtape.operators.signals import volume_bursts
+from moodtape.schemas import DOUBLE, INT, TEXTS, record
 from moodtape.sources.workspace import materialize
 
-_NAMING = schemas.record(topic=schemas.INT, topic_words=schemas.TEXTS, share=schemas.DOUBLE, usual_share=schemas.DOUBLE)
-# A word in a greater share of all posts than this is the forum's small talk rather than a topic.
-_MAX_WORD_SHARE = 0.05
+_NAMING = record(topic=INT, topic_words=TEXTS, share=DOUBLE, usual_share=DOUBLE)
 
 
 def burst_topics(
-    posts: DataFrame, bars: DataFrame, topics: int = 8, vocabulary_size: int = 5000, words_per_topic: int = 6
+    posts: DataFrame, bars: DataFrame, topics: int = 8, vocabulary_size: int = 5000, max_word_share: float = 0.05
 ) -> DataFrame:
     """One row per burst hour, with the ``topic`` that its posts discuss most beyond what is usual for the coin.
 
     Topics are learned by latent Dirichlet allocation from the whole text of every post, and named by their
     weightiest ``topic_words``. ``share`` is the topic's mean weight in the hour's posts and ``usual_share``
-    that in all the coin's posts. The topic is null if none of the hour's posts has a telling word.
+    that in all the coin's posts. A word in more than ``max_word_share`` of all posts is small talk, and the
+    topic is null if the hour's posts have nothing else.
     """
     documents = materialize(posts.select("coin", "post_id", "created_at", words(compose_text()).alias("words")))
     bursts = volume_bursts(bar_mentions(bars, documents)).filter("volume_burst").select("coin", "hour", "mentions")
-
-    vocabulary = _vocabulary(documents, posts, vocabulary_size)
+    vocabulary = _vocabulary(documents, posts.select("search_term"), vocabulary_size, max_word_share)
     if not vocabulary:
         return bursts.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _NAMING})
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = counter.transform(documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, "post_id"))
-    model = LDA(k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(counted)
-    names = [[vocabulary[term] for term in row.termIndices] for row in model.describeTopics(words_per_topic).sort("topic").collect()]
 
-    telling = counted.filter(F.exists("words", lambda word: word.isin(vocabulary)))
-    weights = with_hour(model.transform(telling)).select("coin", "hour", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-    hourly = materialize(weights.groupBy("coin", "hour", "topic").agg(F.sum("weight").alias("weight"), F.count("*").alias("posts")))
+    hourly, names = _hourly_topic_weights(documents, vocabulary, topics)
     usual = hourly.groupBy("coin", "topic").agg((F.sum("weight") / F.sum("posts")).alias("usual_share"))
     compared = (
         bursts.join(hourly, ["coin", "hour"], "left")
         .join(usual, ["coin", "topic"], "left")
         .withColumn("share", F.col("weight") / F.col("posts"))
     )
-    leading = first_per_key(compared, ["coin", "hour"], [(F.col("share") - F.col("usual_share")).desc(), F.asc("topic")])
-    return leading.withColumns({"topic": F.col("topic") + 1, "topic_words": F.get(F.lit(names), "topic")}).select(
-        *bursts.columns, *_NAMING.names
+    return (
+        first_per_key(compared, ["coin", "hour"], [(F.col("share") - F.col("usual_share")).desc(), F.asc("topic")])
+        .withColumn("topic_words", F.get(array_literal(names, "array<array<string>>"), "topic"))
+        .withColumn("topic", F.col("topic") + 1)
+        .select(*bursts.columns, *_NAMING.names)
     )
 
 
-def _vocabulary(documents: DataFrame, posts: DataFrame, size: int) -> list[str]:
-    """The ``size`` commonest telling words: no stop words, no small talk, and no names that coins are searched by."""
-    coin_names = posts.select("search_term").distinct().select(F.explode(words("search_term")).alias("word"))
-    most = max(documents.count() * _MAX_WORD_SHARE, 2)
+def _vocabulary(documents: DataFrame, terms: DataFrame, size: int, max_word_share: float) -> list[str]:
+    """The ``size`` commonest telling words: no stop words, no small talk, and none that coins are searched by."""
+    coin_names = terms.distinct().select(F.explode(words("search_term")).alias("word"))
+    content = StopWordsRemover(inputCol="words", outputCol="content").transform(documents)
     frequent = (
-        documents.select(F.explode(F.array_distinct("words")).alias("word"))
+        content.select(F.explode(F.array_distinct("content")).alias("word"))
         .groupBy("word")
         .count()
-        .filter(F.col("count").between(2, most) & (F.length("word") > 2))
-        .filter(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .filter(F.col("count").between(2, documents.count() * max_word_share) & (F.length("word") > 2))
         .join(coin_names, "word", "left_anti")
     )
     return [row.word for row in frequent.orderBy(F.desc("count"), "word").take(size)]
+
+
+def _hourly_topic_weights(
+    documents: DataFrame, vocabulary: list[str], topics: int
+) -> tuple[DataFrame, list[list[str]]]:
+    """Each topic's summed ``weight`` over the telling ``posts`` of every coin and hour, and the topics' words."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    counted = counter.transform(documents)
+    model = LDA(k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(counted)
+    described = model.describeTopics(maxTermsPerTopic=6).sort("topic").collect()
+
+    # A post without any word of the vocabulary has no weight in any topic.
+    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
+    hourly = (
+        with_hour(model.transform(counted))
+        .select("coin", "hour", weights)
+        .filter(F.col("weight") > 0)
+        .groupBy("coin", "hour", "topic")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("posts"))
+    )
+    return materialize(hourly), [[vocabulary[term] for term in topic.termIndices] for topic in described]

@@ -20,41 +20,52 @@ _COINS_PER_TILE = 256
 
 def trending_coins(posts: DataFrame, limit: int = 10, zone: str = MARKET_ZONE) -> DataFrame:
     """Per day, the ``limit`` coins whose mentions grew most since the day before, with their share of the day."""
-    daily = (
+    daily = materialize(
         posts.filter(F.col("created_at").isNotNull())
         .groupBy(local_date("created_at", zone).alias("day"), "coin")
         .agg(F.count("*").alias("mentions"))
     )
     day_before = daily.select(F.date_add("day", 1).alias("day"), "coin", F.col("mentions").alias("previous_mentions"))
     compared = daily.join(day_before, ["day", "coin"], "left").fillna(0, ["previous_mentions"])
-    growth = F.col("mentions") - F.col("previous_mentions")
+    growth, share = F.col("mentions") - F.col("previous_mentions"), F.col("mentions") / F.col("total")
     return (
         top_per_key(compared, ["day"], [growth.desc(), F.asc("coin")], limit)
         .join(daily.groupBy("day").agg(F.sum("mentions").alias("total")), "day")
-        .select("day", "position", "coin", "mentions", "previous_mentions", (F.col("mentions") / F.col("total")).alias("share"))
+        .select("day", "position", "coin", "mentions", "previous_mentions", share.alias("share"))
     )
 
 
 def coin_co_mentions(hits: DataFrame) -> DataFrame:
     """The coins that share posts, with the Jaccard ``overlap`` of their sets of posts.
 
-    Posts are never paired up. They are first counted by their set of coins, which the catalog bounds, and
-    only the distinct sets contribute to the pairs of coins that the result lists. A large set is cut into
-    tiles that are spread over the cluster.
+    Hits are never joined to each other. Posts are first counted by their set of coins, which the catalog
+    bounds, and only the distinct sets contribute to the pairs of coins that the result lists.
     """
-    coin_sets = materialize(
-        hits.groupBy("post_id").agg(F.sort_array(F.collect_set("coin")).alias("coins")).groupBy("coins").count()
+    coins_of_posts = hits.groupBy("post_id").agg(F.sort_array(F.collect_set("coin")).alias("coins"))
+    coin_sets = materialize(coins_of_posts.groupBy("coins").count())
+    totals = coin_sets.select(F.explode("coins").alias("coin"), "count").groupBy("coin").sum("count")
+    overlap = F.col("shared_posts") / (F.col("posts_a") + F.col("posts_b") - F.col("shared_posts"))
+    return (
+        _shared_posts(coin_sets.filter(F.size("coins") > 1))
+        .join(totals.toDF("coin_a", "posts_a"), "coin_a")
+        .join(totals.toDF("coin_b", "posts_b"), "coin_b")
+        .select("coin_a", "coin_b", "shared_posts", "posts_a", "posts_b", overlap.alias("overlap"))
     )
-    totals = coin_sets.select(F.explode("coins").alias("coin"), "count").groupBy("coin").agg(F.sum("count").alias("posts"))
+
+
+def _shared_posts(coin_sets: DataFrame) -> DataFrame:
+    """The posts per pair of coins. A large set is cut into tiles, so that no one task expands all of it."""
 
     def tile_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("coins"), F.lit(_COINS_PER_TILE)))
 
-    shared = (
-        coin_sets.filter(F.size("coins") > 1)
-        .withColumn("start_a", tile_starts(F.lit(1)))
+    def tile(start: str) -> Column:
+        return F.slice("coins", F.col(start), _COINS_PER_TILE)
+
+    return (
+        coin_sets.withColumn("start_a", tile_starts(F.lit(1)))
         .withColumn("start_b", tile_starts(F.col("start_a")))
-        .select(*(F.slice("coins", F.col(f"start_{side}"), _COINS_PER_TILE).alias(f"tile_{side}") for side in "ab"), "count")
+        .select(tile("start_a").alias("tile_a"), tile("start_b").alias("tile_b"), "count")
         .repartition("tile_a", "tile_b")
         .select(F.explode("tile_a").alias("coin_a"), "tile_b", "count")
         .select("coin_a", F.explode("tile_b").alias("coin_b"), "count")
@@ -62,12 +73,6 @@ def coin_co_mentions(hits: DataFrame) -> DataFrame:
         .groupBy("coin_a", "coin_b")
         .agg(F.sum("count").alias("shared_posts"))
     )
-    either = F.col("posts_a") + F.col("posts_b") - F.col("shared_posts")
-    return (
-        shared.join(totals.toDF("coin_a", "posts_a"), "coin_a")
-        .join(totals.toDF("coin_b", "posts_b"), "coin_b")
-        .select("coin_a", "coin_b", "shared_posts", "posts_a", "posts_b", (F.col("shared_posts") / either).alias("overlap"))
-    )
 
 
 def burst_top_posts(flagged: DataFrame, posts: DataFrame, limit: int = 3) -> DataFrame:

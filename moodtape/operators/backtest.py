@@ -1,6 +1,6 @@
 """Does an hour's sentiment predict the price move that follows it?"""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ def returns_step(horizons: Mapping[str, int]) -> SeriesStep:
     return SeriesStep(apply, after=max(horizons.values()))
 
 
+NEXT_RETURN = returns_step({"forward_return": 1})
+
+
 def forward_return(hours: DataFrame, horizon: int = 1) -> DataFrame:
     """Add ``forward_return``, the change from each close to the coin's close ``horizon`` rows later.
 
@@ -67,9 +70,9 @@ def baseline_samples(hours: DataFrame, horizon: int = 1, min_mentions: int = 1)
     return with_samples(forward_return(hours, horizon), "average_sentiment", has_mentions(min_mentions))
 
 
-def sample_measures(frame: WindowSpec | None = None) -> list[Column]:
+def sample_measures() -> list[Column]:
     """The ``correlation``, ``hit_rate`` and ``sample_size`` of the columns that :func:`with_samples` adds."""
-    return prediction_measures(F.col("sample_score"), F.col("sample_return"), frame)
+    return prediction_measures(F.col("sample_score"), F.col("sample_return"))
 
 
 def source_columns(personas: Sequence[str]) -> dict[str, str]:
@@ -87,10 +90,11 @@ def predictiveness(
     """How well each source's hourly score predicts the forward return, one row per coin and source.
 
     The classifier is a source for every coin in ``hours``, with or without samples. The personas are too
-    for a coin that has any row in ``persona_hours``, the table of their hourly means.
+    for a coin that has any row in ``persona_hours``, the table of their hourly means. A source whose score
+    column is absent has no samples.
     """
     if persona_hours is None:
-        samples = baseline_samples(hours, horizon, min_mentions)
+        samples = baseline_samples(_with_scores(hours, ["average_sentiment"]), horizon, min_mentions)
         return samples.groupBy("coin", F.lit(BASELINE_SOURCE).alias("source")).agg(*sample_measures())
 
     # An outer join keeps the persona hours without a bar, which give no sample but show the coin was judged.
@@ -98,9 +102,8 @@ def predictiveness(
     judged = persona_hours.drop("mentions").withColumn("judged", F.lit(True))
     columns = source_columns(personas)
     sources = one_row_each({"source": source, "score": as_column(name)} for source, name in columns.items())
-    scores = priced.join(judged, ["coin", "hour"], "full").select(
-        "coin", "priced", "judged", "mentions", "forward_return", sources
-    )
+    joined = _with_scores(priced.join(judged, ["coin", "hour"], "full"), columns.values())
+    scores = joined.select("coin", "priced", "judged", "mentions", "forward_return", sources)
     reported = F.max("priced") & (F.max("judged") | (F.col("source") == BASELINE_SOURCE))
     return (
         with_samples(scores, "score", has_mentions(min_mentions))
@@ -111,6 +114,10 @@ def predictiveness(
     )
 
 
+def _with_scores(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast("double") for name in names if name not in rows.columns})
+
+
 def rank_sources(results: DataFrame) -> DataFrame:
     """Add each source's ``position`` within its coin: highest correlation first, nulls last, ties by name.
 

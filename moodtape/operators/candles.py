@@ -5,10 +5,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from moodtape import schemas
-from moodtape.functions.columns import row_if
+from moodtape.functions.columns import computed_once
 from moodtape.functions.documents import parse_document
 from moodtape.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, finite
 from moodtape.functions.times import HOUR, from_epoch_millis, period_start
@@ -17,67 +17,71 @@ from moodtape.operators.ranking import first_per_key, top_per_key
 RESPONSE_COLUMNS = ("response_id", "pair", "bar_interval", "fetched_at")
 
 _NUMBER_FIELDS = [field for field in schemas.CANDLE if field.dataType != schemas.TEXT]
-_NUMBERS_PATTERN = " ".join(
-    DECIMAL_PATTERN if field.dataType == schemas.DOUBLE else INTEGER_PATTERN for field in _NUMBER_FIELDS
-)
 _CONVERSIONS = {
     schemas.TIME: lambda text: from_epoch_millis(text.try_cast("long")),
-    schemas.DOUBLE: lambda text: text.try_cast("double"),
+    schemas.DOUBLE: lambda text: finite(text.try_cast("double")),
     schemas.LONG: lambda text: text.try_cast("long"),
     schemas.TEXT: lambda text: text,
 }
 
+# How the exchange normally writes an answer: no spaces, and numbers too short to overflow their types.
+_USUAL_INTEGER = r'(?:0|[1-9]\d{0,13}+|"\d{1,14}+")'
+_USUAL_AMOUNT = r'"\d{1,30}+(?:\.\d++)?"'
+_USUAL_CANDLE = ",".join(
+    _USUAL_AMOUNT if field.dataType == schemas.DOUBLE else _USUAL_INTEGER for field in schemas.CANDLE
+)
+_USUAL_PAYLOAD = rf"\A\[\[{_USUAL_CANDLE}\](?:,\[{_USUAL_CANDLE}\])*+\][ \r\n]*\z"
+
 
 def newest_candle_first() -> list[Column]:
     """The precedence among versions of a candle: latest fetch, then highest response, then last in it."""
     return [F.desc("fetched_at"), F.desc("response_id"), F.desc("position")]
 
 
-def _typed_candle(values: Column) -> Column:
-    numbers = F.array_join(F.slice(values, 1, len(_NUMBER_FIELDS)), " ", "null")
-    fields = [
-        _CONVERSIONS[field.dataType](F.get(values, index)).alias(field.name)
-        for index, field in enumerate(schemas.CANDLE)
-    ]
-    return F.when(numbers.rlike(rf"\A{_NUMBERS_PATTERN}\z"), F.struct(*fields))
-
-
-def _has_bad_number(candle: Column) -> Column:
-    values = [
-        finite(candle[field.name]) if field.dataType == schemas.DOUBLE else candle[field.name]
-        for field in _NUMBER_FIELDS
-    ]
-    return reduce(or_, (value.isNull() for value in values))
-
-
-def check_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's typed ``candles``, and the ``reason`` for which it is unusable, null if it is good.
+def rejection_reason() -> Column:
+    """Why a response is unusable, or null if it is good. One bad candle condemns its whole response.
 
     The reason is the first that applies of ``http_error``, ``not_an_array``, ``bad_shape`` (a candle is not
-    an array of twelve values) and ``bad_number``. One bad candle condemns its whole response.
+    an array of twelve values) and ``bad_number``. A payload in the usual spelling is cleared by one scan
+    of its text, at a small fraction of the cost of parsing it and checking every value.
     """
-    raw = F.col("_raw")
-    reason = (
-        F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(raw.isNull() & parse_document("payload", schemas.TEXTS).isNull(), "not_an_array")
-        .when(raw.isNull(), "bad_shape")
-        .when(F.exists(raw, lambda values: ~F.size(values).eqNullSafe(len(schemas.CANDLE))), "bad_shape")
-        .when(F.exists("candles", _has_bad_number), "bad_number")
-    )
+
+    def fault(candles: Column) -> Column:
+        misshapen = F.exists(candles, lambda values: ~F.size(values).eqNullSafe(len(schemas.CANDLE)))
+        return (
+            F.when(candles.isNull() & parse_document("payload", schemas.TEXTS).isNull(), "not_an_array")
+            .when(candles.isNull() | misshapen, "bad_shape")
+            .when(F.exists(candles, _has_bad_number), "bad_number")
+        )
+
     return (
-        responses.withColumn("_raw", parse_document("payload", ArrayType(schemas.TEXTS)))
-        .withColumn("candles", F.transform(raw, _typed_candle))
-        .withColumn("reason", reason)
-        .drop("_raw")
+        F.when(~F.col("http_status").eqNullSafe(200), "http_error")
+        .when(F.col("payload").rlike(_USUAL_PAYLOAD), None)
+        .otherwise(computed_once(_raw_candles(), fault))
     )
 
 
+def _raw_candles() -> Column:
+    return parse_document("payload", ArrayType(schemas.TEXTS))
+
+
+def _has_bad_number(values: Column) -> Column:
+    def is_bad(text: Column, kind: DataType) -> Column:
+        pattern = DECIMAL_PATTERN if kind == schemas.DOUBLE else INTEGER_PATTERN
+        return _CONVERSIONS[kind](text).isNull() | ~text.rlike(pattern)
+
+    return reduce(or_, (is_bad(F.get(values, place), field.dataType) for place, field in enumerate(_NUMBER_FIELDS)))
+
+
 def _unpack(responses: DataFrame) -> DataFrame:
-    candles = F.posexplode(F.when(F.col("reason").isNull(), F.col("candles"))).alias("index", "candle")
+    candles = F.posexplode(F.when(rejection_reason().isNull(), _raw_candles())).alias("index", "values")
+    typed = [
+        _CONVERSIONS[field.dataType](F.get("values", place)).alias(field.name)
+        for place, field in enumerate(schemas.CANDLE)
+    ]
     return (
-        check_responses(responses)
-        .select(*RESPONSE_COLUMNS, candles)
-        .select(*RESPONSE_COLUMNS, (F.col("index") + 1).alias("position"), "candle.*")
+        responses.select(*RESPONSE_COLUMNS, candles)
+        .select(*RESPONSE_COLUMNS, (F.col("index") + 1).alias("position"), *typed)
         .withColumn("hour", period_start("close_time", HOUR))
     )
 
@@ -96,8 +100,7 @@ def parse_candles(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Each unusable response once and unchanged, with its ``reason``."""
-    rejected = row_if(F.col("reason").isNotNull(), F.col("reason")).alias("reason")
-    return _once_each(check_responses(responses).select(*responses.columns, rejected))
+    return _once_each(responses.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull()))
 
 
 def mark_refetched(rejected: DataFrame, responses: DataFrame) -> DataFrame:

@@ -1,29 +1,16 @@
 """Rolling posts up to hours, joining them to the bars, and rolling those up to days."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.defaults import PERSONA_KEYS
 from moodtape.functions.columns import one_row_each
-from moodtape.functions.times import (
-    MARKET_ZONE,
-    hour_bucket,
-    local_date,
-    local_text,
-    micros,
-    micros_between,
-    period_index,
-    period_start,
-)
+from moodtape.functions.times import MARKET_ZONE, hour_bucket, local_date, local_text
 from moodtape.operators.scoring import persona_score
 
-# Weights within a block span this many halvings, which a double holds with room to spare.
-_HALF_LIVES_PER_BLOCK = 200
-
 
 def with_hour(posts: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """The dated posts, with the ``hour`` of ``zone``'s clock in which each was created."""
@@ -85,7 +72,8 @@ def market_personas(hours: DataFrame, persona_hours: DataFrame) -> DataFrame:
 def local_hour_mentions(posts: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Count each coin's posts by the clock hours of every zone, in one pass over them."""
     buckets = one_row_each({"zone": zone, "hour": hour_bucket("created_at", zone)} for zone in zones)
-    counted = posts.filter(F.col("created_at").isNotNull()).select("coin", buckets).groupBy("zone", "coin", "hour").count()
+    dated = posts.filter(F.col("created_at").isNotNull())
+    counted = dated.select("coin", buckets).groupBy("zone", "coin", "hour").count()
     label = F.coalesce(*(F.when(F.col("zone") == zone, local_text("hour", zone)) for zone in zones))
     return counted.select("zone", "coin", "hour", label.alias("local_hour"), F.col("count").alias("mentions"))
 
@@ -103,57 +91,3 @@ def daily_market_sentiment(combined: DataFrame, zone: str = MARKET_ZONE) -> Data
         F.sum("mentions").alias("mentions"),
         F.coalesce(F.round(weighted_mean, 9), F.lit(0.0)).alias("average_sentiment"),
     )
-
-
-def smoothed_sentiment(history: DataFrame, half_life: timedelta = timedelta(hours=12)) -> DataFrame:
-    """Per hour, the fading ``attention`` of all earlier mentions and the sentiment they average to.
-
-    An hour's mentions weigh half as much with every ``half_life`` that passes, so the index carries through
-    silent hours. That is a running sum once weights are measured from a fixed origin. Each block of time has
-    its own origin, which keeps weights in range and lets blocks run in parallel; only their totals meet.
-    """
-    block_length = half_life * _HALF_LIVES_PER_BLOCK
-    growth = F.pow(F.lit(2.0), micros_between(period_start("hour", block_length), "hour") / micros(half_life))
-    counts = (F.col("mentions") > 0) & F.col("average_sentiment").isNotNull()
-    weight = F.when(counts, F.col("mentions") * growth)
-    rows = history.select(
-        "coin",
-        "hour",
-        period_index("hour", block_length).alias("block"),
-        weight.alias("weight"),
-        (weight * F.col("average_sentiment")).alias("mass"),
-    )
-    so_far = Window.partitionBy("coin", "block").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-
-    def total(name: str) -> Column:
-        carried = F.col(f"carried_{name}") * _fade(F.col("block") - F.col("origin"))
-        return F.coalesce(F.sum(name).over(so_far), F.lit(0.0)) + F.coalesce(carried, F.lit(0.0))
-
-    # Before a block's first mention the unfaded totals give the mean, which no silence can underflow.
-    mean = F.when(F.count("weight").over(so_far) > 0, total("mass") / total("weight")).otherwise(
-        F.try_divide("carried_mass", "carried_weight")
-    )
-    return rows.join(_earlier_blocks(rows), ["coin", "block"]).select(
-        "coin", "hour", (total("weight") / growth).alias("attention"), mean.alias("smoothed_sentiment")
-    )
-
-
-def _fade(blocks: Column) -> Column:
-    return F.pow(F.lit(0.5), blocks * _HALF_LIVES_PER_BLOCK)
-
-
-def _earlier_blocks(rows: DataFrame) -> DataFrame:
-    """Per coin and block, the totals of all earlier blocks as of ``origin``, the last one with mentions."""
-    totals = rows.groupBy("coin", "block").agg(F.sum("weight").alias("weight"), F.sum("mass").alias("mass"))
-    before = Window.partitionBy("coin").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.collect_list(F.when(F.col("weight") > 0, F.struct("block", "weight", "mass"))).over(before)
-
-    def carried(name: str) -> Column:
-        faded = F.transform("earlier", lambda past: past[name] * _fade(F.col("origin") - past["block"]))
-        return F.aggregate(faded, F.lit(0.0), lambda so_far, part: so_far + part).alias(f"carried_{name}")
-
-    return (
-        totals.withColumn("earlier", earlier)
-        .withColumn("origin", F.array_max("earlier.block"))
-        .select("coin", "block", "origin", carried("weight"), carried("mass"))
-    )

@@ -51,9 +51,14 @@ def search_plan(catalog: DataFrame, coins: Sequence[str] | None = None, subreddi
     )
 
 
-def _tokens(lower_text: str) -> Column:
+def _tokens(lower_text: str, with_symbols: bool = True) -> Column:
     """Runs of letters and digits, and every other character alone. A text holds all tokens of a term in it."""
-    return F.array_distinct(F.regexp_extract_all(lower_text, F.lit("[a-z0-9]+|[^a-z0-9]"), 0))
+    pattern = "[a-z0-9]+|[^a-z0-9]" if with_symbols else "[a-z0-9]+"
+    return F.array_distinct(F.regexp_extract_all(lower_text, F.lit(pattern), 0))
+
+
+def _has_word(lower_text: Column) -> Column:
+    return lower_text.rlike("[a-z0-9]")
 
 
 def _index_by_token(plan: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def _index_by_token(plan: DataFrame) -> DataFrame:
     searches = plan.withColumns({"_forum": F.lower("subreddit"), "_term": F.lower("search_term")})
     tokens = searches.select("_term").distinct().withColumn("_token", F.explode(_tokens("_term")))
     shared = tokens.join(tokens.groupBy("_token").count(), "_token")
-    order = [F.col("_token").rlike("[a-z0-9]").desc(), F.asc("count"), F.length("_token").desc(), F.asc("_token")]
+    order = [_has_word(F.col("_token")).desc(), F.asc("count"), F.length("_token").desc(), F.asc("_token")]
     return searches.join(first_per_key(shared, ["_term"], order).drop("count"), "_term")
 
 
@@ -75,13 +80,15 @@ class SearchIndex:
 
     entries: DataFrame
     fits_broadcast: bool
+    has_wordless_terms: bool
 
     @classmethod
     def build(cls, plan: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> Self:
         """Index a plan, measuring its size because it grows with the catalog."""
         text_bytes = F.octet_length("coin") + 2 * F.octet_length("subreddit") + 3 * F.octet_length("search_term")
-        size = plan.agg(F.sum(text_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        return cls(_index_by_token(plan), size <= max_broadcast_bytes)
+        wordless = F.count_if(~_has_word(F.lower("search_term")))
+        size, wordless_terms = plan.agg(F.sum(text_bytes + _ROW_OVERHEAD_BYTES), wordless).first()
+        return cls(_index_by_token(plan), (size or 0) <= max_broadcast_bytes, wordless_terms > 0)
 
     def stored(self) -> Self:
         """The same index computed once, for matching many batches of posts."""
@@ -95,13 +102,13 @@ class SearchIndex:
         the candidates fetch their texts afterwards by ``post_id``, which must be unique.
         """
         texts = posts.withColumns({"_forum": F.lower("subreddit"), "_text": F.lower(compose_text())}).drop("subreddit")
-        token = F.explode(_tokens("_text")).alias("_token")
+        token = F.explode(_tokens("_text", self.has_wordless_terms)).alias("_token")
         if self.fits_broadcast:
             candidates = texts.select("*", token).join(F.broadcast(self.entries), ["_forum", "_token"])
         else:
             found = texts.select("post_id", "_forum", token).join(self.entries.hint("merge"), ["_forum", "_token"])
             candidates = found.join(texts.drop("_forum"), "post_id")
-        is_one_word = (F.col("_term") == F.col("_token")) & F.col("_term").rlike("[a-z0-9]")
+        is_one_word = (F.col("_term") == F.col("_token")) & _has_word(F.col("_term"))
         post_columns = [name for name in posts.columns if name not in SEARCH_COLUMNS]
         return candidates.filter(is_one_word | mentions_term("_text", "_term")).select(*SEARCH_COLUMNS, *post_columns)
 

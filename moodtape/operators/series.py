@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.times import period_index
 
+# The columns that tell apart the parts of the series that a step sees, for steps that subdivide them.
+SERIES_PART = ("coin", "_block")
 # With blocks of this length per row of reach, under 1% of an hourly series lies at the blocks' edges.
 _BLOCK_PER_ROW_OF_REACH = timedelta(hours=256)
 
@@ -34,19 +36,19 @@ def over_series(rows: DataFrame, *steps: SeriesStep, time: str = "hour") -> Data
     """
     before, after = max(step.before for step in steps), max(step.after for step in steps)
     reach = max(before + after, 1)
-    in_block = Window.partitionBy("coin", "_block").orderBy(time)
+    series = Window.partitionBy(*SERIES_PART).orderBy(time)
 
     def has_neighbours(earlier: int, later: int) -> Column:
-        return F.lag(time, earlier).over(in_block).isNotNull() & F.lead(time, later).over(in_block).isNotNull()
+        return F.lag(time, earlier).over(series).isNotNull() & F.lead(time, later).over(series).isNotNull()
 
-    def computed(part: DataFrame, window: WindowSpec) -> DataFrame:
+    def computed(part: DataFrame) -> DataFrame:
         for step in steps:
-            part = step.apply(part, window)
+            part = step.apply(part, series)
         return part
 
     marked = rows.withColumn("_block", period_index(time, _BLOCK_PER_ROW_OF_REACH * reach)).withColumns(
         {"_settled": has_neighbours(before, after), "_at_edge": ~has_neighbours(reach, reach)}
     )
-    inner = computed(marked, in_block).filter("_settled")
-    seams = computed(marked.filter("_at_edge"), Window.partitionBy("coin").orderBy(time)).filter("NOT _settled")
+    inner = computed(marked).filter("_settled")
+    seams = computed(marked.filter("_at_edge").withColumn("_block", F.lit(0))).filter("NOT _settled")
     return inner.unionByName(seams).drop("_block", "_settled", "_at_edge")

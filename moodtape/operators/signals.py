@@ -70,7 +70,8 @@ def surge_step(window: int, name: str) -> SeriesStep:
 
 def surge_zscore(surge: Column) -> Column:
     """How many sample standard deviations a row's mentions lie above the mean of its window."""
-    return surge["excess"].cast("double") / F.sqrt(surge["scatter"].cast("double") * surge["rows"] / (surge["rows"] - 1))
+    excess, scatter, rows = (surge[name].cast("double") for name in ("excess", "scatter", "rows"))
+    return excess / F.sqrt(scatter * rows / (rows - 1))
 
 
 def is_burst(surge: Column, z_threshold: float) -> Column:
@@ -85,9 +86,13 @@ def is_burst(surge: Column, z_threshold: float) -> Column:
 
 def burst_step(window: int = BURST_ROWS, z_threshold: float = BURST_Z) -> SeriesStep:
     """The step behind :func:`volume_bursts`."""
-    measure = surge_step(window, "_surge")
-    columns = {"mentions_zscore": surge_zscore(F.col("_surge")), "volume_burst": is_burst(F.col("_surge"), z_threshold)}
-    return SeriesStep(lambda hours, series: measure.apply(hours, series).withColumns(columns).drop("_surge"), measure.before)
+    measure, surge = surge_step(window, "_surge"), F.col("_surge")
+    verdict = {"mentions_zscore": surge_zscore(surge), "volume_burst": is_burst(surge, z_threshold)}
+
+    def apply(hours: DataFrame, series: WindowSpec) -> DataFrame:
+        return measure.apply(hours, series).withColumns(verdict).drop("_surge")
+
+    return SeriesStep(apply, before=measure.before)
 
 
 def price_divergence(
@@ -133,9 +138,9 @@ def signal_counts(flagged: DataFrame) -> DataFrame:
 
 def signal_report(flagged: DataFrame, clusters: DataFrame) -> DataFrame:
     """Flagged hours and timing clusters as one list: a row per coin, ``kind`` and ``starts_at``."""
-    kinds = F.array_compact(F.array(*(F.when(F.col(flag), kind) for flag, kind in zip(FLAGS, ("divergence", "burst")))))
-    hours = flagged.select(
-        "coin", F.explode(kinds).alias("kind"), F.col("hour").alias("starts_at"), "close", "average_sentiment", "mentions"
+    kinds = F.array(*(F.when(F.col(flag), kind) for flag, kind in zip(FLAGS, ("divergence", "burst"))))
+    hours = flagged.withColumn("kind", F.explode(F.array_compact(kinds))).select(
+        "coin", "kind", F.col("hour").alias("starts_at"), "close", "average_sentiment", "mentions"
     )
     bins = clusters.withColumn("kind", F.lit("cluster")).withColumnRenamed("bin_start", "starts_at")
     return hours.unionByName(bins, allowMissingColumns=True)

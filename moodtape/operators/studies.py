@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import one_row_each
+from moodtape.functions.numbers import finite
 from moodtape.functions.statistics import pearson, percentiles
 from moodtape.functions.times import HOUR, hour_bucket, micros, micros_between
 from moodtape.operators.backtest import (
+    NEXT_RETURN,
     forward_return,
     forward_returns,
     has_mentions,
@@ -24,10 +26,6 @@ from moodtape.operators.signals import MIN_SENTIMENT, burst_step, divergence_ste
 from moodtape.sources.workspace import materialize
 
 
-def _with_next_return(hours: DataFrame, series: WindowSpec) -> DataFrame:
-    return returns_step({"forward_return": 1}).apply(hours, series)
-
-
 def horizon_sweep(
     history: DataFrame, horizons: Sequence[int] = (1, 2, 3, 6, 12, 24), min_mentions: Sequence[int] = (0, 1, 3, 10)
 ) -> DataFrame:
@@ -47,7 +45,7 @@ def lead_lag_correlation(history: DataFrame, max_shift: int = 12) -> DataFrame:
 
     def add_nearby_returns(hours: DataFrame, series: WindowSpec) -> DataFrame:
         nearby = F.array(*(F.lead("forward_return", shift).over(series) for shift in shifts))
-        return _with_next_return(hours, series).withColumn("nearby", nearby)
+        return NEXT_RETURN.apply(hours, series).withColumn("nearby", nearby)
 
     shifted = over_series(history, SeriesStep(add_nearby_returns, before=max_shift, after=max_shift + 1)).select(
         "coin", "average_sentiment", "mentions", F.posexplode("nearby").alias("place", "forward_return")
@@ -56,19 +54,6 @@ def lead_lag_correlation(history: DataFrame, max_shift: int = 12) -> DataFrame:
     return samples.groupBy("coin", (F.col("place") - max_shift).alias("shift")).agg(*sample_measures()).drop("hit_rate")
 
 
-def rolling_predictiveness(history: DataFrame, window: int = 168) -> DataFrame:
-    """For every hour, the backtest over the ``window`` rows before it. No later price affects a row."""
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
-
-    def add_measures(hours: DataFrame, series: WindowSpec) -> DataFrame:
-        samples = with_samples(_with_next_return(hours, series), "average_sentiment", has_mentions())
-        return samples.select("*", *sample_measures(series.rowsBetween(-window, -1)))
-
-    measured = over_series(history, SeriesStep(add_measures, before=window))
-    return measured.select("coin", "hour", "correlation", "hit_rate", "sample_size")
-
-
 def point_in_time_backtest(snapshots: DataFrame) -> DataFrame:
     """Each coin's backtest on sentiment as ``first`` saved once the hour was over, and as ``latest`` revised.
 
@@ -93,7 +78,7 @@ def cross_coin_rank_correlation(history: DataFrame, min_coins: int = 3) -> DataF
 
     def add_samples(hours: DataFrame, series: WindowSpec) -> DataFrame:
         unbroken = micros_between("hour", F.lead("hour").over(series)) == micros(HOUR)
-        return with_samples(_with_next_return(hours, series), "average_sentiment", has_mentions() & unbroken)
+        return with_samples(NEXT_RETURN.apply(hours, series), "average_sentiment", has_mentions() & unbroken)
 
     values = ["sample_score", "sample_return"]
     rows = materialize(over_series(history, SeriesStep(add_samples, after=1)).select("hour", "coin", *values))
@@ -109,11 +94,11 @@ def cross_coin_rank_correlation(history: DataFrame, min_coins: int = 3) -> DataF
 
 def sentiment_spillover(history: DataFrame, leaders: int = 10) -> DataFrame:
     """How well sentiment about each of the most discussed coins predicts every other coin's return."""
-    hours = materialize(forward_return(history).select("coin", "hour", "average_sentiment", "mentions", "forward_return"))
+    hours = materialize(forward_return(history.select("coin", "hour", "close", "average_sentiment", "mentions")))
     attention = hours.groupBy("coin").agg(F.coalesce(F.sum("mentions"), F.lit(0)).alias("total"))
     top = attention.orderBy(F.desc("total"), "coin").limit(leaders)
     moods = (
-        hours.filter(has_mentions() & F.col("average_sentiment").isNotNull())
+        hours.filter(has_mentions() & finite("average_sentiment").isNotNull())
         .join(F.broadcast(top), "coin", "left_semi")
         .select(F.col("coin").alias("leader"), "hour", F.col("average_sentiment").alias("sample_score"))
     )
@@ -145,9 +130,8 @@ def weighted_sentiment_backtest(bars: DataFrame, scored: DataFrame) -> DataFrame
 
 def subreddit_predictiveness(bars: DataFrame, scored: DataFrame) -> DataFrame:
     """The backtest per coin and lower-cased subreddit, for every such pair that has a post."""
-    hourly = scored.groupBy("coin", F.lower("subreddit").alias("subreddit"), hour_bucket("created_at").alias("hour")).agg(
-        F.coalesce(F.avg("sentiment_score"), F.lit(0.0)).alias("score")
-    )
+    keys = ["coin", F.lower("subreddit").alias("subreddit"), hour_bucket("created_at").alias("hour")]
+    hourly = scored.groupBy(*keys).agg(F.coalesce(F.avg("sentiment_score"), F.lit(0.0)).alias("score"))
     priced = hourly.join(forward_return(bars), ["coin", "hour"], "left")
     return with_samples(priced, "score", F.lit(True)).groupBy("coin", "subreddit").agg(*sample_measures())
 
@@ -194,7 +178,7 @@ def burst_threshold_sweep(
         for window, threshold in product(windows, thresholds)
     )
     return (
-        over_series(history, returns_step({"forward_return": 1}), *surges)
+        over_series(history, NEXT_RETURN, *surges)
         .select("coin", "forward_return", grid)
         .groupBy("coin", "window_rows", "z_threshold")
         .agg(

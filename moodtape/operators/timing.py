@@ -67,7 +67,8 @@ def sliding_timing_clusters(
     pieces = _join_up(spans.withColumn("block", F.floor(F.col("first") / block_length)), ["coin", "block"], window)
     block_start = F.col("block") * block_length
     may_continue = (F.col("first") - window <= block_start) | (F.col("last") + window >= block_start + block_length)
-    clusters = pieces.filter(~may_continue).drop("block").unionByName(_join_up(pieces.filter(may_continue), ["coin"], window))
+    across_blocks = _join_up(pieces.filter(may_continue), ["coin"], window)
+    clusters = pieces.filter(~may_continue).drop("block").unionByName(across_blocks)
     return clusters.select(
         "coin", F.timestamp_micros("first").alias("first_at"), F.timestamp_micros("last").alias("last_at"), "post_count"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.functions.columns import row_if
+from moodtape.functions.columns import array_literal, row_if
 from moodtape.functions.documents import parse_document
 from moodtape.functions.text import LABEL_SCORES, LABELS, compose_text, label_score, model_input, score_spread
 from moodtape.functions.times import HOUR, period_start
@@ -150,7 +150,7 @@ def persona_agreement(replies: DataFrame, panel: Sequence[str]) -> DataFrame:
     # A pattern without votes or weight keeps every pair in the result when the log is empty.
     blank = replies.sparkSession.range(1).select(F.lit(0).alias("count"))
     patterns = ballots(replies, ordered).groupBy("scores").count().unionByName(blank, allowMissingColumns=True)
-    pairs = F.lit([list(pair) for pair in combinations(range(len(ordered)), 2)]).cast("array<array<int>>")
+    pairs = array_literal(list(combinations(range(len(ordered)), 2)), "array<array<int>>")
     first, second = (F.get("scores", F.get("pair", side)) for side in (0, 1))
 
     def posts_where(condition: Column) -> Column:
@@ -160,7 +160,7 @@ def persona_agreement(replies: DataFrame, panel: Sequence[str]) -> DataFrame:
         return F.try_divide(posts_where(condition), posts_where(F.lit(True)))
 
     by_chance = sum(share(first == score) * share(second == score) for score in LABEL_SCORES.values())
-    names = F.lit(ordered).cast("array<string>")
+    names = array_literal(ordered, "array<string>")
     return (
         patterns.withColumn("pair", F.explode(pairs))
         .groupBy(F.get(names, F.get("pair", 0)).alias("persona_a"), F.get(names, F.get("pair", 1)).alias("persona_b"))

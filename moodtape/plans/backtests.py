@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import backtest, studies
+from moodtape.operators import backtest, rolling, studies
 from moodtape.plans.views import Views
 
 
@@ -18,8 +18,8 @@ def baseline_predictiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persona_predictiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier and the personas' logged verdicts ranked as predictors, over everything landed."""
-    views = Views(spark, data_dir)
-    return backtest.rank_sources(backtest.predictiveness(views.market_sentiment, views.persona_hours))
+    hours, persona_hours = Views(spark, data_dir).hourly_sources()
+    return backtest.rank_sources(backtest.predictiveness(hours, persona_hours))
 
 
 def horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def lead_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_predictiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, whether a coin's signal held up over the week before."""
-    return studies.rolling_predictiveness(Views(spark, data_dir).history)
+    return rolling.rolling_predictiveness(Views(spark, data_dir).history)
 
 
 def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

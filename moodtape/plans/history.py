@@ -35,6 +35,11 @@ def latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Views(spark, data_dir).history
 
 
+def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much history each coin has, and how many of its hours had posts."""
+    return history.history_coverage(Views(spark, data_dir).history)
+
+
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each coin's history."""
     return history.history_gaps(Views(spark, data_dir).history)
@@ -65,4 +70,5 @@ def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in the stored CSV snapshots in which sentiment opposed the trend or mentions burst."""
-    return jobs.report_history_signals(spark, Views(spark, data_dir).snapshot_files, scratch_folder(spark)).flagged_hours
+    files = Views(spark, data_dir).snapshot_files
+    return jobs.report_history_signals(spark, files, scratch_folder(spark)).flagged_hours

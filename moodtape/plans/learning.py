@@ -30,7 +30,8 @@ def learn_persona_judges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_return_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a coin rises next, for the hours after those the model learned from."""
-    return direction.learn_return_direction(Views(spark, data_dir).history, DIRECTION_CUTOFF, _model_path(spark)).predictions
+    history = Views(spark, data_dir).history
+    return direction.learn_return_direction(history, DIRECTION_CUTOFF, _model_path(spark)).predictions
 
 
 def persona_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def persona_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persona_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of classifier and personas that best predicts the next return."""
-    return regression.persona_blend(Views(spark, data_dir).research)
+    return regression.persona_blend(Views(spark, data_dir).research())
 
 
 def sentiment_added_value(spark: SparkSession, data_dir: str) -> DataFrame:

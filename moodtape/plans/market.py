@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape.jobs.quarantine import quarantine_responses
 from moodtape.operators import candles, hourly, reaction
 from moodtape.plans.views import Views
+from moodtape.sources.exports import export_hours, read_export
 from moodtape.sources.workspace import scratch_folder
 
 
@@ -37,6 +38,13 @@ def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.resample_candles(Views(spark, data_dir).candle_responses)
 
 
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar with its hour's sentiment, exported as one CSV file per coin and read back."""
+    hours, path = Views(spark, data_dir).market_sentiment, f"{scratch_folder(spark)}/hours"
+    export_hours(hours, path)
+    return read_export(spark, path, hours.schema)
+
+
 def daily_market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's prices, mentions and sentiment by New York calendar day."""
     return hourly.daily_market_sentiment(Views(spark, data_dir).market_sentiment)

@@ -51,9 +51,10 @@ def persona_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each persona's logged verdicts, and the panel's disagreement, averaged by coin and hour."""
-    return Views(spark, data_dir).persona_hours
+    views = Views(spark, data_dir)
+    return views.persona_hours(views.coin_posts)
 
 
 def market_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research table: every bar with its next return, the classifier's sentiment and each persona's mean."""
-    return Views(spark, data_dir).research
+    return Views(spark, data_dir).research()

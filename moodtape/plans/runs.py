@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.jobs.backfill import run_backfill
@@ -41,7 +40,7 @@ def sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default run without a remote search: each coin's posts are found in the raw feed."""
     views = Views(spark, data_dir)
-    inputs = RunInputs(views.coins, views.candle_responses, views.classifier, feed_lines=views.feed_lines, site=FORUM_SITE)
+    inputs = replace(_search_inputs(views), search_hits=None, feed_lines=views.feed_lines, site=FORUM_SITE)
     _, store = _run(inputs, RunOptions(RUN_TIME, export_csv=False))
     return store.load(run_time=RUN_TIME).select("coin", "hour", "close", *schemas.MEASURES.names)
 
@@ -80,5 +79,5 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table of prices and sentiment, built from everything ever landed."""
-    views = Views(spark, data_dir)
-    return run_backfill(views.coins, views.candle_responses, views.search_hits, views.classifier, scratch_folder(spark)).hours
+    views, output = Views(spark, data_dir), scratch_folder(spark)
+    return run_backfill(views.coins, views.candle_responses, views.search_hits, views.classifier, output).hours

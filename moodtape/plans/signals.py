@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import attention, campaigns, hourly, scoring, signals, timing
+from moodtape.operators import attention, campaigns, hourly, rolling, scoring, signals, timing
 from moodtape.plans.views import Views
 
 
@@ -27,6 +27,11 @@ def signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_counts(signals.flag_signals(Views(spark, data_dir).history))
 
 
+def smoothed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fading sentiment index that carries through silent hours instead of dropping to zero."""
+    return rolling.smoothed_sentiment(Views(spark, data_dir).history)
+
+
 def burst_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most discussed posts of each burst hour. Bursts need only counts, so only these are classified."""
     views = Views(spark, data_dir)

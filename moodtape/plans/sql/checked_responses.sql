@@ -15,7 +15,8 @@ SELECT DISTINCT response_id, pair, bar_interval, fetched_at,
             SELECT response_id FROM candle_values
             WHERE place <= 11 AND CASE
                 WHEN place IN (1, 7, 9) THEN regexp_full_match(text, '[+-]?\d+')
-                ELSE regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(text AS DOUBLE))
+                ELSE regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                    AND isfinite(try_cast(text AS DOUBLE))
             END IS NOT TRUE
         ) THEN 'bad_number'
     END AS reason

@@ -1,7 +1,8 @@
 -- The backtest over each coin's history in the stored files.
 -- needs: stored_history
 WITH samples AS (
-    SELECT coin, hour, average_sentiment AS x, lead(close) OVER (PARTITION BY coin ORDER BY hour) / nullif(close, 0) - 1 AS y
+    SELECT coin, hour, average_sentiment AS x,
+        lead(close) OVER (PARTITION BY coin ORDER BY hour) / nullif(close, 0) - 1 AS y
     FROM stored_history
     QUALIFY mentions >= 1 AND x IS NOT NULL AND y IS NOT NULL
 )

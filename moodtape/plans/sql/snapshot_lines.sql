@@ -10,8 +10,8 @@ WITH split_files AS (
     SELECT *,
         [CASE WHEN regexp_full_match(field, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?[+-]\d\d:\d\d')
             THEN try_cast(field AS TIMESTAMPTZ) END FOR field IN texts] AS times,
-        [CASE WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(field AS DOUBLE))
-            THEN field::DOUBLE END FOR field IN texts] AS numbers
+        [CASE WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND isfinite(try_cast(field AS DOUBLE)) THEN field::DOUBLE END FOR field IN texts] AS numbers
     FROM (SELECT *, string_split(line, ',') AS texts FROM numbered WHERE line_no > 1 AND line <> '')
 )
 SELECT *, [CASE WHEN number = floor(number) THEN try_cast(number AS BIGINT) END FOR number IN numbers] AS counts,

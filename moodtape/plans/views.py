@@ -16,10 +16,11 @@ from moodtape.operators.scoring import score_sentiment
 from moodtape.operators.verdicts import with_logged_scores
 from moodtape.plans.settings import FORUM_SITE
 from moodtape.sources.tables import Tables
+from moodtape.sources.workspace import materialize
 
 
 class Views(Tables):
-    """A folder's landed tables, the models configured in it, and lazy views over them."""
+    """A folder's landed tables, the models configured in it, and views over them."""
 
     @cached_property
     def classifier(self) -> LexiconClassifier:
@@ -68,13 +69,17 @@ class Views(Tables):
         """Every bar with the sentiment of its hour."""
         return market_sentiment(self.bars, hourly_sentiment(self.scored_posts))
 
-    @property
-    def persona_hours(self) -> DataFrame:
-        """The personas' logged verdicts, averaged by coin and hour."""
-        return hourly_personas(with_logged_scores(self.coin_posts, self.persona_replies, self.panel))
+    def persona_hours(self, posts: DataFrame) -> DataFrame:
+        """The personas' logged verdicts on these posts, averaged by coin and hour."""
+        return hourly_personas(with_logged_scores(posts, self.persona_replies, self.panel))
+
+    def hourly_sources(self) -> tuple[DataFrame, DataFrame]:
+        """The bars with the classifier's sentiment, and the personas' hours, from one pass over the hits."""
+        posts = materialize(self.scored_posts.select("coin", "post_id", "created_at", "sentiment_score", "confidence"))
+        hours = market_sentiment(self.bars, hourly_sentiment(posts))
+        return hours.select("coin", "hour", "close", "average_sentiment", "mentions"), self.persona_hours(posts)
 
-    @property
     def research(self) -> DataFrame:
         """Every bar with its next return, the classifier's sentiment and each persona's mean."""
-        hours = self.market_sentiment.select("coin", "hour", "close", "average_sentiment", "mentions")
-        return market_personas(forward_return(hours), self.persona_hours)
+        hours, persona_hours = self.hourly_sources()
+        return market_personas(forward_return(hours), persona_hours)

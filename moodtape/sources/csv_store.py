@@ -16,7 +16,7 @@ from moodtape import schemas
 from moodtape.functions.times import MARKET_ZONE, as_utc, local_text, run_stamp
 from moodtape.operators.snapshot_files import STORE_PREFIX
 from moodtape.sources import files
-from moodtape.sources.tables import empty_table, one_task_per_coin
+from moodtape.sources.tables import empty_table, in_file_order
 
 # A coin's name becomes a folder, which must stay inside the store and not be hidden from Spark's listing.
 _FOLDER_NAME = r"\A[^._/:][^/:]*\z"
@@ -41,14 +41,10 @@ def write_csv_snapshots(hours: DataFrame, root: str, run_time: datetime, zone: s
     them out through Arrow's file systems. A file appears only when complete, and one that is already there
     is left as it is, so a retried task or a repeated run does no harm.
     """
-    stamp, coin = run_stamp(run_time), F.col("coin")
-    key = F.concat(F.lit(f"{STORE_PREFIX}/"), coin, F.lit(f"/dt={as_utc(run_time).date()}/"), coin, F.lit(f"_{stamp}.csv"))
+    layout = f"{STORE_PREFIX}/%s/dt={as_utc(run_time).date()}/%s_{run_stamp(run_time)}.csv"
+    key = _checked(F.col("coin").rlike(_FOLDER_NAME), F.format_string(layout, "coin", "coin"), "Not a usable key: ")
     line = F.concat_ws(",", *(F.coalesce(_printed(name, zone), F.lit("")) for name in schemas.SNAPSHOT.names))
-    lines = (
-        one_task_per_coin(hours)
-        .sortWithinPartitions("coin", "hour")
-        .select(_checked(coin.rlike(_FOLDER_NAME), key, "Not a usable key: ").alias("key"), line.alias("line"))
-    )
+    lines = in_file_order(hours).select(key.alias("key"), line.alias("line"))
     writer = _file_writer(_arrow_uri(files.qualified(hours.sparkSession, root)), ",".join(schemas.SNAPSHOT.names))
     return lines.mapInArrow(writer, "key string").count()
 

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodtape.functions.columns import as_column
 from moodtape.functions.times import MARKET_ZONE
-from moodtape.sources.tables import one_task_per_coin
+from moodtape.sources.tables import in_file_order
 
-# Quotes are doubled rather than backslashed, and a fixed line ending keeps CRLF inside a field intact.
+# Unicode reserves this code point as a marker that never occurs in text.
+_NOT_A_CHARACTER = "\uffff"
 _DIALECT = {
     "header": True,
+    # Quotes are doubled. Nothing escapes that escape, for which the default marker would swallow NULs.
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NOT_A_CHARACTER,
+    # A fixed line ending keeps CRLF inside a field intact.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
-# With a null marker that no text equals, a bare empty field reads as null and a quoted one as empty text.
-_NOT_A_CHARACTER = "\uffff"
 
 
 def export_hours(hours: DataFrame, path: str, zone: str = MARKET_ZONE) -> None:
     """Export an hourly table as one file per coin, by ascending hour."""
-    _write(one_task_per_coin(hours).sortWithinPartitions("coin", "hour"), path, zone)
+    _write(in_file_order(hours), path, zone)
 
 
 def export_posts(posts: DataFrame, path: str, zone: str = MARKET_ZONE) -> None:
@@ -30,9 +33,10 @@ def export_posts(posts: DataFrame, path: str, zone: str = MARKET_ZONE) -> None:
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export of a table with this schema back."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=_NOT_A_CHARACTER, mode="FAILFAST")
-    return reader.csv(path).to(schema)
+    """Read an export of a table with this schema back. A bare empty field is null, a quoted one empty text."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NOT_A_CHARACTER, mode="FAILFAST")
+    # A folder name cannot tell an empty coin from a null one, and no coin is null.
+    return reader.schema(schema).csv(path).fillna("", "coin").select(*map(as_column, schema.names))
 
 
 def _write(rows: DataFrame, path: str, zone: str) -> None:

@@ -1,22 +1,24 @@
 """The feed as a folder of JSON-lines files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The low bits of monotonically_increasing_id count a task's rows in the order in which it reads them.
+_ROW_BITS = 33
+_SMALLEST_SPLIT_BYTES = 1024
+
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below ``folder`` in the shape of ``feed_lines``.
+    """Every line below ``folder`` in the shape of ``feed_lines``, without a shuffle.
 
     Lines are read as text, so that a rejected one can be set aside unchanged. A line was received when its
     file was last modified, and ``line_id`` rises through each file, so a later edit of a post wins.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
-        F.col("value").alias("payload"),
+    split = F.floor(F.col("_metadata.file_block_start") / _SMALLEST_SPLIT_BYTES)
+    line_id = F.shiftleft(split, _ROW_BITS) + F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    return lines.select(
+        line_id.alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("scan_order"),
+        F.col("value").alias("payload"),
     )
-    # A split has at most as many lines as bytes, so its offset keeps its numbers clear of the next split's.
-    in_split = Window.partitionBy("file", "offset").orderBy("scan_order")
-    return lines.select((F.col("offset") + F.row_number().over(in_split)).alias("line_id"), "received_at", "payload")

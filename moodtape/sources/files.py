@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's readers and writers do not cover, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the new folder is removed as soon as the block is left."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 class CommitLog:
     """A folder of empty files, each naming a write that finished.
 

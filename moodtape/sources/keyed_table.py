@@ -4,7 +4,6 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +37,7 @@ class KeyedTable:
     A table has one writer at a time.
 
     The latest write of a key wins, unless ``precedence`` orders its rows first. Naming one of the keys as
-    ``time_key`` lays the files out by its UTC day, so that a few days can be read without the rest.
+    ``time_key`` clusters the rows by its UTC day, so that Parquet statistics skip the days a read does not need.
     """
 
     spark: SparkSession
@@ -96,6 +95,9 @@ class KeyedTable:
         commits = self._commits()
         return commits[max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
 
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/data/{commit.name}"
+
     def _day(self) -> Column:
         return local_date(self.time_key, "UTC").alias("_day")
 
@@ -109,13 +111,12 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, deleted.alias("_deleted"), F.lit(version).alias("_version"))
         if self.time_key:
-            writer = stored.select("*", self._day()).hint("rebalance", "_day").write.partitionBy("_day")
-        else:
-            writer = stored.write
-        writer.parquet(f"{self.path}/data/{commit.name}")
+            stored = stored.select("*", self._day()).hint("rebalance", "_day").sortWithinPartitions("_day")
+        stored.write.parquet(self._folder(commit))
         self._log().add(commit.name)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = schemas.record(self.schema, _deleted=schemas.FLAG, _version=schemas.INT, _day=DateType())
-        parts = [self.spark.read.schema(stored).parquet(f"{self.path}/data/{commit.name}") for commit in commits]
-        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, stored)
+        if not commits:
+            return empty_table(self.spark, stored)
+        return self.spark.read.schema(stored).parquet(*map(self._folder, commits))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.times import as_utc
 from moodtape.sources.files import CommitLog
-from moodtape.sources.tables import empty_table, one_task_per_coin
+from moodtape.sources.tables import empty_table, in_file_order
 
 _STORED = schemas.record(schemas.SNAPSHOT_ROWS, dt=schemas.TEXT, run=schemas.TEXT)
 
@@ -41,8 +41,8 @@ class SnapshotStore:
         if self._runs(self._time_prefix(run_time)):
             hours = hours.join(self.load(run_time=run_time).select("coin").distinct(), "coin", "left_anti")
         labels = {"snapshot_ts": F.lit(run_time), "dt": F.lit(run_time.date().isoformat()), "run": F.lit(name)}
-        rows = one_task_per_coin(hours.withColumns(labels).select(*_STORED.names))
-        rows.sortWithinPartitions("coin", "hour").write.mode("append").partitionBy("coin", "dt", "run").parquet(self.path)
+        rows = in_file_order(hours.withColumns(labels).select(*_STORED.names))
+        rows.write.mode("append").partitionBy("coin", "dt", "run").parquet(self.path)
         self._log().add(name)
 
     def load(self, coins: Sequence[str] | None = None, run_time: datetime | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ class SnapshotStore:
         runs = self._runs(self._time_prefix(run_time) if run_time else "")
         if not runs:
             return empty_table(self.spark, schemas.SNAPSHOT_ROWS)
-        rows = self.spark.read.schema(_STORED).parquet(self.path).filter(F.col("run").isin(runs))
+        # A folder name cannot tell an empty coin from a null one, and no coin is null.
+        rows = self.spark.read.schema(_STORED).parquet(self.path).fillna("", "coin").filter(F.col("run").isin(runs))
         if coins is not None:
             rows = rows.filter(F.col("coin").isin(list(coins)))
         return rows.select(*schemas.SNAPSHOT_ROWS.names)

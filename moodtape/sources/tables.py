@@ -85,17 +85,26 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_counted(rows: DataFrame, path: str, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Like :func:`save_table`, also counting in the same pass all ``rows`` and those that meet each condition."""
-    counted, observation = observe_counts(rows, **conditions)
-    return save_table(counted, path), observation.get
+class Tally:
+    """Counts rows, and those that meet each named condition, in the same pass that writes them."""
 
+    def __init__(self, conditions: Mapping[str, Column] | None = None):
+        self._conditions = dict(conditions or {})
+        self._observation = Observation()
 
-def observe_counts(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action count all ``rows`` and those that meet each named condition."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return rows.observe(observation, F.count("*").alias("rows"), *counts), observation
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. The counts are known once they have been written."""
+        counts = [F.count_if(condition).alias(f"where {name}") for name, condition in self._conditions.items()]
+        return rows.observe(self._observation, F.count("*").alias("total"), *counts)
+
+    @property
+    def total(self) -> int:
+        return self._observation.get["total"]
+
+    @property
+    def counts(self) -> dict[str, int]:
+        observed = self._observation.get
+        return {name: observed[f"where {name}"] for name in self._conditions}
 
 
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -117,9 +126,10 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], sch
     return spark.range(1, numPartitions=1).select(one_row_each(typed)) if rows else empty_table(spark, schema)
 
 
-def one_task_per_coin(hours: DataFrame) -> DataFrame:
-    """Bring each coin's rows of an hourly table together, so that it is written as one file per coin.
+def in_file_order(hours: DataFrame) -> DataFrame:
+    """Line an hourly table up to be streamed out as one file per coin, by ascending hour.
 
     The number of tasks is fixed because the cost lies in opening the files, which coalescing does not see.
     """
-    return hours.repartition(int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions")), "coin")
+    tasks = int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hours.repartition(tasks, "coin").sortWithinPartitions("coin", "hour")

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table rather than a checkpoint, so that each reader still prunes columns and knows its size.
     """
     return save_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream leaves nothing behind batch after batch."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark), "moodtape") as folder:
+        yield save_table(rows, f"{folder}/rows")

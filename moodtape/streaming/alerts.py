@@ -15,6 +15,7 @@ from moodtape.operators.timing import coordinated_timing
 from moodtape.operators.verdicts import latest_valid, panel_calls
 from moodtape.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TEXTS, TIME, record
 from moodtape.sources.keyed_table import KeyedTable
+from moodtape.sources.workspace import materialized
 from moodtape.streaming.runner import keep_current
 
 _CLUSTERS = record(coin=TEXT, bin_start=TIME, post_count=LONG, post_ids=TEXTS)
@@ -89,14 +90,19 @@ class LiveHistorySignals:
         return self.alerts.read()
 
     def _apply_batch(self, batch: DataFrame, label: str) -> None:
-        """Flag each touched coin again from its earliest touched hour on, given just enough rows before it."""
         self.history.upsert(latest_history(batch), label)
-        touched = self.history.changed_keys(label).groupBy("coin").agg(F.min("hour").alias("since"))
-        affected = F.col("hour") >= F.col("since")
-        rows = self.history.read(only=touched.select("coin")).join(touched, "coin")
+        earliest_change = self.history.changed_keys(label).groupBy("coin").agg(F.min("hour").alias("since"))
+        with materialized(earliest_change) as touched:
+            self.alerts.upsert(self._reconsider(touched), label, delete_where=~any_flag())
+
+    def _reconsider(self, touched: DataFrame) -> DataFrame:
+        """The hours from each coin's earliest change on that are flagged now, or were before.
+
+        Of the coin's earlier history, only the few rows that the flags look back on take part.
+        """
+        coins, affected = touched.select("coin"), F.col("hour") >= F.col("since")
+        rows = self.history.read(only=coins).join(touched, "coin")
         context = top_per_key(rows.filter(~affected), ["coin"], [F.desc("hour")], max(TREND_ROWS, BURST_ROWS - 1))
         flagged = flag_signals(rows.filter(affected).unionByName(context.drop("position"))).filter(affected)
-
-        raised = self.alerts.read(only=touched.select("coin")).select("coin", "hour", F.lit(True).alias("raised"))
-        changes = flagged.join(raised, ["coin", "hour"], "left").filter(any_flag() | F.col("raised"))
-        self.alerts.upsert(changes, label, delete_where=~any_flag())
+        raised = self.alerts.read(only=coins).select("coin", "hour", F.lit(True).alias("raised"))
+        return flagged.join(raised, ["coin", "hour"], "left").filter(any_flag() | F.col("raised"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from moodtape.sources.keyed_table import KeyedTable
+from moodtape.sources.tables import empty_table
 
 # How many batches a table collects before they are folded together, which keeps reading it cheap.
 COMPACT_EVERY = 64
@@ -26,7 +27,7 @@ def replay(table: DataFrame, inbox: str, arrive_together: Sequence[str], batches
     Rows equal in the ``arrive_together`` columns share a delivery. This bootstraps a stream's tables.
     """
     delivery = F.pmod(F.xxhash64(*arrive_together), F.lit(batches))
-    table.withColumn("delivery", delivery).hint("rebalance", "delivery").write.partitionBy("delivery").parquet(inbox)
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
     spark = table.sparkSession
     landed = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     return read_inbox(spark, inbox, table.schema, max(math.ceil(landed / batches), 1))
@@ -51,7 +52,8 @@ def keep_current(
         if any(table.has(label) for table in tables):
             # The stream's own state only advances when the batch is computed, even if no write needs it.
             batch.write.format("noop").mode("append").save()
-        apply_batch(batch, label)
+        # A stateful stream's session has adaptive execution off. The union moves the batch to the caller's.
+        apply_batch(empty_table(stream.sparkSession, batch.schema).unionByName(batch), label)
         for table in tables:
             table.compact(COMPACT_EVERY)
 

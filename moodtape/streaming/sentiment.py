@@ -1,7 +1,7 @@
 """Keeping each coin's hourly sentiment current, alone or joined to the bars.
 
 The stream's state holds each post's current score and no text. The posts that a batch changes go to a
-table laid out by day, and only the hours they touch are aggregated again.
+table clustered by day, and only the hours they touch are aggregated again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from moodtape.operators.posts import hit_precedence, union_batches
 from moodtape.operators.scoring import score_sentiment
 from moodtape.schemas import DOUBLE, INT, TEXT, record
 from moodtape.sources.keyed_table import KeyedTable
+from moodtape.sources.workspace import materialized
 from moodtape.streaming.ingest import bar_table
 from moodtape.streaming.runner import keep_current
 
@@ -33,9 +34,9 @@ def _score_updates(hits: DataFrame, classifier: Classifier) -> DataFrame:
     return (
         scored.groupBy("coin", "post_id")
         .agg(current.alias("current"), F.collect_set("hour").alias("hours"))
-        .select("coin", "post_id", "current", "current.sentiment_score", "current.confidence", F.explode("hours").alias("hour"))
+        .withColumn("hour", F.explode("hours"))
         .withColumn("withdrawn", ~F.col("hour").eqNullSafe(F.col("current.hour")))
-        .drop("current")
+        .select("coin", "hour", "post_id", "current.sentiment_score", "current.confidence", "withdrawn")
     )
 
 
@@ -43,6 +44,10 @@ def _score_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/post_scores", _POST_SCORES, ["coin", "hour", "post_id"], time_key="hour")
 
 
+def _touched_hours(label: str, *tables: KeyedTable) -> DataFrame:
+    return union_batches(*(table.changed_keys(label) for table in tables)).select("coin", "hour").distinct()
+
+
 def _measure_hours(scores: KeyedTable, hours: DataFrame) -> DataFrame:
     return scores.read(only=hours).groupBy("coin", "hour").agg(*sentiment_measures())
 
@@ -60,11 +65,12 @@ class LiveHourlySentiment:
 
         def apply_batch(batch: DataFrame, label: str) -> None:
             self.scores.upsert(batch, label, delete_where=F.col("withdrawn"))
-            touched = self.scores.changed_keys(label).select("coin", "hour").distinct()
-            measured = touched.join(_measure_hours(self.scores, touched), ["coin", "hour"], "left")
-            self.hours.upsert(measured, label, delete_where=F.col("mentions").isNull())
+            with materialized(_touched_hours(label, self.scores)) as touched:
+                measured = touched.join(_measure_hours(self.scores, touched), ["coin", "hour"], "left")
+                self.hours.upsert(measured, label, delete_where=F.col("mentions").isNull())
 
-        return keep_current(_score_updates(hits, classifier), apply_batch, [self.scores, self.hours], self._output, every)
+        updates = _score_updates(hits, classifier)
+        return keep_current(updates, apply_batch, [self.scores, self.hours], self._output, every)
 
     def read(self) -> DataFrame:
         """One row per coin and hour with posts."""
@@ -82,7 +88,12 @@ class LiveMarketSentiment:
         self.hours = KeyedTable(spark, f"{output}/hours", columns, ["coin", "hour"])
 
     def start(
-        self, responses: DataFrame, hits: DataFrame, catalog: DataFrame, classifier: Classifier, every: str | None = None
+        self,
+        responses: DataFrame,
+        hits: DataFrame,
+        catalog: DataFrame,
+        classifier: Classifier,
+        every: str | None = None,
     ) -> StreamingQuery:
         """Follow both streams in one query, so that they share a checkpoint and the tables have one writer.
 
@@ -98,9 +109,9 @@ class LiveMarketSentiment:
                 self.scores.upsert(batch.filter(~is_response), label, delete_where=F.col("withdrawn"))
             finally:
                 batch.unpersist()
-            changed = union_batches(self.bars.changed_keys(label), self.scores.changed_keys(label))
-            touched = changed.select("coin", "hour").distinct()
-            self.hours.upsert(market_sentiment(self.bars.read(only=touched), _measure_hours(self.scores, touched)), label)
+            with materialized(_touched_hours(label, self.bars, self.scores)) as touched:
+                measured = market_sentiment(self.bars.read(only=touched), _measure_hours(self.scores, touched))
+                self.hours.upsert(measured, label)
 
         both = union_batches(responses, _score_updates(hits, classifier))
         return keep_current(both, apply_batch, [self.bars, self.scores, self.hours], self._output, every)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.defaults import PERSONA_PROMPTS, default_catalog
 from moodtape.jobs.backfill import run_backfill
-from moodtape.jobs.history import backtest_history, report_history_signals
+from moodtape.jobs.history import backtest_history, load_history, report_history_signals
 from moodtape.jobs.run import RunInputs, RunOptions, run_pipeline
 from moodtape.models.classifiers import Classifier, LexiconClassifier, PythonClassifier
 from moodtape.models.judges import Judge, PythonJudge, WordCountJudge, panel_prompts
@@ -18,8 +18,10 @@ from moodtape.operators.feed import DEFAULT_SITE
 from moodtape.plans.catalog import ready_made_queries
 from moodtape.session import build_session
 from moodtape.sources.csv_store import write_csv_snapshots
+from moodtape.sources.feed_folder import read_feed_folder
 from moodtape.sources.snapshot_store import SnapshotStore
 from moodtape.sources.tables import Tables, save_table
+from moodtape.sources.workspace import materialize
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run = jobs.add_parser("run", parents=[landed, study], help="score the newest posts and join them to the bars")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless stated; now by default")
     run.add_argument("--from-feed", action="store_true", help="find posts in feed_lines instead of search_hits")
+    run.add_argument("--feed-folder", help="find posts in this folder of JSON-lines files instead")
     run.add_argument("--site", default=DEFAULT_SITE, help="what goes in front of the feed's permalinks")
     run.add_argument("--subreddit", help="one subreddit to use for every coin")
     run.add_argument("--limit", type=_positive, default=100, help="newest posts to keep per search")
@@ -86,12 +89,13 @@ def _positive(text: str) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables(spark, options.tables)
     prompts = panel_prompts(tables.personas) if tables.has("personas") else PERSONA_PROMPTS
+    feed_lines = _feed_lines(tables, options)
     inputs = RunInputs(
         catalog=_catalog(tables),
         candle_responses=tables.candle_responses,
         classifier=_classifier(tables, options),
-        search_hits=None if options.from_feed else tables.search_hits,
-        feed_lines=tables.feed_lines if options.from_feed else None,
+        search_hits=tables.search_hits if feed_lines is None else None,
+        feed_lines=feed_lines,
         site=options.site,
         judge=_judge(tables, options, prompts) if options.use_personas else None,
         personas=list(prompts),
@@ -121,6 +125,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     store = options.csv_store or SnapshotStore(spark, options.store)
+    if options.signals:
+        store = materialize(load_history(spark, store, options.coin))
     results = backtest_history(spark, store, options.coin, options.horizon).results
     _show(save_table(results, f"{options.output}/backtest"))
     if options.signals:
@@ -136,6 +142,12 @@ def _catalog(tables: Tables) -> DataFrame:
     return tables.coins if tables.has("coins") else default_catalog(tables.spark)
 
 
+def _feed_lines(tables: Tables, options: argparse.Namespace) -> DataFrame | None:
+    if options.feed_folder:
+        return read_feed_folder(tables.spark, options.feed_folder)
+    return tables.feed_lines if options.from_feed else None
+
+
 def _classifier(tables: Tables, options: argparse.Namespace) -> Classifier:
     if options.classifier:
         return PythonClassifier(pkgutil.resolve_name(options.classifier))

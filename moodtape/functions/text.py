@@ -1,6 +1,8 @@
 """A post's text, its words, and the scores of sentiment labels."""
 
-from collections.abc import Iterable
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from moodtape.functions.columns import ColumnOrName
 LABEL_SCORES = {"positive": 1, "neutral": 0, "negative": -1}
 LABELS = tuple(LABEL_SCORES)
 
+_WORD = "[a-z]+"
+
 
 def compose_text(title: ColumnOrName = "title", body: ColumnOrName = "body") -> Column:
     """Title, one space, body. A missing part is empty and the space always stays."""
@@ -24,7 +28,7 @@ def model_input(text: Column, max_chars: int | None) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The maximal runs of a-z in the lower-cased text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def mentions_term(lower_text: ColumnOrName, lower_term: ColumnOrName) -> Column:
@@ -52,6 +56,28 @@ def score_spread(scores: ColumnOrName) -> Column:
     return F.when(F.forall(scores, lambda score: score.isNotNull()), F.array_max(scores) - F.array_min(scores))
 
 
-def is_one_of(word: Column, vocabulary: Iterable[str | None]) -> Column:
-    """Whether a word is in a fixed list. Null entries are left out, as they would make every miss null."""
-    return word.isin(sorted({entry for entry in vocabulary if entry is not None}))
+def _word_is_in(vocabulary: Iterable[str | None]) -> str:
+    """SQL that tests ``word`` with one hash lookup. As text, a long list reaches the JVM in a single call.
+
+    Entries that :func:`words` can never produce are left out, so none needs escaping.
+    """
+    quoted = sorted({f"'{entry}'" for entry in vocabulary if entry and re.fullmatch(_WORD, entry)})
+    return f"word IN ({', '.join(quoted)})" if quoted else "false"
+
+
+def words_among(words_column: str, vocabulary: Iterable[str | None]) -> Column:
+    """Those entries of a column of :func:`words` that are in a fixed list, repeats included."""
+    return F.expr(f"filter(`{words_column}`, word -> {_word_is_in(vocabulary)})")
+
+
+def total_weight(words_column: str, weights: Mapping[str, int]) -> Column:
+    """The summed weights of a column of :func:`words`; unlisted words weigh nothing.
+
+    There is one lookup per distinct weight, where a map literal would be searched entry by entry.
+    """
+    by_weight = defaultdict(list)
+    for entry, weight in weights.items():
+        by_weight[weight].append(entry)
+    cases = " ".join(f"WHEN {_word_is_in(entries)} THEN {weight:d}" for weight, entries in by_weight.items())
+    weigh = f"CASE WHEN NOT {_word_is_in(weights)} THEN 0 {cases} END"
+    return F.expr(f"aggregate(`{words_column}`, 0L, (total, word) -> total + {weigh})")

@@ -23,7 +23,7 @@ from moodtape.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# A folder of CSV snapshots, the same as a table of object_key and body, or the runs' Parquet store.
+# A folder of CSV snapshots, a table like snapshot_files or snapshot_rows, or the runs' Parquet store.
 Store = str | DataFrame | SnapshotStore
 
 _HISTORY_TABLE = schemas.record(schemas.SNAPSHOT_ROWS, outcome=schemas.TEXT)
@@ -50,8 +50,10 @@ def load_history(spark: SparkSession, store: Store, coins: Sequence[str] | None
     """One row per coin and hour from all stored snapshots. A missing or empty store gives no rows."""
     if isinstance(store, SnapshotStore):
         return latest_history(store.load(coins))
-    files = read_csv_store(spark, store) if isinstance(store, str) else store
-    return stored_history(read_snapshots(files, coins)).select(*schemas.SNAPSHOT_ROWS.names)
+    table = read_csv_store(spark, store) if isinstance(store, str) else store
+    if "object_key" in table.columns:
+        return stored_history(read_snapshots(table, coins)).select(*schemas.SNAPSHOT_ROWS.names)
+    return latest_history(table if coins is None else table.filter(F.col("coin").isin(list(coins))))
 
 
 def backtest_history(

@@ -19,13 +19,13 @@ from moodtape.operators.backtest import check_horizon, predictiveness, rank_sour
 from moodtape.operators.candles import hourly_bars, latest_bars
 from moodtape.operators.feed import DEFAULT_SITE, parse_posts
 from moodtape.operators.hourly import hourly_personas, hourly_sentiment, market_sentiment
-from moodtape.operators.posts import POST_COLUMNS, coin_posts, newest_posts
+from moodtape.operators.posts import POST_COLUMNS, collect_searched_posts
 from moodtape.operators.search import collect_feed_posts, search_plan, select_coins
 from moodtape.operators.signals import flag_signals, signal_report
 from moodtape.operators.timing import coordinated_timing
 from moodtape.sources.exports import export_hours, export_posts
 from moodtape.sources.snapshot_store import SnapshotStore
-from moodtape.sources.tables import save_table
+from moodtape.sources.tables import Tally, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -112,7 +112,7 @@ def run_pipeline(inputs: RunInputs, options: RunOptions, output: str, store: Sna
     signals = None
     if options.signals:
         signals = save_table(signal_report(flag_signals(hours), coordinated_timing(posts)), f"{folder}/signals")
-    coin_report = save_table(_coin_report(catalog, hours, signals), f"{folder}/coin_report")
+    coin_report = _report_coins(catalog, hours, signals, f"{folder}/coin_report")
 
     if store is not None:
         store.append(hours, options.run_time, options.coins)
@@ -131,9 +131,7 @@ def _searched_posts(inputs: RunInputs, options: RunOptions, catalog: DataFrame)
         hits = hits.filter(F.col("coin").isin(list(options.coins)))
     if options.subreddit:
         hits = hits.filter(F.lower("subreddit") == options.subreddit.lower())
-    posts = coin_posts(newest_posts(hits, options.run_time, options.post_limit))
-    # Unlike a semi-join, an inner join stays above the limit, where no coin has many rows left.
-    return posts.join(catalog.select("coin"), "coin").select(*POST_COLUMNS)
+    return collect_searched_posts(hits, catalog, options.run_time, options.post_limit).select(*POST_COLUMNS)
 
 
 def _feed_posts(inputs: RunInputs, options: RunOptions, catalog: DataFrame, folder: str) -> DataFrame:
@@ -146,6 +144,9 @@ def _feed_posts(inputs: RunInputs, options: RunOptions, catalog: DataFrame, fold
 
 def _bars(inputs: RunInputs, options: RunOptions, catalog: DataFrame, folder: str) -> DataFrame:
     responses = inputs.candle_responses.filter(F.col("fetched_at") <= as_utc(options.run_time))
+    if options.coins is not None:
+        # One pair per requested coin. As constants they reach the scan, so other pairs are never parsed.
+        responses = responses.filter(F.col("pair").isin([row.binance_pair for row in catalog.collect()]))
     quarantine_responses(responses, folder)
     return latest_bars(hourly_bars(responses, catalog), options.candle_limit)
 
@@ -155,11 +156,17 @@ def _backtest(hours: DataFrame, posts: DataFrame, inputs: RunInputs, options: Ru
     return rank_sources(predictiveness(hours, persona_hours, options.horizon, personas=inputs.personas))
 
 
-def _coin_report(catalog: DataFrame, hours: DataFrame, signals: DataFrame | None) -> DataFrame:
-    """Per coin, the rows written and, with signals, its divergence hours, burst hours and clusters."""
+def _report_coins(catalog: DataFrame, hours: DataFrame, signals: DataFrame | None, path: str) -> DataFrame:
+    """Store, per coin, the rows written and, with signals, its divergence hours, burst hours and clusters."""
     report = catalog.select("coin").join(hours.groupBy("coin").agg(F.count("*").alias("rows_written")), "coin", "left")
+    lacking = {"bars": F.col("rows_written") == 0}
     if signals is not None:
         kinds = {"divergence": "divergence_hours", "burst": "burst_hours", "cluster": "clusters"}
         counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in kinds.items()]
         report = report.join(signals.groupBy("coin").agg(*counts), "coin", "left")
-    return report.fillna(0)
+        lacking["clusters"] = F.col("clusters") == 0
+    tally = Tally(lacking)
+    stored = save_table(tally.watch(report.fillna(0)), path)
+    for what, coins in tally.counts.items():
+        logger.info("%d of %d coins have no %s; every coin's numbers are in %s", coins, tally.total, what, path)
+    return stored

@@ -77,4 +77,5 @@ def score_load(table: KeyedTable, load_name: str, hits: DataFrame, classifier: C
 
     A load that is already in the table is skipped, so after a stop the same loads can be offered again.
     """
-    table.upsert(rescore_changed(table.read(), hits, classifier), label=load_name)
+    stored = table.read(only=hits.select("coin", "post_id").distinct())
+    table.upsert(rescore_changed(stored, hits, classifier), label=load_name)

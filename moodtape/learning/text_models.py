@@ -113,12 +113,13 @@ def learn_persona_judges(
 
     A word counts once for the whole panel and once for the persona, so the personas share what they agree on.
     """
-    texts = materialize(posts.select("post_id", "created_at", model_input(compose_text(), JUDGE_WINDOW).alias("text")))
+    seen_words = F.array_distinct(words(model_input(compose_text(), JUDGE_WINDOW)))
+    texts = materialize(posts.select("post_id", "created_at", seen_words.alias("words")))
     logged = materialize(verdicts.select("post_id", "persona", F.col("sentiment").alias("verdict")).dropna())
     is_early = F.col("created_at") < as_utc(cutoff)
 
-    own_words = F.transform(words("text"), lambda word: F.concat("persona", F.lit(":"), word))
-    terms = F.concat(F.array(F.concat("persona", F.lit(":"))), words("text"), own_words)
+    own_words = F.transform("words", lambda word: F.concat("persona", F.lit(":"), word))
+    terms = F.concat(F.array(F.concat("persona", F.lit(":"))), "words", own_words)
     training = texts.filter(is_early).join(logged, "post_id")
     imitation = LearnedClassifier.train(training, terms, "verdict", model_path, hash_buckets)
 

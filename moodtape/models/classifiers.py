@@ -1,6 +1,5 @@
 """Sentiment classifiers: a word list that runs inside the JVM, and an adapter for any Python model."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol, Self
@@ -9,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.text import is_one_of, sign_label, words
+from moodtape.functions.text import sign_label, total_weight, words
 from moodtape.models.inference import answer_each_text
 from moodtape.sources.tables import collect_settings
 
@@ -39,28 +38,15 @@ class LexiconClassifier:
         return cls({row.word: row.weight for row in collect_settings(lexicon, MAX_LEXICON_WORDS, "The lexicon")})
 
     def classify(self, posts: DataFrame, text: Column) -> DataFrame:
-        # The sum starts as null and stays null if there is no word to add.
-        total = F.aggregate(
-            words(text), F.lit(None).cast("long"), lambda so_far, word: F.coalesce(so_far, F.lit(0)) + self._weigh(word)
-        )
-        strength = F.abs("_total")
+        total = F.col("_total")
+        confidence = (F.abs(total) + 1) / (F.abs(total) + 2)
         return (
-            posts.withColumn("_total", total)
-            .withColumns({"sentiment": sign_label(F.col("_total")), "confidence": (strength + 1) / (strength + 2)})
-            .drop("_total")
+            posts.withColumn("_words", words(text))
+            .withColumn("_total", F.when(F.size("_words") > 0, total_weight("_words", self.weights)))
+            .withColumns({"sentiment": sign_label(total), "confidence": confidence})
+            .drop("_words", "_total")
         )
 
-    def _weigh(self, word: Column) -> Column:
-        """One hash lookup per distinct weight, where a map literal would be searched entry by entry."""
-        by_weight = defaultdict(list)
-        for entry, weight in self.weights.items():
-            if weight:
-                by_weight[weight].append(entry)
-        weighed = F.when(~is_one_of(word, [entry for group in by_weight.values() for entry in group]), 0)
-        for weight, group in by_weight.items():
-            weighed = weighed.when(is_one_of(word, group), weight)
-        return weighed
-
 
 @dataclass(frozen=True)
 class PythonClassifier:

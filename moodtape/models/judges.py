@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from moodtape import schemas
 from moodtape.defaults import PERSONA_PROMPTS
-from moodtape.functions.text import LABELS, is_one_of, sign_label, words
+from moodtape.functions.text import LABELS, sign_label, words, words_among
 from moodtape.models.inference import answer_each_text
 from moodtape.sources.tables import collect_settings
 
@@ -62,20 +62,20 @@ class WordCountJudge:
             for word in (*stance.bullish_words, *stance.bearish_words, stance.refusal_word)
         ]
         # The text is scanned once for the few words that matter to anyone; each persona reads only those.
-        cues = F.when(F.size("_words") > 0, F.filter("_words", lambda word: is_one_of(word, vocabulary)))
-        replies = F.array(*(self._reply(persona, F.col("_cues")) for persona in personas))
+        cues = F.when(F.size("_words") > 0, words_among("_words", vocabulary))
+        replies = F.array(*map(self._reply, personas))
         judged = posts.withColumn("_words", words(text)).withColumn("_cues", cues).withColumn("replies", replies)
         return judged.drop("_words", "_cues")
 
-    def _reply(self, persona: str, cues: Column) -> Column:
+    def _reply(self, persona: str) -> Column:
         stance = self.stances.get(persona)
         if stance is None:
             return F.lit(None).cast(schemas.JUDGE_REPLY)
-        bullish = F.size(F.filter(cues, lambda word: is_one_of(word, stance.bullish_words)))
-        bearish = F.size(F.filter(cues, lambda word: is_one_of(word, stance.bearish_words)))
+        bullish = F.size(words_among("_cues", stance.bullish_words))
+        bearish = F.size(words_among("_cues", stance.bearish_words))
         reasoning = F.concat(F.lit("I count "), bullish, F.lit(" bullish and "), bearish, F.lit(" bearish words."))
         reply = F.struct(sign_label(bullish - bearish).alias("sentiment"), reasoning.alias("reasoning"))
-        return F.when(~F.array_contains(cues, stance.refusal_word), reply)
+        return F.when(~F.array_contains("_cues", stance.refusal_word), reply)
 
 
 @dataclass(frozen=True)

@@ -68,15 +68,23 @@ def keep_newest(posts: DataFrame, search_keys: Sequence[str], limit: int | None)
 def newest_posts(hits: DataFrame, run_time: datetime, limit: int | None = 100) -> DataFrame:
     """The hits that a run at ``run_time`` works with: each search's newest ``limit`` posts of the last month.
 
-    A post's date is that of its current hit, so old hits must take part in the reconciliation. They can
-    never be returned, though, and go through its shuffle without their text.
+    A post's date is that of its current hit, so the month is cut only after its hits are reconciled.
     """
-    recent = is_recent(run_time)
-    seen = hits.filter(F.col("fetched_at") <= as_utc(run_time)).withColumns(
-        {name: F.when(recent, F.col(name)) for name in ("title", "body", "reddit_url", "external_url")}
-    )
+    seen = hits.filter(F.col("fetched_at") <= as_utc(run_time))
     current = first_per_key(seen, [*SEARCH_KEYS, "post_id"], current_hit_first())
-    return keep_newest(current.filter(recent), SEARCH_KEYS, limit)
+    return keep_newest(current.filter(is_recent(run_time)), SEARCH_KEYS, limit)
+
+
+def collect_searched_posts(
+    hits: DataFrame, catalog: DataFrame, run_time: datetime, limit: int | None = 100
+) -> DataFrame:
+    """A run's posts from the search: the hits of :func:`newest_posts`, once per post and coin of the catalog.
+
+    The hits are chosen by their keys and times alone, so their text goes through one shuffle and not three.
+    """
+    chosen = coin_posts(newest_posts(hits, run_time, limit)).join(catalog, "coin").select("hit_id")
+    candidates = hits.filter(is_recent(run_time) & (F.col("fetched_at") <= as_utc(run_time)))
+    return first_per_key(candidates, ["hit_id"], current_hit_first()).join(chosen, "hit_id")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -62,12 +62,15 @@ def persona_verdicts(replies: DataFrame, panel: Sequence[str]) -> DataFrame:
     )
 
 
+def panel_scores(panel: Sequence[str]) -> Column:
+    """The aggregate of a post's calls into ``scores``: its verdicts in panel order, null where one is missing."""
+    scores = [latest_valid("score", F.col("persona") == persona) for persona in panel]
+    return F.array(*scores).cast("array<int>").alias("scores")
+
+
 def ballots(replies: DataFrame, panel: Sequence[str]) -> DataFrame:
-    """One row per post with any call. ``scores`` holds the verdicts in panel order, null where one is missing."""
-    by_persona = F.map_from_entries(F.collect_list(F.struct("persona", "score"))).alias("by_persona")
-    scores = F.array(*(F.try_element_at("by_persona", F.lit(persona)) for persona in panel))
-    verdicts = persona_verdicts(replies, panel).groupBy("post_id").agg(by_persona)
-    return verdicts.select("post_id", scores.cast("array<int>").alias("scores"))
+    """One row of :func:`panel_scores` per post with any call."""
+    return panel_calls(replies, panel).groupBy("post_id").agg(panel_scores(panel))
 
 
 def persona_divergence(replies: DataFrame, panel: Sequence[str]) -> DataFrame:

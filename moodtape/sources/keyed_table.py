@@ -81,6 +81,14 @@ class KeyedTable:
             rows = first_per_key(rows, self.keys, [*self.precedence, F.desc("_version")])
         return rows.filter(~F.col("_deleted")).select(*self.schema.names)
 
+    def superseded_paths(self) -> list[str]:
+        """The data and commit files that a later full copy has made unnecessary, for the table's owner to expire.
+
+        Once a commit file is gone, a write with its label is no longer skipped.
+        """
+        superseded = sorted(set(self._commits()) - set(self._live_commits()))
+        return [f"{self.path}/{part}/{commit.name}" for commit in superseded for part in ("commits", "data")]
+
     def changed_keys(self, label: str) -> DataFrame:
         """The keys that the write with this label inserted, updated or deleted."""
         return self._scan([commit for commit in self._commits() if commit.label == label]).select(*self.keys)
@@ -104,9 +112,10 @@ class KeyedTable:
     def _write(self, kind: str, rows: DataFrame, deleted: Column, label: str | None) -> None:
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, dots and dashes: {label!r}")
-        if label is not None and self.has(label):
+        earlier = self._commits()
+        if any(commit.label == label for commit in earlier):
             return
-        version = len(self._commits())
+        version = int(earlier[-1].version) + 1 if earlier else 0
         commit = _Commit(f"{version:010d}", kind, uuid.uuid4().hex, label or "")
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, deleted.alias("_deleted"), F.lit(version).alias("_version"))

@@ -12,7 +12,7 @@ from moodtape.operators.history import latest_history
 from moodtape.operators.ranking import top_per_key
 from moodtape.operators.signals import BURST_ROWS, FLAGS, TREND_ROWS, any_flag, flag_signals
 from moodtape.operators.timing import coordinated_timing
-from moodtape.operators.verdicts import latest_valid, panel_calls
+from moodtape.operators.verdicts import panel_calls, panel_scores
 from moodtape.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TEXTS, TIME, record
 from moodtape.sources.keyed_table import KeyedTable
 from moodtape.sources.workspace import materialized
@@ -51,15 +51,14 @@ class LivePersonaPanel:
 
     def start(self, replies: DataFrame, panel: Sequence[str], every: str | None = None) -> StreamingQuery:
         """Follow a stream of logged replies. A restart must name the same personas."""
-        members = [F.col("persona") == persona for persona in sorted(panel)]
+        panel = sorted(panel)
         answered_at = F.when(F.col("score").isNotNull(), F.col("replied_at"))
-        scores = F.array(*(latest_valid("score", member) for member in members)).cast("array<int>")
-        first_answers = F.array(*(F.min(F.when(member, answered_at)) for member in members)).cast("array<timestamp>")
+        first_answers = F.array(*(F.min(F.when(F.col("persona") == persona, answered_at)) for persona in panel))
         total = F.aggregate("scores", F.lit(0), lambda so_far, score: so_far + score)
         panels = (
             panel_calls(replies, panel)
             .groupBy("post_id")
-            .agg(scores.alias("scores"), F.array_max(first_answers).alias("completed_at"))
+            .agg(panel_scores(panel), F.array_max(first_answers.cast("array<timestamp>")).alias("completed_at"))
             .withColumns({"persona_divergence": score_spread("scores"), "mean_score": total / F.size("scores")})
             .filter(F.col("persona_divergence").isNotNull())
         )

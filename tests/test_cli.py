@@ -1,9 +1,12 @@
 """The command line, from a run to a backtest of what it stored."""
 
+import os
+
 import pytest
 
 from moodtape.cli import main
 from tests.comparing import assert_same_rows, stated
+from tests.rows import feed_line
 
 
 def load_optimist():
@@ -43,6 +46,16 @@ def test_models_are_plugged_in_by_name(spark, tmp_path, tiny_data):
     assert_same_rows(posts.select("sentiment_score", "contrarian_score").distinct(), [(1, -1)])
 
 
+def test_run_finds_posts_in_a_folder_of_json_lines(spark, tmp_path, tiny_data):
+    (tmp_path / "feed").mkdir()
+    made_up_post = feed_line(1, "a", "velquorin is up", subreddit="AllCoinPorch")["payload"]
+    (tmp_path / "feed" / "lines.jsonl").write_text(made_up_post)
+    os.utime(tmp_path / "feed" / "lines.jsonl", (0, 0))
+    options = ["--feed-folder", str(tmp_path / "feed"), "--coin", "velquorin", "--run-time", "2025-12-07"]
+    main(["run", "--tables", tiny_data, "--output", str(tmp_path / "runs"), *options])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/runs/*/posts").select("coin", "post_id"), [("velquorin", "a")])
+
+
 def test_backfill_writes_its_tables(spark, tmp_path, tiny_data):
     main(["backfill", "--tables", tiny_data, "--output", str(tmp_path)])
     assert sorted(path.name for path in tmp_path.iterdir()) == ["hours", "posts", "rejected_responses"]

@@ -122,6 +122,18 @@ def test_imitations_beat_each_personas_commonest_verdict_on_later_posts(spark, l
     assert statistics.fmean(row["verdict"] == row["predicted"] for row in rows) >= commonest / len(rows) + 0.08
 
 
+def test_direction_model_learns_a_planted_signal_among_odd_rows(spark, tmp_path):
+    moods = Random(13).choices([-0.5, 0.5], k=120)
+    closes = np.cumprod([100, *(1 + mood / 50 for mood in moods[:-1])]).tolist()
+    mentions = [2] * 120
+    closes[10], closes[90], moods[95], mentions[100], mentions[105] = 0, None, None, 0, None
+    history = series(spark, close=closes, average_sentiment=moods, mentions=mentions)
+    training = direction.learn_return_direction(history, at(80), str(tmp_path / "model"))
+    samples = [hour for hour in range(80, 119) if hour not in (89, 90, 95, 100, 105)]
+    called = training.predictions.select("hour", "went_up", F.col("p_up") > 0.5)
+    assert_same_rows(called, [(at(hour), moods[hour] > 0, moods[hour] > 0) for hour in samples])
+
+
 def test_direction_model_has_skill_and_does_not_look_ahead(spark, tmp_path, small_data):
     history, horizon = Views(spark, small_data).history, DIRECTION_CUTOFF.replace(day=18)
     training = direction.learn_return_direction(history, DIRECTION_CUTOFF, str(tmp_path / "model"))

@@ -1,6 +1,7 @@
 """The stores and exports: what is written comes back, and a stopped write is never seen."""
 
 import math
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,6 +50,19 @@ def test_keyed_table_inserts_updates_deletes_and_compacts(spark, tmp_path, time_
     assert before.items() <= stored_files(tmp_path).items()
 
 
+def test_keyed_table_carries_on_after_its_superseded_paths_are_expired(spark, tmp_path):
+    kept = KeyedTable(spark, str(tmp_path), ENTRIES, ["hour"])
+    kept.upsert(entries(spark, a=1))
+    kept.upsert(entries(spark, b=2))
+    kept.compact()
+    superseded = list(map(Path, kept.superseded_paths()))
+    assert len(superseded) == 4
+    for path in superseded:
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    kept.upsert(entries(spark, a=3))
+    assert_same_rows(kept.read(), entries(spark, a=3, b=2))
+
+
 def test_precedence_beats_the_order_of_writes(spark, tmp_path):
     kept = KeyedTable(spark, str(tmp_path), ENTRIES, ["hour"], precedence=[F.desc("value")])
     kept.upsert(entries(spark, a=5, b=1))

@@ -19,8 +19,9 @@ from moodtape.plans.catalog import ready_made_queries
 from moodtape.session import build_session
 from moodtape.sources.csv_store import write_csv_snapshots
 from moodtape.sources.feed_folder import read_feed_folder
+from moodtape.sources.outputs import save_table
 from moodtape.sources.snapshot_store import SnapshotStore
-from moodtape.sources.tables import Tables, save_table
+from moodtape.sources.tables import Tables
 from moodtape.sources.workspace import materialize
 
 

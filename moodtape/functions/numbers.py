@@ -9,6 +9,9 @@ from moodtape.functions.columns import ColumnOrName, as_column
 
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+# The usual spellings, which are too short to overflow and so need no check after their cast.
+_SHORT_DECIMAL = r"\A-?\d{1,30}+\.?+\d*+\z"
+_SHORT_COUNT = r"\A\d{1,18}+(?:\.0)?+\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -30,10 +33,13 @@ def relative_change(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, exponent allowed. Null for what a bare cast would let in, like ``1d``."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL), number).when(text.rlike(DECIMAL_PATTERN), finite(number))
 
 
 def parse_count(text: Column) -> Column:
     """A whole number, also when written like ``3.0``; null for anything else."""
     number = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (number == F.floor(number)), number.try_cast("long"))
+    return F.when(text.rlike(_SHORT_COUNT), F.substring_index(text, ".", 1).try_cast("long")).when(
+        text.rlike(DECIMAL_PATTERN) & (number == F.floor(number)), number.try_cast("long")
+    )

@@ -11,7 +11,7 @@ from moodtape.operators.hourly import hourly_sentiment, market_sentiment
 from moodtape.operators.posts import POST_COLUMNS, coin_posts
 from moodtape.operators.scoring import classification_failed, score_sentiment
 from moodtape.sources.keyed_table import KeyedTable
-from moodtape.sources.tables import Tally
+from moodtape.sources.outputs import Tally
 
 logger = logging.getLogger(__name__)
 

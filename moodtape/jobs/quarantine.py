@@ -12,7 +12,7 @@ from moodtape.operators.candles import rejected_responses
 from moodtape.operators.feed import rejected_lines
 from moodtape.operators.snapshot_files import rejected_snapshot_lines
 from moodtape.operators.verdicts import invalid_replies
-from moodtape.sources.tables import Tally, save_table
+from moodtape.sources.outputs import Tally, save_table
 
 logger = logging.getLogger(__name__)
 

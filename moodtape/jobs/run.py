@@ -24,8 +24,8 @@ from moodtape.operators.search import collect_feed_posts, search_plan, select_co
 from moodtape.operators.signals import flag_signals, signal_report
 from moodtape.operators.timing import coordinated_timing
 from moodtape.sources.exports import export_hours, export_posts
+from moodtape.sources.outputs import Tally, save_table
 from moodtape.sources.snapshot_store import SnapshotStore
-from moodtape.sources.tables import Tally, save_table
 
 logger = logging.getLogger(__name__)
 

@@ -19,7 +19,7 @@ from moodtape.operators.scoring import (
 )
 from moodtape.schemas import DOUBLE, INT, LONG, TEXT, TIME
 from moodtape.sources.keyed_table import KeyedTable
-from moodtape.sources.tables import Tally, save_table
+from moodtape.sources.outputs import Tally, save_table
 
 logger = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtape.functions.numbers import clamp
 from moodtape.functions.statistics import varies
 from moodtape.operators.signals import flag_signals
-from moodtape.sources.tables import save_table
+from moodtape.sources.outputs import save_table
 from moodtape.sources.workspace import materialize
 
 DIMENSIONS = ("average_sentiment", "mentions_zscore", "price_trend")

@@ -14,7 +14,7 @@ from moodtape.functions.numbers import clamp
 from moodtape.functions.statistics import pearson
 from moodtape.operators.backtest import NEXT_RETURN, has_mentions, source_columns, with_samples
 from moodtape.operators.series import SeriesStep, over_series
-from moodtape.sources.tables import literal_table
+from moodtape.sources.literals import literal_table
 
 _WEIGHTS = schemas.record(source=schemas.TEXT, weight=schemas.DOUBLE, sample_size=schemas.LONG)
 

@@ -87,24 +87,23 @@ class PythonJudge:
     a missing reasoning or a persona without a prompt fails only that persona on that text.
 
     ``max_in_flight`` holds for the whole cluster, as a provider's rate limit does. The calls are made by
-    as many tasks of ``calls_per_task`` threads as fit within it.
+    as many tasks of ``calls_per_task`` threads as fit within it. With ``None``, for a model that runs on the
+    executors themselves, all tasks take part and only ``calls_per_task`` limits them.
     """
 
     connect: Callable[[], Callable[[str, str], tuple[str, str]]]
     prompts: Mapping[str, str] = field(default_factory=PERSONA_PROMPTS.copy)
-    max_in_flight: int = 5
-    calls_per_task: int = 5
+    max_in_flight: int | None = 5
+    calls_per_task: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.max_in_flight, self.calls_per_task) < 1:
-            raise ValueError("max_in_flight and calls_per_task must be at least 1")
+        if self.calls_per_task < 1 or (self.max_in_flight is not None and self.max_in_flight < self.calls_per_task):
+            raise ValueError("calls_per_task must be at least 1 and at most max_in_flight")
 
     def judge(self, posts: DataFrame, text: Column, personas: Sequence[str]) -> DataFrame:
-        threads = min(self.calls_per_task, self.max_in_flight)
-        model = _judge_udf(self.connect, [self.prompts.get(persona) for persona in personas], threads)
-        return answer_each_text(
-            posts, text, lambda question: F.struct(model(question).alias("replies")), self.max_in_flight // threads
-        )
+        model = _judge_udf(self.connect, [self.prompts.get(persona) for persona in personas], self.calls_per_task)
+        tasks = None if self.max_in_flight is None else self.max_in_flight // self.calls_per_task
+        return answer_each_text(posts, text, lambda question: F.struct(model(question).alias("replies")), tasks)
 
 
 def _judge_udf(connect: Callable, prompts: list[str | None], threads: int) -> Callable[[Column], Column]:

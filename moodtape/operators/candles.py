@@ -19,7 +19,7 @@ RESPONSE_COLUMNS = ("response_id", "pair", "bar_interval", "fetched_at")
 _NUMBER_FIELDS = [field for field in schemas.CANDLE if field.dataType != schemas.TEXT]
 _CONVERSIONS = {
     schemas.TIME: lambda text: from_epoch_millis(text.try_cast("long")),
-    schemas.DOUBLE: lambda text: finite(text.try_cast("double")),
+    schemas.DOUBLE: lambda text: text.try_cast("double"),
     schemas.LONG: lambda text: text.try_cast("long"),
     schemas.TEXT: lambda text: text,
 }
@@ -67,8 +67,10 @@ def _raw_candles() -> Column:
 
 def _has_bad_number(values: Column) -> Column:
     def is_bad(text: Column, kind: DataType) -> Column:
-        pattern = DECIMAL_PATTERN if kind == schemas.DOUBLE else INTEGER_PATTERN
-        return _CONVERSIONS[kind](text).isNull() | ~text.rlike(pattern)
+        value = _CONVERSIONS[kind](text)
+        if kind == schemas.DOUBLE:
+            return finite(value).isNull() | ~text.rlike(DECIMAL_PATTERN)
+        return value.isNull() | ~text.rlike(INTEGER_PATTERN)
 
     return reduce(or_, (is_bad(F.get(values, place), field.dataType) for place, field in enumerate(_NUMBER_FIELDS)))
 

@@ -7,7 +7,7 @@ from moodtape.jobs.scoring import score_and_store
 from moodtape.models.judges import panel_prompts
 from moodtape.operators import verdicts
 from moodtape.plans.views import Views
-from moodtape.sources.tables import save_table
+from moodtape.sources.outputs import save_table
 from moodtape.sources.workspace import scratch_folder
 
 

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from itertools import groupby
 from urllib.parse import quote
@@ -16,18 +16,24 @@ from moodtape import schemas
 from moodtape.functions.times import MARKET_ZONE, as_utc, local_text, run_stamp
 from moodtape.operators.snapshot_files import STORE_PREFIX
 from moodtape.sources import files
-from moodtape.sources.tables import empty_table, in_file_order
+from moodtape.sources.literals import empty_table
+from moodtape.sources.outputs import in_file_order
 
 # A coin's name becomes a folder, which must stay inside the store and not be hidden from Spark's listing.
 _FOLDER_NAME = r"\A[^._/:][^/:]*\z"
 
 
-def read_csv_store(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty file below ``root`` as a row of ``object_key`` and ``body``; none if it is missing."""
-    if not files.exists(spark, root):
+def read_csv_store(spark: SparkSession, root: str, coins: Sequence[str] | None = None) -> DataFrame:
+    """Every non-empty file below ``root`` as a row of ``object_key`` and ``body``; none if it is missing.
+
+    With ``coins``, only those coins' folders are listed and read.
+    """
+    folders = [root] if coins is None else [f"{root}/{STORE_PREFIX}/{coin}" for coin in set(coins)]
+    present = [folder for folder in folders if files.exists(spark, folder)]
+    if not present:
         return empty_table(spark, schemas.SNAPSHOT_FILES)
     prefix = files.qualified(spark, root).rstrip("/") + "/"
-    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     return stored.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),

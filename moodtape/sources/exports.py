@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from moodtape.functions.columns import as_column
 from moodtape.functions.times import MARKET_ZONE
-from moodtape.sources.tables import in_file_order
+from moodtape.sources.outputs import in_file_order
 
 # Unicode reserves this code point as a marker that never occurs in text.
 _NOT_A_CHARACTER = "\uffff"

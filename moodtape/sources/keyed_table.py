@@ -14,7 +14,7 @@ from moodtape import schemas
 from moodtape.functions.times import local_date
 from moodtape.operators.ranking import first_per_key
 from moodtape.sources.files import CommitLog
-from moodtape.sources.tables import empty_table
+from moodtape.sources.literals import empty_table
 
 
 class _Commit(NamedTuple):

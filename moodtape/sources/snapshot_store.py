@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.times import as_utc
 from moodtape.sources.files import CommitLog
-from moodtape.sources.tables import empty_table, in_file_order
+from moodtape.sources.literals import empty_table
+from moodtape.sources.outputs import in_file_order
 
 _STORED = schemas.record(schemas.SNAPSHOT_ROWS, dt=schemas.TEXT, run=schemas.TEXT)
 

@@ -1,14 +1,11 @@
-"""Parquet tables: the landed inputs, and plain outputs that are written once."""
+"""The landed input tables."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from moodtape import schemas
-from moodtape.functions.columns import one_row_each
 from moodtape.sources import files
 
 _ONE_SCAN_SPLIT = 128 * 1024 * 1024
@@ -79,57 +76,9 @@ class Tables:
         return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return it read back. An existing ``path`` is refused."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-class Tally:
-    """Counts rows, and those that meet each named condition, in the same pass that writes them."""
-
-    def __init__(self, conditions: Mapping[str, Column] | None = None):
-        self._conditions = dict(conditions or {})
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        """The same rows. The counts are known once they have been written."""
-        counts = [F.count_if(condition).alias(f"where {name}") for name, condition in self._conditions.items()]
-        return rows.observe(self._observation, F.count("*").alias("total"), *counts)
-
-    @property
-    def total(self) -> int:
-        return self._observation.get["total"]
-
-    @property
-    def counts(self) -> dict[str, int]:
-        observed = self._observation.get
-        return {name: observed[f"where {name}"] for name in self._conditions}
-
-
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table of settings, such as a model's words, refusing one of more than ``max_rows`` rows."""
     rows = table.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows, too many to build into a query plan.")
     return rows
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, with the full schema."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
-    """A handful of computed values, such as a model's weights, as a table that needs no Python worker."""
-    typed = ({field.name: F.lit(row[field.name]).cast(field.dataType) for field in schema} for row in rows)
-    return spark.range(1, numPartitions=1).select(one_row_each(typed)) if rows else empty_table(spark, schema)
-
-
-def in_file_order(hours: DataFrame) -> DataFrame:
-    """Line an hourly table up to be streamed out as one file per coin, by ascending hour.
-
-    The number of tasks is fixed because the cost lies in opening the files, which coalescing does not see.
-    """
-    tasks = int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hours.repartition(tasks, "coin").sortWithinPartitions("coin", "hour")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.sources import files
-from moodtape.sources.tables import save_table
+from moodtape.sources.outputs import save_table
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -100,8 +100,9 @@ class LiveHistorySignals:
         Of the coin's earlier history, only the few rows that the flags look back on take part.
         """
         coins, affected = touched.select("coin"), F.col("hour") >= F.col("since")
-        rows = self.history.read(only=coins).join(touched, "coin")
-        context = top_per_key(rows.filter(~affected), ["coin"], [F.desc("hour")], max(TREND_ROWS, BURST_ROWS - 1))
-        flagged = flag_signals(rows.filter(affected).unionByName(context.drop("position"))).filter(affected)
+        # Each affected hour is a group of its own, so the limit trims only the coin's group of earlier hours.
+        rows = self.history.read(only=coins).join(touched, "coin").withColumn("group", F.when(affected, F.col("hour")))
+        needed = top_per_key(rows, ["coin", "group"], [F.desc("hour")], max(TREND_ROWS, BURST_ROWS - 1))
+        flagged = flag_signals(needed).filter(affected)
         raised = self.alerts.read(only=coins).select("coin", "hour", F.lit(True).alias("raised"))
         return flagged.join(raised, ["coin", "hour"], "left").filter(any_flag() | F.col("raised"))

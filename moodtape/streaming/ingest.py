@@ -15,6 +15,7 @@ from moodtape.operators.feed import newest_line_first, newest_versions, post_ver
 from moodtape.operators.search import SearchIndex, first_hits, search_plan
 from moodtape.schemas import INT, LONG, TEXT, TIME, record
 from moodtape.sources.keyed_table import KeyedTable
+from moodtape.sources.workspace import materialized
 from moodtape.streaming.runner import keep_current
 
 _BARS = record(record(coin=TEXT), schemas.BAR, fetched_at=TIME, response_id=LONG, position=INT)
@@ -73,10 +74,10 @@ class LivePosts:
 
         def apply_batch(batch: DataFrame, label: str) -> None:
             self.rejected.upsert(rejected_lines(batch), label)
-            posts = newest_versions(post_versions(batch))
-            found = first_hits(index.match(posts)).groupBy("post_id")
-            matches = found.agg(F.collect_list(F.struct("coin", "search_term")).alias("matches"))
-            self.posts.upsert(posts.join(matches, "post_id", "left"), label)
+            with materialized(newest_versions(post_versions(batch))) as posts:
+                found = first_hits(index.match(posts)).groupBy("post_id")
+                matches = found.agg(F.collect_list(F.struct("coin", "search_term")).alias("matches"))
+                self.posts.upsert(posts.join(matches, "post_id", "left"), label)
 
         return keep_current(lines, apply_batch, [self.rejected, self.posts], self._output, every)
 

@@ -1,4 +1,4 @@
-"""Reading landed files as a stream, and driving a stream's batches into keyed tables."""
+"""Reading landed files as a stream, and feeding a stream's batches into keyed tables."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from moodtape.sources.keyed_table import KeyedTable
-from moodtape.sources.tables import empty_table
+from moodtape.sources.literals import empty_table
 
 # How many batches a table collects before they are folded together, which keeps reading it cheap.
 COMPACT_EVERY = 64
@@ -46,14 +46,16 @@ def keep_current(
     up. Its checkpoint lies below ``output``. After a stop Spark repeats the unfinished batch under the
     same label, and the tables skip the writes that they already have.
     """
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        # The query's id lasts as long as its checkpoint, so a fresh start never collides with old labels.
+        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         if any(table.has(label) for table in tables):
             # The stream's own state only advances when the batch is computed, even if no write needs it.
             batch.write.format("noop").mode("append").save()
         # A stateful stream's session has adaptive execution off. The union moves the batch to the caller's.
-        apply_batch(empty_table(stream.sparkSession, batch.schema).unionByName(batch), label)
+        apply_batch(empty_table(spark, batch.schema).unionByName(batch), label)
         for table in tables:
             table.compact(COMPACT_EVERY)
 

@@ -33,24 +33,8 @@ COINS = ["vel", "007", "two words", "ünï=50%"]
 POST_IDS = [f"p{number}" for number in range(150)] + ["", "1e3", "P1", "🚀", "\uffee"]
 WORDS = [
     *("good", "GOOD", "bad", "awful", "plain", "nope", "vel", "$VEL", "velocity", "vel wave", "xvel", "v.l", "val"),
-    *(
-        "tor++",
-        "tor++x",
-        "🚀",
-        "a🚀",
-        "价格",
-        "$abc",
-        "$abcdefg",
-        "$ab1",
-        "$xy",
-        "a\\",
-        '"',
-        ",",
-        "\\",
-        "\r\n",
-        "\t",
-        "",
-    ),
+    *("tor++", "tor++x", "🚀", "a🚀", "价格", "$abc", "$abcdefg", "$ab1", "$xy"),
+    *("a\\", '"', ",", "\\", "\r\n", "\t", ""),
 ]
 FETCH_TIMES = [*SCHEDULED_RUN_TIMES, *LOAD_BOUNDARIES, RUN_TIME + TICK, RUN_TIME - HOUR, CLOCK_CHANGE]
 

@@ -1,6 +1,7 @@
 """The command line, from a run to a backtest of what it stored."""
 
 import os
+from itertools import chain
 
 import pytest
 
@@ -17,31 +18,24 @@ def connect_pessimist():
     return lambda prompt, text: ("negative", "It will end badly.")
 
 
+def run(tables, output, *options):
+    main(["run", "--tables", tables, "--output", str(output), "--run-time", "2025-12-07T00:00", *options])
+
+
 def test_both_stores_of_a_run_give_the_same_history_backtest(spark, tmp_path, tiny_data, capsys):
     stores = {"--store": str(tmp_path / "parquet"), "--csv-store": str(tmp_path / "csv")}
-    main(
-        ["run", "--tables", tiny_data, "--output", str(tmp_path / "runs"), "--run-time", "2025-12-07T00:00"]
-        + [
-            "--use-personas",
-            "--backtest",
-            "--signals",
-            "--from-feed",
-            *(part for pair in stores.items() for part in pair),
-        ]
-    )
+    run(tiny_data, tmp_path, "--use-personas", "--backtest", "--signals", "--from-feed", *chain(*stores.items()))
     assert "doomer_bear" in capsys.readouterr().out
     for option, store in stores.items():
-        main(["history", option, store, "--signals", "--output", f"{store}-report"])
+        main(["history", option, store, "--signals", "--output", f"{store}-report", "--coin", "velquorin", "absent"])
     from_parquet, from_csv = (spark.read.parquet(f"{store}-report/backtest") for store in stores.values())
-    assert from_parquet.count() > 0
+    assert from_parquet.count() == 1
     assert_same_rows(from_parquet, from_csv)
 
 
 def test_models_are_plugged_in_by_name(spark, tmp_path, tiny_data):
     models = ["--classifier", f"{__name__}:load_optimist", "--judge", f"{__name__}:connect_pessimist"]
-    main(
-        ["run", "--tables", tiny_data, "--output", str(tmp_path), "--run-time", "2025-12-07", "--use-personas", *models]
-    )
+    run(tiny_data, tmp_path, "--use-personas", *models)
     posts = spark.read.parquet(f"{tmp_path}/*/posts")
     assert_same_rows(posts.select("sentiment_score", "contrarian_score").distinct(), [(1, -1)])
 
@@ -51,8 +45,7 @@ def test_run_finds_posts_in_a_folder_of_json_lines(spark, tmp_path, tiny_data):
     made_up_post = feed_line(1, "a", "velquorin is up", subreddit="AllCoinPorch")["payload"]
     (tmp_path / "feed" / "lines.jsonl").write_text(made_up_post)
     os.utime(tmp_path / "feed" / "lines.jsonl", (0, 0))
-    options = ["--feed-folder", str(tmp_path / "feed"), "--coin", "velquorin", "--run-time", "2025-12-07"]
-    main(["run", "--tables", tiny_data, "--output", str(tmp_path / "runs"), *options])
+    run(tiny_data, tmp_path / "runs", "--feed-folder", str(tmp_path / "feed"), "--coin", "velquorin")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/runs/*/posts").select("coin", "post_id"), [("velquorin", "a")])
 
 

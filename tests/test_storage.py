@@ -142,26 +142,8 @@ def test_empty_or_missing_store_has_the_full_schema(spark, tmp_path, folder):
 
 def test_exported_text_comes_back_unchanged(spark, tmp_path):
     # Made-up texts, each of which trips some CSV dialect.
-    texts = [
-        "a\r\nb",
-        "\r",
-        "\n",
-        " x ",
-        " ",
-        "\t",
-        "",
-        None,
-        '"',
-        '""',
-        '"a" ',
-        "\\",
-        'a\\"b',
-        "\\N",
-        "a,b",
-        "#",
-        "\ufeff🚀",
-    ]
-    texts += ["x\0y", 'x\0y"']
+    texts = ["a\r\nb", "\r", "\n", " x ", " ", "\t", "", None, '"', '""', '"a" ']
+    texts += ["\\", 'a\\"b', "\\N", "a,b", "#", "\ufeff🚀", "x\0y", 'x\0y"']
     rows = [
         ("1e3" if place % 2 else "a/b", text, at(seconds=place / 7), math.pi, text) for place, text in enumerate(texts)
     ]

@@ -1,5 +1,7 @@
 """The streams, one delivery at a time. Every delivery restarts its job from the checkpoint."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from moodtape.streaming.sentiment import LiveHourlySentiment, LiveMarketSentimen
 from tests.comparing import assert_same_rows
 from tests.faults import stop_before_commit
 from tests.rows import arrow_table, at, candle, coin, column, feed_line, hit, reply, response, table
+from tests.settings import with_settings
 
 CLASSIFIER = LexiconClassifier({"moon": 1, "dump": -1})
 
@@ -26,7 +29,9 @@ class Inbox:
         self.stream = runner.read_inbox(spark, str(folder), schema)
 
     def land(self, *rows):
-        pq.write_table(arrow_table(self.schema, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        hidden = self.folder / ".landing"
+        pq.write_table(arrow_table(self.schema, rows), hidden)
+        hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -79,6 +84,29 @@ def test_redated_post_leaves_its_old_hour(spark, tmp_path, output, monkeypatch):
     assert_same_rows(drain(live, inbox.stream, CLASSIFIER), [("vel", at(30), -1.0, 2, 2 / 3)])
 
 
+def test_stream_whose_checkpoint_was_lost_starts_over_without_doubling(spark, tmp_path, output):
+    inbox, live = Inbox(spark, tmp_path / "inbox", schemas.SEARCH_HITS), LiveHourlySentiment(spark, output)
+    inbox.land(hit(1, "a"))
+    drain(live, inbox.stream, CLASSIFIER)
+    shutil.rmtree(f"{output}/checkpoint")
+    inbox.land(hit(2, "b"))
+    assert column(drain(live, inbox.stream, CLASSIFIER), "mentions") == [2]
+
+
+def test_running_stream_picks_up_each_delivery_with_its_state_in_rocksdb(spark, tmp_path, output):
+    inbox, live = Inbox(spark, tmp_path / "inbox", schemas.SEARCH_HITS), LiveHourlySentiment(spark, output)
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with with_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        query = live.start(inbox.stream, CLASSIFIER, every="100 milliseconds")
+    try:
+        for posts in (1, 2):
+            inbox.land(hit(posts, f"p{posts}"))
+            query.processAllAvailable()
+            assert column(live.read(), "mentions") == [posts]
+    finally:
+        query.stop()
+
+
 def test_stream_takes_a_python_classifier(spark, tmp_path, output):
     inbox, live = Inbox(spark, tmp_path / "inbox", schemas.SEARCH_HITS), LiveHourlySentiment(spark, output)
     inbox.land(hit(1, "a"), hit(2, "b"))
@@ -99,7 +127,7 @@ def test_either_side_of_the_join_may_come_first(spark, tmp_path, output, catalog
     hits.land(hit(5, "a", "moon"))
     assert joined().count() == 0
     responses.land(response(1, [candle(at(0), 1), candle(at(1), 2)]))
-    assert_same_rows(joined(), [(at(0), 1.0, 1.0, 1), (at(1), 2.0, 0.0, 0)])
+    assert_same_rows(joined(stop_at_commit=2), [(at(0), 1.0, 1.0, 1), (at(1), 2.0, 0.0, 0)])
     responses.land(response(2, [candle(at(0), 3)]))
     hits.land(hit(4, "a", "dump", created_at=at(1)))
     assert_same_rows(joined(stop_at_commit=3), [(at(0), 3.0, 0.0, 0), (at(1), 2.0, -1.0, 1)])

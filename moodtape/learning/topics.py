@@ -18,7 +18,12 @@ _NAMING = record(topic=INT, topic_words=TEXTS, share=DOUBLE, usual_share=DOUBLE)
 
 
 def burst_topics(
-    posts: DataFrame, bars: DataFrame, topics: int = 8, vocabulary_size: int = 5000, max_word_share: float = 0.05
+    posts: DataFrame,
+    bars: DataFrame,
+    catalog: DataFrame,
+    topics: int = 8,
+    vocabulary_size: int = 5000,
+    max_word_share: float = 0.05,
 ) -> DataFrame:
     """One row per burst hour, with the ``topic`` that its posts discuss most beyond what is usual for the coin.
 
@@ -29,7 +34,7 @@ def burst_topics(
     """
     documents = materialize(posts.select("coin", "post_id", "created_at", words(compose_text()).alias("words")))
     bursts = volume_bursts(bar_mentions(bars, documents)).filter("volume_burst").select("coin", "hour", "mentions")
-    vocabulary = _vocabulary(documents, posts.select("search_term"), vocabulary_size, max_word_share)
+    vocabulary = _vocabulary(documents, catalog, vocabulary_size, max_word_share)
     if not vocabulary:
         return bursts.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _NAMING})
 
@@ -48,9 +53,9 @@ def burst_topics(
     )
 
 
-def _vocabulary(documents: DataFrame, terms: DataFrame, size: int, max_word_share: float) -> list[str]:
+def _vocabulary(documents: DataFrame, catalog: DataFrame, size: int, max_word_share: float) -> list[str]:
     """The ``size`` commonest telling words: no stop words, no small talk, and none that coins are searched by."""
-    coin_names = terms.distinct().select(F.explode(words("search_term")).alias("word"))
+    coin_names = catalog.select(F.explode(words(F.array_join("search_terms", " "))).alias("word"))
     content = StopWordsRemover(inputCol="words", outputCol="content").transform(documents)
     frequent = (
         content.select(F.explode(F.array_distinct("content")).alias("word"))

@@ -99,7 +99,7 @@ class SearchIndex:
 
         Rows have the search's columns, spelled as in the catalog, and the post's others. An index that fits
         is broadcast and the posts are not shuffled. Otherwise only post ids travel with the tokens, and
-        the candidates fetch their texts afterwards by ``post_id``, which must be unique.
+        ``posts`` is read a second time for the candidates' texts, so ``post_id`` must be unique.
         """
         texts = posts.withColumns({"_forum": F.lower("subreddit"), "_text": F.lower(compose_text())}).drop("subreddit")
         token = F.explode(_tokens("_text", self.has_wordless_terms)).alias("_token")
@@ -115,7 +115,8 @@ class SearchIndex:
 
 def match_posts(posts: DataFrame, plan: DataFrame) -> DataFrame:
     """Every search of the plan with every post that it finds; see :meth:`SearchIndex.match`."""
-    return SearchIndex.build(plan).match(posts)
+    index = SearchIndex.build(plan)
+    return index.match(posts if index.fits_broadcast else materialize(posts))
 
 
 def mark_first_hits(matches: DataFrame) -> DataFrame:

@@ -63,4 +63,4 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic behind each burst of mentions."""
     views = Views(spark, data_dir)
-    return topics.burst_topics(views.coin_posts, views.bars)
+    return topics.burst_topics(views.coin_posts, views.bars, views.coins)

@@ -17,7 +17,7 @@ from moodtape.plans import learning
 from moodtape.plans.settings import DIRECTION_CUTOFF
 from moodtape.plans.views import Views
 from tests.comparing import assert_same_rows, records
-from tests.rows import at, column, hit, reply, series, table
+from tests.rows import at, coin, column, hit, reply, series, table
 
 SLANG = {"wagmi": "positive", "crab": "neutral", "rekt": "negative"}
 
@@ -179,7 +179,8 @@ def test_burst_is_named_by_the_words_that_only_it_uses(spark):
     rows = [post(hour, hour, usual) for hour in range(70)] + [post(100 + number, 30, news) for number in range(30)]
     rows += [post(200 + number, 60, ["🚀"]) for number in range(30)] + [hit(0, "undated", None, created_at=None)]
     posts, bars = table(spark, schemas.SEARCH_HITS, rows), series(spark, close=[1] * 70)
-    named, wordless = records(topics.burst_topics(posts, bars, topics=2, max_word_share=1.0).orderBy("hour"))
+    catalog = table(spark, schemas.COINS, [coin("vel", ["$VEL", None])])
+    named, wordless = records(topics.burst_topics(posts, bars, catalog, topics=2, max_word_share=1.0).orderBy("hour"))
     assert (named["hour"], named["mentions"], set(named["topic_words"])) == (at(30), 31, set(news))
     assert named["share"] > 2 * named["usual_share"]
     assert wordless["hour"] == at(60)

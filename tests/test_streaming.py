@@ -93,9 +93,9 @@ def test_stream_whose_checkpoint_was_lost_starts_over_without_doubling(spark, tm
     assert column(drain(live, inbox.stream, CLASSIFIER), "mentions") == [2]
 
 
-def test_running_stream_picks_up_each_delivery_with_its_state_in_rocksdb(spark, tmp_path, output):
+def test_running_stream_picks_up_each_delivery_with_sparks_default_state_store(spark, tmp_path, output):
     inbox, live = Inbox(spark, tmp_path / "inbox", schemas.SEARCH_HITS), LiveHourlySentiment(spark, output)
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     with with_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
         query = live.start(inbox.stream, CLASSIFIER, every="100 milliseconds")
     try:

@@ -9,6 +9,15 @@ from tests.odd_tables import odd_tables, write_tables
 
 QUERIES = ready_made_queries()
 STATED = sorted(QUERIES.keys() & statement_names())
+# The queries whose rows, but not whose fitted columns, a statement gives.
+PARTLY_STATED = {
+    "burst_topics": "burst_hours",
+    "learn_persona_judges": "held_out_verdicts",
+    "learn_return_direction": "held_out_directions",
+    "learn_sentiment_classifier": "held_out_labels",
+    "market_regimes": "regime_points",
+    "predictiveness_significance": "baseline_predictiveness",
+}
 # The reports that have a row per case whatever the input.
 ROWS_WITHOUT_INPUT = {"signal_outcomes": 12, "persona_blend": 12}
 
@@ -33,7 +42,17 @@ def test_query_matches_its_statement(spark, request, name, tables):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
+@pytest.mark.parametrize("tables", ["small_data", "odd_data"])
+@pytest.mark.parametrize("name", PARTLY_STATED)
+def test_fitted_query_covers_exactly_the_stated_rows(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    actual, expected = QUERIES[name](spark, data_dir).toArrow(), stated(data_dir, PARTLY_STATED[name])
+    shared = [column for column in expected.column_names if column in actual.column_names]
+    assert expected.num_rows > 0
+    assert_same_rows(actual.select(shared), expected.select(shared))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - PARTLY_STATED.keys()))
 def test_query_without_a_statement_copes_with_odd_rows(spark, odd_data, name):
     assert QUERIES[name](spark, odd_data).toArrow().num_rows > 0
 

@@ -19,7 +19,7 @@ from moodtape.sources.csv_store import read_csv_store
 from moodtape.sources.keyed_table import KeyedTable
 from moodtape.sources.outputs import save_table
 from moodtape.sources.snapshot_store import SnapshotStore
-from moodtape.sources.workspace import materialize
+from moodtape.sources.workspace import materialize, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def _requested_history(spark: SparkSession, store: Store, coins: Sequence[str] |
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
     """The kept history. A row's ``outcome`` is ``kept`` until a merge has ``inserted`` or ``replaced`` it."""
-    return KeyedTable(spark, f"{path}/history", _HISTORY_TABLE, ["coin", "hour"])
+    return KeyedTable(spark, f"{path}/history", _HISTORY_TABLE, ["coin", "hour"], time_key="hour")
 
 
 def start_history(snapshot_rows: DataFrame, path: str) -> None:
@@ -102,14 +102,16 @@ def start_history(snapshot_rows: DataFrame, path: str) -> None:
 def merge_snapshot_files(files: DataFrame, path: str) -> None:
     """Merge CSV snapshots into the kept history, the newest snapshot of each hour winning.
 
-    Only the rows that change are written, in one commit: a stopped merge leaves the table as it was, and
-    merging the same files again finds nothing to change. Rejected lines are kept in a table beside it.
+    Only the days that the files cover are read, and only the rows that change are written, in one commit.
+    A stopped merge leaves the table as it was, and merging the same files again finds nothing to change.
+    Rejected lines are kept in a table beside it.
     """
     spark = files.sparkSession
     rejected = rejected_snapshot_lines(files)
     KeyedTable(spark, f"{path}/rejected_lines", rejected.schema, ["object_key", "line_no"]).upsert(rejected)
     table = history_table(spark, path)
-    table.upsert(history_changes(table.read(), newest_lines(read_snapshots(files))))
+    with materialized(newest_lines(read_snapshots(files))) as incoming:
+        table.upsert(history_changes(table.read(only=incoming.select("coin", "hour")), incoming))
 
 
 def compacted_store(spark: SparkSession, path: str) -> KeyedTable:

@@ -122,14 +122,19 @@ def mark_refetched(rejected: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select(*rejected.columns, refetched.alias("refetched"))
 
 
-def current_candles(responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The newest 1h candle of each coin and hour, with the response and position it came from.
+def _reconciled(responses: DataFrame, *intervals: str) -> DataFrame:
+    """The newest version of each candle. An hourly one is identified by its hour, any other by its opening."""
+    slot = F.when(F.col("bar_interval") == "1h", F.col("hour")).otherwise(F.col("open_time"))
+    candles = _unpack(responses.filter(F.col("bar_interval").isin(*intervals))).withColumn("slot", slot)
+    return first_per_key(candles, ["pair", "bar_interval", "slot"], newest_candle_first()).drop("slot")
+
+
+def current_candles(responses: DataFrame, catalog: DataFrame, interval: str = "1h") -> DataFrame:
+    """The newest version of each coin's candles of one interval, with the response and position it came from.
 
     Overlapping fetches are settled per pair first, so coins that share a pair share that work.
     """
-    candles = _unpack(responses.filter(F.col("bar_interval") == "1h"))
-    newest = first_per_key(candles, ["pair", "hour"], newest_candle_first())
-    return newest.join(catalog.select("coin", F.col("binance_pair").alias("pair")), "pair")
+    return _reconciled(responses, interval).join(catalog.select("coin", F.col("binance_pair").alias("pair")), "pair")
 
 
 def hourly_bars(responses: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -137,9 +142,9 @@ def hourly_bars(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     return current_candles(responses, catalog).select("coin", *schemas.BAR.names)
 
 
-def latest_bars(bars: DataFrame, limit: int | None = 500) -> DataFrame:
-    """Each coin's ``limit`` newest bars, or all of them for ``None``."""
-    return bars if limit is None else top_per_key(bars, ["coin"], [F.desc("hour")], limit).drop("position")
+def latest_bars(bars: DataFrame, limit: int | None = 500, time: str = "hour") -> DataFrame:
+    """Each coin's ``limit`` newest bars, or all for ``None``. Order bars shorter than an hour by ``open_time``."""
+    return bars if limit is None else top_per_key(bars, ["coin"], [F.desc(time)], limit, "_age").drop("_age")
 
 
 def resample_candles(responses: DataFrame, interval: str = "15m") -> DataFrame:
@@ -148,14 +153,12 @@ def resample_candles(responses: DataFrame, interval: str = "15m") -> DataFrame:
     Both intervals go through one reconciliation and one aggregation, so there is no join.
     """
     is_part = F.col("bar_interval") == interval
-    candles = _unpack(responses.filter(F.col("bar_interval").isin(interval, "1h")))
-    slotted = candles.withColumn("slot", F.when(is_part, F.col("open_time")).otherwise(F.col("hour")))
 
     def part(name: str) -> Column:
         return F.when(is_part, F.col(name))
 
     return (
-        first_per_key(slotted, ["pair", "bar_interval", "slot"], newest_candle_first())
+        _reconciled(responses, interval, "1h")
         .groupBy("pair", "hour")
         .agg(
             F.count_if(is_part).alias("candles"),

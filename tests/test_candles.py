@@ -79,6 +79,13 @@ def test_newest_version_of_a_bar_goes_to_every_coin_of_its_pair(spark):
     assert_same_rows(candles.latest_bars(bars, 2), [(name, *bar) for name in ("vel", "twin") for bar in closes[1:]])
 
 
+def test_newest_quarter_hour_candles(spark):
+    quarters = [candle(at(0, minute), minute, minutes=15) for minute in (0, 15, 30, 30, 45)]
+    landed = responses(spark, response(1, quarters, bar_interval="15m"), response(2, [candle(at(1))]))
+    current = candles.current_candles(landed, table(spark, schemas.COINS, [coin()]), "15m")
+    assert column(candles.latest_bars(current, 3, time="open_time"), "close", "open_time") == [15, 30, 45]
+
+
 def test_price_reaction_equals_a_search_through_all_bars(spark):
     closes = [
         (at(hour, minute), float(hour)) for hour, minute in [(0, 59), (1, 0), (2, 30), (9, 59), (40, 10), (120, 0)]

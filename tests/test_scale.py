@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtape.operators.reaction import post_price_reaction
 from moodtape.plans import backtests, market, personas, posts, sentiment, signals
+from moodtape.sources.keyed_table import KeyedTable
 from tests.rows import NOON, at, series
 from tests.settings import with_settings
 
@@ -61,6 +62,15 @@ def test_posts_meet_searches_on_a_token_and_not_only_on_the_subreddit(plan_of):
     assert re.search(r"BroadcastHashJoin \[_forum#\d+, _token#\d+\]", plan_of(posts.search_posts))
 
 
+def test_keyed_table_hands_the_wanted_days_to_the_scan(spark, tmp_path):
+    hours = series(spark, close=[1] * 100)
+    kept = KeyedTable(spark, str(tmp_path), hours.schema, ["coin", "hour"], time_key="hour")
+    kept.replace(hours)
+    with with_settings(spark, NO_BROADCAST):
+        plan = final_plan(kept.read(only=series(spark, close=[1]).select("coin", "hour")))
+    assert "EqualTo(_day,2025-12-01)" in plan
+
+
 def test_hour_with_most_of_the_posts_is_split_in_the_price_join(spark):
     crowd = spark.range(50_000, numPartitions=8).select(
         F.when(F.col("id") % 3 > 0, "vel").otherwise(F.col("id").cast("string")).alias("coin"),

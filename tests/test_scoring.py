@@ -1,10 +1,12 @@
 """Plugging in classifiers and judges. The posts and the models' answers are made up."""
 
+import os
 import re
 import time
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from moodtape import schemas
@@ -97,6 +99,18 @@ def test_model_that_cannot_load_stops_the_job(spark):
         score_sentiment(titled(spark, "a post"), PythonClassifier(load)).collect()
 
 
+def test_lost_task_is_retried_without_doubling_rows_or_counts(spark, tmp_path):
+    def classify(text):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return text.strip(), 1.0
+
+    posts = titled(spark, "positive", "unsure")
+    scored = score_and_store(posts, str(tmp_path / "posts"), PythonClassifier(lambda: classify))
+    assert column(scored.posts, "sentiment_score", "post_id") == [1, None]
+    assert (scored.total, scored.failures) == (2, {"classifier": 1})
+
+
 def test_python_model_and_lexicon_agree_on_all_posts(spark, small_data):
     views = Views(spark, small_data)
     weights = dict(views.classifier.weights)

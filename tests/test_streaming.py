@@ -1,4 +1,4 @@
-"""The streams, one delivery at a time. Every delivery restarts its job from the checkpoint."""
+"""The streams, one delivery at a time. Every delivery restarts its job; all deliveries are made up."""
 
 import shutil
 

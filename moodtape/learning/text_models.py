@@ -5,7 +5,7 @@ are tested on the later ones, whose labels never inform them.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -65,6 +65,34 @@ class LearnedClassifier:
         )
 
 
+@dataclass(frozen=True)
+class LearnedJudge:
+    """A trained imitation of the personas that can stand in wherever a judge is asked for."""
+
+    classifier: LearnedClassifier
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """The judge saved at ``path``."""
+        return cls(LearnedClassifier.load(path))
+
+    def judge(self, posts: DataFrame, text: Column, personas: Sequence[str]) -> DataFrame:
+        reasoning = F.format_string("Learned from earlier verdicts, with confidence %.2f.", "confidence")
+        reply = F.struct("sentiment", reasoning.alias("reasoning"))
+        # The post travels as one struct, so that a sentiment it already has is not overwritten.
+        rows = posts.select(F.struct("*").alias("post"), words(text).alias("words"), F.array().alias("replies"))
+        for persona in personas:
+            answered = self.classifier.classify_terms(rows, _persona_terms(F.lit(persona)))
+            rows = answered.select("post", "words", F.concat("replies", F.array(reply)).alias("replies"))
+        return rows.select("post.*", "replies")
+
+
+def _persona_terms(persona: Column) -> Column:
+    """Each of the ``words`` once for the whole panel and once for the persona, which is also a term itself."""
+    own = F.concat(persona, F.lit(":"))
+    return F.concat(F.array(own), "words", F.transform("words", lambda word: F.concat(own, word)))
+
+
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True).transform(rows)
 
@@ -80,8 +108,9 @@ class ClassifierTraining:
 
 @dataclass(frozen=True)
 class JudgeTraining:
-    """The predictions for the held-out posts, and each persona's accuracy where it has a logged verdict."""
+    """The reloaded judge, its predictions for the held-out posts, and its accuracy on each persona's verdicts."""
 
+    judge: LearnedJudge
     predictions: DataFrame
     accuracy: Mapping[str, float | None]
 
@@ -111,15 +140,14 @@ def learn_persona_judges(
 ) -> JudgeTraining:
     """Train one model to imitate all personas, and predict each later post for every persona it has seen.
 
-    A word counts once for the whole panel and once for the persona, so the personas share what they agree on.
+    One model rather than ten lets the personas share what they agree on.
     """
     seen_words = F.array_distinct(words(model_input(compose_text(), JUDGE_WINDOW)))
     texts = materialize(posts.select("post_id", "created_at", seen_words.alias("words")))
     logged = materialize(verdicts.select("post_id", "persona", F.col("sentiment").alias("verdict")).dropna())
     is_early = F.col("created_at") < as_utc(cutoff)
 
-    own_words = F.transform("words", lambda word: F.concat("persona", F.lit(":"), word))
-    terms = F.concat(F.array(F.concat("persona", F.lit(":"))), "words", own_words)
+    terms = _persona_terms(F.col("persona"))
     training = texts.filter(is_early).join(logged, "post_id")
     imitation = LearnedClassifier.train(training, terms, "verdict", model_path, hash_buckets)
 
@@ -132,7 +160,7 @@ def learn_persona_judges(
     )
     accuracy = dict(sorted(predictions.groupBy("persona").agg(_accuracy("verdict")).collect()))
     logger.info("Held-out accuracy per persona: %s", accuracy)
-    return JudgeTraining(predictions, accuracy)
+    return JudgeTraining(LearnedJudge(imitation), predictions, accuracy)
 
 
 def _accuracy(truth: str) -> Column:

@@ -55,13 +55,16 @@ class PythonClassifier:
     ``load_model`` is called once per task, and an error in it stops the job. It returns a function from a
     text to ``(label, confidence)`` or, with a ``batch_size``, from a list of texts to a list of such pairs.
     An error in that function fails only the text that caused it: a failed batch is retried text by text.
+
+    Spark sizes tasks by their bytes. For a slow model, ask for more ``tasks`` so that a lost one costs less.
     """
 
     load_model: Callable[[], Callable]
     batch_size: int | None = None
+    tasks: int | None = None
 
     def classify(self, posts: DataFrame, text: Column) -> DataFrame:
-        return answer_each_text(posts, text, _classifier_udf(self.load_model, self.batch_size))
+        return answer_each_text(posts, text, _classifier_udf(self.load_model, self.batch_size), self.tasks)
 
 
 def _classifier_udf(load_model: Callable[[], Callable], batch_size: int | None) -> Callable[[Column], Column]:

@@ -114,9 +114,10 @@ def _judge_udf(connect: Callable, prompts: list[str | None], threads: int) -> Ca
             return None
         try:
             label, reasoning = ask(prompt, text)
+            valid = label in LABELS and reasoning is not None
         except Exception:
             return None
-        return {"sentiment": label, "reasoning": str(reasoning)} if label in LABELS and reasoning is not None else None
+        return {"sentiment": label, "reasoning": str(reasoning)} if valid else None
 
     @F.pandas_udf(ArrayType(schemas.JUDGE_REPLY))
     def judge(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -13,6 +13,7 @@ from moodtape.functions.documents import parse_document
 from moodtape.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, finite
 from moodtape.functions.times import HOUR, from_epoch_millis, period_start
 from moodtape.operators.ranking import first_per_key, top_per_key
+from moodtape.operators.salting import with_group_summary
 
 RESPONSE_COLUMNS = ("response_id", "pair", "bar_interval", "fetched_at")
 
@@ -110,16 +111,15 @@ def mark_refetched(rejected: DataFrame, responses: DataFrame) -> DataFrame:
 
     Every response that is not among ``rejected`` is good, so no payload is read a second time.
     """
-    last_good = (
-        responses.select(*RESPONSE_COLUMNS)
-        .distinct()
-        .join(rejected, "response_id", "left_anti")
-        .groupBy("pair", "bar_interval")
-        .agg(F.max("fetched_at").alias("last_good_at"))
-    )
+    good = responses.select(*RESPONSE_COLUMNS).distinct().join(rejected, "response_id", "left_anti")
+    both, is_good = rejected.unionByName(good, allowMissingColumns=True), F.col("reason").isNull()
+    last_good = F.max(F.when(is_good, F.col("fetched_at"))).alias("last_good_at")
     refetched = F.coalesce(F.col("last_good_at") > F.col("fetched_at"), F.lit(False))
-    joined = rejected.join(last_good, ["pair", "bar_interval"], "left")
-    return joined.select(*rejected.columns, refetched.alias("refetched"))
+    return (
+        with_group_summary(both, ["pair", "bar_interval"], "response_id", last_good)
+        .filter(~is_good)
+        .select(*rejected.columns, refetched.alias("refetched"))
+    )
 
 
 def _reconciled(responses: DataFrame, *intervals: str) -> DataFrame:

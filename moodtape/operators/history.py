@@ -1,10 +1,10 @@
 """Reconciling the overlapping snapshots of many runs into one history per coin."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from moodtape.functions.numbers import finite, relative_change
@@ -71,15 +71,19 @@ def history_gaps(history: DataFrame) -> DataFrame:
 def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
     """Each time a snapshot changed an hour's close, sentiment or mentions, with the values it replaced.
 
-    Copies are folded before the shuffle, so an hour's window holds one row per run that saved it.
+    Copies are folded before the first shuffle, and an hour that very many runs saved is split by run time.
     """
+
+    def look_back(rows: DataFrame, by_run: WindowSpec) -> DataFrame:
+        return rows.withColumn("old", F.lag(F.struct("snapshot_ts", *_REVISED)).over(by_run))
+
     versions = finite_values(snapshots.select("coin", "hour", "snapshot_ts", *_REVISED)).distinct()
-    by_run = Window.partitionBy("coin", "hour").orderBy("snapshot_ts")
+    step = SeriesStep(look_back, before=1)
     old = F.col("old")
     changed = reduce(or_, (~old[name].eqNullSafe(F.col(name)) for name in _REVISED))
     old_and_new = [column for name, old_name in _REVISED.items() for column in (old[name].alias(old_name), name)]
     return (
-        versions.withColumn("old", F.lag(F.struct("snapshot_ts", *_REVISED)).over(by_run))
+        over_series(versions, step, keys=["coin", "hour"], time="snapshot_ts", spacing=timedelta(seconds=1))
         .filter(old.isNotNull() & changed)
         .select("coin", "hour", "snapshot_ts", old["snapshot_ts"].alias("previous_ts"), *old_and_new)
     )

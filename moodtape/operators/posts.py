@@ -109,7 +109,8 @@ def search_term_yield(hits: DataFrame, plan: DataFrame) -> DataFrame:
     """What each search, planned or merely seen, contributes.
 
     ``posts`` counts the distinct posts it found, ``sole_posts`` those that no other search of the coin
-    found, and ``credited_posts`` those whose current hit is its own.
+    found, and ``credited_posts`` those whose current hit is its own. A post's hits are first folded into
+    one row per search, so its window is no longer than its coin's list of searches.
     """
     finders = Window.partitionBy("coin", "post_id")
     findings = (

@@ -9,7 +9,7 @@ from moodtape.functions.numbers import clamp
 from moodtape.functions.statistics import is_hit
 from moodtape.functions.times import micros, micros_between, period_index, period_start
 from moodtape.operators.backtest import NEXT_RETURN, has_mentions, with_samples
-from moodtape.operators.series import SERIES_PART, SeriesStep, over_series
+from moodtape.operators.series import BLOCK, SeriesStep, over_series
 
 # Weights within a block span this many halvings, which a double holds with room to spare.
 _HALF_LIVES_PER_BLOCK = 200
@@ -26,7 +26,7 @@ def rolling_predictiveness(history: DataFrame, window: int = 168) -> DataFrame:
         raise ValueError(f"window must be at least 1, not {window}")
 
     def add_moments(hours: DataFrame, series: WindowSpec) -> DataFrame:
-        chunk = Window.partitionBy(*SERIES_PART, "chunk")
+        chunk = Window.partitionBy("coin", BLOCK, "chunk")
         return (
             with_samples(NEXT_RETURN.apply(hours, series), "average_sentiment", has_mentions())
             .withColumn("chunk", F.floor((F.row_number().over(series) - 1) / window))

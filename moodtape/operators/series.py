@@ -1,18 +1,18 @@
 """Row-offset windows over each coin's time series, without putting a whole series in one task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from moodtape.functions.times import period_index
+from moodtape.functions.times import HOUR, period_index
 
-# The columns that tell apart the parts of the series that a step sees, for steps that subdivide them.
-SERIES_PART = ("coin", "_block")
-# With blocks of this length per row of reach, under 1% of an hourly series lies at the blocks' edges.
-_BLOCK_PER_ROW_OF_REACH = timedelta(hours=256)
+# With the keys, this column tells apart the parts of a series, for steps that subdivide them further.
+BLOCK = "_block"
+# With this many rows in a block for every row of reach, under 1% of a dense series lies at the edges.
+_BLOCK_ROWS_PER_REACH = 256
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,19 @@ class SeriesStep:
     after: int = 0
 
 
-def over_series(rows: DataFrame, *steps: SeriesStep, time: str = "hour") -> DataFrame:
-    """Apply independent ``steps`` as if over one window per coin, ordered by a unique, non-null ``time``.
+def over_series(
+    rows: DataFrame, *steps: SeriesStep, keys: Sequence[str] = ("coin",), time: str = "hour", spacing: timedelta = HOUR
+) -> DataFrame:
+    """Apply independent ``steps`` as if over one window per key, ordered by a unique, non-null ``time``.
 
     Each series is cut into blocks of time that are processed in parallel. That settles every row whose
-    neighbours all lie in its own block. The few rows at the blocks' edges then meet per coin to settle the
+    neighbours all lie in its own block. The few rows at the blocks' edges then meet per key to settle the
     rest, so offsets count rows exactly, across gaps of any length. All steps share these two shuffles.
+    ``spacing`` is the time between the rows of a dense series; it sizes the blocks and affects no result.
     """
     before, after = max(step.before for step in steps), max(step.after for step in steps)
     reach = max(before + after, 1)
-    series = Window.partitionBy(*SERIES_PART).orderBy(time)
+    series = Window.partitionBy(*keys, BLOCK).orderBy(time)
 
     def has_neighbours(earlier: int, later: int) -> Column:
         return F.lag(time, earlier).over(series).isNotNull() & F.lead(time, later).over(series).isNotNull()
@@ -46,9 +49,9 @@ def over_series(rows: DataFrame, *steps: SeriesStep, time: str = "hour") -> Data
             part = step.apply(part, series)
         return part
 
-    marked = rows.withColumn("_block", period_index(time, _BLOCK_PER_ROW_OF_REACH * reach)).withColumns(
+    marked = rows.withColumn(BLOCK, period_index(time, spacing * _BLOCK_ROWS_PER_REACH * reach)).withColumns(
         {"_settled": has_neighbours(before, after), "_at_edge": ~has_neighbours(reach, reach)}
     )
     inner = computed(marked).filter("_settled")
-    seams = computed(marked.filter("_at_edge").withColumn("_block", F.lit(0))).filter("NOT _settled")
-    return inner.unionByName(seams).drop("_block", "_settled", "_at_edge")
+    seams = computed(marked.filter("_at_edge").withColumn(BLOCK, F.lit(0))).filter("NOT _settled")
+    return inner.unionByName(seams).drop(BLOCK, "_settled", "_at_edge")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.text import LABELS
 from moodtape.learning import consensus, direction, regimes, regression, text_models, topics
-from moodtape.operators.scoring import score_sentiment
+from moodtape.operators.scoring import score_personas, score_sentiment
 from moodtape.plans import learning
 from moodtape.plans.settings import DIRECTION_CUTOFF
 from moodtape.plans.views import Views
@@ -114,6 +114,10 @@ def test_imitations_tell_opposite_personas_apart(spark, tmp_path):
     assert training.accuracy == {"contrarian": 1.0, "crowd": 1.0}
     assert training.predictions.filter(F.col("predicted").isin(*LABELS)).count() == 2 * 31
 
+    fresh = table(spark, schemas.SEARCH_HITS, [hit(0, "new", "totally REKT")]).withColumn("sentiment", F.lit("kept"))
+    judged = score_personas(fresh, text_models.LearnedJudge.load(str(tmp_path / "model")), ["crowd", "contrarian"])
+    assert_same_rows(judged.select("sentiment", "crowd_score", "contrarian_score"), [("kept", -1, 1)])
+
 
 def test_imitations_beat_each_personas_commonest_verdict_on_later_posts(spark, large_data):
     rows = records(learning.learn_persona_judges(spark, large_data).dropna())

@@ -1,6 +1,6 @@
 """Variations on the backtest that show when, where and whether to trust the sentiment signal."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -10,17 +10,20 @@ from moodtape.functions.columns import one_row_each
 from moodtape.functions.numbers import finite
 from moodtape.functions.statistics import pearson, percentiles
 from moodtape.functions.times import HOUR, hour_bucket, micros, micros_between
+from moodtape.models.classifiers import Classifier
 from moodtape.operators.backtest import (
     NEXT_RETURN,
     forward_return,
     forward_returns,
     has_mentions,
+    rank_sources,
     returns_step,
     sample_measures,
     with_samples,
 )
 from moodtape.operators.hourly import with_hour
 from moodtape.operators.ranking import with_mean_ranks
+from moodtape.operators.scoring import score_sentiment
 from moodtape.operators.series import SeriesStep, over_series
 from moodtape.operators.signals import MIN_SENTIMENT, burst_step, divergence_step, is_burst, surge_step
 from moodtape.sources.workspace import materialize
@@ -117,15 +120,30 @@ def weighted_sentiment_backtest(bars: DataFrame, scored: DataFrame) -> DataFrame
         "comments": F.greatest("num_comments", F.lit(0)) + 1.0,
     }
     score = F.col("sentiment_score")
-    means = [
+    means = {
         # Nine decimals, so that weights which cancel give exactly zero in any order of summation.
-        F.round(F.try_divide(F.sum(weight * score), F.sum(F.when(score.isNotNull(), weight))), 9).alias(name)
+        name: F.round(F.try_divide(F.sum(weight * score), F.sum(F.when(score.isNotNull(), weight))), 9)
         for name, weight in weights.items()
-    ]
-    hourly = with_hour(scored).groupBy("coin", "hour").agg(*means)
-    weightings = one_row_each({"weighting": name, "score": F.col(name)} for name in weights)
-    cases = forward_return(bars).join(hourly, ["coin", "hour"], "left").select("coin", "forward_return", weightings)
-    return with_samples(cases, "score", F.lit(True)).groupBy("coin", "weighting").agg(*sample_measures())
+    }
+    return _backtest_variants(bars, scored, "weighting", means)
+
+
+def compare_classifiers(bars: DataFrame, posts: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Each coin's backtest with every named classifier as the ``source``, on the same posts and ranked."""
+    means = {}
+    for place, (name, classifier) in enumerate(classifiers.items()):
+        scored = score_sentiment(posts, classifier)
+        posts = scored.select(*posts.columns, F.col("sentiment_score").alias(f"score_{place}"))
+        means[name] = F.coalesce(F.avg(f"score_{place}"), F.lit(0.0))
+    return rank_sources(_backtest_variants(bars, posts, "source", means))
+
+
+def _backtest_variants(bars: DataFrame, posts: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFrame:
+    """One backtest per coin with bars and per named way of aggregating an hour's posts into a score."""
+    hourly = with_hour(posts).groupBy("coin", "hour").agg(F.array(*scores.values()).alias("scores"))
+    variants = one_row_each({label: name, "score": F.get("scores", place)} for place, name in enumerate(scores))
+    cases = forward_return(bars).join(hourly, ["coin", "hour"], "left").select("coin", "forward_return", variants)
+    return with_samples(cases, "score", F.lit(True)).groupBy("coin", label).agg(*sample_measures())
 
 
 def subreddit_predictiveness(bars: DataFrame, scored: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Queries that fit a model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtape.learning import consensus, direction, regimes, regression, significance, text_models, topics
+from moodtape.operators.studies import compare_classifiers
 from moodtape.operators.verdicts import persona_verdicts
 from moodtape.plans.settings import CLASSIFIER_CUTOFF, DIRECTION_CUTOFF, JUDGE_CUTOFF
 from moodtape.plans.views import Views
@@ -13,12 +15,22 @@ def _model_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark)}/model"
 
 
+def _train_classifier(views: Views) -> text_models.ClassifierTraining:
+    path = _model_path(views.spark)
+    return text_models.learn_sentiment_classifier(views.forum_posts, views.post_labels, CLASSIFIER_CUTOFF, path)
+
+
 def learn_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later posts as labelled by a classifier trained on the hand labels of the earlier ones."""
+    return _train_classifier(Views(spark, data_dir)).predictions
+
+
+def learned_classifier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the learned classifier predicts prices better than the lexicon, on posts later than its training."""
     views = Views(spark, data_dir)
-    return text_models.learn_sentiment_classifier(
-        views.forum_posts, views.post_labels, CLASSIFIER_CUTOFF, _model_path(spark)
-    ).predictions
+    classifiers = {"lexicon": views.classifier, "learned": _train_classifier(views).classifier}
+    held_out = views.coin_posts.filter(F.col("created_at") >= CLASSIFIER_CUTOFF)
+    return compare_classifiers(views.bars, held_out, classifiers)
 
 
 def learn_persona_judges(spark: SparkSession, data_dir: str) -> DataFrame:

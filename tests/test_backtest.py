@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from moodtape import schemas
-from moodtape.operators import backtest, hourly, rolling
+from moodtape.models.classifiers import LexiconClassifier
+from moodtape.operators import backtest, hourly, rolling, studies
 from tests.comparing import assert_same_rows
-from tests.rows import at, column, series, table
+from tests.rows import at, column, hit, series, table
 
 SCORED = "coin string, post_id string, created_at timestamp, sentiment_score int, confidence double"
 
@@ -83,6 +84,22 @@ def test_single_sample_has_no_measures(spark):
     assert_same_rows(backtest.predictiveness(hours).drop("source"), [("vel", None, None, 1)])
 
 
+def test_classifier_that_knows_the_slang_outranks_one_that_does_not(spark):
+    # Made-up posts: one per hour, one without words, one without a bar and one without a date.
+    titles = [(0, "wagmi"), (1, "rekt"), (2, "🚀"), (3, "wagmi"), (9, "rekt")]
+    rows = [hit(hour, f"p{hour}", title, created_at=at(hour)) for hour, title in titles]
+    posts = table(spark, schemas.SEARCH_HITS, [*rows, hit(10, "undated", "rekt", created_at=None)])
+    bars = series(spark, close=[100, 150, 75, 75, 112.5]).union(series(spark, "silent", close=[1, 2]))
+    classifiers = {"general": LexiconClassifier({"good": 1}), "slang": LexiconClassifier({"wagmi": 1, "rekt": -1})}
+    expected = [
+        ("vel", "slang", 1.0, 1.0, 4, 1),
+        ("vel", "general", None, None, 4, 2),
+        ("silent", "general", None, None, 0, 1),
+        ("silent", "slang", None, None, 0, 2),
+    ]
+    assert_same_rows(studies.compare_classifiers(bars, posts, classifiers), expected)
+
+
 @pytest.mark.parametrize("window", [1, 4])
 def test_rolling_backtest_equals_a_fresh_one_for_every_row(spark, window):
     random = Random(window)

@@ -4,21 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from moodtape.functions.columns import ColumnOrName, computed_once
+from moodtape.functions.columns import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "moodtape_end_of_document"
 
 
 def parse_document(text: ColumnOrName, schema: DataType) -> Column:
     """One complete JSON document as ``schema``; null if it is cut off, followed by more text or no JSON.
 
     A mistyped field of an object becomes null without harming the others. A bare ``from_json`` stops
-    reading after the first value, so the text is parsed as the first of two array elements: the second
-    is only reached if the document ends where the text does.
+    reading after the first value and passes over broken strings, so the text is read both as an element
+    of an array and as a member of an object. Only a single, well-formed value fits in both places.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
-
-    def sole_document(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
-
-    return computed_once(elements, sole_document)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _STANDARD_JSON)
+    as_member = F.concat(F.lit('{"skipped":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    read_to_the_end = F.from_json(as_member, f"{_END_MARK} boolean", _STANDARD_JSON)[_END_MARK]
+    return F.when(read_to_the_end, F.get(elements, 0))

@@ -17,6 +17,7 @@ from moodtape.operators.salting import with_group_summary
 
 RESPONSE_COLUMNS = ("response_id", "pair", "bar_interval", "fetched_at")
 
+_RAW_CANDLES = ArrayType(schemas.TEXTS)
 _NUMBER_FIELDS = [field for field in schemas.CANDLE if field.dataType != schemas.TEXT]
 _CONVERSIONS = {
     schemas.TIME: lambda text: from_epoch_millis(text.try_cast("long")),
@@ -58,14 +59,10 @@ def rejection_reason() -> Column:
     return (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(F.col("payload").rlike(_USUAL_PAYLOAD), None)
-        .otherwise(computed_once(_raw_candles(), fault))
+        .otherwise(computed_once(parse_document("payload", _RAW_CANDLES), fault))
     )
 
 
-def _raw_candles() -> Column:
-    return parse_document("payload", ArrayType(schemas.TEXTS))
-
-
 def _has_bad_number(values: Column) -> Column:
     def is_bad(text: Column, kind: DataType) -> Column:
         value = _CONVERSIONS[kind](text)
@@ -77,13 +74,13 @@ def _has_bad_number(values: Column) -> Column:
 
 
 def _unpack(responses: DataFrame) -> DataFrame:
-    candles = F.posexplode(F.when(rejection_reason().isNull(), _raw_candles())).alias("index", "values")
+    candles = F.when(rejection_reason().isNull(), F.from_json("payload", _RAW_CANDLES))
     typed = [
         _CONVERSIONS[field.dataType](F.get("values", place)).alias(field.name)
         for place, field in enumerate(schemas.CANDLE)
     ]
     return (
-        responses.select(*RESPONSE_COLUMNS, candles)
+        responses.select(*RESPONSE_COLUMNS, F.posexplode(candles).alias("index", "values"))
         .select(*RESPONSE_COLUMNS, (F.col("index") + 1).alias("position"), *typed)
         .withColumn("hour", period_start("close_time", HOUR))
     )

@@ -7,13 +7,13 @@ from moodtape.functions.columns import as_column
 from moodtape.functions.times import MARKET_ZONE
 from moodtape.sources.outputs import in_file_order
 
-# Unicode reserves this code point as a marker that never occurs in text.
-_NOT_A_CHARACTER = "\uffff"
+# The reader's default null marker is the empty text, which would turn a quoted empty field into null.
+_UNUSED_NULL_MARKER = "\uffffno value\uffff"
 _DIALECT = {
     "header": True,
-    # Quotes are doubled. Nothing escapes that escape, for which the default marker would swallow NULs.
+    # Quotes are doubled and no other character is special. Left unset, the second option swallows NULs.
     "escape": '"',
-    "charToEscapeQuoteEscaping": _NOT_A_CHARACTER,
+    "charToEscapeQuoteEscaping": '"',
     # A fixed line ending keeps CRLF inside a field intact.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -34,7 +34,7 @@ def export_posts(posts: DataFrame, path: str, zone: str = MARKET_ZONE) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export of a table with this schema back. A bare empty field is null, a quoted one empty text."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NOT_A_CHARACTER, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
     # A folder name cannot tell an empty coin from a null one, and no coin is null.
     return reader.schema(schema).csv(path).fillna("", "coin").select(*map(as_column, schema.names))
 

@@ -3,7 +3,6 @@
 import math
 from datetime import UTC, date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -67,14 +66,13 @@ def test_counts_beyond_double_precision_stay_exact(spark):
     assert evaluate(spark, "string", [f"{2**63 - 1}.0", str(2**63)], numbers.parse_count) == [2**63 - 1, None]
 
 
-@pytest.mark.parametrize(
-    "payload",
-    ['{"id": "a"} x', '{"id": "a"}]', '{"id": "a"},{"id": "b"}', '{"id": "a"', "{'id': 'a'}", '[{"id": "a"}]', ""],
-)
-def test_only_one_complete_json_document_is_accepted(spark, payload):
-    assert evaluate(
-        spark, "string", [payload], lambda value: documents.parse_document(value, schemas.SUBMISSION)
-    ) == [None]
+def test_only_one_complete_json_document_is_accepted(spark):
+    whole = '{"id": "a"}'
+    followed = [whole + more for more in (" x", "]", "}", ",null]", ',"id": "b"', f",{whole}")]
+    broken = [whole[:-1], "{'id': 'a'}", f"[{whole}]", '{"id": "a", "title": "unclosed\t, "url": "u"}', "", None]
+    payloads = [f" {whole}\n", *followed, *broken]
+    ids = evaluate(spark, "string", payloads, lambda value: documents.parse_document(value, schemas.SUBMISSION)["id"])
+    assert ids == ["a"] + [None] * (len(payloads) - 1)
 
 
 def test_text_keeps_its_space_when_a_part_is_missing(spark):

@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -144,6 +145,7 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     # Made-up texts, each of which trips some CSV dialect.
     texts = ["a\r\nb", "\r", "\n", " x ", " ", "\t", "", None, '"', '""', '"a" ']
     texts += ["\\", 'a\\"b', "\\N", "a,b", "#", "\ufeff🚀", "x\0y", 'x\0y"']
+    texts += map("".join, product('a, "\\\r\n\0\uffff', repeat=3))
     rows = [
         ("1e3" if place % 2 else "a/b", text, at(seconds=place / 7), math.pi, text) for place, text in enumerate(texts)
     ]

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -51,7 +50,7 @@ def write_csv_snapshots(hours: DataFrame, root: str, run_time: datetime, zone: s
     key = _checked(F.col("coin").rlike(_FOLDER_NAME), F.format_string(layout, "coin", "coin"), "Not a usable key: ")
     line = F.concat_ws(",", *(F.coalesce(_printed(name, zone), F.lit("")) for name in schemas.SNAPSHOT.names))
     lines = in_file_order(hours).select(key.alias("key"), line.alias("line"))
-    writer = _file_writer(_arrow_uri(files.qualified(hours.sparkSession, root)), ",".join(schemas.SNAPSHOT.names))
+    writer = _file_writer(files.arrow_uri(hours.sparkSession, root), ",".join(schemas.SNAPSHOT.names))
     return lines.mapInArrow(writer, "key string").count()
 
 
@@ -66,11 +65,6 @@ def _printed(name: str, zone: str) -> Column:
     return local_text(value, zone) if kind == schemas.TIME else value.cast("string")
 
 
-def _arrow_uri(hadoop_path: str) -> str:
-    """Arrow wants a percent-encoded path, and calls Hadoop's ``s3a`` scheme ``s3``."""
-    return quote(hadoop_path, safe="/:@").replace("s3a://", "s3://", 1)
-
-
 def _file_writer(root_uri: str, header: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The nested function is shipped by value, so executors do not need this package installed."""
 

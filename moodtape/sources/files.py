@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Arrow's file systems want it: absolute, percent-encoded, and with ``s3`` for Hadoop's ``s3a``."""
+    return quote(qualified(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, location = _resolve(spark, path)

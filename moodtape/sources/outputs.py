@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from moodtape.session import shuffle_partitions
+
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it read back. An existing ``path`` is refused."""
@@ -39,5 +41,4 @@ def in_file_order(hours: DataFrame) -> DataFrame:
 
     The number of tasks is fixed because the cost lies in opening the files, which coalescing does not see.
     """
-    tasks = int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return hours.repartition(tasks, "coin").sortWithinPartitions("coin", "hour")
+    return hours.repartition(shuffle_partitions(hours.sparkSession), "coin").sortWithinPartitions("coin", "hour")

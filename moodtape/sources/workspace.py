@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.session import session_settings
 from moodtape.sources import files
 from moodtape.sources.outputs import save_table
 
@@ -31,8 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for results that several branches or iterations read.
 
     A Parquet table rather than a checkpoint, so that each reader still prunes columns and knows its size.
+    Nothing needs the shuffle files behind a stored table, so they are released at once.
     """
-    return save_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    spark = rows.sparkSession
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return save_table(rows, f"{scratch_folder(spark)}/rows")
 
 
 @contextmanager

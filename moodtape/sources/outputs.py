@@ -5,12 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moodtape.session import shuffle_partitions
+from moodtape.session import session_settings, shuffle_partitions
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return it read back. An existing ``path`` is refused."""
-    rows.write.parquet(path)
+    """Write ``rows`` as a new Parquet table and return it read back. An existing ``path`` is refused.
+
+    Nothing needs the shuffle files behind a stored table, so Spark is told to release them at once.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

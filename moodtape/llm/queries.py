@@ -6,13 +6,20 @@ what one keeps to audit or compare runs.
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.llm.extraction import extract_main_text, train_content_model
 from moodtape.llm.mixing import cycling_weights, plan_mix
 from moodtape.llm.neighbours import nearest_neighbours
 from moodtape.llm.packing import pack_documents, sequence_pieces
+from moodtape.llm.page_examples import example_pages
 from moodtape.llm.passages import remove_repeated_passages
+from moodtape.llm.perplexity_filter import classify_by_perplexity
+from moodtape.llm.pii import SpanModel, find_personal_data
+from moodtape.llm.pii_candidates import CERTAIN_KINDS
+from moodtape.llm.pii_examples import example_sentences
+from moodtape.llm.quality_rules import vote_on_quality
 from moodtape.llm.simhash import simhash_groups
 from moodtape.llm.token_store import TokenStore
 from moodtape.llm.tokenizing import share_tokenizer
@@ -32,12 +39,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_checksum(rows: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, the unsigned CRC-32 of ``token_ids``."""
+    return rows.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_content_model(example_pages(spark))).drop("html")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids there."""
     sequences = pack_documents(read_table(spark, data_dir, "documents"), share_tokenizer(spark, PACKING_TOKENIZER))
     place = ["sequence_id", "offset", "tier", "step_id", "rank"]
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return sequence_pieces(sequences).select("doc_id", "start", "length", checksum, "doc_tokens", *place)
+    pieces = with_checksum(sequence_pieces(sequences))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *place)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a checksum of those in a strict format."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), SpanModel.train(example_sentences(spark)))
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS]
+    checksum = F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, checksum, listed(F.col("spans")).alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +79,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.filter(F.col("vec_id") % QUERY_SPACING == 0), vectors)
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the quality rules together would keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = vote_on_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+
+
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of earlier documents, and a checksum of the others."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -63,8 +103,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cycling_weights(docs)).drop("row_key")
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether that is low enough for its language."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return classify_by_perplexity(docs, labels, f"{scratch_folder(spark)}/model").drop("row_key")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, length and checksum as read back from them."""
     store = TokenStore(spark, f"{scratch_folder(spark)}/tokens")
     store.write(read_table(spark, data_dir, "documents"), share_tokenizer(spark, STORE_TOKENIZER))
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return with_checksum(store.documents()).drop("token_ids")

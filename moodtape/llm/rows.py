@@ -39,6 +39,11 @@ def emit_copies(docs: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
     return counted.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` that a filter's ``verdicts``, with ``row_key`` and ``kept``, let through."""
+    return emit_copies(docs, row_key(), verdicts.select("row_key", F.col("kept").cast("long").alias("copies")))
+
+
 def with_prefix_sum(
     stored: DataFrame, name: str, value: Column, order: Sequence[Column], within: Sequence[str] = ()
 ) -> DataFrame:

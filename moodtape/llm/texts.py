@@ -25,8 +25,8 @@ _GOLDEN, _MIX_ONE, _MIX_TWO = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB
 
 
 def whole_text(name: str = "text") -> Column:
-    """The column's text, with null as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """The column's text, with null as empty and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def in_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
@@ -35,7 +35,7 @@ def in_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     A row's shard is a hash of its id and text, so copies of a text are spread out and a retry assigns the same one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    count = (texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // shard_bytes + 1
+    count = (docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0) // shard_bytes + 1
     return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count
 
 
@@ -66,8 +66,8 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
 
 
 def as_strings(texts: pa.Array) -> list[str]:
-    """Each text as a Python string, with U+FFFD for bytes that are not UTF-8."""
-    return [text.decode(errors="replace") for text in as_bytes(texts)]
+    """Each text as a Python string."""
+    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -55,6 +55,10 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], clashing: bool = Fa
     return table(spark, full, DOCUMENTS, clashing)
 
 
+def labels(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return table(spark, rows, pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())]), clashing=True)
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: pa.Schema, clashing: bool = False) -> DataFrame:
     made = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
     return made.repartition(3).select("*", *(F.lit("extra").alias(name) for name in CLASHING if clashing))

@@ -1,88 +1,105 @@
 """Learning the topics that posts discuss, and naming the one behind each burst of mentions."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.columns import array_literal
-from moodtape.functions.text import compose_text, words
+from moodtape.functions.text import compose_text
 from moodtape.operators.hourly import bar_mentions, with_hour
-from moodtape.operators.ranking import first_per_key
+from moodtape.operators.posts import forum_posts
+from moodtape.operators.ranking import first_per_key, top_per_key
 from moodtape.operators.signals import volume_bursts
-from moodtape.schemas import DOUBLE, INT, TEXTS, record
 from moodtape.sources.workspace import materialize
 
-_NAMING = record(topic=INT, topic_words=TEXTS, share=DOUBLE, usual_share=DOUBLE)
+_NAME_LENGTH = 6
+# A word after an article or possessive tends to be what a post is about, rather than how its author feels.
+_SUBJECT = r"\b(?:an?|the|this|that|my|your|his|her|its|our|their) (\p{L}+)"
+_SUBJECT_EMPHASIS = 3
 
 
 def burst_topics(
-    posts: DataFrame,
-    bars: DataFrame,
-    catalog: DataFrame,
-    topics: int = 8,
-    vocabulary_size: int = 5000,
-    max_word_share: float = 0.05,
+    posts: DataFrame, bars: DataFrame, catalog: DataFrame, path: str, topics: int = 24, hash_buckets: int = 1 << 15
 ) -> DataFrame:
     """One row per burst hour, with the ``topic`` that its posts discuss most beyond what is usual for the coin.
 
-    Topics are learned by latent Dirichlet allocation from the whole text of every post, and named by their
-    weightiest ``topic_words``. ``share`` is the topic's mean weight in the hour's posts and ``usual_share``
-    that in all the coin's posts. A word in more than ``max_word_share`` of all posts is small talk, and the
-    topic is null if the hour's posts have nothing else.
+    Topics are clusters of posts by cosine, over all their words but English stop words, hashed and weighted by rarity.
+    No word is cut for being common or rare, a post of several coins counts once, and the model is saved at ``path``.
+
+    ``share`` is the part of the hour's posts in the topic, and ``usual_share`` that of all the coin's. ``topic_words``
+    and ``burst_words`` are the words that most set the topic's and the hour's posts apart, coins' names aside. All are
+    null if the hour's posts have no words.
     """
-    documents = materialize(posts.select("coin", "post_id", "created_at", words(compose_text()).alias("words")))
-    bursts = volume_bursts(bar_mentions(bars, documents)).filter("volume_burst").select("coin", "hour", "mentions")
-    vocabulary = _vocabulary(documents, catalog, vocabulary_size, max_word_share)
-    if not vocabulary:
-        return bursts.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _NAMING})
-
-    hourly, names = _hourly_topic_weights(documents, vocabulary, topics)
-    usual = hourly.groupBy("coin", "topic").agg((F.sum("weight") / F.sum("posts")).alias("usual_share"))
-    compared = (
-        bursts.join(hourly, ["coin", "hour"], "left")
-        .join(usual, ["coin", "topic"], "left")
-        .withColumn("share", F.col("weight") / F.col("posts"))
-    )
+    mentions = materialize(with_hour(posts.select("coin", "post_id", "created_at")))
+    bursts = volume_bursts(bar_mentions(bars, mentions)).filter("volume_burst")
+    bursts = materialize(bursts.select("coin", "hour", "mentions"))
+    assigned = materialize(_words_and_topic(forum_posts(posts), path, topics, hash_buckets))
+
+    uses = materialize(assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count())
+    coin_names = catalog.select(F.explode(_words(F.array_join("search_terms", " "))).alias("word"))
+    everywhere = uses.groupBy("word").agg(F.try_divide(F.sum("count"), F.lit(assigned.count())).alias("everywhere"))
+    everywhere = everywhere.join(coin_names, "word", "left_anti")
+    topic_sizes = assigned.groupBy("topic").agg(F.count("*").alias("mentions"))
+    topic_words = _telling_words(uses.join(topic_sizes, "topic"), ["topic"], everywhere, "topic_words")
+    in_bursts = mentions.join(bursts, ["coin", "hour"]).join(assigned, "post_id").withColumn("word", F.explode("words"))
+    burst_uses = in_bursts.groupBy(*bursts.columns, "word").count()
+    burst_words = _telling_words(burst_uses, ["coin", "hour"], everywhere, "burst_words")
+
     return (
-        first_per_key(compared, ["coin", "hour"], [(F.col("share") - F.col("usual_share")).desc(), F.asc("topic")])
-        .withColumn("topic_words", F.get(array_literal(names, "array<array<string>>"), "topic"))
-        .withColumn("topic", F.col("topic") + 1)
-        .select(*bursts.columns, *_NAMING.names)
+        bursts.join(_leading_topics(mentions.join(assigned, "post_id"), bursts), ["coin", "hour"], "left")
+        .join(topic_words, "topic", "left")
+        .join(burst_words, ["coin", "hour"], "left")
+        .select(*bursts.columns, "topic", "topic_words", "share", "usual_share", "burst_words")
     )
 
 
-def _vocabulary(documents: DataFrame, catalog: DataFrame, size: int, max_word_share: float) -> list[str]:
-    """The ``size`` commonest telling words: no stop words, no small talk, and none that coins are searched by."""
-    coin_names = catalog.select(F.explode(words(F.array_join("search_terms", " "))).alias("word"))
-    content = StopWordsRemover(inputCol="words", outputCol="content").transform(documents)
-    frequent = (
-        content.select(F.explode(F.array_distinct("content")).alias("word"))
-        .groupBy("word")
-        .count()
-        .filter(F.col("count").between(2, documents.count() * max_word_share) & (F.length("word") > 2))
-        .join(coin_names, "word", "left_anti")
-    )
-    return [row.word for row in frequent.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _hourly_topic_weights(
-    documents: DataFrame, vocabulary: list[str], topics: int
-) -> tuple[DataFrame, list[list[str]]]:
-    """Each topic's summed ``weight`` over the telling ``posts`` of every coin and hour, and the topics' words."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted = counter.transform(documents)
-    model = LDA(k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(counted)
-    described = model.describeTopics(maxTermsPerTopic=6).sort("topic").collect()
-
-    # A post without any word of the vocabulary has no weight in any topic.
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    hourly = (
-        with_hour(model.transform(counted))
-        .select("coin", "hour", weights)
-        .filter(F.col("weight") > 0)
-        .groupBy("coin", "hour", "topic")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("posts"))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _words_and_topic(posts: DataFrame, path: str, topics: int, hash_buckets: int) -> DataFrame:
+    """Each worded post's distinct ``words`` and its ``topic``, from 1. Posts are vectorised once, and stored."""
+    subjects = F.regexp_extract_all(F.lower(compose_text()), F.lit(_SUBJECT), 1)
+    terms = F.concat(F.array_distinct(_words(compose_text())), F.flatten(F.array_repeat(subjects, _SUBJECT_EMPHASIS)))
+    remover = StopWordsRemover(inputCol="terms", outputCol="content", caseSensitive=True)
+    hashing = HashingTF(inputCol="content", outputCol="counts", numFeatures=hash_buckets)
+    counted = hashing.transform(remover.transform(posts.select("post_id", terms.alias("terms"))))
+    vectors = materialize(counted.select("post_id", F.array_distinct("content").alias("words"), "counts"))
+    vectors = vectors.filter(F.size("words") > 0)
+    if vectors.isEmpty():
+        return vectors.select("post_id", "words", F.lit(None).cast("int").alias("topic"))
+
+    # Counting one post without words leaves some weight even to a word that every real post has.
+    blank = hashing.transform(posts.sparkSession.range(1).select(F.array().cast("array<string>").alias("content")))
+    rarity = IDF(inputCol="counts", outputCol="features").fit(vectors.select("counts").union(blank.select("counts")))
+    clusters = KMeans(k=topics, maxIter=8, distanceMeasure="cosine", seed=0).fit(rarity.transform(vectors))
+    PipelineModel([remover, hashing, rarity, clusters]).save(path)
+    assigned = clusters.transform(rarity.transform(vectors))
+    return assigned.select("post_id", "words", (F.col("prediction") + 1).alias("topic"))
+
+
+def _leading_topics(mentions: DataFrame, bursts: DataFrame) -> DataFrame:
+    hourly = materialize(mentions.groupBy("coin", "hour", "topic").count())
+    by_topic = hourly.groupBy("coin", "topic").agg(F.sum("count").alias("of_topic"))
+    compared = (
+        bursts.join(hourly, ["coin", "hour"])
+        .join(by_topic, ["coin", "topic"])
+        .join(hourly.groupBy("coin").agg(F.sum("count").alias("of_coin")), "coin")
+        .withColumns({"share": F.expr("count / mentions"), "usual_share": F.expr("of_topic / of_coin")})
     )
-    return materialize(hourly), [[vocabulary[term] for term in topic.termIndices] for topic in described]
+    leading = first_per_key(compared, ["coin", "hour"], [F.expr("share - usual_share").desc(), F.asc("topic")])
+    return leading.select("coin", "hour", "topic", "share", "usual_share")
+
+
+def _telling_words(uses: DataFrame, keys: Sequence[str], everywhere: DataFrame, name: str) -> DataFrame:
+    """The words that add most to the divergence of a group's posts from all posts.
+
+    ``uses`` has the ``count`` of the group's ``mentions`` that hold each ``word``.
+    """
+    share = F.col("count") / F.col("mentions")
+    order = [(share * F.log(share / F.col("everywhere"))).desc(), F.asc("word")]
+    best = top_per_key(uses.join(everywhere, "word"), keys, order, _NAME_LENGTH)
+    return best.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias(name))

@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -173,18 +174,26 @@ def test_regimes_ignore_constant_dimensions(spark, tmp_path):
     assert sorted(column(assigned.groupBy("regime").count(), "count")) == [18, 19]
 
 
-def test_burst_is_named_by_the_words_that_only_it_uses(spark):
+@pytest.mark.parametrize(
+    ("usual_posts", "usual_words", "news_posts"),
+    [(70, 6, 30), (2100, 9000, 30), (14, 40, 6)],
+    ids=["common subject", "rare subject among thousands of words", "under forty posts"],
+)
+def test_burst_is_named_by_its_planted_subject(spark, tmp_path, usual_posts, usual_words, news_posts):
     random = Random(12)
-    usual, news = "wallet fees staking ledger node seed".split(), "exploit hacker drained bridge stolen attack".split()
+    usual = ["".join(random.choices("bcdfghjklmnp", k=7)) for _ in range(usual_words)]
+    news = "exploit hacker drained bridge stolen attack".split()
 
     def post(number, hour, vocabulary):
-        return hit(0, f"p{number}", "the vel", body=" ".join(random.choices(vocabulary, k=20)), created_at=at(hour))
-
-    rows = [post(hour, hour, usual) for hour in range(70)] + [post(100 + number, 30, news) for number in range(30)]
-    rows += [post(200 + number, 60, ["🚀"]) for number in range(30)] + [hit(0, "undated", None, created_at=None)]
-    posts, bars = table(spark, schemas.SEARCH_HITS, rows), series(spark, close=[1] * 70)
-    catalog = table(spark, schemas.COINS, [coin("vel", ["$VEL", None])])
-    named, wordless = records(topics.burst_topics(posts, bars, catalog, topics=2, max_word_share=1.0).orderBy("hour"))
-    assert (named["hour"], named["mentions"], set(named["topic_words"])) == (at(30), 31, set(news))
+        return hit(number, f"p{number}", "vel", body=" ".join(random.choices(vocabulary, k=20)), created_at=at(hour))
+
+    rows = [post(number, number % 70, usual) for number in range(usual_posts)]
+    rows += [post(-1 - number, 30, news) for number in range(news_posts)]
+    rows += [hit(0, f"mute{number}", "🚀", created_at=at(99)) for number in range(9)]
+    posts = table(spark, schemas.SEARCH_HITS, [*rows, hit(0, "undated", None, created_at=None)])
+    catalog, path = table(spark, schemas.COINS, [coin("vel", ["$VEL", None])]), str(tmp_path / "model")
+    named, wordless = records(topics.burst_topics(posts, series(spark, close=[1] * 100), catalog, path).orderBy("hour"))
+    assert (named["hour"], set(named["topic_words"]), set(named["burst_words"])) == (at(30), set(news), set(news))
     assert named["share"] > 2 * named["usual_share"]
-    assert wordless["hour"] == at(60)
+    assert (wordless["hour"], wordless["topic"]) == (at(99), None)
+    assert len(PipelineModel.load(path).stages) == 4

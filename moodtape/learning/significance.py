@@ -1,76 +1,103 @@
 """How likely a coin's backtest correlation would be by pure chance."""
 
-from collections.abc import Callable
+import math
+import random
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtape.functions.columns import array_literal, one_row_each
 from moodtape.operators.backtest import baseline_samples, sample_measures
 from moodtape.sources.workspace import materialize
 
-_VALUES = ("sample_score", "sample_return")
+_SCORE, _RETURN = _SIDES = ("sample_score", "sample_return")
 # A permuted correlation this close to the observed one counts as reaching it.
 _TIE_MARGIN = 1e-9
 _CELLS_PER_STEP = 2_000_000
 
 
 def predictiveness_significance(
-    history: DataFrame, permutations: int = 2000, block_size: int = 20_000, seed: int = 0
+    history: DataFrame, permutations: int = 2000, block_size: int = 20_000, deals: int = 20, seed: int = 0
 ) -> DataFrame:
     """Each coin's ``correlation`` and ``sample_size``, and a two-sided permutation ``p_value`` for them.
 
-    The estimate's standard error is at most 0.011 at the default number of permutations. A coin with more
-    than ``block_size`` samples is dealt by hash into blocks of about that size, which are permuted apart
-    and summed. Each block is a large random share of the coin, so the sum behaves like a permutation of
-    the whole, while no task holds more than a block. Seeds come from the data, so reruns agree.
+    Every draw is a uniform permutation of all the coin's returns, though no task holds more than ``block_size``
+    samples: the returns are dealt to the blocks independently of the scores, afresh for each of ``deals`` batches of
+    draws, and each block then shuffles what it was dealt. The standard error is about 0.011 at the default number of
+    permutations. Seeds come from the data, so reruns agree.
     """
-    rows = materialize(baseline_samples(history).select("coin", "hour", *_VALUES))
-    means = [F.avg(name).alias(f"{name}_mean") for name in _VALUES]
-    deviations = [F.stddev_pop(name).alias(f"{name}_deviation") for name in _VALUES]
+    rows = materialize(baseline_samples(history).select("coin", "hour", *_SIDES))
+    means = [F.avg(name).alias(f"{name}_mean") for name in _SIDES]
+    deviations = [F.stddev_pop(name).alias(f"{name}_deviation") for name in _SIDES]
     coins = materialize(rows.groupBy("coin").agg(*sample_measures(), *means, *deviations))
 
-    block = F.pmod(F.xxhash64("hour"), F.ceil(F.col("sample_size") / block_size))
-    draws = (
-        rows.dropna()
-        .join(coins.filter(F.col("correlation").isNotNull()), "coin")
-        .withColumn("block_seed", F.xxhash64("coin", block, F.lit(seed)))
-        .select("coin", "hour", "block_seed", *map(_standardised, _VALUES))
-        .groupBy("coin", "block_seed")
-        .applyInArrow(_block_permuter(permutations), "coin string, products array<double>")
-        .groupBy("coin")
-        .agg(F.collect_list("products").alias("blocks"))
+    sides = one_row_each({"side": name, "value": _standardised(name)} for name in _SIDES)
+    samples = rows.dropna().join(coins.filter(F.col("correlation").isNotNull()), "coin")
+    values = samples.select(
+        "coin", "hour", "sample_size", F.ceil(F.col("sample_size") / block_size).alias("blocks"), sides
+    )
+    block_sums = (
+        _dealt(_numbered_at_random(values, seed), permutations, deals, seed)
+        .groupBy("coin", "deal", "block_seed")
+        .applyInArrow(_permuted_products, "coin string, deal int, products array<double>")
     )
 
-    products = F.aggregate("blocks", F.array_repeat(F.lit(0.0), permutations), _add_elementwise)
+    total = F.aggregate(F.collect_list("products"), F.array().cast("array<double>"), _add_elementwise)
+    draws = block_sums.groupBy("coin", "deal").agg(total.alias("products"))
     observed = (F.abs("correlation") - _TIE_MARGIN) * F.col("sample_size")
-    as_extreme = F.array_size(F.filter(products, lambda product: F.abs(product) >= observed))
+    as_extreme = F.sum(F.array_size(F.filter("products", lambda product: F.abs(product) >= observed)))
     # The observed order is itself one of the permutations, so the estimate is never zero.
-    p_value = (as_extreme + 1) / (permutations + 1)
-    return coins.join(draws, "coin", "left").select("coin", "correlation", "sample_size", p_value.alias("p_value"))
+    p_value = (as_extreme + 1) / (F.sum(F.array_size("products")) + 1)
+    return coins.join(draws, "coin", "left").groupBy("coin", "correlation", "sample_size").agg(p_value.alias("p_value"))
 
 
 def _standardised(name: str) -> Column:
-    return ((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")).alias(name)
+    return (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_deviation")
 
 
 def _add_elementwise(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda one, other: one + other)
+    return F.zip_with(left, right, lambda one, other: F.coalesce(one, F.lit(0.0)) + other)
+
+
+def _numbered_at_random(values: DataFrame, seed: int) -> DataFrame:
+    """Number each side of a coin from 0 in a random order of its own, a block's worth at a time."""
+    side, part = ["coin", "side"], ["coin", "side", "part"]
+    draw = F.xxhash64(*side, "hour", F.lit(seed))
+    parted = values.withColumn("part", F.pmod(draw, F.col("blocks")))
+    before = F.sum("count").over(Window.partitionBy(*side).orderBy("part")) - F.col("count")
+    starts = parted.groupBy(*part).count().select(*part, before.alias("before"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(draw, "hour")) - 1
+    return parted.join(starts, part).withColumn("number", F.col("before") + within)
+
+
+def _dealt(numbered: DataFrame, permutations: int, deals: int, seed: int) -> DataFrame:
+    """Each value once per deal, with the seed of its block. Multiplying by a large prime renumbers one to one."""
+    chance = random.Random(seed)
+    primes = array_literal([_next_prime(chance.randrange(2**31, 2**32)) for _ in range(deals)], "array<long>")
+    # Every deal to a single block comes out the same, so one can serve all its draws.
+    n_deals = F.when(F.col("blocks") > 1, deals).otherwise(1)
+    stride = F.when(F.col("side") == _RETURN, F.get(primes, "deal")).otherwise(1)
+    block = (F.col("number") + 1) * stride % F.col("sample_size") % F.col("blocks")
+    return numbered.withColumn("deal", F.explode(F.sequence(F.lit(0), n_deals - 1))).select(
+        *("coin", "deal", "side", "number", "value"),
+        F.xxhash64("coin", "deal", block, F.lit(seed)).alias("block_seed"),
+        F.ceil(permutations / n_deals).alias("draws"),
+    )
 
 
-def _block_permuter(permutations: int) -> Callable[[pa.Table], pa.Table]:
-    """The nested function is shipped by value, so executors do not need this package installed."""
+def _next_prime(start: int) -> int:
+    return next(number for number in count(start) if (number % np.arange(2, math.isqrt(number) + 1)).all())
 
-    def permuted_products(block: pa.Table) -> pa.Table:
-        block = block.sort_by("hour")
-        scores, returns = block["sample_score"].to_numpy(), block["sample_return"].to_numpy()
-        generator = np.random.default_rng(abs(block["block_seed"][0].as_py()))
-        step = max(_CELLS_PER_STEP // len(returns), 1)
-        products = [
-            (generator.permuted(np.tile(returns, (min(step, permutations - done), 1)), axis=1) * scores).sum(axis=1)
-            for done in range(0, permutations, step)
-        ]
-        return pa.table({"coin": block["coin"].slice(0, 1), "products": [np.concatenate(products)]})
 
-    return permuted_products
+def _permuted_products(block: pa.Table) -> pa.Table:
+    returns, scores = block.sort_by([("side", "ascending"), ("number", "ascending")])["value"].to_numpy().reshape(2, -1)
+    generator, draws = np.random.default_rng(abs(block["block_seed"][0].as_py())), block["draws"][0].as_py()
+    step = max(_CELLS_PER_STEP // len(returns), 1)
+    products = [
+        (generator.permuted(np.tile(returns, (min(step, draws - done), 1)), axis=1) * scores).sum(axis=1)
+        for done in range(0, draws, step)
+    ]
+    return block.select(["coin", "deal"]).slice(0, 1).append_column("products", pa.array([np.concatenate(products)]))

@@ -108,3 +108,20 @@ def test_permuting_a_long_series_in_blocks_changes_the_estimate_little(spark):
     history = sampled(spark, "vel", scores.tolist(), returns)
     whole, split = (predictiveness_significance(history, block_size=size).first().p_value for size in (6000, 2000))
     assert split == pytest.approx(whole, abs=0.05)
+
+
+def test_coin_of_several_blocks_matches_permutations_of_the_whole(spark):
+    generator = np.random.default_rng(3)
+    scores = generator.uniform(-1, 1, 25_000)
+    returns = generator.standard_t(3, 25_000) / 1000
+    centred = scores - scores.mean()
+    exact = np.mean([abs(centred @ generator.permutation(returns)) >= abs(centred @ returns) for _ in range(2000)])
+    estimate = predictiveness_significance(sampled(spark, "vel", scores.tolist(), returns)).first().p_value
+    assert 0.05 < exact < 0.95 and estimate == pytest.approx(exact, abs=0.05)
+
+
+def test_returns_move_between_blocks(spark):
+    # In blocks of one sample, shuffling within the blocks alone would repeat the observed order every time.
+    values = np.linspace(-0.1, 0.1, 12)
+    history = sampled(spark, "vel", values.tolist(), values)
+    assert predictiveness_significance(history, block_size=1).first().p_value < 0.01

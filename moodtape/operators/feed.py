@@ -20,12 +20,15 @@ def newest_line_first() -> list[Column]:
 
 def _split_off(lines: DataFrame, accepted: bool) -> DataFrame:
     parsed = lines.withColumn("parsed", parse_document("payload", schemas.SUBMISSION))
-    has_id = F.coalesce(F.col("parsed.id") != "", F.lit(False))
+    # Read as text, an object or array looks like a string that spells one, so only such ids are parsed once more.
+    array, mapping = (F.from_json("payload", f"id {kind}")["id"] for kind in ("array<string>", "map<string,string>"))
+    is_nested = F.col("parsed.id").rlike(r"\A[\[{]") & (array.isNotNull() | mapping.isNotNull())
+    has_id = F.coalesce(F.col("parsed.id") != "", F.lit(False)) & ~is_nested
     return parsed.select(*lines.columns, row_if(has_id == accepted, F.col("parsed")).alias("submission"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not a complete JSON object with a non-empty ``id``, each once and unchanged."""
+    """The lines that are not a complete JSON object with a non-empty, plain ``id``, each once and unchanged."""
     return _split_off(lines, accepted=False).drop("submission").distinct()
 
 

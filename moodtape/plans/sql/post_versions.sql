@@ -7,4 +7,4 @@ SELECT line_id, received_at, doc ->> 'id' AS post_id, doc ->> 'subreddit' AS sub
         THEN to_timestamp((doc ->> 'created_utc')::DOUBLE) END AS created_at,
     'https://forum.example' || (doc ->> 'permalink') AS reddit_url, doc ->> 'url' AS external_url
 FROM (SELECT DISTINCT line_id, received_at, CASE WHEN json_valid(payload) THEN payload END AS doc FROM feed_lines)
-WHERE (doc ->> 'id') <> ''
+WHERE (doc ->> 'id') <> '' AND json_type(doc, '$.id') NOT IN ('OBJECT', 'ARRAY')

@@ -1,24 +1,33 @@
 """The feed as a folder of JSON-lines files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The low bits of monotonically_increasing_id count a task's rows in the order in which it reads them.
-_ROW_BITS = 33
-_SMALLEST_SPLIT_BYTES = 1024
+from moodtape.operators.joins import broadcast_if_small
+from moodtape.sources.workspace import materialize
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below ``folder`` in the shape of ``feed_lines``, without a shuffle.
+    """Every line below ``folder`` in the shape of ``feed_lines``.
 
-    Lines are read as text, so that a rejected one can be set aside unchanged. A line was received when its
-    file was last modified, and ``line_id`` rises through each file, so a later edit of a post wins.
+    Lines are read as text, so that a rejected one can be set aside unchanged. A line was received when its file was
+    last modified. ``line_id`` counts through the files by path and through each from its top, however Spark splits
+    them, so among lines received together the later edit of a post wins. Only each split's line count is ordered.
     """
-    split = F.floor(F.col("_metadata.file_block_start") / _SMALLEST_SPLIT_BYTES)
-    line_id = F.shiftleft(split, _ROW_BITS) + F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    lines = spark.read.option("recursiveFileLookup", True).text(folder)
-    return lines.select(
-        line_id.alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = materialize(
+        spark.read.option("recursiveFileLookup", True)
+        .text(folder)
+        .select(
+            split,
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("payload"),
+        )
     )
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    shifts = splits.select("split", (F.sum("lines").over(Window.orderBy("split")) - F.col("last")).alias("shift"))
+    located = lines.select("*", "split.*").join(
+        broadcast_if_small(materialize(shifts.select("split.*", "shift"))), ["file_path", "file_block_start"]
+    )
+    return located.select((F.col("serial") + F.col("shift")).alias("line_id"), "received_at", "payload")

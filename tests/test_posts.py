@@ -3,15 +3,17 @@
 from datetime import timedelta
 from itertools import combinations
 
+import os
+
 import pytest
 
 from moodtape import schemas
 from moodtape.defaults import default_catalog
 from moodtape.operators import attention, feed, posts, search
+from moodtape.session import session_settings
 from moodtape.sources.feed_folder import read_feed_folder
 from tests.comparing import assert_same_rows, records
 from tests.rows import at, coin, column, feed_line, hit, table
-from tests.settings import with_settings
 
 
 def test_mistyped_field_harms_no_other_and_the_newest_accepted_line_wins(spark):
@@ -28,12 +30,32 @@ def test_mistyped_field_harms_no_other_and_the_newest_accepted_line_wins(spark):
 def test_last_edit_in_a_feed_file_wins_across_splits(spark, tmp_path):
     edits = [feed_line(0, "a", f"edit {number}")["payload"] for number in range(500)]
     (tmp_path / "feed.jsonl").write_text("\n".join([*edits, "not json"]))
-    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_feed_folder(spark, str(tmp_path))
         assert column(feed.parse_posts(lines), "title") == ["edit 499"]
         assert column(feed.rejected_lines(lines), "payload") == ["not json"]
 
 
+@pytest.mark.parametrize("split_bytes", ["40", "128m"])
+def test_files_of_one_moment_are_numbered_through_under_any_partitioning(spark, tmp_path, split_bytes):
+    for name, titles in {"a.jsonl": ["one", "two", "three"], "b.jsonl": ["edited"]}.items():
+        (tmp_path / name).write_text(
+            "\n".join(["not json", *(feed_line(0, "a", title)["payload"] for title in titles)])
+        )
+        os.utime(tmp_path / name, (0, 0))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = read_feed_folder(spark, str(tmp_path))
+    assert column(feed.parse_posts(lines), "title") == ["edited"]
+    assert_same_rows(feed.rejected_lines(lines).select("line_id", "payload"), [(1, "not json"), (5, "not json")])
+
+
+def test_an_object_or_array_is_no_id_though_a_string_may_spell_one(spark):
+    ids = ["{}", "[]", '{"a": [1]}', "[{}, null]", '"{}"', '"[1]"', "7"]
+    lines = table(spark, schemas.FEED_LINES, [(number, at(), f'{{"id": {text}}}') for number, text in enumerate(ids)])
+    assert column(feed.rejected_lines(lines), "line_id", "line_id") == [0, 1, 2, 3]
+    assert column(feed.parse_posts(lines), "post_id", "post_id") == ["7", "[1]", "{}"]
+
+
 def test_blank_entries_keep_their_rank_and_an_override_replaces_the_subreddits(spark):
     catalog = table(spark, schemas.COINS, [coin("vel", [None, "v", "v"], ["", "Porch"]), coin("tor", ["t"], [])])
     assert_same_rows(search.search_plan(catalog), [("vel", 2, 2, "Porch", "v"), ("vel", 2, 3, "Porch", "v")])

@@ -25,6 +25,11 @@ PERSONA_PROMPTS = {
     "contrarian": "Answer as a trader who bets against the prevailing mood unless the facts forbid it.",
 }
 PERSONA_KEYS = tuple(PERSONA_PROMPTS)
+# What follows a persona's prompt, to tell a language model what its job is.
+JUDGE_INSTRUCTION = (
+    "You will be shown a forum post about a coin. From that viewpoint, decide whether it is positive, negative or "
+    "neutral for the coin. Give exactly one of those three words, in lower case, and your reason in one sentence."
+)
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:

@@ -77,15 +77,23 @@ class LearnedJudge:
         return cls(LearnedClassifier.load(path))
 
     def judge(self, posts: DataFrame, text: Column, personas: Sequence[str]) -> DataFrame:
-        reasoning = F.format_string("Learned from earlier verdicts, with confidence %.2f.", "confidence")
-        reply = F.struct("sentiment", reasoning.alias("reasoning"))
         # The post travels as one struct, so that a sentiment it already has is not overwritten.
         rows = posts.select(F.struct("*").alias("post"), words(text).alias("words"), F.array().alias("replies"))
         for persona in personas:
             answered = self.classifier.classify_terms(rows, _persona_terms(F.lit(persona)))
-            rows = answered.select("post", "words", F.concat("replies", F.array(reply)).alias("replies"))
+            rows = answered.select("post", "words", F.concat("replies", F.array(_reply())).alias("replies"))
         return rows.select("post.*", "replies")
 
+    def ask(self, requests: DataFrame) -> DataFrame:
+        rows = requests.select(F.struct("*").alias("request"), words("text").alias("words"))
+        answered = self.classifier.classify_terms(rows, _persona_terms(F.col("request.persona")))
+        return answered.select("request.*", _reply().alias("reply"))
+
+
+def _reply() -> Column:
+    reasoning = F.format_string("Learned from earlier verdicts, with confidence %.2f.", "confidence")
+    return F.struct("sentiment", reasoning.alias("reasoning"))
+
 
 def _persona_terms(persona: Column) -> Column:
     """Each of the ``words`` once for the whole panel and once for the persona, which is also a term itself."""

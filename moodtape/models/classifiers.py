@@ -2,18 +2,18 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol, Self
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.functions.columns import as_column
 from moodtape.functions.text import sign_label, total_weight, words
-from moodtape.models.inference import answer_each_text
+from moodtape.models.inference import PerWorker, answer_each_text, text_digest
 from moodtape.sources.tables import collect_settings
 
-MAX_LEXICON_WORDS = 100_000
-
 
 class Classifier(Protocol):
     """Anything that can label texts."""
@@ -26,16 +26,16 @@ class Classifier(Protocol):
 class LexiconClassifier:
     """Sums the weights of a text's words. The sum's sign is the label, and confidence grows with its size.
 
-    It fails on a text without any word. The weights are built into the query plan; a lexicon of more than
-    ``MAX_LEXICON_WORDS`` words belongs in a file that a :class:`PythonClassifier` loads.
+    It fails on a text without any word. The weights are built into the query plan; a very large lexicon
+    belongs in a file that a :class:`PythonClassifier` loads.
     """
 
     weights: Mapping[str, int]
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame) -> Self:
-        """The classifier for a table of ``word`` and ``weight``."""
-        return cls({row.word: row.weight for row in collect_settings(lexicon, MAX_LEXICON_WORDS, "The lexicon")})
+    def from_table(cls, lexicon: DataFrame, max_words: int = 100_000) -> Self:
+        """The classifier for a table of ``word`` and ``weight``. One of more than ``max_words`` is refused."""
+        return cls({row.word: row.weight for row in collect_settings(lexicon, max_words, "The lexicon")})
 
     def classify(self, posts: DataFrame, text: Column) -> DataFrame:
         total = F.col("_total")
@@ -52,8 +52,8 @@ class LexiconClassifier:
 class PythonClassifier:
     """Runs a caller's model on the executors, once per distinct text.
 
-    ``load_model`` is called once per task, and an error in it stops the job. It returns a function from a
-    text to ``(label, confidence)`` or, with a ``batch_size``, from a list of texts to a list of such pairs.
+    ``load_model`` is called once per Python worker that gets any text, and an error in it stops the job. It returns a
+    function from a text to ``(label, confidence)`` or, with a ``batch_size``, from a list of texts to a list of those.
     An error in that function fails only the text that caused it: a failed batch is retried text by text.
 
     Spark sizes tasks by their bytes. For a slow model, ask for more ``tasks`` so that a lost one costs less.
@@ -63,12 +63,40 @@ class PythonClassifier:
     batch_size: int | None = None
     tasks: int | None = None
 
+    @cached_property
+    def _model(self) -> PerWorker:
+        return PerWorker(self.load_model)
+
+    def classify(self, posts: DataFrame, text: Column) -> DataFrame:
+        def answer(texts: DataFrame) -> DataFrame:
+            spread = texts.repartition(self.tasks, "_text") if self.tasks else texts
+            answered = spread.withColumn("_answer", _classifier_udf(self._model, self.batch_size)("_text"))
+            return answered.select("*", "_answer.*").drop("_answer")
+
+        return answer_each_text(posts, text, answer)
+
+
+@dataclass(frozen=True)
+class RememberingClassifier:
+    """Asks ``classifier`` only about posts that are new, edited, or failed before.
+
+    ``earlier`` holds what the same classifier said: ``post_id``, ``text_digest``, ``sentiment`` and ``confidence``.
+    """
+
+    classifier: Classifier
+    earlier: DataFrame
+
     def classify(self, posts: DataFrame, text: Column) -> DataFrame:
-        return answer_each_text(posts, text, _classifier_udf(self.load_model, self.batch_size), self.tasks)
+        results, known = ("sentiment", "confidence"), F.col("_known")
+        answered = self.earlier.filter("sentiment IS NOT NULL").withColumnRenamed("text_digest", "_seen")
+        remembered = answered.groupBy("post_id", "_seen").agg(F.max(F.struct(*results)).alias("_known"))
+        recalled = posts.withColumn("_seen", text_digest(text)).join(remembered, ["post_id", "_seen"], "left")
+        classified = self.classifier.classify(recalled, F.when(known.isNull(), text))
+        merged = (F.coalesce(known[name], F.col(name)).alias(name) for name in results)
+        return classified.select(*map(as_column, posts.columns), *merged)
 
 
-def _classifier_udf(load_model: Callable[[], Callable], batch_size: int | None) -> Callable[[Column], Column]:
-    """The nested functions are shipped by value, so executors do not need this package installed."""
+def _classifier_udf(model_of_worker: PerWorker, batch_size: int | None) -> Callable[[str], Column]:
     failed = (None, None)
 
     def classify_batch(model: Callable, texts: list[str]) -> list[tuple]:
@@ -83,8 +111,8 @@ def _classifier_udf(load_model: Callable[[], Callable], batch_size: int | None)
 
     @F.pandas_udf("sentiment string, confidence double")
     def classify(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = load_model()
         for chunk in chunks:
+            model = model_of_worker.get()
             texts, step = chunk.dropna().unique().tolist(), batch_size or 1
             batches = (texts[start : start + step] for start in range(0, len(texts), step))
             answers = {text: answer for batch in batches for text, answer in zip(batch, classify_batch(model, batch))}

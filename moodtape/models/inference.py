@@ -1,28 +1,68 @@
-"""Paying for a model call once per distinct text."""
+"""Paying for a model as little as possible: one load per worker, one call per distinct text, and no call twice."""
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import lru_cache
+from uuid import UUID, uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.operators.salting import SALT, one_row_per_salt, salt, salts_in_use
+from moodtape.sources.keyed_table import KeyedTable
+from moodtape.sources.workspace import materialized
 
+_WAVES_PER_COMPACTION = 64
 
-def answer_each_text(
-    posts: DataFrame, text: Column, model: Callable[[Column], Column], tasks: int | None = None
-) -> DataFrame:
-    """Add the fields of the struct that ``model`` gives for each post's text, in ``tasks`` tasks if given.
+
+@dataclass(frozen=True)
+class PerWorker:
+    """A value that each Python worker makes when it first needs it, and keeps for its later tasks."""
+
+    make: Callable[[], Callable] = field(compare=False)
+    identity: UUID = field(default_factory=uuid4)
+
+    def get(self) -> Callable:
+        return _made(self)
+
+
+@lru_cache(maxsize=2)
+def _made(wanted: PerWorker) -> Callable:
+    """Room for a run's classifier and judge; a model that is no longer used gives way to the next."""
+    return wanted.make()
+
+
+def text_digest(text: Column) -> Column:
+    """What stands for a text where only its identity matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def answer_each_text(posts: DataFrame, text: Column, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``answer`` adds to the table of distinct texts, which has ``_text`` and ``_digest``.
 
     Posts that several coins share, reposts and removed posts repeat a text. The model sees it once, so
     they also all get the same answer. A stream cannot be joined to its own aggregate and is asked row by row.
     """
-
-    def answered(rows: DataFrame, question: Column) -> DataFrame:
-        return (rows.repartition(tasks, question) if tasks else rows).withColumn("_answer", model(question))
-
     if posts.isStreaming:
-        return answered(posts, text).select("*", "_answer.*").drop("_answer")
-    keyed = posts.withColumns({"_digest": F.unhex(F.sha2(text, 256)), SALT: salt("post_id")})
+        return answer(posts.withColumn("_text", text)).drop("_text")
+    keyed = posts.withColumns({"_digest": text_digest(text), SALT: salt("post_id")})
     texts = keyed.filter(text.isNotNull()).groupBy("_digest").agg(F.first(text).alias("_text"), salts_in_use())
-    answers = one_row_per_salt(answered(texts, F.col("_text")).drop("_text"))
-    return keyed.join(answers, ["_digest", SALT], "left").select("*", "_answer.*").drop("_digest", SALT, "_answer")
+    answers = one_row_per_salt(answer(texts).drop("_text"))
+    return keyed.join(answers, ["_digest", SALT], "left").drop("_digest", SALT)
+
+
+def answer_in_waves(
+    pending: DataFrame, answer: Callable[[DataFrame], DataFrame], answers: KeyedTable, wave_size: int
+) -> None:
+    """Put all ``pending`` rows through ``answer``, about ``wave_size`` at a time, committing each wave to ``answers``.
+
+    So a lost task, or a stop of the whole job, wastes the calls of one wave at most.
+    """
+    with materialized(pending) as waiting:
+        n_waves = -(-waiting.count() // wave_size)
+        numbered = waiting.withColumn("_wave", F.pmod(F.xxhash64(*answers.keys), F.lit(max(n_waves, 1))))
+        # Stored in order, so that Parquet statistics let each wave read only its own rows.
+        with materialized(numbered.hint("rebalance", "_wave").sortWithinPartitions("_wave")) as waves:
+            for wave in range(n_waves):
+                answers.upsert(answer(waves.filter(F.col("_wave") == wave)))
+                answers.compact(_WAVES_PER_COMPACTION)

@@ -1,22 +1,29 @@
 """Persona judges: a word counter that runs inside the JVM, and an adapter for a language model."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol, Self
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from moodtape import schemas
-from moodtape.defaults import PERSONA_PROMPTS
+from moodtape.defaults import JUDGE_INSTRUCTION, PERSONA_PROMPTS
+from moodtape.functions.columns import array_literal
 from moodtape.functions.text import LABELS, sign_label, words, words_among
-from moodtape.models.inference import answer_each_text
+from moodtape.models.inference import PerWorker, answer_each_text, answer_in_waves
+from moodtape.session import shuffle_partitions
+from moodtape.sources.keyed_table import KeyedTable
 from moodtape.sources.tables import collect_settings
+from moodtape.sources.workspace import materialize, scratch_folder
 
 MAX_PANEL_SIZE = 100
+_REPLIES = ArrayType(schemas.JUDGE_REPLY)
 
 
 class Judge(Protocol):
@@ -25,10 +32,13 @@ class Judge(Protocol):
     def judge(self, posts: DataFrame, text: Column, personas: Sequence[str]) -> DataFrame:
         """Add ``replies``: per persona, in order, a struct of ``sentiment`` and ``reasoning``, null if it failed."""
 
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """Add ``reply``, one such struct, to rows that each have a ``persona``, its ``prompt`` and a ``text``."""
 
-def panel_prompts(personas: DataFrame) -> dict[str, str]:
-    """The keys and prompts in a table of personas, by ascending key."""
-    return dict(sorted(collect_settings(personas.select("persona", "prompt"), MAX_PANEL_SIZE, "The panel")))
+
+def panel_prompts(personas: DataFrame, max_personas: int = MAX_PANEL_SIZE) -> dict[str, str]:
+    """The keys and prompts in a table of personas, by ascending key. More than ``max_personas`` are refused."""
+    return dict(sorted(collect_settings(personas.select("persona", "prompt"), max_personas, "The panel")))
 
 
 @dataclass(frozen=True)
@@ -50,12 +60,19 @@ class WordCountJudge:
     stances: Mapping[str, Stance]
 
     @classmethod
-    def from_table(cls, personas: DataFrame) -> Self:
+    def from_table(cls, personas: DataFrame, max_personas: int = MAX_PANEL_SIZE) -> Self:
         """The judge for a table of ``persona``, ``bullish_words``, ``bearish_words`` and ``refusal_word``."""
-        rows = collect_settings(personas, MAX_PANEL_SIZE, "The panel")
+        rows = collect_settings(personas, max_personas, "The panel")
         return cls({row.persona: Stance(row.bullish_words, row.bearish_words, row.refusal_word) for row in rows})
 
     def judge(self, posts: DataFrame, text: Column, personas: Sequence[str]) -> DataFrame:
+        return self._with_replies(posts, text, "replies", F.array(*map(self._reply, personas)))
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        own = (F.when(F.col("persona") == persona, self._reply(persona)) for persona in self.stances)
+        return self._with_replies(requests, F.col("text"), "reply", F.coalesce(*own, self._reply(None)))
+
+    def _with_replies(self, rows: DataFrame, text: Column, name: str, replies: Column) -> DataFrame:
         vocabulary = [
             word
             for stance in self.stances.values()
@@ -63,11 +80,10 @@ class WordCountJudge:
         ]
         # The text is scanned once for the few words that matter to anyone; each persona reads only those.
         cues = F.when(F.size("_words") > 0, words_among("_words", vocabulary))
-        replies = F.array(*map(self._reply, personas))
-        judged = posts.withColumn("_words", words(text)).withColumn("_cues", cues).withColumn("replies", replies)
+        judged = rows.withColumn("_words", words(text)).withColumn("_cues", cues).withColumn(name, replies)
         return judged.drop("_words", "_cues")
 
-    def _reply(self, persona: str) -> Column:
+    def _reply(self, persona: str | None) -> Column:
         stance = self.stances.get(persona)
         if stance is None:
             return F.lit(None).cast(schemas.JUDGE_REPLY)
@@ -82,49 +98,84 @@ class WordCountJudge:
 class PythonJudge:
     """Asks a caller's model, such as a language model behind an API, once per distinct text and persona.
 
-    ``connect`` is called once per task, and an error in it stops the job. It returns a function from
-    ``(prompt, text)`` to ``(label, reasoning)``. An error in that function, a label other than the three,
-    a missing reasoning or a persona without a prompt fails only that persona on that text.
+    ``connect`` is called once per Python worker, and an error in it stops the job. It returns a function from
+    ``(prompt, text)`` to ``(label, reasoning)``, the prompt being the persona's followed by ``instruction``. An error
+    in that function, a label other than the three, a blank reasoning or a persona without a prompt fails only that
+    persona on that text.
 
     ``max_in_flight`` holds for the whole cluster, as a provider's rate limit does. The calls are made by
     as many tasks of ``calls_per_task`` threads as fit within it. With ``None``, for a model that runs on the
     executors themselves, all tasks take part and only ``calls_per_task`` limits them.
+
+    Texts go out in waves of about ``texts_per_task`` for each task, and every wave's replies are committed before the
+    next begins. With a ``journal`` folder they outlive the job, so that a restart or a later run sends no text that
+    the same panel has been asked about, whatever came of it.
     """
 
     connect: Callable[[], Callable[[str, str], tuple[str, str]]]
     prompts: Mapping[str, str] = field(default_factory=PERSONA_PROMPTS.copy)
     max_in_flight: int | None = 5
     calls_per_task: int = 1
+    texts_per_task: int = 200
+    journal: str | None = None
+    instruction: str = JUDGE_INSTRUCTION
 
     def __post_init__(self) -> None:
         if self.calls_per_task < 1 or (self.max_in_flight is not None and self.max_in_flight < self.calls_per_task):
             raise ValueError("calls_per_task must be at least 1 and at most max_in_flight")
 
     def judge(self, posts: DataFrame, text: Column, personas: Sequence[str]) -> DataFrame:
-        model = _judge_udf(self.connect, [self.prompts.get(persona) for persona in personas], self.calls_per_task)
-        tasks = None if self.max_in_flight is None else self.max_in_flight // self.calls_per_task
-        return answer_each_text(posts, text, lambda question: F.struct(model(question).alias("replies")), tasks)
+        spark, prompts = posts.sparkSession, [self.prompts.get(persona) for persona in personas]
+        panel = hashlib.sha256(repr((prompts, self.instruction)).encode()).hexdigest()[:16]
+        kept = schemas.record(_digest=schemas.BYTES, replies=_REPLIES)
+        journal = KeyedTable(spark, f"{self.journal or scratch_folder(spark)}/{panel}", kept, ["_digest"])
+
+        def ask_panel(wave: DataFrame) -> DataFrame:
+            replies = self._replies(array_literal(prompts, "array<string>"), "_text")
+            return wave.repartition(self._tasks(spark), "_text").withColumn("replies", replies)
+
+        def answer(texts: DataFrame) -> DataFrame:
+            texts = materialize(texts)
+            pending = texts.select("_digest", "_text").join(journal.read(), "_digest", "left_anti")
+            answer_in_waves(pending, ask_panel, journal, self.texts_per_task * self._tasks(spark))
+            return texts.join(journal.read(), "_digest")
+
+        return answer_each_text(posts, text, ask_panel if posts.isStreaming else answer)
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        spread = requests.repartition(self._tasks(requests.sparkSession))
+        return spread.withColumn("reply", F.get(self._replies(F.array("prompt"), "text"), 0))
+
+    @cached_property
+    def _client(self) -> PerWorker:
+        return PerWorker(self.connect)
+
+    def _tasks(self, spark: SparkSession) -> int:
+        return shuffle_partitions(spark) if self.max_in_flight is None else self.max_in_flight // self.calls_per_task
 
+    def _replies(self, prompts: Column, text: str) -> Column:
+        return _judge_udf(self._client, self.instruction, self.calls_per_task)(prompts, text)
 
-def _judge_udf(connect: Callable, prompts: list[str | None], threads: int) -> Callable[[Column], Column]:
-    """The nested functions are shipped by value, so executors do not need this package installed."""
 
+def _judge_udf(client: PerWorker, instruction: str, threads: int) -> Callable[[Column, str], Column]:
     def checked_reply(ask: Callable, prompt: str | None, text: str | None) -> dict | None:
         if prompt is None or text is None:
             return None
         try:
-            label, reasoning = ask(prompt, text)
-            valid = label in LABELS and reasoning is not None
+            label, reasoning = ask(f"{prompt}\n\n{instruction}" if instruction else prompt, text)
+            valid = label in LABELS and reasoning is not None and str(reasoning).strip()
         except Exception:
             return None
         return {"sentiment": label, "reasoning": str(reasoning)} if valid else None
 
-    @F.pandas_udf(ArrayType(schemas.JUDGE_REPLY))
-    def judge(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ask = connect()
+    @F.pandas_udf(_REPLIES)
+    def judge(panels: pd.Series, texts: pd.Series) -> pd.Series:
+        ask = client.get()
         with ThreadPoolExecutor(threads) as pool:
-            for chunk in chunks:
-                calls = [[pool.submit(checked_reply, ask, prompt, text) for prompt in prompts] for text in chunk]
-                yield pd.Series([[call.result() for call in panel] for panel in calls])
+            calls = [
+                [pool.submit(checked_reply, ask, prompt, text) for prompt in prompts]
+                for prompts, text in zip(panels, texts)
+            ]
+        return pd.Series([[call.result() for call in panel] for panel in calls])
 
     return judge.asNondeterministic()

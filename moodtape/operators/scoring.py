@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moodtape.defaults import PERSONA_KEYS
 from moodtape.functions.columns import as_column
 from moodtape.functions.text import LABELS, compose_text, label_score, model_input, score_spread, sign_label
-from moodtape.models.classifiers import Classifier
+from moodtape.models.classifiers import Classifier, RememberingClassifier
+from moodtape.models.inference import text_digest
 from moodtape.models.judges import Judge
 from moodtape.operators.posts import coin_posts, hit_precedence
 
@@ -27,6 +28,12 @@ def score_sentiment(posts: DataFrame, classifier: Classifier, max_chars: int | N
     return classified.withColumn("sentiment_score", label_score("sentiment"))
 
 
+def reusing_scores(classifier: Classifier, scored: DataFrame) -> Classifier:
+    """``classifier``, sparing it the posts that it has already ``scored`` and that read the same now."""
+    seen = text_digest(model_input(F.col("text"), CLASSIFIER_WINDOW))
+    return RememberingClassifier(classifier, scored.withColumn("text_digest", seen))
+
+
 def classification_failed() -> Column:
     """Whether a scored post got no usable label. Zero-filled hours would make a dead model look neutral."""
     return F.col("sentiment_score").isNull()

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
+BYTES = BinaryType()
 TIME = TimestampType()
 INT = IntegerType()
 LONG = LongType()

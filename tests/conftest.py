@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from moodtape.session import build_session
+from tests.counting import Count
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,13 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def loads(tmp_path_factory: pytest.TempPathFactory) -> Count:
+    return Count(tmp_path_factory.mktemp("counts") / "loads")
+
+
+@pytest.fixture
+def calls(tmp_path_factory: pytest.TempPathFactory) -> Count:
+    return Count(tmp_path_factory.mktemp("counts") / "calls")

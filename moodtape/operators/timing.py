@@ -30,7 +30,7 @@ def coordinated_timing(posts: DataFrame, window_minutes: int = BIN_MINUTES, min_
     """The bins with at least ``min_posts`` distinct posts about a coin, with all their ids in ascending order.
 
     A bin's ids form one value, so they must fit in one row. Where a single bin can hold millions of posts,
-    :func:`coordinated_posts` gives the same clusters as one row per post. Works on streams in update mode.
+    :func:`coordinated_posts` gives the same clusters as one row per post.
     """
     return (
         with_bin(posts, window_minutes)

@@ -19,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards names any file or folder."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of a partition column's value."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with the scheme and authority of its file system."""
     file_system, location = _resolve(spark, path)
@@ -36,6 +47,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files below a folder, without fetching their names."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder below ``parent``. It alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -1,43 +1,59 @@
 """A Parquet table whose rows can be inserted, updated and deleted by key."""
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import chain
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from moodtape import schemas
-from moodtape.functions.times import local_date
+from moodtape.functions.times import DAY, period_index
 from moodtape.operators.ranking import first_per_key
-from moodtape.sources.files import CommitLog
+from moodtape.sources import files
 from moodtape.sources.literals import empty_table
 
+_PARTS = frozenset(range(256))
+# As the start of what a write supersedes: all earlier rows of the table, or all earlier rows of its own parts.
+_EVERYTHING, _FIRST_VERSION = 0, 1
+
 
 class _Commit(NamedTuple):
-    version: str
-    kind: str
-    nonce: str
+    """A write to some parts of the table, which for those parts supersedes the earlier writes from ``since`` on."""
+
+    version: int
+    since: int
+    parts: frozenset[int]
+    folder: str
     label: str
 
+    @classmethod
+    def parse(cls, name: str) -> Self:
+        version, since, bits, folder, label = name.split("-", 4)
+        mask = int(bits, 16)
+        return cls(int(version), int(since), frozenset(part for part in _PARTS if mask >> part & 1), folder, label)
+
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return f"{self.version:010d}-{self.since}-{sum(1 << part for part in self.parts):x}-{self.folder}-{self.label}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A full copy of the rows followed by sets of changes; reading takes each key's winning row.
+    """Sets of changes to rows; reading takes each key's winning row.
 
     A write costs as much as the rows it changes, appears all at once or not at all, and leaves earlier
     files as they are. A write whose ``label`` is already committed is skipped, which makes retries safe.
-    A table has one writer at a time.
+    A table has one writer at a time. The latest write of a key wins, unless ``precedence`` orders its rows first.
 
-    The latest write of a key wins, unless ``precedence`` orders its rows first. Naming one of the keys as
-    ``time_key`` clusters the rows by its UTC day, so that Parquet statistics skip the days a read does not need.
+    Rows fall into 256 parts: by the UTC day of the key named ``time_key``, or else by a hash of the first key. Reads
+    and compactions pass over the writes that lack their parts, and Parquet statistics skip the other parts of the rest.
     """
 
     spark: SparkSession
@@ -49,7 +65,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._log().names())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
@@ -57,75 +73,130 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which have one row per key, the table's whole content."""
-        self._write("full", rows, F.lit(False), label)
+        self._write(rows, F.lit(False), label, since=_EVERYTHING)
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None) -> None:
         """Insert or update ``rows``, which have one row per key. Those matching ``delete_where`` delete theirs."""
-        self._write("changes", rows, F.lit(False) if delete_where is None else delete_where, label)
+        self._write(rows, F.lit(False) if delete_where is None else delete_where, label)
 
     def compact(self, min_changes: int = 1) -> None:
-        """Fold the sets of changes into a new full copy, if there are at least ``min_changes`` of them."""
-        if sum(commit.kind == "changes" for commit in self._live_commits()) >= min_changes:
-            self.replace(self.read())
+        """Fold together the newest writes to those parts that have been changed at least ``min_changes`` times.
+
+        An older write joins in only once the newer ones have reached half its size. So a row is rewritten a number of
+        times that grows with the logarithm of the table's size, even if every write touches every part.
+        """
+        live = self._live()
+        writes = Counter(chain.from_iterable(live.values()))
+        changes = Counter(chain.from_iterable(live[commit] for commit in live if commit.since == commit.version))
+        due = frozenset(part for part, count in changes.items() if count >= min_changes and writes[part] > 1)
+        folded, folded_size, since = {}, 0, _FIRST_VERSION
+        for commit in (commit for commit, parts in live.items() if parts & due):
+            size = files.size_in_bytes(self.spark, self._folder(commit.folder))
+            if len(folded) >= max(min_changes // 2, 2) and size > 2 * folded_size:
+                since = commit.version + 1
+                break
+            folded[commit], folded_size = live[commit], folded_size + size
+        if folded:
+            winners = self._winners(self._scan(folded).filter(F.col("_part").isin(*due)))
+            needed = winners.filter("NOT _deleted") if since == _FIRST_VERSION else winners
+            self._write(needed, F.col("_deleted"), None, since, due)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match a row of ``only``, a table of some of the key columns."""
-        commits = self._live_commits()
-        rows = self._scan(commits)
+        parts, within = self._reach(only)
+        live = {commit: held for commit, held in self._live().items() if held & parts}
+        rows = self._scan(live).filter(within)
         if only is not None:
-            if self.time_key in only.columns:
-                days = only.select(self._day()).distinct().collect()
-                rows = rows.filter(F.col("_day").isin([day for (day,) in days]))
             rows = rows.join(only, only.columns, "left_semi")
-        if len(commits) > 1:
-            rows = first_per_key(rows, self.keys, [*self.precedence, F.desc("_version")])
-        return rows.filter(~F.col("_deleted")).select(*self.schema.names)
+        return (self._winners(rows) if len(live) > 1 else rows).filter("NOT _deleted").select(*self.schema.names)
 
     def superseded_paths(self) -> list[str]:
-        """The data and commit files that a later full copy has made unnecessary, for the table's owner to expire.
+        """The data and commit files that later writes have made unnecessary, for the table's owner to expire.
 
         Once a commit file is gone, a write with its label is no longer skipped.
         """
-        superseded = sorted(set(self._commits()) - set(self._live_commits()))
-        return [f"{self.path}/{part}/{commit.name}" for commit in superseded for part in ("commits", "data")]
+        live = self._live()
+        superseded = [
+            old
+            for old in self._commits()[:-1]
+            if not any(old.since <= commit.version <= old.version for commit in live)
+        ]
+        return [path for old in superseded for path in (f"{self.path}/commits/{old.name}", self._folder(old.folder))]
 
     def changed_keys(self, label: str) -> DataFrame:
         """The keys that the write with this label inserted, updated or deleted."""
-        return self._scan([commit for commit in self._commits() if commit.label == label]).select(*self.keys)
+        labelled = {commit: commit.parts for commit in self._commits() if commit.label == label}
+        return self._scan(labelled).select(*self.keys)
 
-    def _log(self) -> CommitLog:
-        return CommitLog(self.spark, f"{self.path}/commits")
+    def _log(self) -> files.CommitLog:
+        return files.CommitLog(self.spark, f"{self.path}/commits")
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._log().names()]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/{commit.name}"
-
-    def _day(self) -> Column:
-        return local_date(self.time_key, "UTC").alias("_day")
-
-    def _write(self, kind: str, rows: DataFrame, deleted: Column, label: str | None) -> None:
-        if label is not None and not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"A label may hold only letters, digits, dots and dashes: {label!r}")
+        return list(map(_Commit.parse, self._log().names()))
+
+    def _live(self) -> dict[_Commit, frozenset[int]]:
+        """The parts for which each write still counts, newest write first."""
+        live, superseded_from = {}, dict.fromkeys(_PARTS, math.inf)
+        for commit in reversed(self._commits()):
+            if parts := frozenset(part for part in commit.parts if commit.version < superseded_from[part]):
+                live[commit] = parts
+            superseded_from |= {part: min(commit.since, superseded_from[part]) for part in commit.parts}
+            if commit.since == _EVERYTHING:
+                break
+        return live
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
+    def _part(self) -> Column:
+        number = F.coalesce(period_index(self.time_key, DAY), F.lit(0)) if self.time_key else F.xxhash64(self.keys[0])
+        return F.pmod(number, F.lit(len(_PARTS))).cast("int")
+
+    def _reach(self, only: DataFrame | None) -> tuple[frozenset[int], Column]:
+        """The parts in which the wanted keys lie, and a filter for the scan that all their rows pass."""
+        key = self.time_key or self.keys[0]
+        if only is None or key not in only.columns:
+            return _PARTS, F.lit(True)
+        span = [F.unix_micros(end(key)) for end in (F.min, F.max)] if self.time_key else []
+        wanted = only.select(F.col(key).cast(self.schema[key].dataType))
+        parts, *span = wanted.agg(F.collect_set(self._part()), *span).first()
+        within = F.col("_part").isin(parts)
+        if span:
+            within &= F.col(key).between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+        return frozenset(parts), within
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [*self.precedence, F.desc("_version")])
+
+    def _write(
+        self,
+        rows: DataFrame,
+        deleted: Column,
+        label: str | None,
+        since: int | None = None,
+        parts: frozenset[int] | None = None,
+    ) -> None:
+        if label is not None and not re.fullmatch(r"[\w.-]{1,120}", label):
+            raise ValueError(f"A label may hold only up to 120 letters, digits, dots and dashes: {label!r}")
         earlier = self._commits()
         if any(commit.label == label for commit in earlier):
             return
-        version = int(earlier[-1].version) + 1 if earlier else 0
-        commit = _Commit(f"{version:010d}", kind, uuid.uuid4().hex, label or "")
+        version, folder = earlier[-1].version + 1 if earlier else _FIRST_VERSION, uuid.uuid4().hex
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, deleted.alias("_deleted"), F.lit(version).alias("_version"))
-        if self.time_key:
-            stored = stored.select("*", self._day()).hint("rebalance", "_day").sortWithinPartitions("_day")
-        stored.write.parquet(self._folder(commit))
-        self._log().add(commit.name)
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        stored = schemas.record(self.schema, _deleted=schemas.FLAG, _version=schemas.INT, _day=DateType())
-        if not commits:
+        stored = stored.withColumn("_part", self._part()).hint("rebalance", "_part")
+        written = Observation()
+        stored = stored.sortWithinPartitions("_part", self.time_key or self.keys[0])
+        stored.observe(written, F.collect_set("_part").alias("parts")).write.parquet(self._folder(folder))
+        parts = frozenset(written.get["parts"]) if parts is None else parts
+        self._log().add(_Commit(version, version if since is None else since, parts, folder, label or "").name)
+
+    def _scan(self, live: Mapping[_Commit, frozenset[int]]) -> DataFrame:
+        stored = schemas.record(self.schema, _deleted=schemas.FLAG, _version=schemas.INT, _part=schemas.INT)
+        if not live:
             return empty_table(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*map(self._folder, commits))
+        rows = self.spark.read.schema(stored).parquet(*(self._folder(commit.folder) for commit in live))
+        for commit, parts in live.items():
+            if parts != commit.parts:
+                rows = rows.filter((F.col("_version") != commit.version) | F.col("_part").isin(*parts))
+        return rows

@@ -11,32 +11,45 @@ from moodtape.functions.text import score_spread
 from moodtape.operators.history import latest_history
 from moodtape.operators.ranking import top_per_key
 from moodtape.operators.signals import BURST_ROWS, FLAGS, TREND_ROWS, any_flag, flag_signals
-from moodtape.operators.timing import coordinated_timing
+from moodtape.operators.timing import BIN_MINUTES, MIN_POSTS, with_bin
 from moodtape.operators.verdicts import panel_calls, panel_scores
-from moodtape.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TEXTS, TIME, record
+from moodtape.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
 from moodtape.sources.keyed_table import KeyedTable
 from moodtape.sources.workspace import materialized
 from moodtape.streaming.runner import keep_current
 
-_CLUSTERS = record(coin=TEXT, bin_start=TIME, post_count=LONG, post_ids=TEXTS)
+_BIN = record(coin=TEXT, bin_start=TIME)
 _PANELS = record(post_id=TEXT, persona_divergence=INT, mean_score=DOUBLE, completed_at=TIME)
 _SIGNAL_INPUTS = record(schemas.COIN_HOUR, close=DOUBLE, average_sentiment=DOUBLE, mentions=LONG)
 
 
 class LiveTimingClusters:
-    """The bins with several posts about one coin, below ``output``. The stream's state holds each bin's ids."""
+    """The bins with several posts about one coin, below ``output``.
+
+    The state and the table of members have one entry per post, so a post costs the same however crowded its bin is.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
-        self.alerts = KeyedTable(spark, f"{output}/alerts", _CLUSTERS, ["coin", "bin_start"])
+        members, alerts = record(_BIN, post_id=TEXT), record(_BIN, post_count=LONG)
+        self.members = KeyedTable(spark, f"{output}/members", members, members.names, time_key="bin_start")
+        self.alerts = KeyedTable(spark, f"{output}/alerts", alerts, _BIN.names, time_key="bin_start")
 
     def start(self, hits: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of search hits."""
-        return keep_current(coordinated_timing(hits), self.alerts.upsert, [self.alerts], self._output, every)
+        newcomers = with_bin(hits, BIN_MINUTES).select(*self.members.keys).dropDuplicates()
+        return keep_current(newcomers, self._apply_batch, [self.members, self.alerts], self._output, every)
 
     def read(self) -> DataFrame:
-        """One row per coin and bin with at least three distinct posts."""
-        return self.alerts.read()
+        """One row per alert, with the ids of its posts in ascending order."""
+        members = self.alerts.read().join(self.members.read(), _BIN.names)
+        return members.groupBy(*self.alerts.schema.names).agg(F.sort_array(F.collect_list("post_id")).alias("post_ids"))
+
+    def _apply_batch(self, batch: DataFrame, label: str) -> None:
+        self.members.upsert(batch, label)
+        touched = self.members.changed_keys(label).select(*_BIN.names).distinct()
+        counts = self.members.read(only=touched).groupBy(*_BIN.names).agg(F.count("*").alias("post_count"))
+        self.alerts.upsert(counts.filter(F.col("post_count") >= MIN_POSTS), label)
 
 
 class LivePersonaPanel:
@@ -97,7 +110,8 @@ class LiveHistorySignals:
     def _reconsider(self, touched: DataFrame) -> DataFrame:
         """The hours from each coin's earliest change on that are flagged now, or were before.
 
-        Of the coin's earlier history, only the few rows that the flags look back on take part.
+        Only the touched coins' parts of the tables are read, and of their earlier history only the few rows that the
+        flags look back on take part.
         """
         coins, affected = touched.select("coin"), F.col("hour") >= F.col("since")
         # Each affected hour is a group of its own, so the limit trims only the coin's group of earlier hours.

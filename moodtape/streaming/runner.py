@@ -1,6 +1,5 @@
 """Reading landed files as a stream, and feeding a stream's batches into keyed tables."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from moodtape.session import session_settings
+from moodtape.sources import files
 from moodtape.sources.keyed_table import KeyedTable
 from moodtape.sources.literals import empty_table
 
-# How many batches a table collects before they are folded together, which keeps reading it cheap.
+# How many batches a part of a table collects before they are folded together, which keeps reading it cheap.
 COMPACT_EVERY = 64
+# The streams' state never expires, so it is kept on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -29,8 +37,8 @@ def replay(table: DataFrame, inbox: str, arrive_together: Sequence[str], batches
     delivery = F.pmod(F.xxhash64(*arrive_together), F.lit(batches))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
     spark = table.sparkSession
-    landed = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return read_inbox(spark, inbox, table.schema, max(math.ceil(landed / batches), 1))
+    # Rounds up, but for the one file that only marks the write as finished.
+    return read_inbox(spark, inbox, table.schema, max((files.count_files(spark, inbox) + batches - 2) // batches, 1))
 
 
 def keep_current(
@@ -44,7 +52,8 @@ def keep_current(
 
     With ``every``, such as ``"1 minute"``, the query keeps running; otherwise it ends once it has caught
     up. Its checkpoint lies below ``output``. After a stop Spark repeats the unfinished batch under the
-    same label, and the tables skip the writes that they already have.
+    same label, and the tables skip the writes that they already have. State is kept in RocksDB unless the session
+    names another store.
     """
     spark = stream.sparkSession
 
@@ -61,4 +70,5 @@ def keep_current(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+        return writer.foreachBatch(on_batch).trigger(**trigger).start()

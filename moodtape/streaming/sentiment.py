@@ -1,7 +1,8 @@
 """Keeping each coin's hourly sentiment current, alone or joined to the bars.
 
-The stream's state holds each post's current score and no text. The posts that a batch changes go to a
-table clustered by day, and only the hours they touch are aggregated again.
+The stream's state holds which hit of each post is current, and no text. A batch classifies a post only if it brings
+that hit and the text has changed. The scores go to a table clustered by day, and only the hours they touch are
+aggregated again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape import schemas
+from moodtape.functions.text import compose_text, label_score, model_input
 from moodtape.functions.times import hour_bucket
-from moodtape.models.classifiers import Classifier
+from moodtape.models.classifiers import Classifier, RememberingClassifier
+from moodtape.models.inference import text_digest
 from moodtape.operators.candles import current_candles
 from moodtape.operators.hourly import market_sentiment, sentiment_measures
 from moodtape.operators.posts import hit_precedence, union_batches
-from moodtape.operators.scoring import score_sentiment
-from moodtape.schemas import DOUBLE, INT, TEXT, record
+from moodtape.operators.scoring import CLASSIFIER_WINDOW
+from moodtape.schemas import BYTES, DOUBLE, INT, TEXT, record
 from moodtape.sources.keyed_table import KeyedTable
 from moodtape.sources.workspace import materialized
 from moodtape.streaming.ingest import bar_table
 from moodtape.streaming.runner import keep_current
 
-_POST_SCORES = record(schemas.COIN_HOUR, post_id=TEXT, sentiment_score=INT, confidence=DOUBLE)
-
-
-def _score_updates(hits: DataFrame, classifier: Classifier) -> DataFrame:
-    """A stream of each changed post's current score, once for every hour that any of its hits put it in.
-
-    An edit can change or remove a post's date. ``withdrawn`` marks the hours in which it no longer counts.
-    """
-    scored = score_sentiment(hits, classifier).withColumn("hour", hour_bucket("created_at"))
-    current = F.max_by(F.struct("hour", "sentiment_score", "confidence"), hit_precedence())
-    return (
-        scored.groupBy("coin", "post_id")
-        .agg(current.alias("current"), F.collect_set("hour").alias("hours"))
+_POST_SCORES = record(
+    schemas.COIN_HOUR, post_id=TEXT, text_digest=BYTES, sentiment=TEXT, sentiment_score=INT, confidence=DOUBLE
+)
+
+
+def _hits_and_standings(hits: DataFrame) -> DataFrame:
+    """A stream of the arriving hits and, for each of their posts, its ``best`` hit and all its ``hours`` so far."""
+    hour, text = hour_bucket("created_at").alias("hour"), model_input(compose_text(), CLASSIFIER_WINDOW).alias("text")
+    arrived = hits.select("coin", "post_id", hit_precedence().alias("rank"), hour, text)
+    by_post = arrived.groupBy("coin", "post_id")
+    standings = by_post.agg(F.max("rank").alias("best"), F.collect_set("hour").alias("hours"))
+    return union_batches(arrived, standings)
+
+
+def _store_scores(batch: DataFrame, scores: KeyedTable, classifier: Classifier, label: str) -> None:
+    """Store the posts whose current hit is in the batch. An edit of a post's date withdraws it from its other hours."""
+    current = (
+        batch.groupBy("coin", "post_id")
+        .agg(
+            F.max(F.struct("rank", "hour", "text")).alias("hit"),
+            F.max("best").alias("best"),
+            F.max("hours").alias("hours"),
+        )
+        .filter(F.col("hit.rank") == F.col("best"))
         .withColumn("hour", F.explode("hours"))
-        .withColumn("withdrawn", ~F.col("hour").eqNullSafe(F.col("current.hour")))
-        .select("coin", "hour", "post_id", "current.sentiment_score", "current.confidence", "withdrawn")
+        .select("coin", "hour", "post_id", F.when(F.col("hour") == F.col("hit.hour"), F.col("hit.text")).alias("text"))
     )
+    with materialized(current) as posts:
+        remembering = RememberingClassifier(classifier, scores.read(only=posts.select("hour", "post_id")))
+        results = {"text_digest": text_digest(F.col("text")), "sentiment_score": label_score("sentiment")}
+        scored = remembering.classify(posts, F.col("text")).withColumns(results)
+        scores.upsert(scored, label, delete_where=F.col("text").isNull())
 
 
 def _score_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -64,13 +82,12 @@ class LiveHourlySentiment:
         """Follow a stream of search hits."""
 
         def apply_batch(batch: DataFrame, label: str) -> None:
-            self.scores.upsert(batch, label, delete_where=F.col("withdrawn"))
+            _store_scores(batch, self.scores, classifier, label)
             with materialized(_touched_hours(label, self.scores)) as touched:
                 measured = touched.join(_measure_hours(self.scores, touched), ["coin", "hour"], "left")
                 self.hours.upsert(measured, label, delete_where=F.col("mentions").isNull())
 
-        updates = _score_updates(hits, classifier)
-        return keep_current(updates, apply_batch, [self.scores, self.hours], self._output, every)
+        return keep_current(_hits_and_standings(hits), apply_batch, [self.scores, self.hours], self._output, every)
 
     def read(self) -> DataFrame:
         """One row per coin and hour with posts."""
@@ -106,14 +123,14 @@ class LiveMarketSentiment:
             try:
                 arrived = batch.filter(is_response).select(*schemas.CANDLE_RESPONSES.names)
                 self.bars.upsert(current_candles(arrived, catalog), label)
-                self.scores.upsert(batch.filter(~is_response), label, delete_where=F.col("withdrawn"))
+                _store_scores(batch.filter(~is_response), self.scores, classifier, label)
             finally:
                 batch.unpersist()
             with materialized(_touched_hours(label, self.bars, self.scores)) as touched:
                 measured = market_sentiment(self.bars.read(only=touched), _measure_hours(self.scores, touched))
                 self.hours.upsert(measured, label)
 
-        both = union_batches(responses, _score_updates(hits, classifier))
+        both = union_batches(responses, _hits_and_standings(hits))
         return keep_current(both, apply_batch, [self.bars, self.scores, self.hours], self._output, every)
 
     def read(self) -> DataFrame:

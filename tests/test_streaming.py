@@ -1,6 +1,7 @@
 """The streams, one delivery at a time. Every delivery restarts its job; all deliveries are made up."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from moodtape import schemas
 from moodtape.models.classifiers import LexiconClassifier, PythonClassifier
+from moodtape.session import session_settings
 from moodtape.streaming import runner
 from moodtape.streaming.alerts import LiveHistorySignals, LivePersonaPanel, LiveTimingClusters
 from moodtape.streaming.ingest import LiveBars, LivePosts
 from moodtape.streaming.sentiment import LiveHourlySentiment, LiveMarketSentiment
 from tests.comparing import assert_same_rows
+from tests.counting import counting_classifier
 from tests.faults import stop_before_commit
 from tests.rows import arrow_table, at, candle, coin, column, feed_line, hit, reply, response, table
-from tests.settings import with_settings
 
 CLASSIFIER = LexiconClassifier({"moon": 1, "dump": -1})
 
@@ -96,7 +98,7 @@ def test_stream_whose_checkpoint_was_lost_starts_over_without_doubling(spark, tm
 def test_running_stream_picks_up_each_delivery_with_sparks_default_state_store(spark, tmp_path, output):
     inbox, live = Inbox(spark, tmp_path / "inbox", schemas.SEARCH_HITS), LiveHourlySentiment(spark, output)
     provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    with with_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
         query = live.start(inbox.stream, CLASSIFIER, every="100 milliseconds")
     try:
         for posts in (1, 2):
@@ -114,6 +116,21 @@ def test_stream_takes_a_python_classifier(spark, tmp_path, output):
     assert_same_rows(drain(live, inbox.stream, classifier), [("vel", at(), 1.0, 2, 0.75)])
 
 
+def test_repeated_text_is_classified_once_and_state_is_kept_on_disk(spark, tmp_path, output, loads, calls):
+    inbox, live = Inbox(spark, tmp_path / "inbox", schemas.SEARCH_HITS), LiveHourlySentiment(spark, output)
+    classifier = counting_classifier(loads, calls)
+    inbox.land(
+        hit(1, "a", "positive"), hit(2, "a", "superseded"), hit(3, "a", "positive", coin="tor"), hit(4, "b", "neutral")
+    )
+    drain(live, inbox.stream, classifier)
+    later = {"fetched_at": at(50)}
+    inbox.land(hit(5, "a", "positive", **later), hit(6, "b", "negative", **later), hit(7, "a", "stale", coin="tor"))
+    assert column(drain(live, inbox.stream, classifier), "average_sentiment", "coin") == [1.0, 0.0]
+    assert calls.value == 3
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint/offsets/0").read_text()
+
+
 def test_either_side_of_the_join_may_come_first(spark, tmp_path, output, catalog):
     responses = Inbox(spark, tmp_path / "responses", schemas.CANDLE_RESPONSES)
     hits = Inbox(spark, tmp_path / "hits", schemas.SEARCH_HITS)

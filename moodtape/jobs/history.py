@@ -50,7 +50,7 @@ def load_history(spark: SparkSession, store: Store, coins: Sequence[str] | None
     """One row per coin and hour from all stored snapshots. A missing or empty store gives no rows."""
     if isinstance(store, SnapshotStore):
         return latest_history(store.load(coins))
-    table = read_csv_store(spark, store, coins) if isinstance(store, str) else store
+    table = read_csv_store(spark, store, coins, empty_files=False) if isinstance(store, str) else store
     if "object_key" in table.columns:
         return stored_history(read_snapshots(table, coins)).select(*schemas.SNAPSHOT_ROWS.names)
     return latest_history(table if coins is None else table.filter(F.col("coin").isin(list(coins))))

@@ -1,85 +1,136 @@
 """The store of CSV snapshots that other tools read: ``sentiment/<coin>/dt=<date>/<coin>_<run time>.csv``."""
 
+import math
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from moodtape import schemas
+from moodtape.functions.columns import array_literal
 from moodtape.functions.times import MARKET_ZONE, as_utc, local_text, run_stamp
 from moodtape.operators.snapshot_files import STORE_PREFIX
 from moodtape.sources import files
 from moodtape.sources.literals import empty_table
 from moodtape.sources.outputs import in_file_order
+from moodtape.sources.workspace import materialize
 
 # A coin's name becomes a folder, which must stay inside the store and not be hidden from Spark's listing.
 _FOLDER_NAME = r"\A[^._/:][^/:]*\z"
+_OFFENDERS_NAMED = 10_000
 
 
-def read_csv_store(spark: SparkSession, root: str, coins: Sequence[str] | None = None) -> DataFrame:
-    """Every non-empty file below ``root`` as a row of ``object_key`` and ``body``; none if it is missing.
+def read_csv_store(
+    spark: SparkSession, root: str, coins: Sequence[str] | None = None, empty_files: bool = True
+) -> DataFrame:
+    """Every file below ``root`` as a row of ``object_key`` and ``body``; none if it is missing.
 
-    With ``coins``, only those coins' folders are listed and read.
+    With ``coins``, only those coins' folders are listed and read. Spark's readers pass over files without a byte, so
+    the executors look for those separately; whoever needs only the lines can turn ``empty_files`` off.
     """
-    folders = [root] if coins is None else [f"{root}/{STORE_PREFIX}/{coin}" for coin in set(coins)]
-    present = [folder for folder in folders if files.exists(spark, folder)]
-    if not present:
+    folders = [""] if coins is None else [f"{STORE_PREFIX}/{coin}" for coin in set(coins)]
+    present = [folder for folder in folders if files.exists(spark, f"{root}/{folder}")]
+    stored = _read_files(spark, root, present)
+    if not (empty_files and present):
+        return stored
+    uri, entries = files.arrow_uri(spark, root), "object_key string, is_folder boolean"
+    found = spark.range(1).select(F.explode(array_literal(present, "array<string>")).alias("object_key"))
+    found = found.withColumn("is_folder", F.lit(True))
+    for depth in (2, math.inf):
+        found = found.repartition("object_key").mapInArrow(partial(_find_empty_files, uri, depth), entries)
+    return stored.union(found.select("object_key", F.lit("")))
+
+
+def read_csv_run(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
+    """The files that one run saved, in the shape of :func:`read_csv_store`."""
+    pattern = _key_layout(run_time) % ("*", "*")
+    return _read_files(spark, root, [pattern] if files.matches_any(spark, f"{root}/{pattern}") else [])
+
+
+def write_csv_snapshots(hours: DataFrame, root: str, run_time: datetime, zone: str = MARKET_ZONE) -> DataFrame:
+    """Save each coin's rows as one file under the run's key, by ascending hour. Returns ``coin`` and ``object_key``.
+
+    If any coin's name cannot be a folder, or its text would need quoting, nothing is written and the error names
+    those coins. Spark's own writer cannot name its files, so Spark prints and sorts the lines and the executors
+    stream them out through Arrow's file systems. A file appears only when complete, and one that is already there
+    is left as it is, so a retried task or a repeated run does no harm.
+    """
+    fields = (F.coalesce(_printed(field, zone), F.lit("")) for field in schemas.SNAPSHOT)
+    lines = materialize(hours.select("coin", "hour", F.concat_ws(",", *fields).alias("line")))
+    _check_storable(lines)
+    key = F.format_string(_key_layout(run_time), "coin", "coin").alias("object_key")
+    writer = partial(_write_files, files.arrow_uri(hours.sparkSession, root))
+    return materialize(
+        in_file_order(lines).select("coin", key, "line").mapInArrow(writer, "coin string, object_key string")
+    )
+
+
+def _key_layout(run_time: datetime) -> str:
+    return f"{STORE_PREFIX}/%s/dt={as_utc(run_time).date()}/%s_{run_stamp(run_time)}.csv"
+
+
+def _read_files(spark: SparkSession, root: str, below: Sequence[str]) -> DataFrame:
+    if not below:
         return empty_table(spark, schemas.SNAPSHOT_FILES)
     prefix = files.qualified(spark, root).rstrip("/") + "/"
-    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([prefix + path for path in below])
     return stored.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def write_csv_snapshots(hours: DataFrame, root: str, run_time: datetime, zone: str = MARKET_ZONE) -> int:
-    """Save each coin's rows as one file under the run's key, by ascending hour. Returns the number of files.
+def _printed(field: StructField, zone: str) -> Column:
+    return local_text(field.name, zone) if field.dataType == schemas.TIME else F.col(field.name).cast("string")
 
-    Spark's own writer cannot name its files, so Spark prints and sorts the lines and the executors stream
-    them out through Arrow's file systems. A file appears only when complete, and one that is already there
-    is left as it is, so a retried task or a repeated run does no harm.
-    """
-    layout = f"{STORE_PREFIX}/%s/dt={as_utc(run_time).date()}/%s_{run_stamp(run_time)}.csv"
-    key = _checked(F.col("coin").rlike(_FOLDER_NAME), F.format_string(layout, "coin", "coin"), "Not a usable key: ")
-    line = F.concat_ws(",", *(F.coalesce(_printed(name, zone), F.lit("")) for name in schemas.SNAPSHOT.names))
-    lines = in_file_order(hours).select(key.alias("key"), line.alias("line"))
-    writer = _file_writer(files.arrow_uri(hours.sparkSession, root), ",".join(schemas.SNAPSHOT.names))
-    return lines.mapInArrow(writer, "key string").count()
-
-
-def _checked(condition: Column, text: Column, complaint: str) -> Column:
-    return F.when(~condition, F.raise_error(F.concat(F.lit(complaint), text))).otherwise(text)
-
-
-def _printed(name: str, zone: str) -> Column:
-    kind, value = schemas.SNAPSHOT[name].dataType, F.col(name)
-    if kind == schemas.TEXT:
-        return _checked(~value.rlike(r"[,\r\n]"), value, "An unquoted field cannot hold: ")
-    return local_text(value, zone) if kind == schemas.TIME else value.cast("string")
-
-
-def _file_writer(root_uri: str, header: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The nested function is shipped by value, so executors do not need this package installed."""
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["line"].to_pylist()))
-        for key, lines in groupby(rows, key=lambda row: row[0]):
-            target = posixpath.join(root, key)
-            if file_system.get_file_info(target).type == FileType.NotFound:
-                draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
-                file_system.create_dir(posixpath.dirname(target))
-                with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                    stream.write(f"{header}\n".encode())
-                    stream.writelines(f"{line}\n".encode() for _, line in lines)
-                file_system.move(draft, target)
-            yield pa.record_batch({"key": [key]})
-
-    return write_files
+
+def _check_storable(lines: DataFrame) -> None:
+    needs_quotes = F.regexp_count("line", F.lit(r"[,\r\n]")) != len(schemas.SNAPSHOT) - 1
+    complaint = F.when(~F.col("coin").rlike(_FOLDER_NAME), "Not a usable key").when(
+        needs_quotes, "An unquoted field cannot hold a comma or line break"
+    )
+    offenders = lines.select(complaint.alias("complaint"), "coin").dropna().distinct()
+    if named := offenders.orderBy("coin").take(_OFFENDERS_NAMED):
+        listed = "\n".join(f"{complaint}: {coin!r}" for complaint, coin in named)
+        raise ValueError(f"Nothing was saved, because {offenders.count()} coins cannot be.\n{listed}")
+
+
+def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(root_uri)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (coin, key), lines in groupby(rows, key=lambda row: row[:2]):
+        target = posixpath.join(root, key)
+        if file_system.get_file_info(target).type == FileType.NotFound:
+            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
+            file_system.create_dir(posixpath.dirname(target))
+            with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
+                stream.write(f"{','.join(schemas.SNAPSHOT.names)}\n".encode())
+                stream.writelines(f"{line}\n".encode() for *_, line in lines)
+            file_system.move(draft, target)
+        yield pa.record_batch({"coin": [coin], "object_key": [key]})
+
+
+def _find_empty_files(root_uri: str, depth: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its empty files down to ``depth`` and the folders there. Hidden names are passed over."""
+    file_system, root = FileSystem.from_uri(root_uri)
+
+    def expand(key: str, is_folder: bool, levels: float) -> Iterator[dict]:
+        if not (is_folder and levels):
+            yield {"object_key": key, "is_folder": is_folder}
+            return
+        for entry in file_system.get_file_info(FileSelector(posixpath.join(root, key))):
+            if not (entry.base_name.startswith((".", "_")) or entry.size):
+                yield from expand(posixpath.join(key, entry.base_name), not entry.is_file, levels - 1)
+
+    for batch in batches:
+        for key, is_folder in zip(*batch.to_pydict().values()):
+            if found := list(expand(key, is_folder, depth)):
+                yield pa.RecordBatch.from_pylist(found)

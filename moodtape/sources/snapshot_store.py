@@ -2,28 +2,31 @@
 
 import hashlib
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.functions.times import as_utc
-from moodtape.sources.files import CommitLog
+from moodtape.sources import files
 from moodtape.sources.literals import empty_table
 from moodtape.sources.outputs import in_file_order
 
 _STORED = schemas.record(schemas.SNAPSHOT_ROWS, dt=schemas.TEXT, run=schemas.TEXT)
+_LOCATED = schemas.record(schemas.SNAPSHOT_ROWS, object_key=schemas.TEXT)
 
 
 @dataclass(frozen=True)
 class SnapshotStore:
     """Snapshots laid out as ``coin=<coin>/dt=<UTC date of the run>/run=<name>/``.
 
-    Every attempt at a run writes under a name of its own and commits that name last. Only committed names
-    are loaded, so what a stopped attempt left behind is never seen, and no file is ever rewritten.
+    Every attempt at a run writes under a name of its own and commits that name last. A load goes straight to the
+    folders of committed names, so the store is never listed whole and what a stopped attempt left is never seen.
+    Past days are also kept as a few large files each, from which history is read. No file is ever rewritten.
     """
 
     spark: SparkSession
@@ -44,24 +47,60 @@ class SnapshotStore:
         labels = {"snapshot_ts": F.lit(run_time), "dt": F.lit(run_time.date().isoformat()), "run": F.lit(name)}
         rows = in_file_order(hours.withColumns(labels).select(*_STORED.names))
         rows.write.mode("append").partitionBy("coin", "dt", "run").parquet(self.path)
-        self._log().add(name)
+        self._log("commits").add(name)
+
+    def keys(self, run_time: datetime, coins: Sequence[str] | None = None) -> DataFrame:
+        """The ``coin`` and ``object_key``, below the store's root, of each file that the run at this time saved."""
+        return self._read_runs(self._runs(self._time_prefix(run_time)), coins).select("coin", "object_key").distinct()
 
     def load(self, coins: Sequence[str] | None = None, run_time: datetime | None = None) -> DataFrame:
         """The saved rows in the shape of ``snapshot_rows``, optionally only of some coins or of one run."""
-        runs = self._runs(self._time_prefix(run_time) if run_time else "")
-        if not runs:
-            return empty_table(self.spark, schemas.SNAPSHOT_ROWS)
-        # A folder name cannot tell an empty coin from a null one, and no coin is null.
-        rows = self.spark.read.schema(_STORED).parquet(self.path).fillna("", "coin").filter(F.col("run").isin(runs))
+        if run_time:
+            return self._read_runs(self._runs(self._time_prefix(run_time)), coins).drop("object_key")
+        runs = self._runs()
+        archives = self._archives(runs)
+        recent = self._read_runs([run for run in runs if _day(run) not in archives], coins).drop("object_key")
+        if not archives:
+            return recent
+        archived = self.spark.read.schema(schemas.SNAPSHOT_ROWS).parquet(*archives.values())
+        return recent.union(archived if coins is None else archived.filter(F.col("coin").isin(list(coins))))
+
+    def archive(self, before: datetime) -> None:
+        """Gather the runs of each UTC day before that of ``before`` in a few large files, unless that has been done."""
+        runs = self._runs()
+        for day in sorted(set(map(_day, runs)) - self._archives(runs).keys()):
+            if day < as_utc(before).date():
+                of_day = [run for run in runs if _day(run) == day]
+                name = f"{day:%Y%m%d}-{len(of_day)}-{uuid.uuid4().hex[:12]}"
+                rows = self._read_runs(of_day, None).drop("object_key").hint("rebalance", "coin")
+                rows.sortWithinPartitions("coin", "hour").write.parquet(f"{self.path}/_archives/{name}")
+                self._log("archived").add(name)
+
+    def _archives(self, runs: Sequence[str]) -> dict[date, str]:
+        """The folder of each day's archive, if it has as many runs as the day has now."""
+        counts = Counter(map(_day, runs))
+        complete = (name for name in self._log("archived").names() if int(name.split("-")[1]) == counts[_day(name)])
+        return {_day(name): f"{self.path}/_archives/{name}" for name in complete}
+
+    def _read_runs(self, runs: Sequence[str], coins: Sequence[str] | None) -> DataFrame:
+        folders = {"coin=*"}
         if coins is not None:
-            rows = rows.filter(F.col("coin").isin(list(coins)))
-        return rows.select(*schemas.SNAPSHOT_ROWS.names)
+            folders = {files.partition_folder(self.spark, "coin", coin) for coin in coins}
+        patterns = (f"{self.path}/{folder}/dt={_day(run)}/run={run}" for folder in folders for run in runs)
+        present = [pattern for pattern in patterns if files.matches_any(self.spark, pattern)]
+        if not present:
+            return empty_table(self.spark, _LOCATED)
+        rows = self.spark.read.schema(_STORED).option("basePath", self.path).parquet(*present)
+        # The metadata's path is percent-encoded, in which a plus is no space.
+        key = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -4), F.lit("+"), F.lit("%2B")))
+        # A folder name cannot tell an empty coin from a null one, and no coin is null.
+        return rows.select(*schemas.SNAPSHOT_ROWS.names, key.alias("object_key")).fillna("", "coin")
 
-    def _log(self) -> CommitLog:
-        return CommitLog(self.spark, f"{self.path}/_commits")
+    def _log(self, name: str) -> files.CommitLog:
+        return files.CommitLog(self.spark, f"{self.path}/_{name}")
 
-    def _runs(self, prefix: str) -> list[str]:
-        return [name for name in self._log().names() if name.startswith(prefix)]
+    def _runs(self, prefix: str = "") -> list[str]:
+        return [name for name in self._log("commits").names() if name.startswith(prefix)]
 
     @staticmethod
     def _time_prefix(run_time: datetime) -> str:
@@ -70,3 +109,8 @@ class SnapshotStore:
     def _prefix(self, run_time: datetime, coins: Sequence[str] | None) -> str:
         scope = "all" if coins is None else hashlib.sha256(repr(sorted(set(coins))).encode()).hexdigest()[:12]
         return f"{self._time_prefix(run_time)}{scope}-"
+
+
+def _day(name: str) -> date:
+    """The UTC date with which the name of a run or an archive begins."""
+    return date.fromisoformat(name[:8])

@@ -8,8 +8,6 @@ from pyspark.sql.types import StructType
 from moodtape import schemas
 from moodtape.sources import files
 
-_ONE_SCAN_SPLIT = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -69,11 +67,8 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _read_packed(self, name: str, schema: StructType) -> DataFrame:
-        """Read a table whose every row unpacks to hundreds, sharing it out if it is only one task's scan."""
-        rows = self._read(name, schema)
-        if files.size_in_bytes(self.spark, self._path(name)) > _ONE_SCAN_SPLIT:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        """Read a table whose every row unpacks to hundreds, evened out because its files' sizes hide that work."""
+        return self._read(name, schema).hint("rebalance")
 
 
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:

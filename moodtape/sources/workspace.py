@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape.sources import files
 from moodtape.sources.outputs import save_table
 
+OUTPUT_SETTING = "spark.moodtape.output.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -27,6 +29,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), "moodtape")
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where a ready-made query saves its models, exports and quarantine tables.
+
+    That is the folder which ``spark.moodtape.output.dir`` names, or else a scratch folder that is not kept.
+    """
+    return spark.conf.get(OUTPUT_SETTING, None) or scratch_folder(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for results that several branches or iterations read.
 

@@ -5,13 +5,14 @@ import shutil
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.jobs.history import load_history
-from moodtape.operators.snapshot_files import read_snapshots
+from moodtape.operators.snapshot_files import audit_snapshot_files, read_snapshots
 from moodtape.sources import workspace
 from moodtape.sources.csv_store import read_csv_store, write_csv_snapshots
 from moodtape.sources.exports import export_posts, read_export
@@ -64,6 +65,35 @@ def test_keyed_table_carries_on_after_its_superseded_paths_are_expired(spark, tm
     assert_same_rows(kept.read(), entries(spark, a=3, b=2))
 
 
+def test_reads_and_compaction_leave_other_days_alone(spark, tmp_path):
+    kept = KeyedTable(spark, str(tmp_path), ENTRIES, ["hour"], time_key="hour")
+
+    def files_for(**days):
+        return set(kept.read(only=entries(spark, **days).select("hour")).inputFiles())
+
+    kept.upsert(entries(spark, a=1, b=1))
+    quiet = files_for(a=0)
+    kept.upsert(entries(spark, b=2, c=2))
+    kept.upsert(entries(spark, b=None), delete_where=F.lit(True))
+    kept.upsert(entries(spark, c=3))
+    kept.compact()
+    assert_same_rows(kept.read(), entries(spark, a=1, c=3))
+    assert files_for(a=0) == quiet and quiet.isdisjoint(files_for(b=0, c=0))
+    assert column(spark.read.parquet(*files_for(b=0, c=0)), "value") == [3]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    rows = spark.range(50_000).select("id", F.xxhash64("id").alias("value"))
+    kept = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    kept.replace(rows)
+    large = set(kept.read().inputFiles())
+    for value in (1, 2):
+        kept.upsert(spark.range(300).withColumn("value", F.lit(value)), delete_where=F.col("id") == 7)
+    kept.compact(2)
+    assert spark.read.parquet(*set(kept.read().inputFiles()) - large).count() == 300
+    assert (kept.read().count(), kept.read().filter("value = 2").count()) == (49_999, 299)
+
+
 def test_precedence_beats_the_order_of_writes(spark, tmp_path):
     kept = KeyedTable(spark, str(tmp_path), ENTRIES, ["hour"], precedence=[F.desc("value")])
     kept.upsert(entries(spark, a=5, b=1))
@@ -97,6 +127,26 @@ def test_snapshot_store_keeps_one_copy_per_coin_and_run(spark, tmp_path):
     assert first.items() <= stored_files(tmp_path).items()
 
 
+def test_one_coin_and_run_is_loaded_from_its_own_files_and_history_from_archives(spark, tmp_path):
+    store, names = SnapshotStore(spark, str(tmp_path)), ["vel", "a+b *}/é"]
+
+    def append(hour):
+        store.append(series(spark, names[0], close=[hour]).union(series(spark, names[1], close=[hour])), at(hour))
+
+    for hour in (0, 1, 24):
+        append(hour)
+    keys = dict(store.keys(at(1)).collect())
+    for name in names:
+        (loaded,) = store.load([name, "absent"], at(1)).inputFiles()
+        assert Path(unquote(urlparse(loaded).path)) == tmp_path / keys[name]
+
+    store.archive(before=at(24))
+    assert sum("dt=" in name for name in store.load().inputFiles()) == 2
+    assert sorted(column(store.load(names[1:]), "close")) == [0, 1, 24]
+    append(2)
+    assert sorted(column(store.load(["vel"]), "close")) == [0, 1, 2, 24]
+
+
 def test_csv_snapshots_load_back_and_leave_other_runs_untouched(spark, tmp_path):
     root = str(tmp_path / "a store 100%")
     hours = series(
@@ -106,7 +156,8 @@ def test_csv_snapshots_load_back_and_leave_other_runs_untouched(spark, tmp_path)
         close_time=[at(seconds=-0.001)] * 3,
         mentions=[0, 2**60, None],
     )
-    assert write_csv_snapshots(series(spark, "ünï 50%", close=[5]), root, at(999)) == 1
+    keys = write_csv_snapshots(series(spark, "ünï 50%", close=[5]), root, at(999))
+    assert_same_rows(keys, [("ünï 50%", "sentiment/ünï 50%/dt=2026-01-12/ünï 50%_20260112T030000Z.csv")])
     earlier = stored_files(root)
     for _ in range(2):
         write_csv_snapshots(hours, root, at(1000))
@@ -126,6 +177,22 @@ def test_csv_store_refuses_what_it_could_not_give_back(spark, tmp_path, name, te
     assert not stored_files(tmp_path)
 
 
+def test_all_offenders_are_named_before_anything_is_written(spark, tmp_path):
+    hours = series(spark, "a:b", ignore=["0"]).union(series(spark, "fine", ignore=["0"]))
+    with pytest.raises(ValueError, match=r"(?s)2 coins.*'a:b'.*'vel'"):
+        write_csv_snapshots(hours.union(series(spark, ignore=["\n"])), str(tmp_path), at())
+    assert not stored_files(tmp_path)
+
+
+def test_audit_of_a_folder_sees_empty_files(spark, tmp_path):
+    bodies = {"sentiment/vel/dt=1/empty.csv": "", "sentiment/vel/head.csv": "hour", "stray": "", "_SUCCESS": ""}
+    for key, body in bodies.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_text(body)
+    audited = audit_snapshot_files(read_csv_store(spark, str(tmp_path)))
+    assert_same_rows(audited.select("object_key", "state"), zip(bodies, ["empty", "no_rows", "foreign"]))
+
+
 def test_folder_of_csv_files_reads_like_the_table_of_them(spark, tmp_path, small_data):
     files = Tables(spark, small_data).snapshot_files
     for key, body in files.collect():

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from moodtape.operators.candles import hourly_bars, latest_bars
 from moodtape.operators.feed import DEFAULT_SITE, parse_posts
 from moodtape.operators.hourly import hourly_personas, hourly_sentiment, market_sentiment
 from moodtape.operators.posts import POST_COLUMNS, collect_searched_posts
+from moodtape.operators.scoring import reusing_scores
 from moodtape.operators.search import collect_feed_posts, search_plan, select_coins
 from moodtape.operators.signals import flag_signals, signal_report
 from moodtape.operators.timing import coordinated_timing
@@ -35,7 +36,10 @@ POSTS_EXPORT = "posts_csv"
 
 @dataclass(frozen=True)
 class RunInputs:
-    """The tables and models of a run. Its posts come either from ``search_hits`` or from ``feed_lines``."""
+    """The tables and models of a run. Its posts come either from ``search_hits`` or from ``feed_lines``.
+
+    ``earlier_posts`` are the stored posts of an earlier run with the same classifier, whose scores are reused.
+    """
 
     catalog: DataFrame
     candle_responses: DataFrame
@@ -45,6 +49,7 @@ class RunInputs:
     site: str = DEFAULT_SITE
     judge: Judge | None = None
     personas: Sequence[str] = PERSONA_KEYS
+    earlier_posts: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if (self.search_hits is None) == (self.feed_lines is None):
@@ -100,7 +105,9 @@ def run_pipeline(inputs: RunInputs, options: RunOptions, output: str, store: Sna
     else:
         found = _feed_posts(inputs, options, catalog, folder)
     judge = inputs.judge if options.use_personas else None
-    posts = score_and_store(found, f"{folder}/posts", inputs.classifier, judge, inputs.personas).posts
+    earlier = inputs.earlier_posts
+    classifier = inputs.classifier if earlier is None else reusing_scores(inputs.classifier, earlier)
+    posts = score_and_store(found, f"{folder}/posts", classifier, judge, inputs.personas).posts
     bars = _bars(inputs, options, catalog, folder)
     hours = save_table(market_sentiment(bars, hourly_sentiment(posts)), f"{folder}/hours")
 
@@ -115,14 +122,23 @@ def run_pipeline(inputs: RunInputs, options: RunOptions, output: str, store: Sna
     coin_report = _report_coins(catalog, hours, signals, f"{folder}/coin_report")
 
     if store is not None:
+        store.archive(before=options.run_time)
         store.append(hours, options.run_time, options.coins)
     logger.info("The run at %s is in %s", as_utc(options.run_time), folder)
     return RunResult(folder, hours, posts, coin_report, backtest, signals)
 
 
 def run_schedule(inputs: RunInputs, runs: Iterable[RunOptions], output: str, store: SnapshotStore) -> list[RunResult]:
-    """Make, in order, those of ``runs`` that the store lacks. Calling it again resumes after a stop."""
-    return [run_pipeline(inputs, run, output, store) for run in runs if not store.has_run(run.run_time, run.coins)]
+    """Make, in order, those of ``runs`` that the store lacks. Calling it again resumes after a stop.
+
+    Neighbouring runs share most of their posts, so each reuses the scores of the one before.
+    """
+    results = []
+    for run in runs:
+        if not store.has_run(run.run_time, run.coins):
+            results.append(run_pipeline(inputs, run, output, store))
+            inputs = replace(inputs, earlier_posts=results[-1].posts)
+    return results
 
 
 def _searched_posts(inputs: RunInputs, options: RunOptions, catalog: DataFrame) -> DataFrame:

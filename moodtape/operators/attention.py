@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from moodtape.functions.statistics import percentiles
 from moodtape.functions.text import compose_text
 from moodtape.functions.times import MARKET_ZONE, local_date, micros_between
-from moodtape.operators.hourly import with_hour
+from moodtape.operators.hourly import bar_mentions, with_hour
+from moodtape.operators.posts import coin_posts, whole_hits
 from moodtape.operators.ranking import first_per_key, top_per_key
+from moodtape.operators.signals import volume_bursts
 from moodtape.sources.workspace import materialize
 
 _CASHTAG = r"\$([a-z]{2,6})(?![a-z0-9])"
@@ -75,11 +77,17 @@ def _shared_posts(coin_sets: DataFrame) -> DataFrame:
     )
 
 
-def burst_top_posts(flagged: DataFrame, posts: DataFrame, limit: int = 3) -> DataFrame:
-    """The ``limit`` most commented posts of each burst hour, with their ``position`` and the hour's mentions."""
+def burst_top_posts(bars: DataFrame, hits: DataFrame, limit: int = 3) -> DataFrame:
+    """The whole hits of the ``limit`` most commented posts of each burst hour, with ``position`` and its mentions.
+
+    Bursts and ranks come from one pass over narrow rows, and text is fetched only for the winners.
+    """
+    posts = materialize(coin_posts(hits).select("coin", "post_id", "hit_id", "created_at", "num_comments"))
+    bursts = volume_bursts(bar_mentions(bars, posts)).filter("volume_burst").select("coin", "hour", "mentions")
     order = [F.desc_nulls_last("num_comments"), F.asc("post_id")]
-    bursts = flagged.filter("volume_burst").select("coin", "hour", "mentions")
-    return top_per_key(with_hour(posts), ["coin", "hour"], order, limit).join(bursts, ["coin", "hour"])
+    ranked = top_per_key(with_hour(posts), ["coin", "hour"], order, limit).join(bursts, ["coin", "hour"])
+    winners = materialize(ranked.select("hit_id", "hour", "position", "mentions"))
+    return whole_hits(hits, winners).join(winners, "hit_id")
 
 
 def distinct_post_estimates(hits: DataFrame) -> DataFrame:

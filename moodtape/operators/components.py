@@ -4,26 +4,30 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 with the logarithm of a component's size, not with the length of its longest chain.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.columns import one_row_each
 from moodtape.operators.salting import with_group_summary
-from moodtape.sources.workspace import materialize
+from moodtape.sources.workspace import materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge table with its ``component``, named after its smallest node.
 
-    Edges from a node to itself are ignored. Every iteration is stored, so a lost executor costs at most one.
+    Edges from a node to itself are ignored. Each iteration is stored until the next is, so a lost executor costs one.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = materialize(links.filter("high != low").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
     members = one_row_each({"node": F.col(end), "component": F.col("low")} for end in ("high", "low"))
-    return links.select(members).distinct()
+    with ExitStack() as current:
+        links = current.enter_context(materialized(links.filter("high != low").distinct()))
+        while not _only_stars(links):
+            with current.pop_all():
+                links = current.enter_context(materialized(_small_star(_large_star(links))))
+        return materialize(links.select(members).distinct())
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions.times import as_utc
+from moodtape.operators.joins import broadcast_if_small
 from moodtape.operators.ranking import first_per_key, top_per_key
+from moodtape.sources.workspace import materialize
 
 POST_COLUMNS = (
     "coin",
@@ -80,11 +82,19 @@ def collect_searched_posts(
 ) -> DataFrame:
     """A run's posts from the search: the hits of :func:`newest_posts`, once per post and coin of the catalog.
 
-    The hits are chosen by their keys and times alone, so their text goes through one shuffle and not three.
+    The hits are chosen by their keys and times alone, and text is fetched only for those.
     """
-    chosen = coin_posts(newest_posts(hits, run_time, limit)).join(catalog, "coin").select("hit_id")
-    candidates = hits.filter(is_recent(run_time) & (F.col("fetched_at") <= as_utc(run_time)))
-    return first_per_key(candidates, ["hit_id"], current_hit_first()).join(chosen, "hit_id")
+    chosen = materialize(coin_posts(newest_posts(hits, run_time, limit)).join(catalog, "coin").select("hit_id"))
+    return whole_hits(hits.filter(is_recent(run_time) & (F.col("fetched_at") <= as_utc(run_time))), chosen)
+
+
+def whole_hits(hits: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One copy of each hit whose ``hit_id`` is in the stored table ``chosen``.
+
+    Where the ids are few enough to broadcast, the other hits are dropped in the scan and their text is never shuffled.
+    """
+    wanted = hits.join(broadcast_if_small(chosen.select("hit_id")), "hit_id", "left_semi")
+    return first_per_key(wanted, ["hit_id"], current_hit_first())
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import attention, campaigns, hourly, rolling, scoring, signals, timing
+from moodtape.operators import attention, campaigns, rolling, scoring, signals, timing
 from moodtape.plans.views import Views
 
 
@@ -35,8 +35,7 @@ def smoothed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most discussed posts of each burst hour. Bursts need only counts, so only these are classified."""
     views = Views(spark, data_dir)
-    flagged = signals.volume_bursts(hourly.bar_mentions(views.bars, views.coin_posts))
-    scored = scoring.score_sentiment(attention.burst_top_posts(flagged, views.coin_posts), views.classifier)
+    scored = scoring.score_sentiment(attention.burst_top_posts(views.bars, views.search_hits), views.classifier)
     return scored.select("coin", "hour", "position", "mentions", "post_id", "title", "num_comments", "sentiment_score")
 
 

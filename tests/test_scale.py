@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from moodtape.operators.posts import collect_searched_posts
 from moodtape.operators.reaction import post_price_reaction
 from moodtape.plans import backtests, market, personas, posts, sentiment, signals
+from moodtape.plans.settings import RUN_TIME
+from moodtape.plans.views import Views
+from moodtape.session import session_settings
 from moodtape.sources.keyed_table import KeyedTable
+from moodtape.streaming.alerts import LiveHistorySignals
 from tests.rows import NOON, at, series
-from tests.settings import with_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -22,7 +26,7 @@ def final_plan(rows):
 
 @pytest.fixture
 def plan_of(spark, tiny_data):
-    with with_settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         yield lambda query: final_plan(query(spark, tiny_data))
 
 
@@ -66,9 +70,32 @@ def test_keyed_table_hands_the_wanted_days_to_the_scan(spark, tmp_path):
     hours = series(spark, close=[1] * 100)
     kept = KeyedTable(spark, str(tmp_path), hours.schema, ["coin", "hour"], time_key="hour")
     kept.replace(hours)
-    with with_settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         plan = final_plan(kept.read(only=series(spark, close=[1]).select("coin", "hour")))
-    assert "EqualTo(_day,2025-12-01)" in plan
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(_part,\d+\)[^]]*GreaterThanOrEqual\(hour,2025-12-01", plan)
+
+
+def test_one_coin_reads_only_its_part_of_a_keyed_table(spark, tmp_path):
+    kept = LiveHistorySignals(spark, str(tmp_path)).history
+    kept.upsert(series(spark, "vel", close=[1]).union(series(spark, "tor", close=[2])))
+    shared = kept.read().inputFiles()
+    kept.upsert(series(spark, "tor", close=[3, 4]))
+    with session_settings(spark, NO_BROADCAST):
+        wanted = kept.read(only=series(spark, "vel", close=[1]).select("coin"))
+        assert wanted.inputFiles() == shared
+        assert re.search(r"PushedFilters: \[[^]]*EqualTo\(_part,\d+\)", final_plan(wanted))
+
+
+@pytest.mark.parametrize("selection", ["run", "bursts"])
+def test_hits_are_selected_before_any_shuffle_that_carries_their_text(plan_of, selection):
+    def selected(spark, data_dir):
+        views = Views(spark, data_dir)
+        return collect_searched_posts(views.search_hits, views.coins, RUN_TIME)
+
+    lines = plan_of(selected if selection == "run" else signals.burst_top_posts).splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if "FileScan" in line and "body" in line)
+    above = next(line for line in reversed(lines[:scan]) if re.search("Join|Exchange|Sort", line))
+    assert re.search("BroadcastHashJoin .*LeftSemi", above)
 
 
 def test_hour_with_most_of_the_posts_is_split_in_the_price_join(spark):
@@ -81,5 +108,5 @@ def test_hour_with_most_of_the_posts_is_split_in_the_price_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with with_settings(spark, NO_BROADCAST | small_partitions):
+    with session_settings(spark, NO_BROADCAST | small_partitions):
         assert "skew=true" in final_plan(post_price_reaction(crowd, series(spark, close=[1], close_time=[at(0, 59)])))

@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.defaults import PERSONA_PROMPTS, default_catalog
 from moodtape.jobs.backfill import run_backfill
+from moodtape.jobs.correction import correct_history
 from moodtape.jobs.history import backtest_history, load_history, report_history_signals
 from moodtape.jobs.run import RunInputs, RunOptions, run_pipeline
+from moodtape.learning.text_models import LearnedClassifier, LearnedJudge
 from moodtape.models.classifiers import Classifier, LexiconClassifier, PythonClassifier
 from moodtape.models.judges import Judge, PythonJudge, WordCountJudge, panel_prompts
 from moodtape.operators.feed import DEFAULT_SITE
+from moodtape.operators.snapshot_files import audit_snapshot_files
 from moodtape.plans.catalog import ready_made_queries
-from moodtape.session import build_session
-from moodtape.sources.csv_store import write_csv_snapshots
+from moodtape.session import build_session, session_settings
+from moodtape.sources import files
+from moodtape.sources.csv_store import read_csv_store, write_csv_snapshots
 from moodtape.sources.feed_folder import read_feed_folder
 from moodtape.sources.outputs import save_table
 from moodtape.sources.snapshot_store import SnapshotStore
 from moodtape.sources.tables import Tables
-from moodtape.sources.workspace import materialize
+from moodtape.sources.workspace import OUTPUT_SETTING, materialize
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,7 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--tables", required=True, help="folder of the landed Parquet tables")
-    landed.add_argument("--classifier", metavar="MODULE:LOADER", help="a Python model to use instead of the lexicon")
+    models = landed.add_mutually_exclusive_group()
+    models.add_argument("--classifier", metavar="MODULE:LOADER", help="a Python model to use instead of the lexicon")
+    models.add_argument("--saved-classifier", metavar="FOLDER", help="a learned model to use instead of the lexicon")
+    landed.add_argument("--batch-size", type=_positive, help="give the Python model lists of this many texts")
 
     study = argparse.ArgumentParser(add_help=False)
     study.add_argument("--coin", nargs="+", help="the coins to cover; all of them by default")
@@ -47,7 +54,6 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     run = jobs.add_parser("run", parents=[landed, study], help="score the newest posts and join them to the bars")
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless stated; now by default")
     run.add_argument("--from-feed", action="store_true", help="find posts in feed_lines instead of search_hits")
     run.add_argument("--feed-folder", help="find posts in this folder of JSON-lines files instead")
     run.add_argument("--site", default=DEFAULT_SITE, help="what goes in front of the feed's permalinks")
@@ -55,8 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--limit", type=_positive, default=100, help="newest posts to keep per search")
     run.add_argument("--market-limit", type=_positive, default=100, help="newest bars to keep per coin")
     run.add_argument("--use-personas", action="store_true", help="also put every post to the panel")
-    run.add_argument("--judge", metavar="MODULE:CONNECT", help="a Python judge to use instead of the word counter")
+    judges = run.add_mutually_exclusive_group()
+    judges.add_argument("--saved-judge", metavar="FOLDER", help="a learned judge to use instead of the word counter")
+    judges.add_argument("--judge", metavar="MODULE:CONNECT", help="a Python judge to use instead of the word counter")
     run.add_argument("--max-in-flight", type=_positive, default=5, help="calls to that judge at any one time")
+    run.add_argument("--journal", metavar="FOLDER", help="keep its replies here, so that a restart repeats no call")
+    run.add_argument("--reuse-scores", metavar="FOLDER", help="an earlier run with the same classifier")
     run.add_argument("--backtest", action="store_true", help="rank the sources of sentiment as predictors")
     run.add_argument("--store", help="Parquet store to append the snapshot to")
     run.add_argument("--csv-store", help="CSV store to add the snapshot to")
@@ -65,18 +75,30 @@ def _parser() -> argparse.ArgumentParser:
     backfill = jobs.add_parser("backfill", parents=[landed], help="build the hourly table from everything landed")
     backfill.set_defaults(job=_backfill)
 
+    correct = jobs.add_parser("correct", parents=[landed], help="add missing and stale hours to a CSV store")
+    correct.add_argument("--csv-store", required=True, help="CSV store to mend")
+    correct.add_argument("--coin", nargs="+", help="the coins to mend; all of them by default")
+    correct.set_defaults(job=_correct)
+
+    audit = jobs.add_parser("audit", help="check every file of a CSV store")
+    audit.add_argument("--csv-store", required=True, help="CSV store to check")
+    audit.set_defaults(job=_audit)
+
     history = jobs.add_parser("history", parents=[study], help="backtest the snapshots of earlier runs")
     stores = history.add_mutually_exclusive_group(required=True)
     stores.add_argument("--store", help="Parquet store to read")
     stores.add_argument("--csv-store", help="CSV store to read")
     history.set_defaults(job=_history)
 
-    query = jobs.add_parser("query", help="save the result of a ready-made query")
+    query = jobs.add_parser("query", help="keep a ready-made query's result and whatever else it saves")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="folder of the landed Parquet tables")
     query.set_defaults(job=_query)
 
-    for job in (run, backfill, history, query):
+    for job in (run, correct):
+        job.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless stated; now by default")
+        job.set_defaults(run_time=datetime.now(UTC).replace(microsecond=0))
+    for job in (run, backfill, correct, audit, history, query):
         job.add_argument("--output", required=True, help="folder for the job's tables")
     return parser
 
@@ -100,9 +122,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         site=options.site,
         judge=_judge(tables, options, prompts) if options.use_personas else None,
         personas=list(prompts),
+        earlier_posts=spark.read.parquet(f"{options.reuse_scores}/posts") if options.reuse_scores else None,
     )
     run = RunOptions(
-        run_time=options.run_time or datetime.now(UTC).replace(microsecond=0),
+        run_time=options.run_time,
         coins=options.coin,
         subreddit=options.subreddit,
         post_limit=options.limit,
@@ -114,7 +137,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     result = run_pipeline(inputs, run, options.output, SnapshotStore(spark, options.store) if options.store else None)
     if options.csv_store:
-        write_csv_snapshots(result.hours, options.csv_store, run.run_time)
+        keys = write_csv_snapshots(result.hours, options.csv_store, run.run_time)
+        _show(save_table(keys, f"{result.folder}/snapshot_keys"))
     _show(result.coin_report, result.backtest, result.signals)
 
 
@@ -124,6 +148,18 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     run_backfill(_catalog(tables), tables.candle_responses, tables.search_hits, classifier, options.output)
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = Tables(spark, options.tables)
+    landed = _catalog(tables), tables.candle_responses, tables.search_hits
+    saved = correct_history(*landed, _classifier(tables, options), options.csv_store, options.run_time, options.coin)
+    _show(save_table(saved.keys, f"{options.output}/snapshot_keys"))
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    audited = save_table(audit_snapshot_files(read_csv_store(spark, options.csv_store)), f"{options.output}/audit")
+    audited.groupBy("state").count().show()
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     store = options.csv_store or SnapshotStore(spark, options.store)
     if options.signals:
@@ -136,7 +172,11 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    save_table(ready_made_queries()[options.name](spark, options.tables), options.output).show(truncate=40)
+    if files.exists(spark, options.output):
+        raise FileExistsError(options.output)
+    with session_settings(spark, {OUTPUT_SETTING: f"{options.output}/saved"}):
+        result = ready_made_queries()[options.name](spark, options.tables)
+    save_table(result, f"{options.output}/result").show(truncate=40)
 
 
 def _catalog(tables: Tables) -> DataFrame:
@@ -151,13 +191,17 @@ def _feed_lines(tables: Tables, options: argparse.Namespace) -> DataFrame | None
 
 def _classifier(tables: Tables, options: argparse.Namespace) -> Classifier:
     if options.classifier:
-        return PythonClassifier(pkgutil.resolve_name(options.classifier))
+        return PythonClassifier(pkgutil.resolve_name(options.classifier), options.batch_size)
+    if options.saved_classifier:
+        return LearnedClassifier.load(options.saved_classifier)
     return LexiconClassifier.from_table(tables.lexicon)
 
 
 def _judge(tables: Tables, options: argparse.Namespace, prompts: dict[str, str]) -> Judge:
     if options.judge:
-        return PythonJudge(pkgutil.resolve_name(options.judge), prompts, options.max_in_flight)
+        return PythonJudge(pkgutil.resolve_name(options.judge), prompts, options.max_in_flight, journal=options.journal)
+    if options.saved_judge:
+        return LearnedJudge.load(options.saved_judge)
     return WordCountJudge.from_table(tables.personas)
 
 

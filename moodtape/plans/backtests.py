@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import backtest, rolling, studies
+from moodtape.operators import backtest, rolling, studies, trading
 from moodtape.plans.views import Views
 
 
@@ -77,3 +77,8 @@ def burst_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of next-hour returns after bullish, bearish, mixed and silent hours."""
     return studies.return_quantiles(Views(spark, data_dir).history)
+
+
+def sentiment_trading_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, what trading each coin with its sentiment would have earned after fees, beside holding it."""
+    return trading.sentiment_trading_equity(Views(spark, data_dir).history)

@@ -7,14 +7,14 @@ from moodtape.jobs.quarantine import quarantine_snapshot_lines
 from moodtape.operators import history, snapshot_files
 from moodtape.plans.settings import COMPACTION_CUTOFF, HISTORY_EXPORT_TIME
 from moodtape.plans.views import Views
-from moodtape.sources.csv_store import read_csv_store, write_csv_snapshots
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.csv_store import read_csv_run, write_csv_snapshots
+from moodtape.sources.workspace import output_folder
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored CSV snapshots as one typed table, whatever their columns. Bad lines are set aside."""
     files = Views(spark, data_dir).snapshot_files
-    quarantine_snapshot_lines(files, scratch_folder(spark))
+    quarantine_snapshot_lines(files, output_folder(spark))
     return snapshot_files.read_snapshots(files)
 
 
@@ -25,9 +25,9 @@ def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each coin's history as one CSV snapshot in the store's layout, and outline the files as read back."""
-    root = scratch_folder(spark)
+    root = output_folder(spark)
     write_csv_snapshots(Views(spark, data_dir).history, root, HISTORY_EXPORT_TIME)
-    return snapshot_files.outline_snapshot_files(read_csv_store(spark, root))
+    return snapshot_files.outline_snapshot_files(read_csv_run(spark, root, HISTORY_EXPORT_TIME))
 
 
 def latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +52,12 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop old superseded rows from the snapshots, and count each snapshot's rows before and after."""
-    return jobs.compact_snapshots(Views(spark, data_dir).snapshot_rows, COMPACTION_CUTOFF, scratch_folder(spark))
+    return jobs.compact_snapshots(Views(spark, data_dir).snapshot_rows, COMPACTION_CUTOFF, output_folder(spark))
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept history after the stored CSV snapshots are merged in, with what became of each row."""
-    views, path = Views(spark, data_dir), scratch_folder(spark)
+    views, path = Views(spark, data_dir), output_folder(spark)
     jobs.start_history(views.snapshot_rows, path)
     jobs.merge_snapshot_files(views.snapshot_files, path)
     return jobs.history_table(spark, path).read()
@@ -71,4 +71,4 @@ def history_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in the stored CSV snapshots in which sentiment opposed the trend or mentions burst."""
     files = Views(spark, data_dir).snapshot_files
-    return jobs.report_history_signals(spark, files, scratch_folder(spark)).flagged_hours
+    return jobs.report_history_signals(spark, files, output_folder(spark)).flagged_hours

@@ -8,11 +8,11 @@ from moodtape.operators.studies import compare_classifiers
 from moodtape.operators.verdicts import persona_verdicts
 from moodtape.plans.settings import CLASSIFIER_CUTOFF, DIRECTION_CUTOFF, JUDGE_CUTOFF
 from moodtape.plans.views import Views
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder
 
 
 def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark)}/model"
+    return f"{output_folder(spark)}/model"
 
 
 def _train_classifier(views: Views) -> text_models.ClassifierTraining:
@@ -75,4 +75,4 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic behind each burst of mentions."""
     views = Views(spark, data_dir)
-    return topics.burst_topics(views.coin_posts, views.bars, views.coins)
+    return topics.burst_topics(views.coin_posts, views.bars, views.coins, _model_path(spark))

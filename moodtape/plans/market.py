@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.jobs.quarantine import quarantine_responses
-from moodtape.operators import candles, hourly, reaction
+from moodtape.operators import candles, hourly, reaction, refetch
 from moodtape.plans.views import Views
 from moodtape.sources.exports import export_hours, read_export
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder
 
 
 def parse_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per candle of every good response. The bad responses are set aside and counted."""
     responses = Views(spark, data_dir).candle_responses
-    quarantine_responses(responses, scratch_folder(spark))
+    quarantine_responses(responses, output_folder(spark))
     return candles.parse_candles(responses)
 
 
 def rejected_candle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined responses, each with its reason and whether a later fetch has made up for it."""
     responses = Views(spark, data_dir).candle_responses
-    rejected = quarantine_responses(responses, scratch_folder(spark))
+    rejected = quarantine_responses(responses, output_folder(spark))
     return candles.mark_refetched(rejected.select(*candles.RESPONSE_COLUMNS, "reason"), responses)
 
 
@@ -40,7 +40,7 @@ def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its hour's sentiment, exported as one CSV file per coin and read back."""
-    hours, path = Views(spark, data_dir).market_sentiment, f"{scratch_folder(spark)}/hours"
+    hours, path = Views(spark, data_dir).market_sentiment, f"{output_folder(spark)}/hours"
     export_hours(hours, path)
     return read_export(spark, path, hours.schema)
 
@@ -54,3 +54,10 @@ def post_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with its coin's last price before it and first price an hour or more after it."""
     views = Views(spark, data_dir)
     return reaction.post_price_reaction(views.coin_posts.select("coin", "post_id", "created_at"), views.bars)
+
+
+def candle_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest requests to the exchange that would fetch the missing and unfinished candles of every post."""
+    views = Views(spark, data_dir)
+    current = candles.current_candles(views.candle_responses, views.coins)
+    return refetch.candle_refetch_plan(views.coin_posts, current, views.coins)

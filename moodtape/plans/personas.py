@@ -2,26 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.jobs.panel import complete_panel
 from moodtape.jobs.quarantine import quarantine_replies
 from moodtape.jobs.scoring import score_and_store
 from moodtape.models.judges import panel_prompts
 from moodtape.operators import verdicts
+from moodtape.plans.settings import FREE_WAVE_SIZE
 from moodtape.plans.views import Views
 from moodtape.sources.outputs import save_table
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder
 
 
 def score_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post judged from ten viewpoints, with how far they disagree. Failures are counted per persona."""
     views = Views(spark, data_dir)
     posts = views.coin_posts.select("coin", "post_id", "title", "body")
-    return score_and_store(posts, f"{scratch_folder(spark)}/posts", judge=views.judge).posts.drop("title", "body")
+    return score_and_store(posts, f"{output_folder(spark)}/posts", judge=views.judge).posts.drop("title", "body")
 
 
 def persona_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged replies settled into one verdict per post and persona. Invalid ones are set aside."""
     views = Views(spark, data_dir)
-    quarantine_replies(views.persona_replies, views.panel, scratch_folder(spark))
+    quarantine_replies(views.persona_replies, views.panel, output_folder(spark))
     return verdicts.persona_verdicts(views.persona_replies, views.panel).drop("last_tried_at")
 
 
@@ -35,7 +37,14 @@ def persona_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests that are still needed to complete the panel for posts already sent to it."""
     views = Views(spark, data_dir)
     requests = verdicts.retry_requests(views.persona_replies, panel_prompts(views.personas), views.forum_posts)
-    return save_table(requests, f"{scratch_folder(spark)}/requests")
+    return save_table(requests, f"{output_folder(spark)}/requests")
+
+
+def complete_persona_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored verdicts after the outstanding requests have been put to the judge, with each row's outcome."""
+    views, path = Views(spark, data_dir), f"{output_folder(spark)}/verdicts"
+    prompts = panel_prompts(views.personas)
+    return complete_panel(views.persona_replies, prompts, views.forum_posts, views.judge, path, FREE_WAVE_SIZE).verdicts
 
 
 def persona_outages(spark: SparkSession, data_dir: str) -> DataFrame:

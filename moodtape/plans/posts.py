@@ -7,13 +7,13 @@ from moodtape.jobs.quarantine import quarantine_feed_lines
 from moodtape.operators import attention, feed, hourly, posts, search
 from moodtape.plans.settings import FORUM_SITE, OVERRIDE_SUBREDDIT, REPORT_ZONES, RUN_TIME
 from moodtape.plans.views import Views
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each post in the feed. Lines that are no submission are set aside."""
     views = Views(spark, data_dir)
-    quarantine_feed_lines(views.feed_lines, scratch_folder(spark))
+    quarantine_feed_lines(views.feed_lines, output_folder(spark))
     return views.feed_posts
 
 

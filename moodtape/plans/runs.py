@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape import schemas
 from moodtape.jobs.backfill import run_backfill
+from moodtape.jobs.correction import correct_history
 from moodtape.jobs.run import POSTS_EXPORT, RunInputs, RunOptions, RunResult, run_pipeline, run_schedule
 from moodtape.operators.history import latest_history
 from moodtape.operators.scoring import persona_columns
-from moodtape.plans.settings import FORUM_SITE, RUN_TIME, SCHEDULED_RUN_TIMES
+from moodtape.plans.settings import CORRECTION_TIME, FORUM_SITE, RUN_TIME, SCHEDULED_RUN_TIMES
 from moodtape.plans.views import Views
+from moodtape.sources.csv_store import write_csv_snapshots
 from moodtape.sources.exports import read_export
 from moodtape.sources.snapshot_store import SnapshotStore
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder
 
 
 def _search_inputs(views: Views) -> RunInputs:
@@ -26,7 +28,7 @@ def _panel_inputs(views: Views) -> RunInputs:
 
 def _run(inputs: RunInputs, options: RunOptions) -> tuple[RunResult, SnapshotStore]:
     spark = inputs.catalog.sparkSession
-    folder = scratch_folder(spark)
+    folder = output_folder(spark)
     store = SnapshotStore(spark, f"{folder}/snapshots")
     return run_pipeline(inputs, options, f"{folder}/runs", store), store
 
@@ -58,18 +60,18 @@ def persona_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def persona_backtest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run that ranks the classifier and the personas by how well they predict the next price move."""
     options = RunOptions(RUN_TIME, use_personas=True, backtest=True)
-    return run_pipeline(_panel_inputs(Views(spark, data_dir)), options, scratch_folder(spark)).backtest
+    return run_pipeline(_panel_inputs(Views(spark, data_dir)), options, output_folder(spark)).backtest
 
 
 def signal_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run that lists each coin's divergence hours, bursts of mentions and clusters of posts."""
     options = RunOptions(RUN_TIME, signals=True)
-    return run_pipeline(_search_inputs(Views(spark, data_dir)), options, scratch_folder(spark)).signals
+    return run_pipeline(_search_inputs(Views(spark, data_dir)), options, output_folder(spark)).signals
 
 
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that three overlapping runs accumulate, with the number of runs that saved each hour."""
-    folder = scratch_folder(spark)
+    folder = output_folder(spark)
     store = SnapshotStore(spark, f"{folder}/snapshots")
     runs = [RunOptions(run_time, export_csv=False) for run_time in SCHEDULED_RUN_TIMES]
     run_schedule(_search_inputs(Views(spark, data_dir)), runs, f"{folder}/runs", store)
@@ -79,5 +81,15 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table of prices and sentiment, built from everything ever landed."""
-    views, output = Views(spark, data_dir), scratch_folder(spark)
+    views, output = Views(spark, data_dir), output_folder(spark)
     return run_backfill(views.coins, views.candle_responses, views.search_hits, views.classifier, output).hours
+
+
+def history_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that the default run left missing or stale in a CSV store, as saved there by a later correction."""
+    views, folder = Views(spark, data_dir), output_folder(spark)
+    run = run_pipeline(_search_inputs(views), RunOptions(RUN_TIME, export_csv=False), f"{folder}/runs")
+    write_csv_snapshots(run.hours, f"{folder}/store", RUN_TIME)
+    landed = views.coins, views.candle_responses, views.search_hits
+    saved = correct_history(*landed, views.classifier, f"{folder}/store", CORRECTION_TIME).rows
+    return saved.select("coin", "hour", "object_key", "reason", "close", *schemas.MEASURES.names)

@@ -9,7 +9,7 @@ from moodtape.jobs.scoring import score_and_store, score_load, score_table
 from moodtape.operators import hourly, scoring
 from moodtape.plans.settings import LOAD_BOUNDARIES
 from moodtape.plans.views import Views
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder
 
 _RESULT = ("sentiment", "confidence", "sentiment_score")
 
@@ -18,13 +18,13 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's text with the classifier's label, confidence and score. Failures are counted."""
     views = Views(spark, data_dir)
     posts = views.coin_posts.select("coin", "post_id", "title", "body")
-    scored = score_and_store(posts, f"{scratch_folder(spark)}/posts", classifier=views.classifier)
+    scored = score_and_store(posts, f"{output_folder(spark)}/posts", classifier=views.classifier)
     return scored.posts.select("coin", "post_id", "text", *_RESULT)
 
 
 def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table after three loads of hits, each of which classified only new or edited text."""
-    views, table = Views(spark, data_dir), score_table(spark, scratch_folder(spark))
+    views, table = Views(spark, data_dir), score_table(spark, output_folder(spark))
     for number, (start, end) in enumerate(pairwise([None, *LOAD_BOUNDARIES, None]), start=1):
         hits = views.search_hits
         if start:

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 FORUM_SITE = "https://forum.example"
 OVERRIDE_SUBREDDIT = "SideBetsLounge"
 REPORT_ZONES = ("America/New_York", "Asia/Kolkata")
+# Calls to the word-counting judge cost nothing to repeat, so its waves can be large.
+FREE_WAVE_SIZE = 100_000_000
 
 RUN_TIME = datetime(2025, 12, 7, tzinfo=UTC)
 SCHEDULED_RUN_TIMES = (datetime(2025, 12, 3, tzinfo=UTC), datetime(2025, 12, 5, tzinfo=UTC), RUN_TIME)
@@ -12,6 +14,7 @@ SCHEDULED_RUN_TIMES = (datetime(2025, 12, 3, tzinfo=UTC), datetime(2025, 12, 5,
 LOAD_BOUNDARIES = (datetime(2025, 11, 24, tzinfo=UTC), datetime(2025, 12, 5, tzinfo=UTC))
 
 HISTORY_EXPORT_TIME = datetime(2025, 10, 20, 2, 30, tzinfo=UTC)
+CORRECTION_TIME = datetime(2025, 12, 15, tzinfo=UTC)
 COMPACTION_CUTOFF = datetime(2025, 10, 18, tzinfo=UTC)
 
 # Each model learns from what came before its cut-off and is tested on the rest.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.plans.views import Views
-from moodtape.sources.workspace import scratch_folder
+from moodtape.sources.workspace import output_folder, scratch_folder
 from moodtape.streaming.alerts import LiveHistorySignals, LivePersonaPanel, LiveTimingClusters
 from moodtape.streaming.ingest import LiveBars, LivePosts
 from moodtape.streaming.runner import replay
@@ -16,28 +16,28 @@ def _stream_of(table: DataFrame, *arrive_together: str) -> DataFrame:
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's posts, kept current through edits as the raw feed arrives."""
-    views, live = Views(spark, data_dir), LivePosts(spark, scratch_folder(spark))
+    views, live = Views(spark, data_dir), LivePosts(spark, output_folder(spark))
     live.start(_stream_of(views.feed_lines, "line_id"), views.coins).awaitTermination()
     return live.read()
 
 
 def stream_candle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars, kept current as the exchange's answers arrive."""
-    views, live = Views(spark, data_dir), LiveBars(spark, scratch_folder(spark))
+    views, live = Views(spark, data_dir), LiveBars(spark, output_folder(spark))
     live.start(_stream_of(views.candle_responses, "response_id"), views.coins).awaitTermination()
     return live.read()
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's hourly sentiment, kept current as search hits arrive."""
-    views, live = Views(spark, data_dir), LiveHourlySentiment(spark, scratch_folder(spark))
+    views, live = Views(spark, data_dir), LiveHourlySentiment(spark, output_folder(spark))
     live.start(_stream_of(views.search_hits, "hit_id"), views.classifier).awaitTermination()
     return live.read()
 
 
 def stream_market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table of prices and sentiment, kept current as both candles and posts arrive."""
-    views, live = Views(spark, data_dir), LiveMarketSentiment(spark, scratch_folder(spark))
+    views, live = Views(spark, data_dir), LiveMarketSentiment(spark, output_folder(spark))
     responses, hits = _stream_of(views.candle_responses, "response_id"), _stream_of(views.search_hits, "hit_id")
     live.start(responses, hits, views.coins, views.classifier).awaitTermination()
     return live.read()
@@ -45,20 +45,20 @@ def stream_market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_coordinated_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as soon as three posts about one coin fall in the same ten minutes."""
-    live = LiveTimingClusters(spark, scratch_folder(spark))
+    live = LiveTimingClusters(spark, output_folder(spark))
     live.start(_stream_of(Views(spark, data_dir).search_hits, "hit_id")).awaitTermination()
     return live.read()
 
 
 def stream_history_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged hours, kept right as snapshots land and revise each other."""
-    live = LiveHistorySignals(spark, scratch_folder(spark))
+    live = LiveHistorySignals(spark, output_folder(spark))
     live.start(_stream_of(Views(spark, data_dir).snapshot_rows, "coin", "snapshot_ts")).awaitTermination()
     return live.read()
 
 
 def stream_persona_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's disagreement, published once the replies of the whole panel have trickled in."""
-    views, live = Views(spark, data_dir), LivePersonaPanel(spark, scratch_folder(spark))
+    views, live = Views(spark, data_dir), LivePersonaPanel(spark, output_folder(spark))
     live.start(_stream_of(views.persona_replies, "reply_id"), views.panel).awaitTermination()
     return live.read()

@@ -6,12 +6,14 @@ from itertools import chain
 import pytest
 
 from moodtape.cli import main
+from moodtape.learning.text_models import LearnedClassifier
+from moodtape.operators.scoring import score_sentiment
 from tests.comparing import assert_same_rows, stated
-from tests.rows import feed_line
+from tests.rows import column, feed_line
 
 
 def load_optimist():
-    return lambda text: ("positive", 1.0)
+    return lambda texts: [("positive", 1.0)] * len(texts)
 
 
 def connect_pessimist():
@@ -35,7 +37,7 @@ def test_both_stores_of_a_run_give_the_same_history_backtest(spark, tmp_path, ti
 
 def test_models_are_plugged_in_by_name(spark, tmp_path, tiny_data):
     models = ["--classifier", f"{__name__}:load_optimist", "--judge", f"{__name__}:connect_pessimist"]
-    run(tiny_data, tmp_path, "--use-personas", *models)
+    run(tiny_data, tmp_path, "--use-personas", "--batch-size", "16", *models)
     posts = spark.read.parquet(f"{tmp_path}/*/posts")
     assert_same_rows(posts.select("sentiment_score", "contrarian_score").distinct(), [(1, -1)])
 
@@ -56,7 +58,27 @@ def test_backfill_writes_its_tables(spark, tmp_path, tiny_data):
 
 def test_ready_made_query_is_saved(spark, tmp_path, tiny_data):
     main(["query", "search_plan", "--tables", tiny_data, "--output", str(tmp_path / "plan")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "plan")), stated(tiny_data, "search_plan"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "plan" / "result")), stated(tiny_data, "search_plan"))
+
+
+def test_query_keeps_its_files_below_the_output_where_they_can_be_audited_and_corrected(spark, tmp_path, tiny_data):
+    main(["query", "write_snapshots", "--tables", tiny_data, "--output", str(tmp_path / "query")])
+    store = tmp_path / "query" / "saved"
+    keys = column(spark.read.parquet(str(tmp_path / "query" / "result")), "object_key")
+    assert keys and all((store / key).is_file() for key in keys)
+    options = ["--csv-store", str(store), "--output", str(tmp_path)]
+    main(["correct", "--tables", tiny_data, "--coin", "velquorin", *options])
+    main(["audit", *options])
+    assert column(spark.read.parquet(str(tmp_path / "audit")), "state") == ["ok"] * (len(keys) + 1)
+
+
+def test_run_uses_the_classifier_that_a_query_saved(spark, tmp_path, tiny_data):
+    main(["query", "learn_sentiment_classifier", "--tables", tiny_data, "--output", str(tmp_path / "query")])
+    model = str(tmp_path / "query" / "saved" / "model")
+    run(tiny_data, tmp_path / "runs", "--saved-classifier", model)
+    posts = spark.read.parquet(f"{tmp_path}/runs/*/posts")
+    expected = score_sentiment(posts.select("post_id", "title", "body"), LearnedClassifier.load(model))
+    assert_same_rows(posts.select(*expected.columns), expected)
 
 
 def test_horizon_below_one_is_a_usage_error(capsys):

@@ -9,14 +9,17 @@ import pytest
 from moodtape import schemas
 from moodtape.jobs import history
 from moodtape.jobs.backfill import run_backfill
+from moodtape.jobs.correction import correct_history
 from moodtape.jobs.run import HOURS_EXPORT, POSTS_EXPORT, RunInputs, RunOptions, run_pipeline, run_schedule
 from moodtape.models.classifiers import LexiconClassifier
 from moodtape.models.judges import PythonJudge
 from moodtape.operators.backtest import predictiveness
 from moodtape.operators.hourly import hourly_personas
+from moodtape.sources.csv_store import write_csv_snapshots
 from moodtape.sources.exports import read_export
 from moodtape.sources.snapshot_store import SnapshotStore
 from tests.comparing import assert_same_rows
+from tests.counting import counting_classifier
 from tests.faults import Stopped, stop_before_commit
 from tests.rows import at, candle, coin, column, hit, response, series, table
 
@@ -108,6 +111,31 @@ def test_schedule_resumes_with_the_run_that_was_half_written(spark, tmp_path, in
     assert column(history.load_history(spark, store, ["vel"]), "close", "hour") == [100, 101, 108, 127, 164, 225]
 
 
+def test_overlapping_runs_classify_unchanged_text_once(spark, tmp_path, inputs, loads, calls):
+    runs = [RunOptions(at(hour), export_csv=False) for hour in (3, 6)]
+    counted = replace(inputs, classifier=counting_classifier(loads, calls))
+    _, last = run_schedule(counted, runs, str(tmp_path / "runs"), SnapshotStore(spark, str(tmp_path / "store")))
+    assert sorted(column(last.posts, "sentiment")) == ["dump"] + ["moon"] * 6
+    assert calls.value == 6
+
+
+def test_correction_saves_only_the_wrong_hours_of_the_requested_coins_and_only_once(spark, tmp_path, inputs):
+    def correct(hour):
+        landed = inputs.catalog, inputs.candle_responses, inputs.search_hits
+        return correct_history(*landed, inputs.classifier, store, at(hour), ["vel"])
+
+    store = str(tmp_path / "store")
+    early = run_pipeline(inputs, RunOptions(at(3), coins=["vel"], export_csv=False), str(tmp_path / "runs"))
+    write_csv_snapshots(early.hours, store, at(3))
+    with pytest.raises(ValueError, match="newest"):
+        correct(3)
+    saved = correct(24)
+    assert_same_rows(saved.keys, [("vel", "sentiment/vel/dt=2025-12-02/vel_20251202T120000Z.csv")])
+    expected = [(108.0, 1, "stale"), (127.0, 1, "missing"), (164.0, 2, "missing"), (225.0, 0, "missing")]
+    assert_same_rows(saved.rows.select("close", "mentions", "reason"), expected)
+    assert correct(24).keys.count() == 0
+
+
 def test_second_backfill_replaces_the_first(spark, tmp_path, inputs):
     def backfill(hits):
         return run_backfill(inputs.catalog, inputs.candle_responses, hits, inputs.classifier, str(tmp_path))

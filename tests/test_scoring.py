@@ -4,12 +4,15 @@ import os
 import re
 import time
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from moodtape import schemas
+from moodtape.defaults import JUDGE_INSTRUCTION
+from moodtape.jobs.panel import complete_panel
 from moodtape.jobs.scoring import score_and_store, score_load, score_table
 from moodtape.models.classifiers import LexiconClassifier, PythonClassifier
 from moodtape.models.judges import PythonJudge, Stance, WordCountJudge
@@ -17,7 +20,9 @@ from moodtape.operators.hourly import hourly_personas
 from moodtape.operators.scoring import score_personas, score_sentiment
 from moodtape.plans.views import Views
 from tests.comparing import assert_same_rows
-from tests.rows import at, column, hit, table
+from tests.counting import counting_classifier
+from tests.faults import Stopped, stop_before_commit
+from tests.rows import at, column, hit, reply, table
 
 RESULT = ("title", "sentiment", "confidence", "sentiment_score")
 
@@ -26,32 +31,6 @@ def titled(spark, *titles):
     return table(spark, schemas.SEARCH_HITS, [hit(number, f"p{number}", title) for number, title in enumerate(titles)])
 
 
-def counting_classifier(loads, calls, batch_size=None):
-    """Labels a text with its first word, and raises on the word "boom"."""
-
-    def classify(text):
-        calls.add(1)
-        if "boom" in text:
-            raise RuntimeError("cannot read this")
-        return text.split()[0], 0.9
-
-    def load():
-        loads.add(1)
-        return (lambda texts: [classify(text) for text in texts]) if batch_size else classify
-
-    return PythonClassifier(load, batch_size)
-
-
-@pytest.fixture
-def loads(spark):
-    return spark.sparkContext.accumulator(0)
-
-
-@pytest.fixture
-def calls(spark):
-    return spark.sparkContext.accumulator(0)
-
-
 def test_lexicon_counts_repeats_and_fails_without_words(spark):
     classifier = LexiconClassifier({"moon": 2, "dump": -3})
     scored = score_sentiment(titled(spark, "MOON moon dump", "dump2moon", "hello", "🚀 42"), classifier)
@@ -91,6 +70,14 @@ def test_model_loads_once_and_sees_each_text_once(spark, loads, calls):
     assert (loads.value, calls.value) == (1, 51)
 
 
+def test_many_tasks_load_the_model_once_per_worker(spark, loads, calls):
+    posts = titled(spark, *(f"positive {number}" for number in range(400)))
+    assert column(
+        score_sentiment(posts, replace(counting_classifier(loads, calls), tasks=32)), "sentiment_score"
+    ) == [1] * 400
+    assert len(set(loads.processes)) == loads.value < 32
+
+
 def test_model_that_cannot_load_stops_the_job(spark):
     def load():
         raise OSError("no weights")
@@ -137,7 +124,7 @@ def test_refusal_or_missing_stance_blanks_only_that_persona(spark):
 def test_errors_and_invalid_replies_of_a_python_judge_are_counted_per_persona(spark, tmp_path):
     def ask(prompt, text):
         answers = {"fine": ("negative", "why"), "loud": ("Negative", "why"), "mute": ("negative", None)}
-        return ("positive", "always") if prompt == "be a bull" else answers[text.strip()]
+        return ("positive", "always") if prompt == f"be a bull\n\n{JUDGE_INSTRUCTION}" else answers[text.strip()]
 
     judge = PythonJudge(lambda: ask, {"bull": "be a bull", "bear": "be a bear"})
     posts = titled(spark, "fine", "loud", "mute", "unexpected")
@@ -147,7 +134,7 @@ def test_errors_and_invalid_replies_of_a_python_judge_are_counted_per_persona(sp
     assert scored.failures == {"bull": 0, "bear": 3}
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_in_flight": 5, "calls_per_task": 2}])
+@pytest.mark.parametrize("limits", [{}, {"max_in_flight": 5, "calls_per_task": 2, "texts_per_task": 2}])
 def test_calls_in_flight_stay_within_the_limit_across_tasks(spark, tmp_path, limits):
     def ask(prompt, text):
         started = time.time()
@@ -162,6 +149,51 @@ def test_calls_in_flight_stay_within_the_limit_across_tasks(spark, tmp_path, lim
     assert 2 <= max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 5
 
 
+def test_restart_repeats_only_the_unfinished_wave(spark, tmp_path, calls):
+    def ask(prompt, text):
+        calls.add(1)
+        return "neutral", f"call {calls.value}"
+
+    judge = PythonJudge(lambda: ask, {"bull": "be a bull"}, texts_per_task=2, journal=str(tmp_path))
+    posts = titled(spark, *(f"post {number}" for number in range(40)))
+    with stop_before_commit(3), pytest.raises(Stopped):
+        score_personas(posts, judge, ["bull"])
+    before_restart = calls.value
+    reasons = column(score_personas(posts, judge, ["bull"]), "bull_reasoning")
+    reused = sum(int(reason.split()[1]) <= before_restart for reason in reasons)
+    assert len(reasons) == 40 and calls.value - before_restart == 40 - reused
+    assert 0 < before_restart - reused < reused
+
+
+def test_panel_is_completed_with_only_the_outstanding_requests_and_resumes(spark, tmp_path, calls):
+    def ask(prompt, text):
+        calls.add(1)
+        return {"fine": ("negative", prompt[:9]), "blank": ("negative", " "), "loud": ("NEGATIVE", "why")}[text.strip()]
+
+    log = [reply(1, "p0", "bull", "positive"), reply(2, "p0", "bear", None), reply(2, "p0", "bear", None)]
+    log += [reply(3, "p1", "bull", "neutral"), reply(4, "p2", "bear", None), reply(5, "gone", "bull", None)]
+    arguments = (
+        table(spark, schemas.PERSONA_REPLIES, log),
+        {"bull": "be a bull", "bear": "be a bear"},
+        titled(spark, "fine", "blank", "loud", "never put to the panel"),
+        PythonJudge(lambda: ask),
+        str(tmp_path),
+    )
+    complete_panel(*arguments, wave_size=2)
+    again = complete_panel(*arguments)
+    expected = [
+        ("p0", "bull", 1, "positive", 1, "reason 1", "kept"),
+        ("p0", "bear", 2, "negative", -1, "be a bear", "judged"),
+        ("p1", "bull", 1, "neutral", 0, "reason 3", "kept"),
+        ("p1", "bear", 1, None, None, None, "failed"),
+        ("p2", "bull", 1, None, None, None, "failed"),
+        ("p2", "bear", 2, None, None, None, "failed"),
+        ("gone", "bull", 1, None, None, None, "unsent"),
+    ]
+    assert_same_rows(again.verdicts, expected)
+    assert (calls.value, again.sent, again.failed) == (4, {"bear": 3, "bull": 1}, {"bear": 2, "bull": 1})
+
+
 def test_only_new_or_edited_text_is_classified_again(spark, tmp_path, loads, calls):
     def load(name, *hits):
         scores = score_table(spark, str(tmp_path))

@@ -52,7 +52,7 @@ class BoostedTrees:
         return self.leaves[trees, nodes - n_splits].sum(axis=1)
 
     def calibrated(self, rows: np.ndarray, labels: np.ndarray) -> Self:
-        """The same trees, rescaled by Platt's method so that their probabilities hold on rows they were not fitted to."""
+        """The same trees, rescaled by Platt's method so that their probabilities hold on these unseen rows."""
         targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
         design, line = np.stack([self.margins(rows), np.ones(len(rows))], axis=1), np.zeros(2)
         for _ in range(30):

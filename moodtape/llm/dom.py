@@ -11,8 +11,12 @@ TEXT, ROOT = "#text", "#root"
 
 # As in a browser, a comment, tag or quoted value that is never closed runs to the end of the page.
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""
+      <(/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+    | <!-- (?: -?> | .*?(?:--!?>|\Z) )
+    | <[!?/] [^>]*+ >?
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+|'[^']*+|\S*+)["']?)?""")
 _LOOSE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
@@ -27,8 +31,8 @@ _IGNORED = set("area base body col embed head html img link meta param source tr
 # Elements that stand within a line, yet whose text is no part of it.
 _WIDGETS = set("audio button canvas label object option select svg video".split())
 _BLOCKS = _HEADINGS | set(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup legend li main menu nav ol p pre section summary table td th tr ul"
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -52,10 +56,10 @@ HINT_WORDS = {
     Hint.COMMENTS: "comment comments commentlist discussion disqus feedback replies reply respond responses thread",
     Hint.ADVERT: "ad ads adsbygoogle adv advert advertisement advertising banner promo promoted sponsor sponsored",
     Hint.FURNITURE: (
-        "alert aside bar breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright crumbs dialog "
-        "disclaimer foot footer gdpr header legal links login masthead menu modal more nav navbar navigation newsletter "
-        "notice overlay pager pagination popular popup rail recommended related search share sharing side sidebar signup "
-        "social subscribe tags teaser toolbar topbar trending widget"
+        "alert aside bar breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright crumbs "
+        "dialog disclaimer foot footer gdpr header legal links login masthead menu modal more nav navbar navigation "
+        "newsletter notice overlay pager pagination popular popup rail recommended related search share sharing side "
+        "sidebar signup social subscribe tags teaser toolbar topbar trending widget"
     ),
     Hint.CONTENT: "article body content entry headline main post prose story text",
 }
@@ -115,9 +119,11 @@ def _hint_of_names(names: str) -> Hint:
 def _describe(attributes: str) -> tuple[Hint, str]:
     values = {name.lower(): value.lstrip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     style = values.get("style", "").replace(" ", "").lower()
-    if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style or "visibility:hidden" in style:
+    styled_away = "display:none" in style or "visibility:hidden" in style
+    if styled_away or "hidden" in values or values.get("aria-hidden") == "true":
         return Hint.HIDDEN, ""
-    return _hint_of_names(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))), values.get("class", "")
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    return _hint_of_names(names), values.get("class", "")
 
 
 class _Builder:

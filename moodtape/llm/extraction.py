@@ -32,8 +32,12 @@ def train_content_model(labelled: DataFrame, max_pages: int = 5000) -> TreeCrf:
             tables = []
             for nodes, blocks in zip(map(parse, as_strings(part["html"])), part["blocks"].to_pylist()):
                 tree = _tree(nodes)
-                tables.append(np.column_stack([_states(nodes, set(blocks or [])), tree.parents, tree.depths, tree.features]))
-            yield pa.record_batch({"draw": part["draw"], "nodes": pa.array([table.ravel() for table in tables], pa.list_(pa.int32()))})
+                tables.append(
+                    np.column_stack([_states(nodes, set(blocks or [])), tree.parents, tree.depths, tree.features])
+                )
+            yield pa.record_batch(
+                {"draw": part["draw"], "nodes": pa.array([table.ravel() for table in tables], pa.list_(pa.int32()))}
+            )
 
     pages = labelled.select(whole_text("html"), "blocks", F.xxhash64("html").alias("draw"))
     sample = pages.mapInArrow(describe, "draw long, nodes array<int>").orderBy("draw").limit(max_pages).toArrow()
@@ -59,14 +63,18 @@ def extract_main_text(pages: DataFrame, model: TreeCrf, min_probability: float =
         parsed = list(map(parse, as_strings(htmls)))
         beliefs, _ = model.marginals(Forest.join(list(map(_tree, parsed))))
         is_content = iter((beliefs[:, CONTENT] >= min_probability).tolist())
-        return pa.array([" ".join(node.text for node, kept in zip(nodes, is_content) if kept and node.text) for nodes in parsed])
+        return pa.array(
+            [" ".join(node.text for node, kept in zip(nodes, is_content) if kept and node.text) for nodes in parsed]
+        )
 
     extracted = pages.withColumn("text", per_text(extract, pa.string(), "html"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _tree(nodes: list[Node]) -> Forest:
-    return Forest(np.array([node.parent for node in nodes]), np.array([node.depth for node in nodes]), node_features(nodes))
+    return Forest(
+        np.array([node.parent for node in nodes]), np.array([node.depth for node in nodes]), node_features(nodes)
+    )
 
 
 def _states(nodes: list[Node], blocks: set[str]) -> list[int]:

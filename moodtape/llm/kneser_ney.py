@@ -106,7 +106,8 @@ class _Vocabulary:
     def unigrams(self) -> np.ndarray:
         predecessors = unpack(self.predecessors)
         seen = np.flatnonzero(predecessors)
-        return _Order(seen, predecessors[seen], self.discounts[0]).interpolate(np.arange(len(predecessors)), 1 / N_OUTCOMES)
+        order = _Order(seen, predecessors[seen], self.discounts[0])
+        return order.interpolate(np.arange(len(predecessors)), 1 / N_OUTCOMES)
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The key of every trigram of the texts in turn, and how many each text has."""
@@ -212,12 +213,14 @@ class KneserNeyModel:
             for keys, counts in map(_entries, in_slices(batches, "last")):
                 lowest, highest = shared.value.shard_ranges(keys)
                 ranges = {(lowest[start], highest[start]) for start in run_starts(lowest << 32 | highest)}
-                for shard in {shard for low, high in ranges for shard in range(low, high + 1) if shard % passes == turn}:
+                needing = {shard for low, high in ranges for shard in range(low, high + 1) if shard % passes == turn}
+                for shard in needing:
                     rows = np.flatnonzero((lowest <= shard) & (shard <= highest))
                     yield deal(np.full(len(rows), shard), **_words(keys[rows]), count=counts[rows])
 
-        requests = _map(texts, "text", ask, bundle_schema(*_WORDS, "row_key")).withColumn("sender", F.spark_partition_id())
-        requests = requests.join(lanes, "shard").withColumn("lane", F.col("sender") % F.col("lanes"))
+        requests = _map(texts, "text", ask, bundle_schema(*_WORDS, "row_key"))
+        requests = requests.withColumn("sender", F.spark_partition_id()).join(lanes, "shard")
+        requests = requests.withColumn("lane", F.col("sender") % F.col("lanes"))
         bigrams = self.bigrams.mapInArrow(spread, _COUNTS).withColumn("order", F.lit(2))
         counts = self.trigrams.filter(F.col("shard") % passes == turn).withColumn("order", F.lit(3)).union(bigrams)
         counts = counts.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
@@ -294,7 +297,8 @@ def _histogram(rows: DataFrame, sized_by: str, values_of: Callable[[pa.RecordBat
             np.add.at(totals, values_of(part), 1)
         yield pa.record_batch({"value": np.flatnonzero(totals), "times": totals[totals > 0]})
 
-    found = rows.mapInArrow(count, "value long, times long").groupBy("value").agg(F.sum("times").alias("times")).toArrow()
+    per_task = rows.mapInArrow(count, "value long, times long")
+    found = per_task.groupBy("value").agg(F.sum("times").alias("times")).toArrow()
     histogram = np.zeros(1 << _BITS, np.int64)
     histogram[found["value"].to_numpy()] = found["times"].to_numpy()
     return histogram

@@ -64,7 +64,7 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     non_zero = F.exists("embedding", lambda value: value != 0)
-    return rows.select(F.col("vec_id").cast("long"), "embedding").filter(F.col("vec_id").isNotNull() & finite & non_zero)
+    return rows.select(F.col("vec_id").cast("long"), "embedding").dropna().filter(finite & non_zero)
 
 
 def _in_blocks(rows: DataFrame, name: str, block_values: int) -> tuple[DataFrame, int]:

@@ -21,7 +21,9 @@ def example_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> Data
         for batch in batches:
             sites = [_Site(random.Random(f"{seed}/{number}")) for number in batch["id"].to_pylist()]
             pages = pa.array([site.page() for site in sites])
-            yield pa.record_batch({"html": pages, "blocks": pa.array([site.blocks for site in sites], pa.list_(pa.string()))})
+            yield pa.record_batch(
+                {"html": pages, "blocks": pa.array([site.blocks for site in sites], pa.list_(pa.string()))}
+            )
 
     return spark.range(count).mapInArrow(write, "html string, blocks array<string>")
 
@@ -63,7 +65,7 @@ class _Site:
         """A container that may show its purpose by its tag, by one of the class ``names``, by both or not at all."""
         tag = tag if self._maybe(self._tag_share) else "div"
         named = self._maybe(self._name_share) or (always_marked and tag in ("div", "section", "p"))
-        name = self._chance.choice(names.split()) if named else self._chance.choice(["", f"x{self._chance.randrange(99)}"])
+        name = self._chance.choice(names.split() if named else ["", f"x{self._chance.randrange(99)}"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
@@ -95,11 +97,14 @@ class _Site:
             lambda: f"<blockquote><p>{self._content(5, 60)}</p></blockquote>": 1,
             lambda: f"<pre>{self._content(2, 60)}</pre>": 1,
             lambda: f"<figure><img><figcaption>{self._content(3, 20)}</figcaption></figure>": 1,
-            lambda: f"<table>{self._several(lambda: f'<tr><td>{self._content(1, 4)}<td>{self._content(1, 14)}', 1, 5)}</table>": 1,
+            lambda: f"<table>{self._several(self._table_row, 1, 5)}</table>": 1,
             lambda: f"{self._content(3, 100)}<hr>": 1,
         }
         return self._chance.choices(list(forms), forms.values())[0]()
 
+    def _table_row(self) -> str:
+        return f"<tr><td>{self._content(1, 4)}<td>{self._content(1, 14)}"
+
     def _body(self) -> str:
         def passage() -> str:
             return self._passage() + (self._insert() if self._maybe(0.08) else "")
@@ -107,7 +112,9 @@ class _Site:
         def section() -> str:
             return self._box(f"<h2>{self._content(1, 8)}</h2>{self._several(passage, 1, 4)}", "section", "part text")
 
-        return self._several(section, 2, 4) if self._maybe(0.12) else self._several(passage, 1, self._chance.choice([2, 6, 14]))
+        if self._maybe(0.12):
+            return self._several(section, 2, 4)
+        return self._several(passage, 1, self._chance.choice([2, 6, 14]))
 
     def _insert(self) -> str:
         def hidden() -> str:
@@ -121,10 +128,13 @@ class _Site:
         body = self._chance.choices([self._body, lambda: self._content(30, 400), str], [92, 6, 2])[0]()
         body = self._box(body, "div", "entry-content article-body text") if self._maybe(0.3) else body
         if self._maybe(0.15):
-            body += self._box(self._text(1, 9) + self._several(self._link, 0, 4), "footer", "tags share post-footer", True)
+            body += self._box(
+                self._text(1, 9) + self._several(self._link, 0, 4), "footer", "tags share post-footer", True
+            )
         body += self._comments(True) if self._maybe(0.1) else ""
         outside, inside = (headline, body) if self._maybe(0.1) else ("", headline + body)
-        return outside + self._box(inside, self._chance.choice(["article"] * 4 + ["main"]), "post story content entry main")
+        tag = self._chance.choice(["article"] * 4 + ["main"])
+        return outside + self._box(inside, tag, "post story content entry main")
 
     def _links(self, most_words: int) -> str:
         item = self._chance.choice(["<li>{}</li>"] * 4 + ["{} | ", "<div>{}</div>"])
@@ -142,8 +152,9 @@ class _Site:
         return self._box(self._links(3), "nav", "menu nav navbar breadcrumbs main-menu")
 
     def _masthead(self) -> str:
-        name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._chance.choice([self._link(), self._text(1, 3)]))
-        inner = name + self._some({lambda: self._blurb(3, 16): 0.4, self._menu: 0.6, self._form: 0.2})
+        tag, name = self._chance.choice(["h1", "div"]), self._chance.choice([self._link(), self._text(1, 3)])
+        inner = f"<{tag}>{name}</{tag}>"
+        inner += self._some({lambda: self._blurb(3, 16): 0.4, self._menu: 0.6, self._form: 0.2})
         return self._box(inner, "header", "header site-header masthead topbar")
 
     def _notice(self, marked: bool = False) -> str:
@@ -155,7 +166,9 @@ class _Site:
         if self._maybe(0.15):
             return self._box(self._text(2, 40), "p", "ad sponsored notice", True)
         inner = self._link(12) if self._maybe(0.3) else self._blurb(2, 40)
-        return self._box(inner, self._chance.choice(["div", "div", "aside"]), "ad advert promo", marked or self._maybe(0.5))
+        return self._box(
+            inner, self._chance.choice(["div", "div", "aside"]), "ad advert promo", marked or self._maybe(0.5)
+        )
 
     def _related(self) -> str:
         return self._box(self._heading() + self._links(10), "aside", "related share more related-posts post-tags")
@@ -166,7 +179,11 @@ class _Site:
 
     def _sidebar(self, marked: bool = False) -> str:
         def widget() -> str:
-            forms = [lambda: self._links(8), lambda: self._blurb(8, 90), lambda: f"<h4>{self._link(9)}</h4>{self._blurb(8, 40)}"]
+            forms = [
+                lambda: self._links(8),
+                lambda: self._blurb(8, 90),
+                lambda: f"<h4>{self._link(9)}</h4>{self._blurb(8, 40)}",
+            ]
             inner = self._heading() + self._chance.choice(forms)()
             return self._box(inner, "div", "widget box") if self._maybe(0.5) else inner
 

@@ -12,12 +12,15 @@ from moodtape.llm.texts import to_offsets
 _TAG_GROUPS = [
     "div center", TEXT, ROOT, "p", "h1", "h2 h3 h4 h5 h6 hgroup", "ul ol dl", "li dt dd", "section", "article", "main",
     "nav menu", "aside dialog", "header", "footer address", "form fieldset", "table tr", "td th caption",
-    "blockquote pre figure figcaption details summary", "audio button canvas input label legend object option select svg video",
+    "blockquote pre figure figcaption details summary",
+    "audio button canvas input label legend object option select svg video",
 ]
 _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _SET_ASIDE = {"aside", "dialog", "footer", "nav"}
 _PARAGRAPHS = {"blockquote", "p", "pre"}
-_NOTICE = re.compile(r"©|[Cc]ookies|[Cc]opyright|rights reserved|[Pp]rivacy [Pp]olicy|Sponsored|Advertisement|Subscribe")
+_NOTICE = re.compile(
+    r"©|[Cc]ookies|[Cc]opyright|rights reserved|[Pp]rivacy [Pp]olicy|Sponsored|Advertisement|Subscribe"
+)
 _NOTICE_CHARS = 400
 
 _LENGTHS = (1, 12, 30, 80, 200, 600)

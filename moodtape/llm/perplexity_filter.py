@@ -36,7 +36,7 @@ def classify_by_perplexity(
 
     worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     rows = docs.select("doc_id", "lang", row_key(), trains.alias("trains"), worded.alias("worded"))
-    rows = rows.join(known, "doc_id", "left").withColumn("good", F.when(~(F.col("good") & F.col("trains")), F.col("good")))
+    rows = rows.join(known, "doc_id", "left").withColumn("good", F.expr("if(good AND trains, NULL, good)"))
     judged = apply_quantiles(materialize(rows.join(materialize(perplexities), "row_key")), default_quantile)
     kept = (F.col("kept") & F.col("worded")).alias("kept")
     return judged.select("doc_id", "lang", "perplexity", "keep_quantile", "max_perplexity", kept, "row_key")
@@ -62,18 +62,21 @@ def apply_quantiles(scored: DataFrame, default_quantile: float) -> DataFrame:
     def total(name: str) -> Column:
         return F.sum(name).over(language)
 
+    errors = total("good") - so_far("good") + so_far("bad")
     cuts = counts.select(
         "lang",
         step,
         F.coalesce(F.lead(step).over(language.orderBy(step)) - 1, step).alias("same_until"),
         (so_far("all") / total("all")).alias("quantile"),
-        F.when((total("good") > 0) & (total("bad") > 0), total("good") - so_far("good") + so_far("bad")).alias("errors"),
+        F.when((total("good") > 0) & (total("bad") > 0), errors).alias("errors"),
     )
     cuts = cuts.withColumn("best", F.col("errors") == F.min("errors").over(language))
     lowest, highest = F.min(F.when(F.col("best"), step)), F.max(F.when(F.col("best"), F.col("same_until")))
     by_default = F.min(F.when(F.col("quantile") >= default_quantile, step)).over(language)
-    cuts = cuts.withColumn("_cut", F.coalesce(F.floor((lowest.over(language) + highest.over(language)) / 2), by_default))
+    by_labels = F.floor((lowest.over(language) + highest.over(language)) / 2)
+    cuts = cuts.withColumn("_cut", F.coalesce(by_labels, by_default))
     limits = cuts.filter(step <= F.col("_cut")).groupBy(F.col("lang").alias("_lang"), "_cut")
     limits = broadcast_if_small(materialize(limits.agg(F.max("quantile").alias("keep_quantile"))))
     verdict = {"max_perplexity": F.exp(F.col("_cut") / _STEPS_PER_NAT), "kept": step <= F.col("_cut")}
-    return stepped.join(limits, F.col("lang").eqNullSafe(F.col("_lang"))).withColumns(verdict).drop("_step", "_lang", "_cut")
+    limited = stepped.join(limits, F.col("lang").eqNullSafe(F.col("_lang")))
+    return limited.withColumns(verdict).drop("_step", "_lang", "_cut")

@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.llm.boosting import BoostedTrees, sigmoid
-from moodtape.llm.pii_candidates import ANY_SIGN, KINDS, PROPOSED_KINDS, Span, certain_spans, proposed_spans, span_features
+from moodtape.llm.pii_candidates import (
+    ANY_SIGN,
+    KINDS,
+    PROPOSED_KINDS,
+    SPANS,
+    Span,
+    certain_spans,
+    proposed_spans,
+    span_features,
+)
 from moodtape.llm.texts import as_strings, per_text, whole_text
 
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _CANDIDATES_AT_ONCE = 8192
 
 
@@ -39,9 +47,11 @@ class SpanModel:
         from 0.5 up that is ``min_precision`` precise; a kind that no threshold makes so precise is never chosen.
         """
         schema = "draw long, kind string, start long, end long, label boolean, features array<double>"
-        described = labelled.select(whole_text(), "spans", F.xxhash64("text").alias("draw")).mapInArrow(_describe, schema)
+        texts = labelled.select(whole_text(), "spans", F.xxhash64("text").alias("draw"))
+        described = texts.mapInArrow(_describe, schema)
         sample = described.orderBy("draw", "start", "end", "kind").limit(max_candidates).toArrow()
-        labels, kinds, held_out = sample["label"].to_numpy(), sample["kind"].to_numpy(), sample["draw"].to_numpy() % 4 == 0
+        labels, kinds, draws = (sample[name].to_numpy() for name in ("label", "kind", "draw"))
+        held_out = draws % 4 == 0
         if held_out.all() or not held_out.any():
             raise ValueError("The labelled texts have too few candidate spans to train on.")
         rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
@@ -49,7 +59,10 @@ class SpanModel:
         chances, labels, kinds = sigmoid(trees.margins(rows[held_out])), labels[held_out], kinds[held_out]
         return cls(
             trees,
-            {kind: precise_threshold(chances[kinds == kind], labels[kinds == kind], min_precision) for kind in PROPOSED_KINDS},
+            {
+                kind: precise_threshold(chances[kinds == kind], labels[kinds == kind], min_precision)
+                for kind in PROPOSED_KINDS
+            },
         )
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
@@ -72,7 +85,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A null or empty text has no spans. Rows with a null or repeated id each get their own. Other columns are ignored,
     and no rows give no rows.
     """
-    return docs.select("doc_id", per_text(lambda texts: pa.array(model.find(texts), _SPANS), _SPANS).alias("spans"))
+    return docs.select("doc_id", per_text(lambda texts: pa.array(model.find(texts), SPANS), SPANS).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -88,7 +101,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     redacted = per_text(redact, pa.string())
     changes = {"text": redacted, "n_chars": F.length(redacted)}
-    return docs.withColumns({name: F.coalesce(value, F.col(name)) for name, value in changes.items() if name in docs.columns})
+    return docs.withColumns(
+        {name: F.coalesce(value, F.col(name)) for name, value in changes.items() if name in docs.columns}
+    )
 
 
 def precise_threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 import regex
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
@@ -27,6 +28,9 @@ class Span(NamedTuple):
     end: int
 
 
+SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+
 def digits_of(text: str) -> str:
     return "".join(filter("0123456789".__contains__, text))
 
@@ -76,10 +80,14 @@ def certain_spans(text: str) -> list[Span]:
 
 
 _AT, _DOT = r"(?:@| @ | at | ?[\[({]at[\])}] ?)", r"(?:\.| dot | ?[\[({]dot[\])}] ?)"
+_SECRET_NAME = r"""(?i)(?:pass(?:wor[dt]|wd)?|pwd|secret|token|key|bearer)["']? ?[=:] ?["'<]?"""
 _GENERATORS = [
-    ("mailbox", regex.compile(rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}})")),
+    (
+        "mailbox",
+        regex.compile(rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}})"),
+    ),
     ("host", regex.compile(r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}+:){2,7}[0-9a-f]{1,4})(?!\w)")),
-    ("secret", regex.compile(r"""(?i)(?:pass(?:wor[dt]|wd)?|pwd|secret|token|key|bearer)["']? ?[=:] ?["'<]?([^\s"'<>,;=:]{6,}(?<![.!?])=*)""")),
+    ("secret", regex.compile(_SECRET_NAME + r"""([^\s"'<>,;=:]{6,}(?<![.!?])=*)""")),
     ("secret", regex.compile(rf"(?<![\w-])(?={_KEY_PREFIX}|[A-Za-z_-]*+[0-9])([A-Za-z0-9_-]{{16,}}+)")),
 ]
 _IBAN = regex.compile(r"\b[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{1,4}){3,8}")
@@ -114,7 +122,7 @@ CUES = {
     "ssn": "security social ssn taxpayer",
     "iban": "account bank compte cuenta iban konto transfer",
     "secret": "bearer key pass passwd password passwort pwd secret token",
-    "harmless": "build checksum commit ean invoice isbn item order population price ref serial sha sku total tracking version",
+    "harmless": "build checksum commit ean invoice isbn item order price ref serial sha sku total tracking version",
 }
 _CUE_KINDS = {word: kind for kind, words in CUES.items() for word in words.split()}
 _CONTEXT = 32
@@ -127,7 +135,9 @@ _CHECKS = {
     "iban": lambda text: iban_remainder(text) == 1,
     "secret": regex.compile(_KEY_PREFIX).match,
 }
-_DATE = regex.compile(r"\b(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})\b")
+_DATE = regex.compile(
+    r"\b(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})\b"
+)
 _PARTS, _LETTERS = regex.compile(r"[^\W_]+"), regex.compile(r"e-mail|ipv6|[^\W\d_]+|\d+")
 
 

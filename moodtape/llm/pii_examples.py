@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodtape.llm.pii_candidates import CUES, Span, digits_of, iban_remainder, passes_luhn
+from moodtape.llm.pii_candidates import CUES, SPANS, Span, digits_of, iban_remainder, passes_luhn
 from moodtape.llm.text_statistics import STOP_WORDS
 
 # In a form, # is a digit, N a digit from 2 to 8, B a byte, H a hexadecimal digit, U a capital or digit, X a letter
@@ -20,11 +20,18 @@ from moodtape.llm.text_statistics import STOP_WORDS
 _TELLING = {
     "mailbox": ["W.W@W.com", "W##@W.W.org", "Wé.W@Wü.de", "W [at] W [dot] com", "W(at)W.net", "W at W dot org",
                 "W.W {at} W {dot} fr", "W @ W.com", "W## at W dot co dot uk"],
-    "host": ["B.B.B.B", "B.B.B.B", "2HHH:HHH:HHHH:HHHH:HHHH:HHHH:HHH:HHHH", "2HHH:HHHH::HHH:HHHH", "fe80::HHHH:HHHH:HH"],
+    "host": [
+        "B.B.B.B",
+        "B.B.B.B",
+        "2HHH:HHH:HHHH:HHHH:HHHH:HHHH:HHH:HHHH",
+        "2HHH:HHHH::HHH:HHHH",
+        "fe80::HHHH:HHHH:HH",
+    ],
     "account": ["4###############", "4###############", "5### #### #### ####", "4###-####-####-####",
                 "4###.####.####.####", "37## ###### #####"],
     "telephone": ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####", "+1 (###) N##-####",
-                  "+N# ## #### ####", "0N# #### ####", "0N#/#######", "0N ## ## ## ##", "+N##########", "1-N##-N##-####"],
+                  "+N# ## #### ####", "0N# #### ####", "0N#/#######", "0N ## ## ## ##", "+N##########",
+                  "1-N##-N##-####"],
     "ssn": ["N##-N#-N###"],
     "iban": ["DE00 #### #### #### #### ##", "FR00#######################", "ES00 #### #### #### #### ####"],
     "secret": ["AKIA" + "U" * 16, "ghp_" + "X" * 36, "sk-" + "X" * 32],
@@ -54,9 +61,7 @@ _SYMBOLS = {
     "M": [f"{month:02d}" for month in range(1, 13)],
 }
 _FILLERS = " ".join(STOP_WORDS.values()).split()
-_EXAMPLE = pa.schema(
-    [("text", pa.string()), ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))]
-)
+_EXAMPLE = pa.schema([("text", pa.string()), ("spans", SPANS)])
 
 
 def example_sentences(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
@@ -86,7 +91,8 @@ def _sentence(chance: random.Random) -> dict:
 
 def _item(chance: random.Random) -> tuple[str, str, str]:
     """A kind, the words that lead up to a value of it, and the value."""
-    forms, cue_share = chance.choices([(_TELLING, 0.3), (_AFTER_CUE, 1.0), ({"harmless": _LOOK_ALIKES}, 0.3)], [5, 2, 5])[0]
+    families = [(_TELLING, 0.3), (_AFTER_CUE, 1.0), ({"harmless": _LOOK_ALIKES}, 0.3)]
+    forms, cue_share = chance.choices(families, [5, 2, 5])[0]
     kind, form = chance.choice([(kind, form) for kind, listed in forms.items() for form in listed])
     value = _fill(form, chance)
     while forms is _TELLING and kind == "account" and not passes_luhn(digits_of(value)):

@@ -42,7 +42,9 @@ RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.02), (0, 0.1)),
     Rule("plain_words", "try_divide(n_plain, n_words)", (0.85, 1), (0.7, 1)),
     Rule("capitals", "try_divide(n_upper, n_words)", (0, 0.1), (0, 0.4)),
-    Rule("stop_words", f"if(lang IN {tuple(STOP_WORDS)}, try_divide(n_stop, n_words), NULL)", (0.15, 0.6), (0.08, 0.75)),
+    Rule(
+        "stop_words", f"if(lang IN {tuple(STOP_WORDS)}, try_divide(n_stop, n_words), NULL)", (0.15, 0.6), (0.08, 0.75)
+    ),
     Rule("word_length", "try_divide(word_chars, n_words)", (3.5, 7.5), (3, 10)),
     Rule("sentence_length", "n_words / (n_sentences + 1)", (4, 40), (2, 80)),
     Rule("variety", "try_divide(ln(n_distinct), ln(n_words))", (0.8, 1), (0.7, 1)),
@@ -106,7 +108,7 @@ def vote_on_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabil
     Any other is kept if its probability reaches ``min_probability``, however many rules object.
 
     A null text has no words. Where ``lang`` is null or unknown, the stop-word rule abstains. Rows with a null or
-    repeated id each get their own result and each count in the fit. Other columns are ignored, and no rows give no rows.
+    repeated id each get a result and count in the fit. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give 1 to {MAX_RULES} rules, which bounds the number of vote patterns to fetch.")

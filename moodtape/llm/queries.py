@@ -65,7 +65,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     found = find_personal_data(read_table(spark, data_dir, "documents"), SpanModel.train(example_sentences(spark)))
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS]

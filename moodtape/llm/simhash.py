@@ -76,7 +76,8 @@ def fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
         counts.append(len(words) - width + 1 if words else 0)
         return map(b" ".join, zip(*(words[step:] for step in range(width))))
 
-    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(map(shingles, as_bytes(texts))), repeat(_SEED)), "<u8")
+    all_shingles = chain.from_iterable(map(shingles, as_bytes(texts)))
+    hashes = np.fromiter(map(xxh64_intdigest, all_shingles, repeat(_SEED)), "<u8")
     sizes = np.array(counts, np.int64)
     worded = np.flatnonzero(sizes)
     starts, result = to_offsets(sizes)[worded], np.zeros(len(texts), np.uint64)

@@ -4,11 +4,12 @@ WITH split AS MATERIALIZED (
     FROM documents
 ),
 words AS MATERIALIZED (
-    SELECT row_id, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+    SELECT row_id, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split
 ),
 windows AS (
-    SELECT row_id, doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS phrase
+    SELECT row_id, doc_id, place, string_agg(word, ' ')
+        OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS phrase
     FROM words
     QUALIFY place + 12 <= n_words
 ),

@@ -40,7 +40,9 @@ def text_statistics(texts: pa.Array) -> pa.Array:
         "n_stop": pc.is_in(pc.utf8_lower(pc.ascii_rtrim(spellings, ".,")), pa.array(_ANY_STOP_WORD, spellings.type)),
         "n_sentences": pc.match_substring_regex(spellings, _SENTENCE_END),
     }
-    found = {name: words.totals(values.to_numpy(zero_copy_only=False)[words.ids]) for name, values in per_spelling.items()}
+    found = {
+        name: words.totals(values.to_numpy(zero_copy_only=False)[words.ids]) for name, values in per_spelling.items()
+    }
     tagged = (words.owners << 32) | words.ids
     found["n_words"] = words.counts
     found["n_echoes"] = words.totals(np.diff(tagged, prepend=-1) == 0)
@@ -66,7 +68,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     worded = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
     owners = split.value_parent_indices().to_numpy()[worded].astype(np.int64)
     n_lines = np.bincount(owners, minlength=len(texts))
-    return n_lines, n_lines - _variety((owners << 32) | lines.dictionary_encode().indices.to_numpy()[worded], len(texts))[0]
+    n_distinct, _ = _variety((owners << 32) | lines.dictionary_encode().indices.to_numpy()[worded], len(texts))
+    return n_lines, n_lines - n_distinct
 
 
 def _in_repeated_windows(words: Words, tagged: np.ndarray) -> np.ndarray:

@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    [
+        ("doc_id", pa.int64()),
+        ("text", pa.string()),
+        ("lang", pa.string()),
+        ("source", pa.string()),
+        ("n_chars", pa.int64()),
+    ]
 )
 # Names that the operators use for their own results and working columns.
-CLASHING = "shard row row_key copies times size fingerprint kept spans start score rank weight n_words _salt _range a.b".split()
+CLASHING = (
+    "shard row row_key copies times size fingerprint kept spans start score rank weight n_words _salt _range a.b"
+).split()
 
-_VOCABULARY = ["the", "of", "and", "to", "in", "that"] + [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("nt", "rel", "st", "m")]
+_VOCABULARY = ["the", "of", "and", "to", "in", "that"] + [
+    a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("nt", "rel", "st", "m")
+]
 
 
 def prose(seed: int, n_words: int) -> str:

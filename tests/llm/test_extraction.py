@@ -26,14 +26,18 @@ LAYOUTS = [
     f"<header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>{ARTICLE}</article>"
     f"<section id=comments>{''.join(f'<article><p>{text}</article>' for text in OTHER)}</section></main>"
     f"<aside><p>{OTHER[0]}</aside><footer><p>{OTHER[1]}</footer>",
-    f"<div id=cookieBanner>We use cookies. <button>OK</button></div><div class='layout has-sidebar'><div class=post>{ARTICLE}"
+    "<div id=cookieBanner>We use cookies. <button>OK</button></div>"
+    f"<div class='layout has-sidebar'><div class=post>{ARTICLE}"
     f"<div class=ad-slot>{OTHER[0]}</div><div class=share><a href=#>Share</a></div></div>"
     f"<div class=sidebar><p>{OTHER[1]}</div></div><div id=footer>{OTHER[2]}</div>",
     f"<div><ul>{MENU}</ul></div><div><div>{ARTICLE}</div><div><h3>Popular</h3><ul>{MENU}</ul></div></div>"
-    f"<div>{''.join(f'<div><div><a href=/u>reader</a></div><p>{text}</p></div>' for text in OTHER)}</div><div>&copy; Site</div>",
+    f"<div>{''.join(f'<div><div><a href=/u>reader</a></div><p>{text}</p></div>' for text in OTHER)}</div>"
+    "<div>&copy; Site</div>",
     f"<form><table><tr><td><ul>{MENU}</ul><td>{ARTICLE}</table></form>",
-    f"<article>{ARTICLE}<form><p>Get our letter.</p><input><button>Go</button></form><p style='display: none'>{OTHER[0]}</p>"
-    f"<aside>{OTHER[1]}</aside><div class=comments><p>{OTHER[2]}<p>{OTHER[3]}</div><footer>Filed under news</footer></article>",
+    f"<article>{ARTICLE}<form><p>Get our letter.</p><input><button>Go</button></form>"
+    f"<p style='display: none'>{OTHER[0]}</p>"
+    f"<aside>{OTHER[1]}</aside><div class=comments><p>{OTHER[2]}<p>{OTHER[3]}</div>"
+    "<footer>Filed under news</footer></article>",
     ARTICLE,
 ]
 
@@ -46,7 +50,10 @@ def model(spark):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<P title='a>b'>One <b>wo</b>rd\n\t and<br>more <p>1 < 2 &amp;&#x20;&eacute;&lt;p&gt;", ["One word and more", "1 < 2 & é<p>"]),
+        (
+            "<P title='a>b'>One <b>wo</b>rd\n\t and<br>more <p>1 < 2 &amp;&#x20;&eacute;&lt;p&gt;",
+            ["One word and more", "1 < 2 & é<p>"],
+        ),
         ("<title>x</title><script>a='</p><p>b'</script ><!-- <p>c --><style>p{}</style>d<!-->e", ["de"]),
         ("<div>a<ul><li>b<li>c</ul>d</div></div></p>e<hr>f<p>&nbsp;", ["a", "b", "c", "d", "e", "f"]),
         ("<![odd[ x]]>a<iframe src=x>b<script>never closed", ["ab"]),

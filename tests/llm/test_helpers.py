@@ -19,7 +19,9 @@ from tests.llm.corpus import documents, words
 def test_words_are_split_at_ascii_white_space_only(texts):
     split = Words.of(pa.array(["sliced off", *texts], pa.string())[1:])
     assert split.counts.tolist() == [len(words(text)) for text in texts]
-    assert split.joined(np.arange(len(split.ids)), split.counts).to_pylist() == [" ".join(words(text)) for text in texts]
+    assert split.joined(np.arange(len(split.ids)), split.counts).to_pylist() == [
+        " ".join(words(text)) for text in texts
+    ]
 
 
 def test_slices_cover_all_rows_and_keep_long_texts_whole():
@@ -50,7 +52,9 @@ def test_prefix_sums_run_across_ranges_of_a_hot_null_group(spark):
 def test_identical_rows_together_give_exactly_their_planned_copies(spark):
     docs = documents(spark, [(1, "same")] * 3000 + [(1, "other"), (None, None)], clashing=True)
     serial = F.expr("row_number() OVER (PARTITION BY text ORDER BY doc_id)")
-    plan = docs.select(row_key(), F.when(F.col("text") == "other", 0).when(serial <= 2500, 2).otherwise(1).alias("copies"))
+    plan = docs.select(
+        row_key(), F.when(F.col("text") == "other", 0).when(serial <= 2500, 2).otherwise(1).alias("copies")
+    )
     emitted = emit_copies(docs, row_key(), plan)
     assert emitted.columns == docs.columns
     assert_same_rows(emitted.groupBy("text").count(), [("same", 5500), (None, 2)])

@@ -14,7 +14,9 @@ VECTORS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32()
 
 def brute_force(asking, rows):
     for query_id, query in asking:
-        alike = [(vec_id, np.array(vector)) for vec_id, vector in rows if vec_id != query_id and len(vector) == len(query)]
+        alike = [
+            (vec_id, np.array(vector)) for vec_id, vector in rows if vec_id != query_id and len(vector) == len(query)
+        ]
         ranked = sorted((float(np.sqrt(np.square(vector - query).sum())), vec_id) for vec_id, vector in alike)
         yield from ((query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(ranked[:10], 1))
 

@@ -10,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodtape.llm import queries
-from moodtape.llm.packing import TIERS, Piece, attention_cost, balance_steps, pack_documents, pack_tiers, sequence_pieces
+from moodtape.llm.packing import (
+    TIERS,
+    Piece,
+    attention_cost,
+    balance_steps,
+    pack_documents,
+    pack_tiers,
+    sequence_pieces,
+)
 from moodtape.llm.tokenizing import share_tokenizer
 from tests.comparing import assert_same_rows, records
 from tests.llm.corpus import documents, odd_rows, prose, token_ids
@@ -19,8 +27,12 @@ from tests.llm.corpus import documents, odd_rows, prose, token_ids
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 90), max_size=40), st.sets(st.integers(1, 32), min_size=1, max_size=4))
 def test_every_token_is_packed_once_and_only_the_very_last_sequence_has_room(lengths, tiers):
-    packed = [(tier, sequence) for tier, sequences in pack_tiers(lengths, list(tiers)).items() for sequence in sequences]
-    tokens = [(doc, start + step) for _, sequence in packed for length, doc, start in sequence for step in range(length)]
+    packed = [
+        (tier, sequence) for tier, sequences in pack_tiers(lengths, list(tiers)).items() for sequence in sequences
+    ]
+    tokens = [
+        (doc, start + step) for _, sequence in packed for length, doc, start in sequence for step in range(length)
+    ]
     assert sorted(tokens) == [(doc, place) for doc, length in enumerate(lengths) for place in range(length)]
     room = [(tier, tier - sum(piece.length for piece in sequence)) for tier, sequence in packed]
     assert all(gap == 0 for _, gap in room[:-1])

@@ -29,7 +29,9 @@ def test_only_whole_windows_of_earlier_documents_go(spark):
     assert_same_rows(remove_repeated_passages(documents(spark, rows), width=3), expected)
 
 
-@pytest.mark.parametrize(("width", "alphabet", "shard_bytes"), [(2, 26, 400), (5, 4, 900), (13, 2, 700), (13, 2, 10**6)])
+@pytest.mark.parametrize(
+    ("width", "alphabet", "shard_bytes"), [(2, 26, 400), (5, 4, 900), (13, 2, 700), (13, 2, 10**6)]
+)
 def test_tangled_repeats_match_brute_force_however_sharded(spark, width, alphabet, shard_bytes):
     chance = random.Random(width)
     texts = [" ".join(chr(97 + chance.randrange(alphabet)) for _ in range(chance.randrange(70))) for _ in range(200)]

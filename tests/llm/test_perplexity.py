@@ -103,5 +103,7 @@ def test_verdicts_agree_with_labels_that_were_withheld(spark, large_data, tmp_pa
     docs, known = (queries.read_table(spark, large_data, name) for name in ("documents", "labels"))
     withheld = F.xxhash64("doc_id") % 2 == 0
     judged = classify_by_perplexity(docs, known.filter(~withheld), str(tmp_path / "model"))
-    shares = dict(judged.join(known.filter(withheld), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    shares = dict(
+        judged.join(known.filter(withheld), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    )
     assert shares[1] > 0.97 and shares[0] < 0.25

@@ -48,7 +48,11 @@ def model(spark):
 
 
 @settings(database=None, deadline=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"a_@.+- (é🙂0", "a@b.c", ".1", "1.", "256", "0255", "0000", "4242", "+4"]), max_size=25).map("".join))
+@given(
+    st.lists(
+        st.sampled_from([*"a_@.+- (é🙂0", "a@b.c", ".1", "1.", "256", "0255", "0000", "4242", "+4"]), max_size=25
+    ).map("".join)
+)
 def test_strict_formats_match_their_plain_patterns(text):
     assert sorted(certain_spans(text)) == sorted(plain_spans(text))
 
@@ -58,7 +62,9 @@ def test_trees_learn_an_interaction_and_their_probabilities_hold():
     rows = chance.random((12_000, 4))
     truth = np.where((rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6), 0.9, 0.2)
     labels = chance.random(len(rows)) < truth
-    trees = BoostedTrees.fit(rows[:6000], labels[:6000], n_trees=20, depth=3).calibrated(rows[6000:9000], labels[6000:9000])
+    trees = BoostedTrees.fit(rows[:6000], labels[:6000], n_trees=20, depth=3).calibrated(
+        rows[6000:9000], labels[6000:9000]
+    )
     assert np.abs(sigmoid(trees.margins(rows[9000:])) - truth[9000:]).mean() < 0.06
 
 
@@ -117,6 +123,8 @@ def test_query_keeps_every_strict_span_and_leaves_plain_prose_alone(spark, small
         strict = plain_spans(texts[row["doc_id"]])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in strict]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in CERTAIN_KINDS] == [[span[0] for span in strict].count(kind) for kind in CERTAIN_KINDS]
+        assert [row[f"n_{kind}"] for kind in CERTAIN_KINDS] == [
+            [span[0] for span in strict].count(kind) for kind in CERTAIN_KINDS
+        ]
         assert set(listed) <= set(row["spans"].split(","))
         assert not row["spans"] or re.search("[0-9]{2}|@", texts[row["doc_id"]])

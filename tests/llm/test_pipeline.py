@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, labels, odd_rows, prose, token_ids
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("tables")
-    labels(spark, [*((number, 1) for number in range(80)), (200, 0), (201, 0)]).write.parquet(str(path / "labels.parquet"))
+    labels(
+        spark, [*((number, 1) for number in range(80)), (200, 0), (201, 0)]
+    ).write.parquet(str(path / "labels.parquet"))
     return str(path)
 
 
@@ -32,12 +34,16 @@ def test_every_stages_decisions_take_effect_on_odd_rows(spark, folder):
     docs = documents(spark, rows, clashing=True)
     *kept, packed = stage_results(spark, docs, folder)
     assert all(result.dtypes == docs.dtypes for result in kept)
-    filtered, deduplicated, redacted, mixed = (Counter((row["doc_id"], row["text"]) for row in records(result)) for result in kept)
+    filtered, deduplicated, redacted, mixed = (
+        Counter((row["doc_id"], row["text"]) for row in records(result)) for result in kept
+    )
 
     assert {doc_id for doc_id, _ in filtered} >= {*range(100), 300, 301, 905, 907, 908, None}
     assert {doc_id for doc_id, _ in filtered}.isdisjoint({200, 201, 202, 203, 900, 901, 902})
     assert filtered - deduplicated == Counter([(300, prose(90, 150)), (907, prose(907, 60)), (None, prose(907, 60))])
-    assert redacted - deduplicated == Counter([(301, f"{prose(301, 150)} [EMAIL]")]) and redacted.total() == deduplicated.total()
+    assert redacted - deduplicated == Counter(
+        [(301, f"{prose(301, 150)} [EMAIL]")]
+    ) and redacted.total() == deduplicated.total()
     assert set(mixed) < set(redacted) and 1 < max(mixed.values()) <= 3
     lengths = (copies * len(token_ids(queries.PACKING_TOKENIZER, text)) for (_, text), copies in mixed.items())
     assert sum(piece["length"] for piece in records(packed)) == sum(lengths)

@@ -28,7 +28,12 @@ def brute_force(text):
 
 
 @settings(database=None, deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "b# é🙂 ", "\n", "\r\n", " \n", " "]), max_size=30).map("".join), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "a a a a ", "b# é🙂 ", "\n", "\r\n", " \n", " "]), max_size=30).map("".join),
+        min_size=1,
+    )
+)
 def test_counts_match_brute_force(texts):
     found = text_statistics(pa.array(["sliced off", *texts])[1:]).to_pylist()
     assert [tuple(row[name] for name in COUNTS) for row in found] == list(map(brute_force, texts))

@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.sources.workspace import materialize
+
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeiou"]
 _WORDS = _SYLLABLES * 20 + [first + second + "n" for first in _SYLLABLES for second in _SYLLABLES]
 
@@ -25,7 +27,7 @@ def example_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> Data
                 {"html": pages, "blocks": pa.array([site.blocks for site in sites], pa.list_(pa.string()))}
             )
 
-    return spark.range(count).mapInArrow(write, "html string, blocks array<string>")
+    return materialize(spark.range(count).mapInArrow(write, "html string, blocks array<string>"))
 
 
 class _Site:

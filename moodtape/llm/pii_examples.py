@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodtape.llm.pii_candidates import CUES, SPANS, Span, digits_of, iban_remainder, passes_luhn
 from moodtape.llm.text_statistics import STOP_WORDS
+from moodtape.sources.workspace import materialize
 
 # In a form, # is a digit, N a digit from 2 to 8, B a byte, H a hexadecimal digit, U a capital or digit, X a letter
 # or digit, W a word, Y a year, and M a month or day.
@@ -72,7 +73,7 @@ def example_sentences(spark: SparkSession, count: int = 3000, seed: int = 0) ->
             rows = [_sentence(random.Random(f"{seed}/{number}")) for number in batch["id"].to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _EXAMPLE)
 
-    return spark.range(count).mapInArrow(write, from_arrow_schema(_EXAMPLE))
+    return materialize(spark.range(count).mapInArrow(write, from_arrow_schema(_EXAMPLE)))
 
 
 def _sentence(chance: random.Random) -> dict:

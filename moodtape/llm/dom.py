@@ -32,7 +32,7 @@ _IGNORED = set("area base body col embed head html img link meta param source tr
 _WIDGETS = set("audio button canvas label object option select svg video".split())
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup legend li main menu nav ol p pre section summary table td th tr ul"
+    "form header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {

@@ -36,6 +36,7 @@ class _Site:
         self._chance = chance
         self._tag_share, self._name_share = chance.choice([(1, 0.2), (1, 0.9), (0.5, 0.7), (0, 1), (0, 0.7), (0, 0)])
         self._paragraph = chance.choice(["p"] * 7 + ["div"])
+        self._passage_frame = chance.choice(["{}"] * 10 + ["<div>{}</div>", "<div><div>{}</div></div>"])
 
     def page(self) -> str:
         if self._maybe(0.05):
@@ -44,8 +45,11 @@ class _Site:
         below = self._some({self._related: 0.3, self._advert: 0.2, self._comments: 0.45, self._form: 0.2})
         main = self._wrapped((self._article() if self._maybe(0.96) else "") + below)
         columns = self._chance.sample([main, self._some({self._sidebar: 0.55})], 2)
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._maybe(0.1) else "".join(columns)
-        return self._wrapped(top + self._wrapped(middle) + self._some({self._footer: 0.9, self._notice: 0.15}))
+        bottom = self._some({self._footer: 0.9, self._notice: 0.15})
+        if self._maybe(0.1):
+            rows = [top if self._maybe(0.4) else self._text(1, 14), "<td>".join(columns), bottom or self._text(2, 20)]
+            return self._wrapped(f"<table><tr><td>{'<tr><td>'.join(rows)}</table>")
+        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
     def _maybe(self, share: float) -> bool:
         return self._chance.random() < share
@@ -77,7 +81,8 @@ class _Site:
         return inner
 
     def _content(self, fewest: int, most: int) -> str:
-        self.blocks.append(self._text(fewest, most))
+        """A block of the article, which may hold a link or happen to speak like a notice."""
+        self.blocks.append("copyright " * self._maybe(0.05) + self._text(fewest, most))
         words = self.blocks[-1].split()
         if most > 12 and self._maybe(0.2):
             start = self._chance.randrange(len(words))
@@ -85,8 +90,8 @@ class _Site:
         return " ".join(words)
 
     def _headline(self) -> str:
-        tag = self._chance.choices(["h1", "h2", ""], [8, 1, 1])[0]
-        headline = f"<{tag}>{self._content(3, 12)}</{tag}>" if tag else ""
+        tag = self._chance.choices(["h1", "h2", ""], [7, 2, 1])[0]
+        headline = f"<{tag}>{self._content(1, 13)}</{tag}>" if tag else ""
         headline += f'<p class="byline">{self._content(2, 6)}</p>' if self._maybe(0.15) else ""
         return self._box(headline, "header", "entry-header title headline") if self._maybe(0.2) else headline
 
@@ -109,7 +114,7 @@ class _Site:
 
     def _body(self) -> str:
         def passage() -> str:
-            return self._passage() + (self._insert() if self._maybe(0.08) else "")
+            return self._passage_frame.format(self._passage()) + (self._insert() if self._maybe(0.08) else "")
 
         def section() -> str:
             return self._box(f"<h2>{self._content(1, 8)}</h2>{self._several(passage, 1, 4)}", "section", "part text")
@@ -127,24 +132,33 @@ class _Site:
 
     def _article(self) -> str:
         headline = self._headline()
-        body = self._chance.choices([self._body, lambda: self._content(30, 400), str], [92, 6, 2])[0]()
+        bodies = {
+            self._body: 84,
+            lambda: f"<p>{self._content(1, 13)}</p>": 8,
+            lambda: self._content(30, 400): 6,
+            str: 2,
+        }
+        body = self._chance.choices(list(bodies), bodies.values())[0]()
         body = self._box(body, "div", "entry-content article-body text") if self._maybe(0.3) else body
         if self._maybe(0.15):
             body += self._box(
                 self._text(1, 9) + self._several(self._link, 0, 4), "footer", "tags share post-footer", True
             )
         body += self._comments(True) if self._maybe(0.1) else ""
-        outside, inside = (headline, body) if self._maybe(0.1) else ("", headline + body)
+        apart = headline.startswith("<h1") and self._maybe(0.15)
+        outside, inside = (headline, body) if apart else ("", headline + body)
+        if self._maybe(0.1):
+            return headline + body
         tag = self._chance.choice(["article"] * 4 + ["main"])
         return outside + self._box(inside, tag, "post story content entry main")
 
     def _links(self, most_words: int) -> str:
         item = self._chance.choice(["<li>{}</li>"] * 4 + ["{} | ", "<div>{}</div>"])
         links = self._several(lambda: item.format(self._link(most_words)), 2, 8)
-        return f"<ul>{links}</ul>" if item.startswith("<li>") else links
+        return f"<ul>{links}</ul>" if item.startswith("<li>") and self._maybe(0.85) else links
 
     def _heading(self) -> str:
-        return f"<h3>{self._text(1, 4)}</h3>" if self._maybe(0.6) else ""
+        return f"<h3>{self._text(1, self._chance.choice([3, 13]))}</h3>" if self._maybe(0.6) else ""
 
     def _blurb(self, fewest: int, most: int, lead: str = "") -> str:
         text = lead + self._text(fewest, most) + (f" {self._link()}" if self._maybe(0.25) else "")
@@ -154,7 +168,7 @@ class _Site:
         return self._box(self._links(3), "nav", "menu nav navbar breadcrumbs main-menu")
 
     def _masthead(self) -> str:
-        tag, name = self._chance.choice(["h1", "div"]), self._chance.choice([self._link(), self._text(1, 3)])
+        tag, name = self._chance.choice(["h1", "div"]), self._chance.choice([self._link(), self._text(1, 10)])
         inner = f"<{tag}>{name}</{tag}>"
         inner += self._some({lambda: self._blurb(3, 16): 0.4, self._menu: 0.6, self._form: 0.2})
         return self._box(inner, "header", "header site-header masthead topbar")
@@ -202,7 +216,9 @@ class _Site:
             return frame.format(f"<div>{author()}</div>{words}{reply()}")
 
         inner = self._heading() + self._several(comment, 1, 7) + self._some({self._form: 0.3})
-        return self._box(inner, "section", "comments discussion responses", marked or author is str)
+        return self._box(
+            inner, "section", "comments discussion responses", marked or (author is str and self._tag_share < 1)
+        )
 
     def _footer(self) -> str:
         notice = self._blurb(3, 50, self._chance.choice(["", "© ", "© "]))

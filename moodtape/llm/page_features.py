@@ -17,15 +17,15 @@ _TAG_GROUPS = [
 ]
 _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _SET_ASIDE = {"aside", "dialog", "footer", "nav"}
+_DECLARED = {"article", "main"}
 _PARAGRAPHS = {"blockquote", "p", "pre"}
-_NOTICE = re.compile(
-    r"©|[Cc]ookies|[Cc]opyright|rights reserved|[Pp]rivacy [Pp]olicy|Sponsored|Advertisement|Subscribe"
-)
+_NOTICE = re.compile(r"[Cc]ookies|[Cc]opyright|rights reserved|[Pp]rivacy [Pp]olicy|Sponsored|Advertisement|Subscribe")
 _NOTICE_CHARS = 400
 
 _LENGTHS = (1, 12, 30, 80, 200, 600)
 _LINK_SHARES = (0.01, 0.2, 0.5, 0.9)
 _PAGE_SHARES = (0.02, 0.1, 0.3, 0.6, 0.9, 0.999)
+_STANDINGS = (0.1, 0.9)
 _NOWHERE, _AROUND, _ITSELF, _CHILD, _DEEPER, _BEFORE, _AFTER = _PLACES = range(7)
 
 _SIZES = (
@@ -38,7 +38,9 @@ _SIZES = (
     len(_TAG_GROUPS) * len(_PLACES),
     len(Hint) * 4,
     3 * 3 * 2,
-    8,
+    16,
+    2 * len(_PLACES),
+    len(_STANDINGS) + 1,
 )
 N_TRAITS, N_FEATURES = len(_SIZES), sum(_SIZES)
 _FIRST_FEATURES = to_offsets(_SIZES)[:-1]
@@ -47,11 +49,13 @@ _FIRST_FEATURES = to_offsets(_SIZES)[:-1]
 def node_features(nodes: list[Node]) -> np.ndarray:
     """For each node, the number of the feature that holds for each of the traits.
 
-    Besides its own tag, hint, length and links, a node is placed relative to two landmarks: the element with the most
-    paragraph text of its own, and the smallest one that has both the headline and some prose.
+    Besides its own tag, hint, length and links, a node is placed relative to three landmarks: the element with the
+    most paragraph text of its own, the smallest one that has both the headline and some prose, and the one around
+    them that the page itself declares to be its article.
     """
     page = _Page(nodes)
-    densest, story = page.densest(), page.story()
+    densest, story = page.densest, page.story()
+    declared = page.declared(story if story > 0 else densest)
     look_alikes = Counter((node.parent, node.tag, node.classes) for node in nodes)
     rows = []
     for number, node in enumerate(nodes):
@@ -60,7 +64,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         holds = 2 * (by_densest in (_AROUND, _ITSELF)) + (number <= page.headline < page.ends[number])
         repeats = min(look_alikes[node.parent, node.tag, node.classes], 3) - 1
         shape = 3 * repeats + min(max(page.blocks[number], 1), 3) - 1
-        marks = 4 * (page.controls[number] > 0) + 2 * (page.notices[number] > 0) + node.text.endswith((".", "!", "?"))
+        marks = 8 * (page.signs[number] > 0) + 4 * (page.controls[number] > 0) + 2 * (page.notices[number] > 0)
         rows.append(
             (
                 group,
@@ -72,7 +76,9 @@ def node_features(nodes: list[Node]) -> np.ndarray:
                 group * len(_PLACES) + (by_story or by_densest),
                 4 * node.hint + holds,
                 2 * shape + (page.links[number] > 0),
-                0 if holds else marks,
+                0 if holds else marks + node.text.endswith((".", "!", "?")),
+                2 * page.place(number, declared) + (holds > 0 or node.parent == page.headline),
+                bisect(_STANDINGS, page.weights[number] / page.weights[max(densest, 0)]),
             )
         )
     return np.array(rows) + _FIRST_FEATURES
@@ -82,41 +88,57 @@ class _Page:
     """Totals of every subtree. ``prose`` is text outside links, discounted where markup sets it aside."""
 
     def __init__(self, nodes: list[Node]):
-        self._nodes, self._weights = nodes, []
-        for node in nodes:
-            inherited = self._weights[node.parent] if node.depth else 1.0
-            self._weights.append(inherited * (0.02 if node.hint > Hint.MIXED or node.tag in _SET_ASIDE else 1.0))
+        self._nodes, self.weights, self._declared = nodes, [1.0], [-1]
+        for number, node in enumerate(nodes[1:], 1):
+            around = self._declared[node.parent]
+            aside = node.hint > Hint.FURNITURE or node.tag in _SET_ASIDE or (node.tag == "header" and around < 0)
+            discount = 0.02 if aside else 0.15 if node.hint == Hint.FURNITURE else 1.0
+            self.weights.append(max(self.weights[node.parent] * discount, 1e-9))
+            self._declared.append(number if node.tag in _DECLARED else around)
         self.chars, self.links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
-        self.prose = [(chars - links) * weight for chars, links, weight in zip(self.chars, self.links, self._weights)]
+        self.prose = [(chars - links) * weight for chars, links, weight in zip(self.chars, self.links, self.weights)]
         self.blocks = [int(node.tag == TEXT) for node in nodes]
         self.controls = [int(node.tag in ("button", "input", "select")) for node in nodes]
         self.notices = [int(0 < len(node.text) < _NOTICE_CHARS and bool(_NOTICE.search(node.text))) for node in nodes]
+        self.signs = [int("©" in node.text) for node in nodes]
         self.ends = list(range(1, len(nodes) + 1))
         for number in range(len(nodes) - 1, 0, -1):
             parent = nodes[number].parent
             self.ends[parent] = max(self.ends[parent], self.ends[number])
-            for totals in (self.chars, self.links, self.prose, self.blocks, self.controls, self.notices):
+            for totals in (self.chars, self.links, self.prose, self.blocks, self.controls, self.notices, self.signs):
                 totals[parent] += totals[number]
-        headlines = [number for number, node in enumerate(nodes) if node.tag == "h1" and self.prose[number]]
-        self.headline = max(headlines, key=self.prose.__getitem__, default=-1)
+        headlines = [number for number, node in enumerate(nodes) if node.tag == "h1"]
+        self.headline = max(headlines, key=self._prominence, default=-1)
+        self.densest = self._densest(self.declared(self.headline))
+        # Where the page declares its article, a heading that is set aside outside it is the site's name.
+        if self.declared(self.densest) >= 0 and self.weights[self.headline] < 0.1 * self.weights[self.densest]:
+            self.headline = -1
+
+    def _prominence(self, headline: int) -> tuple[float, bool, float]:
+        return self.weights[headline], self._declared[headline] >= 0, self.prose[headline]
 
-    def densest(self) -> int:
-        scores = Counter()
-        for number, node in enumerate(self._nodes):
+    def _densest(self, favoured: int) -> int:
+        """A block's prose counts for the smallest element that has other blocks too, or is declared the article."""
+        holders, scores = [0], Counter()
+        for number, node in enumerate(self._nodes[1:], 1):
+            gathers = node.tag in _DECLARED or (self.blocks[number] > 1 and node.tag not in _PARAGRAPHS)
+            holders.append(number if gathers else holders[node.parent])
             if node.tag == TEXT:
-                holder = self._nodes[node.parent]
-                is_paragraph = holder.tag in _PARAGRAPHS or (self.blocks[node.parent] == 1 and holder.tag[0] == "h")
-                scores[holder.parent if is_paragraph else node.parent] += self.prose[number]
+                is_outside = self.place(number, favoured) in (_BEFORE, _AFTER)
+                scores[holders[number]] += self.prose[number] * (0.01 if is_outside else 1.0)
         return max(scores, key=scores.__getitem__, default=-1)
 
     def story(self) -> int:
         number = self.headline
-        while number > 0 and self._nodes[number].tag != "article":
-            if self.prose[number] - self.prose[self.headline] > 120 * self._weights[self.headline]:
+        while number > 0 and self._nodes[number].tag not in _DECLARED:
+            if self.prose[number] - self.prose[self.headline] > 120 * self.weights[self.headline]:
                 break
             number = self._nodes[number].parent
         return number
 
+    def declared(self, inside: int) -> int:
+        return self._declared[max(inside, 0)]
+
     def place(self, number: int, landmark: int) -> int:
         if landmark < 0:
             return _NOWHERE

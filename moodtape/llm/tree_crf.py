@@ -4,6 +4,7 @@ A node's features give it a potential for each state, and a table of parent and
 Messages pass a whole level of a forest at a time, so depth needs no recursion.
 """
 
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -64,13 +65,17 @@ class TreeCrf:
         batches: Sequence[tuple[Forest, np.ndarray]],
         n_features: int,
         n_states: int,
-        epochs: int = 8,
-        rate: float = 0.4,
+        epochs: int = 12,
+        rate: float = 0.8,
         ridge: float = 0.02,
     ) -> Self:
-        """Maximise the likelihood of the forests' known states by AdaGrad, one step per forest and epoch."""
+        """Maximise the likelihood of the forests' known states by AdaGrad, one step per forest and epoch.
+
+        The result is the mean over the last epoch, so that no forest counts more for coming last.
+        """
         model = cls(np.zeros((n_features, n_states)), np.zeros((n_states, n_states)))
         histories = np.ones_like(model.weights), np.ones_like(model.transitions)
+        latest = deque(maxlen=len(batches))
         for forest, states in list(batches) * epochs:
             beliefs, edges = model.marginals(forest)
             truth, children = np.eye(n_states)[states], forest.depths > 0
@@ -83,7 +88,8 @@ class TreeCrf:
                 gradient -= ridge * values
                 history += gradient**2
                 values += rate * gradient / np.sqrt(history)
-        return model
+            latest.append((model.weights.copy(), model.transitions.copy()))
+        return cls(*(np.mean(values, axis=0) for values in zip(*latest)))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from moodtape.operators.posts import coin_posts
 from moodtape.operators.scoring import score_sentiment
 from moodtape.operators.search import select_coins
 from moodtape.operators.snapshot_files import newest_lines, read_snapshots
-from moodtape.sources.csv_store import read_csv_run, read_csv_store, write_csv_snapshots
+from moodtape.sources.csv_store import NEEDS_QUOTES, read_csv_run, read_csv_store, write_csv_snapshots
 from moodtape.sources.workspace import materialize
 
 _MEANS = ("average_sentiment", "average_confidence")
@@ -46,6 +46,7 @@ def correct_history(
 
     The truth is worked out from everything landed, whatever ``run_time``, which only names the new files and must be
     later than the corrected coins' snapshots. Earlier files stay as they are, and correcting again saves nothing.
+    The exchange's unused ``ignore`` field is not compared, and is left empty where an unquoted file cannot hold it.
     """
     spark, run_time = catalog.sparkSession, as_utc(run_time).replace(microsecond=0)
     hits = search_hits if coins is None else search_hits.filter(F.col("coin").isin(list(coins)))
@@ -56,7 +57,8 @@ def correct_history(
     if not stored.filter(F.col("snapshot_ts") >= run_time).join(wrong, "coin", "left_semi").isEmpty():
         raise ValueError(f"A correction at {run_time} would not be the newest snapshot of its coin.")
 
-    keys = write_csv_snapshots(wrong, store, run_time)
+    storable = F.when(~F.col("ignore").rlike(NEEDS_QUOTES), F.col("ignore"))
+    keys = write_csv_snapshots(wrong.withColumn("ignore", storable), store, run_time)
     saved = read_snapshots(read_csv_run(spark, store, run_time))
     return Corrections(keys, saved.join(wrong.select("coin", "hour", "reason"), ["coin", "hour"]))
 

@@ -23,6 +23,7 @@ from moodtape.sources.literals import empty_table
 from moodtape.sources.outputs import in_file_order
 from moodtape.sources.workspace import materialize
 
+NEEDS_QUOTES = r"[,\r\n]"
 # A coin's name becomes a folder, which must stay inside the store and not be hidden from Spark's listing.
 _FOLDER_NAME = r"\A[^._/:][^/:]*\z"
 _OFFENDERS_NAMED = 10_000
@@ -93,7 +94,7 @@ def _printed(field: StructField, zone: str) -> Column:
 
 
 def _check_storable(lines: DataFrame) -> None:
-    needs_quotes = F.regexp_count("line", F.lit(r"[,\r\n]")) != len(schemas.SNAPSHOT) - 1
+    needs_quotes = F.regexp_count("line", F.lit(NEEDS_QUOTES)) != len(schemas.SNAPSHOT) - 1
     complaint = F.when(~F.col("coin").rlike(_FOLDER_NAME), "Not a usable key").when(
         needs_quotes, "An unquoted field cannot hold a comma or line break"
     )

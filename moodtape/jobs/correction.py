@@ -14,8 +14,7 @@ from moodtape.functions.times import as_utc
 from moodtape.models.classifiers import Classifier
 from moodtape.operators.candles import hourly_bars
 from moodtape.operators.hourly import hourly_sentiment, market_sentiment
-from moodtape.operators.posts import coin_posts
-from moodtape.operators.scoring import score_sentiment
+from moodtape.operators.scoring import score_current_posts
 from moodtape.operators.search import select_coins
 from moodtape.operators.snapshot_files import newest_lines, read_snapshots
 from moodtape.sources.csv_store import NEEDS_QUOTES, read_csv_run, read_csv_store, write_csv_snapshots
@@ -51,7 +50,7 @@ def correct_history(
     spark, run_time = catalog.sparkSession, as_utc(run_time).replace(microsecond=0)
     hits = search_hits if coins is None else search_hits.filter(F.col("coin").isin(list(coins)))
     bars = hourly_bars(candle_responses, select_coins(catalog, coins))
-    truth = market_sentiment(bars, hourly_sentiment(score_sentiment(coin_posts(hits), classifier)))
+    truth = market_sentiment(bars, hourly_sentiment(score_current_posts(hits, classifier)))
     stored = materialize(newest_lines(read_snapshots(read_csv_store(spark, store, coins, empty_files=False))))
     wrong = materialize(_missing_or_stale(truth, stored))
     if not stored.filter(F.col("snapshot_ts") >= run_time).join(wrong, "coin", "left_semi").isEmpty():

@@ -28,6 +28,13 @@ def score_sentiment(posts: DataFrame, classifier: Classifier, max_chars: int | N
     return classified.withColumn("sentiment_score", label_score("sentiment"))
 
 
+def score_current_posts(hits: DataFrame, classifier: Classifier) -> DataFrame:
+    """:func:`score_sentiment` of each coin's posts, without their text. Only what the classifier reads is shuffled."""
+    seen = hits.withColumn("text", model_input(compose_text(), CLASSIFIER_WINDOW)).drop("title", "body")
+    classified = classifier.classify(coin_posts(seen), F.col("text")).drop("text")
+    return classified.withColumn("sentiment_score", label_score("sentiment"))
+
+
 def reusing_scores(classifier: Classifier, scored: DataFrame) -> Classifier:
     """``classifier``, sparing it the posts that it has already ``scored`` and that read the same now."""
     seen = text_digest(model_input(F.col("text"), CLASSIFIER_WINDOW))

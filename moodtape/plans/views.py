@@ -12,7 +12,7 @@ from moodtape.operators.feed import parse_posts
 from moodtape.operators.history import latest_history
 from moodtape.operators.hourly import hourly_personas, hourly_sentiment, market_personas, market_sentiment
 from moodtape.operators.posts import coin_posts, forum_posts
-from moodtape.operators.scoring import score_sentiment
+from moodtape.operators.scoring import score_current_posts
 from moodtape.operators.verdicts import with_logged_scores
 from moodtape.plans.settings import FORUM_SITE
 from moodtape.sources.tables import Tables
@@ -61,8 +61,8 @@ class Views(Tables):
 
     @property
     def scored_posts(self) -> DataFrame:
-        """Each coin's posts with the classifier's verdict."""
-        return score_sentiment(self.coin_posts, self.classifier)
+        """Each coin's posts with the classifier's verdict, and without their text."""
+        return score_current_posts(self.search_hits, self.classifier)
 
     @property
     def market_sentiment(self) -> DataFrame:

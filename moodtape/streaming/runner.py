@@ -37,7 +37,7 @@ def replay(table: DataFrame, inbox: str, arrive_together: Sequence[str], batches
     delivery = F.pmod(F.xxhash64(*arrive_together), F.lit(batches))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
     spark = table.sparkSession
-    # Rounds up, but for the one file that only marks the write as finished.
+    # The ceiling of the share per batch, not counting the one file that only marks the write as finished.
     return read_inbox(spark, inbox, table.schema, max((files.count_files(spark, inbox) + batches - 2) // batches, 1))
 
 

@@ -107,7 +107,8 @@ def test_python_model_and_lexicon_agree_on_all_posts(spark, small_data):
         total = sum(weights.get(word, 0) for word in (first, *others))
         return "positive" if total > 0 else "negative" if total < 0 else "neutral", (abs(total) + 1) / (abs(total) + 2)
 
-    assert_same_rows(score_sentiment(views.coin_posts, PythonClassifier(lambda: classify)), views.scored_posts)
+    scored = score_sentiment(views.coin_posts, PythonClassifier(lambda: classify))
+    assert_same_rows(scored.drop("title", "body", "text"), views.scored_posts)
 
 
 def test_refusal_or_missing_stance_blanks_only_that_persona(spark):

@@ -6,8 +6,13 @@ A task deals its records out by shard, which gives one row per shard with one pa
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from moodtape.llm.texts import run_starts
+from moodtape.session import shuffle_partitions
+
+_SHARDS_PER_TASK = 32
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -33,6 +38,15 @@ def bundle_schema(*fields: str) -> str:
     return ", ".join(["shard long", *(f"{field} binary" for field in fields)])
 
 
+def by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
+    """Group by a ``shard`` numbered from 0, dealing the shards to tasks in turn.
+
+    Hashing would give some tasks several times their share. Tasks multiply with the shards, so none outgrows a bound.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), n_shards // _SHARDS_PER_TASK)
+    return rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard").groupBy("shard")
+
+
 def deal(shards: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     """One bundle for each shard that has records. The records of a shard keep their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")

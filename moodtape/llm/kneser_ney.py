@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtape.llm.bundles import bundle_schema, deal, gather, pack, unpack
+from moodtape.llm.bundles import bundle_schema, by_shard, deal, gather, pack, unpack
 from moodtape.llm.texts import Words, in_slices, run_starts, scramble, slice_bounds, to_offsets, whole_text
 from moodtape.operators.joins import broadcast_if_small
 from moodtape.session import shuffle_partitions
@@ -34,8 +34,10 @@ _ID = (1 << _BITS) - 1
 N_OUTCOMES = (1 << _BITS) - 2
 
 _WORDS = ("middle", "first", "last")
+_ANSWER = ("row_key", "n_tokens", "surprisal")
 _COUNTS = bundle_schema(*_WORDS, "count")
-_BUNDLE_BYTES = 256 * 1024
+# The bytes of text, and of packed last words, that hold a few hundred thousand trigrams.
+_SLICE_BYTES = {"text": 2 * 1024 * 1024, "last": 512 * 1024}
 # Surprisal is added up in whole millionths, so that the order of adding cannot change it.
 _MILLIONTHS = 1_000_000
 # A task scores up to this many times as many trigrams as its shard was trained on.
@@ -145,6 +147,7 @@ class KneserNeyModel:
         seen = np.flatnonzero(counts[END + 1 :]) + END + 1
         slots = np.concatenate([[UNSEEN, BEGIN, END], seen[np.argsort(-counts[seen], kind="stable")]])
         shard_size = min(shard_size, max(int(counts.sum()) // shuffle_partitions(spark), 1 << 12))
+        n_shards = int(counts.sum()) // shard_size + 1
         vocabulary = _Vocabulary(pack(slots), pack(counts[slots]), shard_size)
         shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -159,8 +162,8 @@ class KneserNeyModel:
             keys, times = np.unique(_key(middle, 0, last), return_counts=True)
             return deal(shared.value.shard_ranges(keys)[0], **_words(keys), count=times)
 
-        trigrams = save_table(_added_up(_map(texts, "text", count_trigrams, _COUNTS)), f"{path}/trigrams")
-        bigrams = save_table(_added_up(_map(trigrams, "last", count_bigrams, _COUNTS)), f"{path}/bigrams")
+        trigrams = save_table(_added_up(_map(texts, "text", count_trigrams, _COUNTS), n_shards), f"{path}/trigrams")
+        bigrams = save_table(_added_up(_map(trigrams, "last", count_bigrams, _COUNTS), n_shards), f"{path}/bigrams")
         shared.destroy()
 
         predecessors = _histogram(bigrams.select("last"), "last", lambda bundles: gather(bundles, "last")[0])
@@ -194,14 +197,17 @@ class KneserNeyModel:
             return pa.record_batch({"shard": shards, "load": load})
 
         loads = _map(texts.select("text"), "text", count_load, "shard long, load long").groupBy("shard")
-        lanes = materialize(loads.agg(F.ceil(F.sum("load") / (_LANE_LOAD * shared.value.shard_size)).alias("lanes")))
-        lanes = broadcast_if_small(lanes)
+        lanes = loads.agg(F.ceil(F.sum("load") / (_LANE_LOAD * shared.value.shard_size)).alias("lanes"))
+        in_turn = Window.partitionBy(F.col("shard") % passes).orderBy("shard")
+        lanes = materialize(lanes.withColumn("first_lane", F.sum("lanes").over(in_turn) - F.col("lanes")))
         parts = [materialize(self._surprisals(texts, lanes, turn, passes)) for turn in range(passes)]
         perplexity = F.exp(F.sum("surprisal") / F.sum("n_tokens") / _MILLIONTHS).alias("perplexity")
         return reduce(DataFrame.union, parts).groupBy("row_key").agg(perplexity)
 
     def _surprisals(self, texts: DataFrame, lanes: DataFrame, turn: int, passes: int) -> DataFrame:
-        shared = self.vocabulary
+        shared, in_turn = self.vocabulary, F.col("shard") % passes == turn
+        n_lanes = lanes.filter(in_turn).agg(F.sum("lanes")).first()[0] or 1
+        lanes = broadcast_if_small(lanes)
 
         def ask(part: pa.RecordBatch) -> pa.RecordBatch:
             keys, sizes = shared.value.trigrams(part["text"])
@@ -210,7 +216,7 @@ class KneserNeyModel:
             return deal(shards[now], **_words(keys[now]), row_key=np.repeat(part["row_key"].to_numpy(), sizes)[now])
 
         def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, counts in map(_entries, in_slices(batches, "last")):
+            for keys, counts in map(_entries, _slices(batches, "last")):
                 lowest, highest = shared.value.shard_ranges(keys)
                 ranges = {(lowest[start], highest[start]) for start in run_starts(lowest << 32 | highest)}
                 needing = {shard for low, high in ranges for shard in range(low, high + 1) if shard % passes == turn}
@@ -218,32 +224,40 @@ class KneserNeyModel:
                     rows = np.flatnonzero((lowest <= shard) & (shard <= highest))
                     yield deal(np.full(len(rows), shard), **_words(keys[rows]), count=counts[rows])
 
+        def in_lanes(bundles: DataFrame, lane: Column) -> GroupedData:
+            placed = bundles.join(lanes, "shard").withColumn("lane", lane)
+            return by_shard(placed.withColumn("shard", F.expr("first_lane + lane")).select(*bundles.columns), n_lanes)
+
         requests = _map(texts, "text", ask, bundle_schema(*_WORDS, "row_key"))
-        requests = requests.withColumn("sender", F.spark_partition_id()).join(lanes, "shard")
-        requests = requests.withColumn("lane", F.col("sender") % F.col("lanes"))
+        requests = in_lanes(requests.withColumn("sender", F.spark_partition_id()), F.expr("sender % lanes"))
         bigrams = self.bigrams.mapInArrow(spread, _COUNTS).withColumn("order", F.lit(2))
-        counts = self.trigrams.filter(F.col("shard") % passes == turn).withColumn("order", F.lit(3)).union(bigrams)
-        counts = counts.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        joined = requests.drop("lanes").groupBy("shard", "lane").cogroup(counts.drop("lanes").groupBy("shard", "lane"))
-        answers = joined.applyInArrow(
-            lambda asked, known: _answer(asked, known, shared.value), "row_key long, n_tokens long, surprisal long"
+        counts = self.trigrams.filter(in_turn).withColumn("order", F.lit(3)).union(bigrams)
+        answers = requests.cogroup(in_lanes(counts, F.expr("explode(sequence(0, lanes - 1))"))).applyInArrow(
+            lambda asked, known: _answer(asked, known, shared.value, n_lanes), bundle_schema(*_ANSWER)
         )
-        return answers.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "surprisal")))
+        return by_shard(answers, n_lanes).applyInArrow(_sum_per_text, ", ".join(f"{name} long" for name in _ANSWER))
 
 
-def _answer(requests: pa.Table, counts: pa.Table, vocabulary: _Vocabulary) -> pa.Table:
-    """Each text's number and surprisal of the trigrams that it sent to this shard."""
+def _answer(requests: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, n_buckets: int) -> pa.Table:
+    """Each text's number and surprisal of the trigrams that it sent to this shard, in bundles dealt by text."""
     bigrams, trigrams = (_merged(*_entries(counts.filter(pc.field("order") == order))) for order in (2, 3))
     bigrams, trigrams = _Order(*bigrams, vocabulary.discounts[1]), _Order(*trigrams, vocabulary.discounts[2])
     answers = [np.empty((3, 0), np.int64)]
-    for start, end in slice_bounds(requests["last"].combine_chunks(), _BUNDLE_BYTES):
+    for start, end in slice_bounds(requests["last"].combine_chunks(), _SLICE_BYTES["last"]):
         middle, first, last, row_keys = gather(requests[start:end], *_WORDS, "row_key")
         keys, places = np.unique(_key(middle, first, last), return_inverse=True)
         shorter = bigrams.interpolate(keys & ~(_ID << _BITS), vocabulary.unigrams[keys & _ID])
         surprisals = np.rint(np.log(trigrams.interpolate(keys, shorter)) * -_MILLIONTHS).astype(np.int64)[places]
         texts = run_starts(row_keys)
         answers.append([row_keys[texts], np.diff(texts, append=len(places)), np.add.reduceat(surprisals, texts)])
-    return pa.table(list(np.concatenate(answers, axis=1)), names=["row_key", "n_tokens", "surprisal"])
+    fields = dict(zip(_ANSWER, np.concatenate(answers, axis=1)))
+    return pa.table(deal(fields["row_key"] % n_buckets, **fields))
+
+
+def _sum_per_text(answers: pa.Table) -> pa.Table:
+    row_keys, *amounts = gather(answers, *_ANSWER)
+    row_keys, totals = _merged(row_keys, np.stack(amounts, axis=1))
+    return pa.table([row_keys, *totals.T], names=_ANSWER)
 
 
 def _key(middle: np.ndarray, first: np.ndarray | int, last: np.ndarray) -> np.ndarray:
@@ -272,20 +286,24 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(keys[places] == wanted, values[places], default)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
+    return in_slices(batches, sized_by, _SLICE_BYTES[sized_by])
+
+
 def _map(rows: DataFrame, sized_by: str, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    return rows.mapInArrow(lambda batches: map(step, in_slices(batches, sized_by)), schema)
+    return rows.mapInArrow(lambda batches: map(step, _slices(batches, sized_by)), schema)
 
 
-def _added_up(partial_counts: DataFrame) -> DataFrame:
+def _added_up(partial_counts: DataFrame, n_shards: int) -> DataFrame:
     """One bundle per shard. Its partial counts are folded in as they come, so only distinct n-grams are held."""
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.empty(0, np.int64)
-        for more_keys, more_counts in map(_entries, in_slices(batches, "last")):
+        for more_keys, more_counts in map(_entries, _slices(batches, "last")):
             keys, counts = _merged(np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts]))
         yield deal(np.full(len(keys), shard[0].as_py()), **_words(keys), count=counts)
 
-    return partial_counts.groupBy("shard").applyInArrow(add_up, _COUNTS)
+    return by_shard(partial_counts, n_shards).applyInArrow(add_up, _COUNTS)
 
 
 def _histogram(rows: DataFrame, sized_by: str, values_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -293,7 +311,7 @@ def _histogram(rows: DataFrame, sized_by: str, values_of: Callable[[pa.RecordBat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << _BITS, np.int64)
-        for part in in_slices(batches, sized_by):
+        for part in _slices(batches, sized_by):
             np.add.at(totals, values_of(part), 1)
         yield pa.record_batch({"value": np.flatnonzero(totals), "times": totals[totals > 0]})
 

@@ -45,9 +45,9 @@ def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     return pairwise([*run_starts(block).tolist(), len(texts)])
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose size is bounded in bytes of ``column`` rather than in rows."""
-    return (batch[start:end] for batch in batches for start, end in slice_bounds(batch[column]))
+    return (batch[start:end] for batch in batches for start, end in slice_bounds(batch[column], limit))
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], kind: pa.DataType, column: str = "text") -> Column:

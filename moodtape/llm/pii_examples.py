@@ -19,20 +19,21 @@ from moodtape.sources.workspace import materialize
 # In a form, # is a digit, N a digit from 2 to 8, B a byte, H a hexadecimal digit, U a capital or digit, X a letter
 # or digit, W a word, Y a year, and M a month or day.
 _TELLING = {
-    "mailbox": ["W.W@W.com", "W##@W.W.org", "Wé.W@Wü.de", "W [at] W [dot] com", "W(at)W.net", "W at W dot org",
-                "W.W {at} W {dot} fr", "W @ W.com", "W## at W dot co dot uk"],
+    "mailbox": [
+        "W.W@W.com", "W##@W.W.org", "Wé.W@Wü.de", "W [at] W [dot] com", "W(at)W.net", "W at W dot org",
+        "W.W {at} W {dot} fr", "W @ W.com", "W## at W dot co dot uk",
+    ],
     "host": [
-        "B.B.B.B",
-        "B.B.B.B",
-        "2HHH:HHH:HHHH:HHHH:HHHH:HHHH:HHH:HHHH",
-        "2HHH:HHHH::HHH:HHHH",
-        "fe80::HHHH:HHHH:HH",
+        "B.B.B.B", "B.B.B.B", "2HHH:HHH:HHHH:HHHH:HHHH:HHHH:HHH:HHHH", "2HHH:HHHH::HHH:HHHH", "fe80::HHHH:HHHH:HH",
+    ],
+    "account": [
+        "4###############", "4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####",
+        "37## ###### #####",
+    ],
+    "telephone": [
+        "(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####", "+1 (###) N##-####", "+N# ## #### ####",
+        "0N# #### ####", "0N#/#######", "0N ## ## ## ##", "+N##########", "1-N##-N##-####",
     ],
-    "account": ["4###############", "4###############", "5### #### #### ####", "4###-####-####-####",
-                "4###.####.####.####", "37## ###### #####"],
-    "telephone": ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####", "+1 (###) N##-####",
-                  "+N# ## #### ####", "0N# #### ####", "0N#/#######", "0N ## ## ## ##", "+N##########",
-                  "1-N##-N##-####"],
     "ssn": ["N##-N#-N###"],
     "iban": ["DE00 #### #### #### #### ##", "FR00#######################", "ES00 #### #### #### #### ####"],
     "secret": ["AKIA" + "U" * 16, "ghp_" + "X" * 36, "sk-" + "X" * 32],

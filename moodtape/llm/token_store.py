@@ -5,7 +5,8 @@ Each task writes one ``.dac`` file of consecutive segments. A segment is little-
     number of documents | their ids | whether each id is null | their numbers of tokens | the tokens' code
 
 The code is described in :mod:`moodtape.llm.dac`. The Parquet table ``manifest`` lists the segments with their place
-in the corpus. It is written last, so a store without it is unfinished.
+in the corpus. It is written last, so a store without it is unfinished, and a file that it does not list is left
+from a lost attempt.
 """
 
 import uuid

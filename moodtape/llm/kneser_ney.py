@@ -21,7 +21,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape.llm.bundles import bundle_schema, by_shard, deal, gather, pack, unpack
-from moodtape.llm.texts import Words, in_slices, run_starts, scramble, slice_bounds, to_offsets, whole_text
+from moodtape.llm.texts import (
+    Words,
+    in_slices,
+    release_memory,
+    run_starts,
+    scramble,
+    slice_bounds,
+    to_offsets,
+    whole_text,
+)
 from moodtape.operators.joins import broadcast_if_small
 from moodtape.session import shuffle_partitions
 from moodtape.sources.outputs import save_table
@@ -242,6 +251,7 @@ def _answer(requests: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, n_buc
     """Each text's number and surprisal of the trigrams that it sent to this shard, in bundles dealt by text."""
     bigrams, trigrams = (_merged(*_entries(counts.filter(pc.field("order") == order))) for order in (2, 3))
     bigrams, trigrams = _Order(*bigrams, vocabulary.discounts[1]), _Order(*trigrams, vocabulary.discounts[2])
+    release_memory()
     answers = [np.empty((3, 0), np.int64)]
     for start, end in slice_bounds(requests["last"].combine_chunks(), _SLICE_BYTES["last"]):
         middle, first, last, row_keys = gather(requests[start:end], *_WORDS, "row_key")

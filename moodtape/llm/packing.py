@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from moodtape.llm.bundles import by_shard
 from moodtape.llm.texts import in_shards, to_offsets
 from moodtape.llm.tokenizing import encode_documents, id_bytes
 
@@ -85,8 +86,7 @@ def pack_documents(
                 sizes.append(places[-1])
         return pa.table([*map(list, zip(*rows)), id_bytes(np.concatenate(parts), to_offsets(sizes))], schema=_SEQUENCE)
 
-    pools, _ = in_shards(docs, pool_bytes)
-    return pools.groupBy("shard").applyInArrow(pack_pool, from_arrow_schema(_SEQUENCE))
+    return by_shard(*in_shards(docs, pool_bytes)).applyInArrow(pack_pool, from_arrow_schema(_SEQUENCE))
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

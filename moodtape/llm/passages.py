@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moodtape.llm.bundles import bundle_schema, deal, gather
+from moodtape.llm.bundles import bundle_schema, by_shard, deal, gather
 from moodtape.llm.texts import Words, in_shards, run_starts, to_offsets, window_hashes
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -51,10 +51,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, shard_bytes: int
         def apply(group: pa.Table) -> pa.Table:
             return pa.table(step(group))
 
-        return rows.groupBy("shard").applyInArrow(apply, schema)
+        return by_shard(rows, n_shards).applyInArrow(apply, schema)
 
     def beside_texts(mail: DataFrame, step: Callable, schema: str) -> DataFrame:
-        both = sharded.groupBy("shard").cogroup(mail.groupBy("shard"))
+        both = by_shard(sharded, n_shards).cogroup(by_shard(mail, n_shards))
         return both.applyInArrow(lambda texts, received: pa.table(step(texts, received)), schema)
 
     anchors = alone(sharded, steps.send_anchors, bundle_schema("anchor", "sender"))

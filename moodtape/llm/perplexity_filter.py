@@ -7,10 +7,13 @@ from moodtape.llm.kneser_ney import KneserNeyModel
 from moodtape.llm.rows import row_key
 from moodtape.llm.texts import WORD
 from moodtape.operators.joins import broadcast_if_small
+from moodtape.session import session_settings
 from moodtape.sources.workspace import materialize
 
 # Quantiles are counted exactly over all documents, in steps of perplexity that are 1% apart.
 _STEPS_PER_NAT = 100
+# The model's tasks work on a few megabytes at a time, so larger batches would only sit in memory, on both sides.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def classify_by_perplexity(
@@ -32,7 +35,8 @@ def classify_by_perplexity(
     trains = F.pmod(F.xxhash64("text"), F.lit(1000)) >= 1000 * held_out
     trusted_ids = broadcast_if_small(known.filter("good").select("doc_id"))
     trusted = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi").filter(trains)
-    perplexities = KneserNeyModel.train(trusted, model_path).perplexities(docs.select(row_key(), "text"))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        perplexities = KneserNeyModel.train(trusted, model_path).perplexities(docs.select(row_key(), "text"))
 
     worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     rows = docs.select("doc_id", "lang", row_key(), trains.alias("trains"), worded.alias("worded"))

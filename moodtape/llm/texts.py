@@ -41,13 +41,21 @@ def in_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
 
 def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes each. A text is never cut, however long."""
-    block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // limit
+    block = to_offsets(pc.binary_length(texts).to_numpy())[:-1] // limit
     return pairwise([*run_starts(block).tolist(), len(texts)])
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose size is bounded in bytes of ``column`` rather than in rows."""
-    return (batch[start:end] for batch in batches for start, end in slice_bounds(batch[column], limit))
+    for batch in batches:
+        yield from (batch[start:end] for start, end in slice_bounds(batch[column], limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow's and NumPy's allocators have freed. A reused worker would else hold on to both peaks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], kind: pa.DataType, column: str = "text") -> Column:
@@ -55,6 +63,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], kind: pa.DataType, column
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [function(texts[start:end]).cast(kind) for start, end in slice_bounds(texts)]
+        release_memory()
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(kind))(whole_text(column))

@@ -1,7 +1,8 @@
 """Turning whole texts into token ids with a ``tokenizers`` file, paying for each distinct word only once per worker."""
 
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from moodtape.llm.texts import as_strings, slice_bounds, to_offsets
+from moodtape.llm.texts import as_strings, release_memory, slice_bounds, to_offsets
 
 _MEMORY_BYTES = 96 * 1024 * 1024
 _CALL_BYTES = 16 * 1024
@@ -21,9 +22,21 @@ _CALL_BYTES = 16 * 1024
 _PROBE = "It's 12,345.6 km, we'd say.\n\nThe  café, \t l'été.\u00a0 So... e.g.,x; www.a.com (b).\r\n'S да, 日本 語. end "
 
 
+@dataclass(frozen=True)
+class TokenizerFile:
+    """A tokenizer's definition. A worker keeps its encoder for as long as its tasks use the same broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> "_Encoder":
+        return _Encoder(self.definition)
+
+
 def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
     """Hand a tokenizer file to the executors. ``folder`` defaults to the environment's ``TOKENIZER_DIR``."""
-    return spark.sparkContext.broadcast(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+    path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+    return spark.sparkContext.broadcast(TokenizerFile(path.read_text(encoding="utf-8")))
 
 
 def encode_documents(tokenizer: Broadcast, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,7 +44,8 @@ def encode_documents(tokenizer: Broadcast, texts: pa.Array, end_id: int) -> tupl
 
     No special tokens are added, and their spellings inside a text are ordinary text.
     """
-    ids, offsets = _encoder(tokenizer.value).encode(texts)
+    ids, offsets = tokenizer.value.encoder.encode(texts)
+    release_memory()
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
@@ -97,9 +111,6 @@ class _Encoder:
         return word_ids.take(places)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before a space that follows a visible character, and before a comma or full stop that follows a letter.
 

@@ -25,7 +25,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 
 
 def test_slices_cover_all_rows_and_keep_long_texts_whole():
-    assert list(slice_bounds(pa.array(["ab", "c", "d" * 50, "", "e" * 9]), 10)) == [(0, 2), (2, 4), (4, 5)]
+    assert list(slice_bounds(pa.array(["ab", "c", "d" * 50, "", "e" * 9]), 10)) == [(0, 3), (3, 5)]
     assert list(slice_bounds(pa.array([], pa.string()))) == []
 
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from moodtape.llm import dac, queries
 from moodtape.llm.token_store import TokenStore
-from moodtape.llm.tokenizing import encode_documents, share_tokenizer
+from moodtape.llm.tokenizing import TokenizerFile, encode_documents, share_tokenizer
 from moodtape.session import session_settings
 from tests.comparing import assert_same_rows, records
 from tests.llm.corpus import documents, odd_rows, prose, token_ids
@@ -40,9 +40,10 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(spark, name):
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(spark):
-    marking = Tokenizer.from_str(share_tokenizer(spark, queries.PACKING_TOKENIZER).value)
+    marking = Tokenizer.from_str(share_tokenizer(spark, queries.PACKING_TOKENIZER).value.definition)
     marking.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    assert encoded(SimpleNamespace(value=marking.to_str()), ["One, two."]) == [[*marking.encode("One, two.").ids, 1]]
+    shared = SimpleNamespace(value=TokenizerFile(marking.to_str()))
+    assert encoded(shared, ["One, two."]) == [[*marking.encode("One, two.").ids, 1]]
 
 
 @pytest.mark.parametrize("size", [0, 1, 63, 64, 512, 513, 20_000])

@@ -65,4 +65,4 @@ def answer_in_waves(
         with materialized(numbered.hint("rebalance", "_wave").sortWithinPartitions("_wave")) as waves:
             for wave in range(n_waves):
                 answers.upsert(answer(waves.filter(F.col("_wave") == wave)))
-                answers.compact(_WAVES_PER_COMPACTION)
+                answers.compact_changed(_WAVES_PER_COMPACTION)

@@ -79,7 +79,12 @@ class KeyedTable:
         """Insert or update ``rows``, which have one row per key. Those matching ``delete_where`` delete theirs."""
         self._write(rows, F.lit(False) if delete_where is None else delete_where, label)
 
-    def compact(self, min_changes: int = 1) -> None:
+    def compact(self) -> None:
+        """Fold all writes into one, after which every earlier file can be expired. This copies the whole table."""
+        if len(self._live()) > 1:
+            self.replace(self.read())
+
+    def compact_changed(self, min_changes: int = 1) -> None:
         """Fold together the newest writes to those parts that have been changed at least ``min_changes`` times.
 
         An older write joins in only once the newer ones have reached half its size. So a row is rewritten a number of

@@ -66,7 +66,7 @@ def keep_current(
         # A stateful stream's session has adaptive execution off. The union moves the batch to the caller's.
         apply_batch(empty_table(spark, batch.schema).unionByName(batch), label)
         for table in tables:
-            table.compact(COMPACT_EVERY)
+            table.compact_changed(COMPACT_EVERY)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}

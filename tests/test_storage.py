@@ -76,7 +76,7 @@ def test_reads_and_compaction_leave_other_days_alone(spark, tmp_path):
     kept.upsert(entries(spark, b=2, c=2))
     kept.upsert(entries(spark, b=None), delete_where=F.lit(True))
     kept.upsert(entries(spark, c=3))
-    kept.compact()
+    kept.compact_changed()
     assert_same_rows(kept.read(), entries(spark, a=1, c=3))
     assert files_for(a=0) == quiet and quiet.isdisjoint(files_for(b=0, c=0))
     assert column(spark.read.parquet(*files_for(b=0, c=0)), "value") == [3]
@@ -89,7 +89,7 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_pat
     large = set(kept.read().inputFiles())
     for value in (1, 2):
         kept.upsert(spark.range(300).withColumn("value", F.lit(value)), delete_where=F.col("id") == 7)
-    kept.compact(2)
+    kept.compact_changed(2)
     assert spark.read.parquet(*set(kept.read().inputFiles()) - large).count() == 300
     assert (kept.read().count(), kept.read().filter("value = 2").count()) == (49_999, 299)
 

@@ -1,18 +1,26 @@
 """Shuffling billions of small integer records as compressed bundles rather than as one row each.
 
-A task deals its records out by shard, which gives one row per shard with one packed column per field.
+A task deals its records out by shard, which gives one row per shard with one packed column per field. With very
+many shards that would leave about one record in each bundle, so a :class:`Route` takes them there in several hops.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count, pairwise
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from moodtape.llm.texts import run_starts
+from moodtape.llm.texts import run_starts, to_offsets
 from moodtape.session import shuffle_partitions
 
+FAN_OUT = 512
 _SHARDS_PER_TASK = 32
+_RELAYED_AT_ONCE = 1 << 19
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -27,10 +35,10 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     """The signed integers that :func:`pack` was given."""
     data = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    count = int.from_bytes(data[:8].tobytes(), "little")
-    bitmap, planes = np.split(data[8:], [(count + 7) // 8])
+    size = int.from_bytes(data[:8].tobytes(), "little")
+    bitmap, planes = np.split(data[8:], [(size + 7) // 8])
     values = np.stack(planes.reshape(8, -1), axis=1).view("<i8").ravel()
-    return np.repeat(values, np.diff(np.flatnonzero(np.unpackbits(bitmap, count=count).view(bool)), append=count))
+    return np.repeat(values, np.diff(np.flatnonzero(np.unpackbits(bitmap, count=size).view(bool)), append=size))
 
 
 def bundle_schema(*fields: str) -> str:
@@ -60,3 +68,66 @@ def deal(shards: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
 def gather(bundles: pa.Table | pa.RecordBatch, *fields: str) -> list[np.ndarray]:
     """The named fields of all records in the bundles."""
     return [np.concatenate([np.empty(0, np.int64), *map(unpack, bundles[field].to_pylist())]) for field in fields]
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records with these ``fields`` to ``n_shards`` shards, dealt to about ``fan_out`` receivers at most.
+
+    Where there are more shards than that, records go to a relay for a range of neighbouring shards, which deals what it
+    got from many senders to narrower ranges. A range has as many relays as shards, so a relay's load is an average
+    shard's, and the hops grow with the logarithm of the shards. Each shard gets the same records by any route.
+    """
+
+    n_shards: int
+    fields: tuple[str, ...]
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, not {self.fan_out}")
+
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, how many neighbouring shards share a bundle. The last is 1."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.n_shards)
+        base = min(math.ceil(self.n_shards ** (1 / hops)), self.fan_out)
+        return [base**power for power in reversed(range(hops))]
+
+    @property
+    def schema(self) -> str:
+        """The Spark schema of what :meth:`send` returns."""
+        return self._schema(self.spans[0])
+
+    def send(self, shards: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+        """Inside a task: the bundles in which the records make their first hop."""
+        return _deal_to_ranges(shards, self.spans[0], fields)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The sent records in bundles of one shard each, ready for :func:`by_shard`."""
+        for span, narrower in pairwise(self.spans):
+            sent = self._relayed(sent, span, narrower)
+        return sent
+
+    def _schema(self, span: int) -> str:
+        return bundle_schema(*self.fields) + (", bound_for binary, n_records long" if span > 1 else "")
+
+    def _relayed(self, bundles: DataFrame, span: int, narrower: int) -> DataFrame:
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                portions = to_offsets(batch["n_records"].to_numpy())[:-1] // _RELAYED_AT_ONCE
+                for start, end in pairwise([*run_starts(portions).tolist(), len(batch)]):
+                    shards, *values = gather(batch[start:end], "bound_for", *self.fields)
+                    yield _deal_to_ranges(shards, narrower, dict(zip(self.fields, values)))
+
+        # A record's relay follows from its sending task alone, so a task that runs again sends it the same way.
+        relay = F.col("shard") * span + F.spark_partition_id() % span
+        return by_shard(bundles.withColumn("shard", relay), self.n_shards).applyInArrow(pass_on, self._schema(narrower))
+
+
+def _deal_to_ranges(shards: np.ndarray, span: int, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
+    if span == 1:
+        return deal(shards, **fields)
+    ranges = (shards // span).astype(np.int64)
+    sizes = np.bincount(ranges)
+    return deal(ranges, **fields, bound_for=shards).append_column("n_records", pa.array(sizes[sizes > 0]))

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from moodtape.llm.bundles import deal, gather, pack, unpack
+from moodtape.llm.bundles import Route, deal, gather, pack, unpack
 from moodtape.llm.rows import emit_copies, row_key, with_prefix_sum
 from moodtape.llm.texts import Words, slice_bounds
 from moodtape.session import session_settings
@@ -41,6 +42,29 @@ def test_dealt_records_keep_their_order_within_a_shard():
     assert gather(bundles, "value")[0].tolist() == [8, 6, 9, 7]
 
 
+@settings(database=None, deadline=None)
+@given(st.integers(1, 10**8), st.integers(2, 1000))
+def test_no_hop_of_a_route_exceeds_its_fan_out(n_shards, fan_out):
+    spans = Route(n_shards, ("value",), fan_out).spans
+    assert spans[-1] == 1
+    assert all(wide <= fan_out * narrow for wide, narrow in zip([n_shards, *spans], spans))
+
+
+@pytest.mark.parametrize(("fan_out", "most_bundles"), [(1000, 20_000), (32, 4000), (10, 4000)])
+def test_relays_deliver_every_record_once_in_fewer_bundles(spark, fan_out, most_bundles):
+    route = Route(1000, ("value",), fan_out)
+
+    def send(batches):
+        for batch in batches:
+            for values in [*np.array_split(batch["id"].to_numpy(), 10), np.empty(0, np.int64)]:
+                yield route.send(values * 7 % 1000, value=values)
+
+    bundles = route.deliver(spark.range(20_000, numPartitions=4).mapInArrow(send, route.schema)).toArrow()
+    arrived = [(value, row["shard"]) for row in bundles.to_pylist() for value in unpack(row["value"]).tolist()]
+    assert sorted(arrived) == [(value, value * 7 % 1000) for value in range(20_000)]
+    assert len(bundles) <= most_bundles
+
+
 def test_prefix_sums_run_across_ranges_of_a_hot_null_group(spark):
     rows = spark.range(300).withColumn("group", F.when(F.col("id") % 5 == 0, "rare"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -16,11 +16,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.llm.bundles import bundle_schema, by_shard, deal, gather, pack, unpack
+from moodtape.llm.bundles import FAN_OUT, Route, bundle_schema, by_shard, deal, gather, pack, unpack
 from moodtape.llm.texts import (
     Words,
     in_slices,
@@ -146,17 +146,19 @@ class KneserNeyModel:
     bigrams: DataFrame
 
     @classmethod
-    def train(cls, trusted: DataFrame, path: str, shard_size: int = 1 << 20) -> Self:
+    def train(cls, trusted: DataFrame, path: str, shard_size: int = 1 << 20, fan_out: int = FAN_OUT) -> Self:
         """Count every ``text`` of ``trusted`` into a new folder, in shards of at most about ``shard_size`` trigrams.
 
-        A null text is empty. Without any text, the model finds every word equally likely.
+        Shards grow beyond that size only once there are 2 ** 21 of them. A null text is empty. Without any text, the
+        model finds every word equally likely.
         """
         spark, texts = trusted.sparkSession, trusted.select(whole_text())
         counts = _histogram(texts, "text", lambda rows: token_slots(rows["text"])[0])
         seen = np.flatnonzero(counts[END + 1 :]) + END + 1
         slots = np.concatenate([[UNSEEN, BEGIN, END], seen[np.argsort(-counts[seen], kind="stable")]])
         shard_size = min(shard_size, max(int(counts.sum()) // shuffle_partitions(spark), 1 << 12))
-        n_shards = int(counts.sum()) // shard_size + 1
+        shard_size = max(shard_size, ((int(counts.sum()) + END) >> _BITS) + 1)
+        route = Route(int(counts.sum()) // shard_size + 1, (*_WORDS, "count"), fan_out)
         vocabulary = _Vocabulary(pack(slots), pack(counts[slots]), shard_size)
         shared = spark.sparkContext.broadcast(vocabulary)
 
@@ -164,15 +166,15 @@ class KneserNeyModel:
             keys = shared.value.trigrams(rows["text"])[0]
             unstuck = np.logical_and.reduce([ids != UNSEEN for ids in _words(keys).values()])
             keys, times = np.unique(keys[unstuck], return_counts=True)
-            return deal(shared.value.shards(keys), **_words(keys), count=times)
+            return route.send(shared.value.shards(keys), **_words(keys), count=times)
 
         def count_bigrams(bundles: pa.RecordBatch) -> pa.RecordBatch:
             middle, last = gather(bundles, "middle", "last")
             keys, times = np.unique(_key(middle, 0, last), return_counts=True)
-            return deal(shared.value.shard_ranges(keys)[0], **_words(keys), count=times)
+            return route.send(shared.value.shard_ranges(keys)[0], **_words(keys), count=times)
 
-        trigrams = save_table(_added_up(_map(texts, "text", count_trigrams, _COUNTS), n_shards), f"{path}/trigrams")
-        bigrams = save_table(_added_up(_map(trigrams, "last", count_bigrams, _COUNTS), n_shards), f"{path}/bigrams")
+        trigrams = save_table(_added_up(_map(texts, "text", count_trigrams, route.schema), route), f"{path}/trigrams")
+        bigrams = save_table(_added_up(_map(trigrams, "last", count_bigrams, route.schema), route), f"{path}/bigrams")
         shared.destroy()
 
         predecessors = _histogram(bigrams.select("last"), "last", lambda bundles: gather(bundles, "last")[0])
@@ -192,7 +194,7 @@ class KneserNeyModel:
         tables = (spark.read.schema(_COUNTS).parquet(f"{path}/{name}") for name in ("trigrams", "bigrams"))
         return cls(spark.sparkContext.broadcast(vocabulary), *tables)
 
-    def perplexities(self, rows: DataFrame, passes: int = 2) -> DataFrame:
+    def perplexities(self, rows: DataFrame, passes: int = 2, fan_out: int = FAN_OUT) -> DataFrame:
         """The ``perplexity`` per word of the whole ``text`` of each distinct ``row_key``, its end counting as a word.
 
         Every trigram is sent to its shard. The shards are served in ``passes``, each stored before the next begins,
@@ -201,28 +203,30 @@ class KneserNeyModel:
         """
         shared, texts = self.vocabulary, rows.select("row_key", whole_text())
 
-        def count_load(part: pa.RecordBatch) -> pa.RecordBatch:
-            shards, load = np.unique(shared.value.shards(shared.value.trigrams(part["text"])[0]), return_counts=True)
-            return pa.record_batch({"shard": shards, "load": load})
+        def shards_asked(part: pa.RecordBatch) -> np.ndarray:
+            return shared.value.shards(shared.value.trigrams(part["text"])[0])
 
-        loads = _map(texts.select("text"), "text", count_load, "shard long, load long").groupBy("shard")
-        lanes = loads.agg(F.ceil(F.sum("load") / (_LANE_LOAD * shared.value.shard_size)).alias("lanes"))
-        in_turn = Window.partitionBy(F.col("shard") % passes).orderBy("shard")
-        lanes = materialize(lanes.withColumn("first_lane", F.sum("lanes").over(in_turn) - F.col("lanes")))
-        parts = [materialize(self._surprisals(texts, lanes, turn, passes)) for turn in range(passes)]
+        loads = np.trim_zeros(_histogram(texts.select("text"), "text", shards_asked), "b")
+        lanes = -(-loads // (_LANE_LOAD * shared.value.shard_size))
+        parts = [materialize(self._surprisals(texts, lanes, turn, passes, fan_out)) for turn in range(passes)]
         perplexity = F.exp(F.sum("surprisal") / F.sum("n_tokens") / _MILLIONTHS).alias("perplexity")
         return reduce(DataFrame.union, parts).groupBy("row_key").agg(perplexity)
 
-    def _surprisals(self, texts: DataFrame, lanes: DataFrame, turn: int, passes: int) -> DataFrame:
-        shared, in_turn = self.vocabulary, F.col("shard") % passes == turn
-        n_lanes = lanes.filter(in_turn).agg(F.sum("lanes")).first()[0] or 1
-        lanes = broadcast_if_small(lanes)
+    def _surprisals(self, texts: DataFrame, lanes: np.ndarray, turn: int, passes: int, fan_out: int) -> DataFrame:
+        spark, shared = texts.sparkSession, self.vocabulary
+        lanes = np.where(np.arange(len(lanes)) % passes == turn, lanes, 0)
+        # One number for each of at most 2 ** 21 shards.
+        first_lanes = spark.sparkContext.broadcast(to_offsets(lanes))
+        n_lanes = max(int(lanes.sum()), 1)
+        there, back = Route(n_lanes, (*_WORDS, "row_key"), fan_out), Route(n_lanes, _ANSWER, fan_out)
 
         def ask(part: pa.RecordBatch) -> pa.RecordBatch:
             keys, sizes = shared.value.trigrams(part["text"])
             shards = shared.value.shards(keys)
             now = np.flatnonzero(shards % passes == turn)
-            return deal(shards[now], **_words(keys[now]), row_key=np.repeat(part["row_key"].to_numpy(), sizes)[now])
+            start, end = first_lanes.value[shards[now]], first_lanes.value[shards[now] + 1]
+            lane = start + TaskContext.get().partitionId() % (end - start)
+            return there.send(lane, **_words(keys[now]), row_key=np.repeat(part["row_key"].to_numpy(), sizes)[now])
 
         def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, counts in map(_entries, _slices(batches, "last")):
@@ -233,21 +237,22 @@ class KneserNeyModel:
                     rows = np.flatnonzero((lowest <= shard) & (shard <= highest))
                     yield deal(np.full(len(rows), shard), **_words(keys[rows]), count=counts[rows])
 
-        def in_lanes(bundles: DataFrame, lane: Column) -> GroupedData:
-            placed = bundles.join(lanes, "shard").withColumn("lane", lane)
-            return by_shard(placed.withColumn("shard", F.expr("first_lane + lane")).select(*bundles.columns), n_lanes)
-
-        requests = _map(texts, "text", ask, bundle_schema(*_WORDS, "row_key"))
-        requests = in_lanes(requests.withColumn("sender", F.spark_partition_id()), F.expr("sender % lanes"))
+        served = np.flatnonzero(lanes)
+        ranges = pa.table({"served": served, "start": first_lanes.value[served], "end": first_lanes.value[served + 1]})
         bigrams = self.bigrams.mapInArrow(spread, _COUNTS).withColumn("order", F.lit(2))
-        counts = self.trigrams.filter(in_turn).withColumn("order", F.lit(3)).union(bigrams)
-        answers = requests.cogroup(in_lanes(counts, F.expr("explode(sequence(0, lanes - 1))"))).applyInArrow(
-            lambda asked, known: _answer(asked, known, shared.value, n_lanes), bundle_schema(*_ANSWER)
+        counts = self.trigrams.filter(F.col("shard") % passes == turn).withColumn("order", F.lit(3)).union(bigrams)
+        counts = counts.join(broadcast_if_small(spark.createDataFrame(ranges)), F.col("shard") == F.col("served"))
+        counts = counts.withColumn("shard", F.expr("explode(sequence(start, end - 1))")).drop(*ranges.column_names)
+
+        requests = by_shard(there.deliver(_map(texts, "text", ask, there.schema)), n_lanes)
+        answers = requests.cogroup(by_shard(counts, n_lanes)).applyInArrow(
+            lambda asked, known: _answer(asked, known, shared.value, back), back.schema
         )
-        return by_shard(answers, n_lanes).applyInArrow(_sum_per_text, ", ".join(f"{name} long" for name in _ANSWER))
+        totals = ", ".join(f"{name} long" for name in _ANSWER)
+        return by_shard(back.deliver(answers), n_lanes).applyInArrow(_sum_per_text, totals)
 
 
-def _answer(requests: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, n_buckets: int) -> pa.Table:
+def _answer(requests: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, back: Route) -> pa.Table:
     """Each text's number and surprisal of the trigrams that it sent to this shard, in bundles dealt by text."""
     bigrams, trigrams = (_merged(*_entries(counts.filter(pc.field("order") == order))) for order in (2, 3))
     bigrams, trigrams = _Order(*bigrams, vocabulary.discounts[1]), _Order(*trigrams, vocabulary.discounts[2])
@@ -260,8 +265,10 @@ def _answer(requests: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, n_buc
         surprisals = np.rint(np.log(trigrams.interpolate(keys, shorter)) * -_MILLIONTHS).astype(np.int64)[places]
         texts = run_starts(row_keys)
         answers.append([row_keys[texts], np.diff(texts, append=len(places)), np.add.reduceat(surprisals, texts)])
-    fields = dict(zip(_ANSWER, np.concatenate(answers, axis=1)))
-    return pa.table(deal(fields["row_key"] % n_buckets, **fields))
+    # Repeated rows are added up here, so that however many there are, a lane sends one record for them all.
+    row_keys, *amounts = np.concatenate(answers, axis=1)
+    row_keys, totals = _merged(row_keys, np.stack(amounts, axis=1))
+    return pa.table(back.send(row_keys % back.n_shards, **dict(zip(_ANSWER, [row_keys, *totals.T]))))
 
 
 def _sum_per_text(answers: pa.Table) -> pa.Table:
@@ -304,7 +311,7 @@ def _map(rows: DataFrame, sized_by: str, step: Callable[[pa.RecordBatch], pa.Rec
     return rows.mapInArrow(lambda batches: map(step, _slices(batches, sized_by)), schema)
 
 
-def _added_up(partial_counts: DataFrame, n_shards: int) -> DataFrame:
+def _added_up(partial_counts: DataFrame, route: Route) -> DataFrame:
     """One bundle per shard. Its partial counts are folded in as they come, so only distinct n-grams are held."""
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,7 +320,7 @@ def _added_up(partial_counts: DataFrame, n_shards: int) -> DataFrame:
             keys, counts = _merged(np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts]))
         yield deal(np.full(len(keys), shard[0].as_py()), **_words(keys), count=counts)
 
-    return by_shard(partial_counts, n_shards).applyInArrow(add_up, _COUNTS)
+    return by_shard(route.deliver(partial_counts), route.n_shards).applyInArrow(add_up, _COUNTS)
 
 
 def _histogram(rows: DataFrame, sized_by: str, values_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:

@@ -57,8 +57,8 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([5, 0, 0, 0]) == [0, 0.5, 1, 1.5]
 
 
-@pytest.mark.parametrize(("shard_size", "passes"), [(60, 3), (1 << 20, 1)])
-def test_sharded_joins_give_the_textbook_perplexity(spark, tmp_path, shard_size, passes):
+@pytest.mark.parametrize(("shard_size", "passes", "fan_out"), [(60, 3, 512), (1 << 20, 1, 512), (60, 1, 6)])
+def test_sharded_joins_give_the_textbook_perplexity(spark, tmp_path, shard_size, passes, fan_out):
     trusted = [prose(number, 120) for number in range(60)] + ["the the the the end", None]
     textbook = TextbookModel(trusted)
     context, seen = textbook.trigrams("the of")[-1][:2], textbook.followers[()]
@@ -66,9 +66,10 @@ def test_sharded_joins_give_the_textbook_perplexity(spark, tmp_path, shard_size,
     assert sum(textbook.probability(context, word) for word in seen) + unseen == pytest.approx(1)
 
     texts = [trusted[0], *(prose(-n, 10 * n) for n in range(1, 15)), "", None, "never seen 🙂", *["of the " * 50] * 30]
-    KneserNeyModel.train(documents(spark, enumerate(trusted)), str(tmp_path / "model"), shard_size)
+    KneserNeyModel.train(documents(spark, enumerate(trusted)), str(tmp_path / "model"), shard_size, fan_out)
     model = KneserNeyModel.load(spark, str(tmp_path / "model"))
-    scored = model.perplexities(documents(spark, enumerate(texts)).withColumnRenamed("doc_id", "row_key"), passes)
+    rows = [*enumerate(texts), *[(3, texts[3]), (4, texts[4])] * 20]
+    scored = model.perplexities(documents(spark, rows).withColumnRenamed("doc_id", "row_key"), passes, fan_out)
     assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-5)
 
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moodtape.llm.bundles import bundle_schema, by_shard, deal, gather
+from moodtape.llm.bundles import FAN_OUT, Route, by_shard, gather
 from moodtape.llm.texts import Words, in_shards, run_starts, to_offsets, window_hashes
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -32,7 +32,9 @@ _POSITION_BITS = 32
 _POSITION = (1 << _POSITION_BITS) - 1
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 13, shard_bytes: int = 4 * 1024 * 1024) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 13, shard_bytes: int = 4 * 1024 * 1024, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove every word under a window of ``width`` words that a document with a smaller ``doc_id`` also has.
 
     Windows are judged on the input, and repeats within one document stay. Returns each row's ``doc_id``,
@@ -40,12 +42,19 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, shard_bytes: int
 
     A null text is empty, and one shorter than a window is kept. Rows that share an id each get a result and take
     nothing from one another; a null id counts as the largest possible. Other columns are ignored, and no rows give no
-    rows. A task holds about ``shard_bytes`` of whole texts at a time.
+    rows. A task holds about ``shard_bytes`` of whole texts at a time, and deals to ``fan_out`` receivers at most.
     """
     if width < 2:
         raise ValueError(f"width must be at least 2, not {width}")
     sharded, n_shards = in_shards(docs, shard_bytes)
-    steps = _Steps(width, n_buckets=-(-n_shards // _SHARDS_PER_BUCKET))
+    n_buckets = -(-n_shards // _SHARDS_PER_BUCKET)
+    steps = _Steps(
+        width,
+        anchors=Route(n_buckets, ("anchor", "sender"), fan_out),
+        recurring=Route(n_shards, ("anchor",), fan_out),
+        windows=Route(n_buckets, ("fingerprint", "doc_id", "place", "flags"), fan_out),
+        requests=Route(n_shards, ("source", "shift", "flags"), fan_out),
+    )
 
     def alone(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
         def apply(group: pa.Table) -> pa.Table:
@@ -57,10 +66,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, shard_bytes: int
         both = by_shard(sharded, n_shards).cogroup(by_shard(mail, n_shards))
         return both.applyInArrow(lambda texts, received: pa.table(step(texts, received)), schema)
 
-    anchors = alone(sharded, steps.send_anchors, bundle_schema("anchor", "sender"))
-    recurring = alone(anchors, steps.return_recurring, bundle_schema("anchor"))
-    windows = beside_texts(recurring, steps.send_windows, bundle_schema("fingerprint", "doc_id", "place", "flags"))
-    requests = alone(windows, steps.ask_first_holders, bundle_schema("source", "shift", "flags"))
+    anchors = steps.anchors.deliver(alone(sharded, steps.send_anchors, steps.anchors.schema))
+    recurring = steps.recurring.deliver(alone(anchors, steps.return_recurring, steps.recurring.schema))
+    windows = steps.windows.deliver(beside_texts(recurring, steps.send_windows, steps.windows.schema))
+    requests = steps.requests.deliver(alone(windows, steps.ask_first_holders, steps.requests.schema))
     passages = beside_texts(requests, steps.send_passages, "shard long, first_id long, passage string")
     return beside_texts(passages, steps.remove_matches, "doc_id long, n_words long, n_removed long, text string")
 
@@ -86,7 +95,10 @@ class _Steps:
     """What the tasks do. A shard sends each anchor and fingerprint once, however many of its documents have it."""
 
     width: int
-    n_buckets: int
+    anchors: Route
+    recurring: Route
+    windows: Route
+    requests: Route
 
     def _anchors(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where among ``starts`` each run of windows with one anchor begins, and that anchor.
@@ -101,19 +113,19 @@ class _Steps:
         begins = np.diff(starts, prepend=-2) > 1
         begins[run_starts(least)] = True
         runs = np.flatnonzero(begins)
-        return runs, (least[runs] % (self.n_buckets << 32)).astype(np.int64)
+        return runs, (least[runs] % (self.anchors.n_shards << 32)).astype(np.int64)
 
     def send_anchors(self, texts: pa.Table) -> pa.RecordBatch:
         shard = _Shard(texts)
         anchors = np.sort(self._anchors(shard.words.hashes(), shard.words.window_starts(self.width))[1])
         anchors = anchors[run_starts(anchors)]
-        return deal(anchors >> 32, anchor=anchors, sender=np.full(len(anchors), shard.number))
+        return self.anchors.send(anchors >> 32, anchor=anchors, sender=np.full(len(anchors), shard.number))
 
     def return_recurring(self, bundles: pa.Table) -> pa.RecordBatch:
         anchors, senders = gather(bundles, "anchor", "sender")
         _, classes, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         recurs = counts[classes] > 1
-        return deal(senders[recurs], anchor=anchors[recurs])
+        return self.recurring.send(senders[recurs], anchor=anchors[recurs])
 
     def send_windows(self, texts: pa.Table, recurring: pa.Table) -> pa.RecordBatch:
         """Send the first occurrence of each window that may recur.
@@ -137,8 +149,8 @@ class _Steps:
 
         order = np.argsort(first)
         fingerprints, starts = fingerprints[first[order]], starts[first[order]]
-        return deal(
-            fingerprints % self.n_buckets,
+        return self.windows.send(
+            fingerprints % self.windows.n_shards,
             fingerprint=fingerprints,
             doc_id=shard.doc_ids[starts],
             place=(shard.number << _POSITION_BITS) + starts,
@@ -155,7 +167,8 @@ class _Steps:
         np.minimum.at(sources, classes[is_first], places[is_first])
         asking = np.flatnonzero(~is_first | (flags & _SHARED > 0))
         sources = sources[classes[asking]]
-        return deal(sources >> _POSITION_BITS, source=sources, shift=places[asking] - sources, flags=flags[asking])
+        shifts = places[asking] - sources
+        return self.requests.send(sources >> _POSITION_BITS, source=sources, shift=shifts, flags=flags[asking])
 
     def send_passages(self, texts: pa.Table, requests: pa.Table) -> pa.RecordBatch:
         shard = _Shard(texts)

@@ -39,11 +39,12 @@ def test_tangled_repeats_match_brute_force_however_sharded(spark, width, alphabe
     assert_same_rows(remove_repeated_passages(documents(spark, rows), width, shard_bytes), brute_force(rows, width))
 
 
-def test_odd_rows_and_a_hot_passage_match_brute_force(spark):
+@pytest.mark.parametrize("fan_out", [512, 3])
+def test_odd_rows_and_a_hot_passage_match_brute_force(spark, fan_out):
     passage = prose(0, 80).split()
     rows = [(500 - n, f"{prose(n, 20)} {' '.join(passage[n % 30 : 80 - n % 17])} end") for n in range(1, 150)]
     rows += [*odd_rows(), (950, prose(905, 40_000))]
-    cleaned = remove_repeated_passages(documents(spark, rows, clashing=True), shard_bytes=50_000)
+    cleaned = remove_repeated_passages(documents(spark, rows, clashing=True), shard_bytes=50_000, fan_out=fan_out)
     assert_same_rows(cleaned, brute_force(rows, 13))
 
 

@@ -17,12 +17,18 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def classify_by_perplexity(
-    docs: DataFrame, labels: DataFrame, model_path: str, held_out: float = 0.25, default_quantile: float = 0.95
+    docs: DataFrame,
+    labels: DataFrame,
+    model_path: str,
+    held_out: float = 0.25,
+    default_quantile: float = 0.95,
+    passes: int = 2,
 ) -> DataFrame:
     """Train on the documents that ``labels`` gives ``quality`` 1, save the model, and judge every row of ``docs``.
 
     A share ``held_out`` of the trusted texts, chosen by hash so that copies stay together, is not trained on. With
-    the documents of ``quality`` 0 it settles each language's quantile, as :func:`apply_quantiles` describes.
+    the documents of ``quality`` 0 it settles each language's quantile, as :func:`apply_quantiles` describes. Scoring
+    in more ``passes`` divides its scratch space, reads the texts that often, and gives the same result.
 
     Returns ``doc_id``, ``lang``, ``perplexity``, ``keep_quantile``, ``max_perplexity``, ``kept`` and ``row_key``. A
     text without words, null included, is never kept, and a null language is a language. Rows with a null or repeated
@@ -36,7 +42,7 @@ def classify_by_perplexity(
     trusted_ids = broadcast_if_small(known.filter("good").select("doc_id"))
     trusted = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi").filter(trains)
     with session_settings(docs.sparkSession, _SMALL_BATCHES):
-        perplexities = KneserNeyModel.train(trusted, model_path).perplexities(docs.select(row_key(), "text"))
+        perplexities = KneserNeyModel.train(trusted, model_path).perplexities(docs.select(row_key(), "text"), passes)
 
     worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     rows = docs.select("doc_id", "lang", row_key(), trains.alias("trains"), worded.alias("worded"))

@@ -220,3 +220,11 @@ def test_only_new_or_edited_text_is_classified_again(spark, tmp_path, loads, cal
     assert_same_rows(load("first", *first), expected)
     assert_same_rows(load("second-again", *second), expected)
     assert calls.value == 6
+
+
+def test_word_counter_goes_through_each_list_of_a_persona_once(spark):
+    posts = spark.range(1).selectExpr("concat('moon moon dump ', id) AS title", "'' AS body")
+    judged = score_personas(posts, WordCountJudge({"fan": Stance(["moon"], ["dump"], "spam")}), ["fan"])
+    assert_same_rows(judged.select("fan_score", "fan_reasoning"), [(1, "I count 2 bullish and 1 bearish words.")])
+    # One pass finds the words that matter to anyone, and one more serves each of the two lists.
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("filter(") == 3
